@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.sql import exprs
-from shortlist.operators.numbering import number_within
 from shortlist.operators.topk import top_rows
 
 
@@ -29,9 +28,9 @@ def mean_reciprocal_rank(scored: DataFrame, order: str, k: int) -> float | None:
     return firsts.agg(F.avg("reciprocal")).first()[0]
 
 
-def mean_ndcg(scored: DataFrame, order: list[Column]) -> float | None:
-    """The mean NDCG, over all their rows, of the users who have a row with `target` 1."""
-    relevant = number_within(scored, ["user_id"], order, "pos").where("target = 1").select("user_id", "pos")
-    ranked = number_within(relevant, ["user_id"], ["pos"], "ideal_pos")
-    users = ranked.groupBy("user_id").agg(F.expr("sum(1 / log2(pos + 2)) / sum(1 / log2(ideal_pos + 2)) AS ndcg"))
+def mean_ndcg(scored: DataFrame, order: str) -> float | None:
+    """The mean NDCG of the users who have a row with `target` 1. All rows are ranked: a few sessions' per user."""
+    ranks = [f"row_number() OVER (PARTITION BY user_id ORDER BY {by})" for by in (order, "target DESC")]
+    ranked = scored.selectExpr("user_id", "target", f"{ranks[0]} AS rank", f"{ranks[1]} AS ideal").where("target = 1")
+    users = ranked.groupBy("user_id").agg(F.expr("sum(1 / log2(rank + 1)) / sum(1 / log2(ideal + 1)) AS ndcg"))
     return users.agg(F.avg("ndcg")).first()[0]
