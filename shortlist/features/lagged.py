@@ -1,15 +1,10 @@
-"""What a user did in the sessions just before each session, which form that session's window.
-
-Sessions are numbered, and each sends its actions ahead to the numbers whose window it lies in. The work is
-thus grouped by session and not by user, however many sessions a user has.
-"""
+"""What a user did in the sessions just before each session, which form that session's window."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shortlist.functions.sql import exprs
 from shortlist.operators.joins import lookup
-from shortlist.sessions.log import actions, numbered_sessions
+from shortlist.sessions.log import ALONG_STRETCH, actions, session_stretches
 from shortlist.sources.tables import APPLY, LIKE, VIEW
 
 WINDOW = 5
@@ -27,22 +22,10 @@ PROFILE_ATTRIBUTES = [
     "company_id",
     "currency_code",
 ]
-_PAY_RANGE = {
-    "from_min": ("min", "compensation_from"),
-    "from_max": ("max", "compensation_from"),
-    "to_min": ("min", "compensation_to"),
-    "to_max": ("max", "compensation_to"),
-}
-_SLOT = ["user_id", "ordinal"]
-
 
-def _send_ahead(rows: DataFrame, window: int) -> DataFrame:
-    """Copy each row to the next `window` ordinals of its user, noting the `lag`, and gather each ordinal's rows.
 
-    This is the last shuffle: the rows multiply afterwards, but all later grouping is within an ordinal.
-    """
-    copies = rows.selectExpr("*", f"explode(sequence(1, {window})) AS lag")
-    return copies.withColumn("ordinal", F.expr("ordinal + lag")).repartition(*_SLOT)
+def _over(window: int) -> str:
+    return f"OVER ({ALONG_STRETCH} RANGE BETWEEN {window} PRECEDING AND 1 PRECEDING)"
 
 
 def window_features(log: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -51,27 +34,29 @@ def window_features(log: DataFrame, window: int = WINDOW) -> DataFrame:
     `lag_hist` is the first session with the vacancy, counted from the window's oldest; `nearest_lag` is the
     last one, counted back from the session itself.
     """
-    sessions = numbered_sessions(log, "vacancy_id", "action_type")
-    earlier = _send_ahead(sessions.select(*_SLOT, "vacancy_id", "action_type"), window)
-    windows = earlier.join(sessions.select(*_SLOT, "session_id"), _SLOT)
-    lags = [f"int(least(ordinal, {window}) + 1 - max(lag)) AS lag_hist", "min(lag) AS nearest_lag"]
-    return actions(windows).groupBy(*_SLOT, "session_id", "vacancy_id").agg(*exprs(*lags, *TYPE_COUNTS)).drop("ordinal")
+    session = ["user_id", "stretch", "ordinal", "session_id"]
+    gathered = f"collect_list(struct(ordinal AS earlier, vacancy_id, action_type)) {_over(window)} AS gathered"
+    windows = session_stretches(log, window, "vacancy_id", "action_type").selectExpr("*", gathered)
+    earlier = windows.where("NOT is_copy").selectExpr(*session, "inline(gathered)")
+    lags = [
+        f"int(min(earlier) - greatest(ordinal - {window}, 0) + 1) AS lag_hist",
+        "int(ordinal - max(earlier)) AS nearest_lag",
+    ]
+    counted = actions(earlier).groupBy(*session, "vacancy_id").agg(*exprs(*lags, *TYPE_COUNTS))
+    return counted.drop("stretch", "ordinal")
 
 
 def window_profile(log: DataFrame, vacancies: DataFrame, window: int = WINDOW) -> DataFrame:
-    """Per session, the most frequent attributes and the pay range of the catalogue vacancies in its window."""
-    sessions = numbered_sessions(log, "vacancy_id")
-    seen = actions(sessions).groupBy(*_SLOT, "vacancy_id").count()
-    pay = [f"{source} AS {name}" for name, (_, source) in _PAY_RANGE.items()]
-    described = vacancies.selectExpr("vacancy_id", f"array({', '.join(PROFILE_ATTRIBUTES)}) AS attributes", *pay)
-    earlier = _send_ahead(lookup(seen, described, "vacancy_id").drop("vacancy_id"), window)
+    """Per session, the most frequent attributes and the pay range of the catalogue vacancies in its window.
 
-    extremes = [f"{extreme}({name}) AS {name}" for name, (extreme, _) in _PAY_RANGE.items()]
-    values = earlier.selectExpr("*", "posexplode(attributes) AS (attribute, value)")
-    votes = values.groupBy(*_SLOT, "attribute", "value").agg(*exprs("sum(count) AS votes", *extremes))
-    winners = [
-        f"(min(struct(-votes, value)) FILTER (WHERE attribute = {place} AND value IS NOT NULL)).value AS {name}"
-        for place, name in enumerate(PROFILE_ATTRIBUTES)
+    Among equally frequent values the smallest wins. A session whose window has no such vacancy gets no row.
+    """
+    described = lookup(actions(session_stretches(log, window, "vacancy_id")), vacancies, "vacancy_id", "left")
+    modes = [f"mode({attribute}, true) {_over(window)} AS {attribute}" for attribute in PROFILE_ATTRIBUTES]
+    pay = [
+        f"{extreme}(compensation_{end}) {_over(window)} AS {end}_{extreme}"
+        for end in ("from", "to")
+        for extreme in ("min", "max")
     ]
-    profiles = votes.groupBy(_SLOT).agg(*exprs(*winners, *extremes))
-    return sessions.select(*_SLOT, "session_id").join(profiles, _SLOT).drop("ordinal")
+    profiles = described.selectExpr("user_id", "session_id", *modes, *pay, "pos = 0 AND NOT is_copy AS is_first")
+    return profiles.where("is_first AND name IS NOT NULL").drop("is_first")

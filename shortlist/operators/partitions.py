@@ -1,7 +1,8 @@
 """Partitioning for work that costs much more per row than its bytes suggest, and sums over such partitions."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +11,8 @@ from pyspark.sql import DataFrame
 # Partial sums meet in groups of about this many on their way to the caller.
 _FAN_IN = 16
 
+Reduction = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+
 
 def task_count(n_rows: int, cores: int, least_rows: int, most_rows: int) -> int:
     """One task per core, but fewer if they would get under `least_rows` and more if over `most_rows`."""
@@ -22,15 +25,26 @@ def spread(rows: DataFrame, key: Sequence[str], least_rows: int, most_rows: int)
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
-def sum_partitions(rows: DataFrame, partial: Callable[[Iterator[pa.RecordBatch]], np.ndarray]) -> np.ndarray:
-    """Add up the flat arrays, of one fixed size, that `partial` makes of the partitions.
+def _reduce_each(rows: DataFrame, reduce: Reduction) -> DataFrame:
+    def as_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is not None:
+            yield pa.record_batch({"sum": [reduce(chain([first], batches)).astype(np.float64).tobytes()]})
 
-    They are added in a tree on the executors, so only a few arrive here however many partitions there are.
-    """
+    return rows.mapInArrow(as_row, "sum binary")
 
-    def as_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"sum": [partial(batches).astype(np.float64).tobytes()]})
 
-    partials = rows.mapInArrow(as_row, "sum binary").rdd.map(lambda row: np.frombuffer(row[0]))
-    depth = max(1, math.ceil(math.log(max(2, partials.getNumPartitions()), _FAN_IN)))
-    return partials.treeReduce(np.add, depth)
+def _add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+    return sum(np.frombuffer(partial.as_buffer()) for batch in batches for partial in batch["sum"])
+
+
+def sum_partitions(rows: DataFrame, reduce: Reduction, size: int) -> np.ndarray:
+    """Add up the arrays of `size` numbers that `reduce` makes of the partitions that have rows.
+
+    They are added in a tree on the executors, so only a few arrive here however many partitions there are.
+    """
+    partials, count = _reduce_each(rows, reduce), rows.rdd.getNumPartitions()
+    while count > _FAN_IN:
+        count = math.ceil(count / _FAN_IN)
+        partials = _reduce_each(partials.repartition(count), _add_up)
+    return np.zeros(size) + _add_up(partials.toArrow().to_batches())

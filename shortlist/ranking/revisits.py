@@ -1,9 +1,11 @@
-"""The input of a small ranker for vacancies that a user has seen before, made from the replay examples."""
+"""A small ranker for vacancies that a user has seen before, which learns from the replay examples."""
 
 from pyspark.sql import DataFrame
 
 from shortlist.operators.joins import lookup, restrict
 from shortlist.operators.numbering import number_rows
+from shortlist.ranking.boosting import Boosting
+from shortlist.ranking.ranker import Ranker, train_ranker
 
 EXAMPLE_KEY = ["user_id", "session_id", "vacancy_id"]
 NUMERIC = ["action_1", "action_2", "action_3", "sessions_back_last", "compensation_from", "compensation_to"]
@@ -19,6 +21,9 @@ CATEGORIES = [
     "work_experience",
 ]
 
+# About half of the sample is positive, so its loss has little room to fall and small gains matter.
+BOOSTING = Boosting(min_gain=0.002)
+
 
 def revisit_rows(examples: DataFrame, vacancies: DataFrame, train_percent: int = 70) -> DataFrame:
     """The stored examples on catalogue vacancies, with attributes. The last users in id order get is_test."""
@@ -31,3 +36,8 @@ def revisit_rows(examples: DataFrame, vacancies: DataFrame, train_percent: int =
         "coalesce(compensation_to, compensation_from, 0) AS compensation_to",
     )
     return lookup(lookup(examples, split, "user_id"), described, "vacancy_id")
+
+
+def fit_revisit_ranker(sample: DataFrame, folder: str, boosting: Boosting = BOOSTING) -> Ranker:
+    """Train on the stored sample. It leaves most users without a negative row, so all rows compete in one list."""
+    return train_ranker(sample, EXAMPLE_KEY, NUMERIC, CATEGORIES, folder, boosting, list_id="0")

@@ -20,6 +20,10 @@ SESSION_ORDER = ["session_end", "session_id"]
 OLDEST_FIRST = "session_end, session_id"
 NEWEST_FIRST = "session_end DESC, session_id DESC"
 
+# The window over the result of `session_stretches`, and the number of sessions in a stretch.
+ALONG_STRETCH = "PARTITION BY user_id, stretch ORDER BY ordinal"
+_STRETCH_LENGTH = 128
+
 # The vacancies applied to in a session, in list order.
 APPLIED = f"filter(vacancy_id, (vacancy, pos) -> action_type[pos] = {APPLY})"
 
@@ -81,9 +85,17 @@ def dated_actions(log: DataFrame) -> DataFrame:
     )
 
 
-def numbered_sessions(log: DataFrame, *columns: str) -> DataFrame:
-    """The sessions with `ordinal`, their position from 0 among their user's, and the given further columns."""
-    return number_within(log.select("user_id", *SESSION_ORDER, *columns), ["user_id"], SESSION_ORDER, "ordinal")
+def session_stretches(log: DataFrame, lookback: int, *columns: str) -> DataFrame:
+    """Prepare the sessions, with the given columns, for windows that look back at most `lookback` sessions.
+
+    A window over a whole user would put all of a crawler's sessions into one task. So a user's sessions get an
+    `ordinal` from 0 and are cut into short stretches, each preceded by copies of the sessions that it looks back
+    to. Use the window ALONG_STRETCH, and drop the rows with `is_copy` afterwards.
+    """
+    numbered = number_within(log.select("user_id", *SESSION_ORDER, *columns), ["user_id"], SESSION_ORDER, "ordinal")
+    own, last = f"ordinal DIV {_STRETCH_LENGTH}", f"(ordinal + {lookback}) DIV {_STRETCH_LENGTH}"
+    copied = numbered.selectExpr("*", f"explode(sequence({own}, {last})) AS stretch")
+    return copied.selectExpr("*", f"stretch <> {own} AS is_copy")
 
 
 def split_by_time(log: DataFrame, train_percent: int = 70) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shortlist.functions.ids import is_held_out
 from shortlist.functions.sql import exprs
 from shortlist.operators.joins import lookup
-from shortlist.sessions.log import APPLIED, SESSION_KEY, actions, numbered_sessions, with_end
+from shortlist.sessions.log import ALONG_STRETCH, APPLIED, SESSION_KEY, actions, session_stretches, with_end
 from shortlist.sources.tables import APPLY
 
 
@@ -61,7 +61,7 @@ def target_concentration(targets: DataFrame) -> DataFrame:
 
 def applies_after_first_session(log: DataFrame) -> DataFrame:
     """Every apply in a session that has a predecessor, with the end of that predecessor."""
-    sessions = numbered_sessions(log, "vacancy_id", "action_type")
-    previous = sessions.selectExpr("user_id", "ordinal + 1 AS ordinal", "session_end AS previous_session_end")
-    applies = actions(sessions).where(f"action_type = {APPLY}").join(previous, ["user_id", "ordinal"])
+    previous_end = f"lag(session_end) OVER ({ALONG_STRETCH}) AS previous_session_end"
+    sessions = session_stretches(log, 1, "vacancy_id", "action_type").selectExpr("*", previous_end)
+    applies = actions(sessions.where("ordinal > 0 AND NOT is_copy")).where(f"action_type = {APPLY}")
     return applies.select("session_id", "pos", "user_id", "vacancy_id", "session_end", "previous_session_end")
