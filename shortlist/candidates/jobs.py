@@ -23,6 +23,11 @@ def history_baseline(spark: SparkSession, data_dir: str, *, out: str | None = No
     return write_table(rules.by_history(pair_states(actions(Tables(spark, data_dir).session_rows())), k), out)
 
 
+def history_outcome_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every user's applies apart from their actions and likes on vacancies that they never applied to."""
+    return sources.lists_by_outcome(session_log(Tables(spark, data_dir).session_rows()))
+
+
 def history_plus_retrieval(
     spark: SparkSession, data_dir: str, *, out: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
@@ -38,7 +43,8 @@ def hybrid_rule_ranker(
 ) -> DataFrame:
     """Rank each test user's history together with the factorization's list by a fixed rule."""
     rows, lists = sources_of_test_users(Tables(spark, data_dir))
-    return write_table(rules.by_grade(rules.states_with_retrieval(rows, lists.where(f"retriever = '{FACTOR}'")), k), out)
+    states = rules.states_with_retrieval(rows, lists.where(f"retriever = '{FACTOR}'"))
+    return write_table(rules.by_grade(states, k), out)
 
 
 def last_two_submission(spark: SparkSession, data_dir: str, *, out: str | None = None, k: int = 2) -> DataFrame:

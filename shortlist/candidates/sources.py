@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.features.history import numbered_actions
+from shortlist.features.history import newest_first, numbered_actions
 from shortlist.functions.sql import exprs
+from shortlist.operators.joins import exclude
 from shortlist.sessions.interactions import PAIR
 from shortlist.sessions.log import actions
 from shortlist.sources.tables import APPLY, FACTOR, LIKE, TOWER, VIEW
@@ -49,6 +50,20 @@ def candidate_lists(log: DataFrame, lists: DataFrame) -> DataFrame:
     return own.unionByName(retrieved, allowMissingColumns=True)
 
 
+def lists_by_outcome(log: DataFrame) -> DataFrame:
+    """Each user's actions as three lists, newest first and with repeats, in one row per position.
+
+    'applied' holds their applies, 'open' all actions on vacancies that they never applied to, and 'open_likes'
+    the likes among those.
+    """
+    single = actions(log)
+    applies = single.where(f"action_type = {APPLY}")
+    names = f"if(action_type = {LIKE}, array('open', 'open_likes'), array('open'))"
+    others = exclude(single, applies.select(PAIR).distinct(), PAIR).selectExpr("*", f"explode({names}) AS list_name")
+    listed = others.unionByName(applies.selectExpr("*", "'applied' AS list_name"))
+    return newest_first(listed, "list_name", "pos").select("user_id", "list_name", "pos", "vacancy_id")
+
+
 def candidate_evidence(log: DataFrame, lists: DataFrame) -> DataFrame:
     """One row per pair that any source holds, with the evidence of all five.
 

@@ -53,6 +53,17 @@ def daily_stats(log: DataFrame) -> DataFrame:
     return running_totals(daily_counts(actions(log)))
 
 
+def changed_stats(stats: DataFrame, further_counts: DataFrame) -> DataFrame:
+    """The rows that further daily counts add to `stats` or change: all of a vacancy's from its first new action on."""
+    by_date = "OVER (PARTITION BY vacancy_id ORDER BY dt)"
+    totals = {name: f"vacancy_action_{action}" for name, action in DAY_COUNTS.items()}
+    steps = [f"{so_far} - lag({so_far}, 1, 0) {by_date} AS {name}" for name, so_far in totals.items()]
+    both = stats.selectExpr(*VACANCY_DAY, *steps).unionByName(further_counts)
+    counts = both.groupBy(VACANCY_DAY).agg(*exprs(*(f"sum({name}) AS {name}" for name in DAY_COUNTS)))
+    starts = further_counts.groupBy("vacancy_id").agg(F.expr("min(dt) AS changed_from"))
+    return running_totals(counts).join(starts, "vacancy_id").where("dt >= changed_from").drop("changed_from")
+
+
 def with_stats_as_of(rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Add to rows with a vacancy_id and a date `dt` what was known of the vacancy strictly before that date."""
     known = latest_before(rows, stats.withColumnRenamed("dt", "active_dt"), "vacancy_id", at="dt", since="active_dt")

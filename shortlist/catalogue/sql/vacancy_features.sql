@@ -7,8 +7,9 @@ SELECT vacancy_id,
         AS schedule_code,
     list_position(['full', 'project', 'volunteer', 'probation', 'part'], ifnull(employment, 'full'))
         AS employment_code,
-    list_position(['between1And3', 'moreThan6', 'between3And6', 'noExperience'], ifnull(work_experience, 'between1And3'))
-        AS experience_code,
+    list_position(
+        ['between1And3', 'moreThan6', 'between3And6', 'noExperience'], ifnull(work_experience, 'between1And3')
+    ) AS experience_code,
     list_position(['KGS', 'EUR', 'USD', 'AZN', 'BYR', 'UZS', 'UAH', 'GEL', 'KZT', 'RUR'], ifnull(currency_code, 'RUR'))
         AS currency_index,
     frequent_name,

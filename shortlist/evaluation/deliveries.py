@@ -49,7 +49,8 @@ def first_place_agreement(delivered: DataFrame) -> DataFrame:
     firsts = delivered.selectExpr(*_LIST, "get(predictions, 0) AS first").dropna()
     before = firsts.toDF("previous_version", "user_id", "previous_first")
     both = lookup(firsts, steps, "model_version").join(before, ["previous_version", "user_id"])
-    counts = both.groupBy("model_version").agg(*exprs("count(*) AS n_users", "count_if(first = previous_first) AS n_same"))
+    same = "count_if(first = previous_first) AS n_same"
+    counts = both.groupBy("model_version").agg(*exprs("count(*) AS n_users", same))
     report = steps.join(counts, "model_version", "left").fillna(0, ["n_users", "n_same"])
     return report.selectExpr("*", "try_divide(n_same, n_users) AS agreement")
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.sql import array_of, exprs
 from shortlist.functions.vectors import dot
+from shortlist.operators.distances import DOT
 from shortlist.operators.joins import lookup
-from shortlist.operators.neighbours import DOT, search_cells
+from shortlist.operators.neighbours import search_cells
 from shortlist.operators.summaries import total, with_every_key
 from shortlist.retrieval.stored import with_factors
 from shortlist.sessions.interactions import PAIR
@@ -72,3 +74,25 @@ def threshold_sweep(
             "try_divide(reciprocals, n_users) AS mrr",
         )
     )
+
+
+def search_recall(found: DataFrame, exact: DataFrame, depths: Sequence[int]) -> DataFrame:
+    """At each depth, the share of entries `found` that are no further away than the `exact` entry at that depth."""
+    both = found.join(exact.selectExpr("id", "distances AS true_distances"), "id")
+    cut = both.selectExpr("*", f"explode({array_of(depths)}) AS depth").selectExpr(
+        "depth", "slice(distances, 1, depth) AS listed", "array_max(slice(true_distances, 1, depth)) AS reach"
+    )
+    right = "size(filter(listed, distance -> distance <= reach))"
+    report = cut.groupBy("depth").agg(*exprs("sum(size(listed)) AS n_entries", f"sum({right}) AS n_right"))
+    return report.selectExpr("*", "try_divide(n_right, n_entries) AS recall")
+
+
+def principal_plane(points: DataFrame) -> DataFrame:
+    """Replace `factors` by `x` and `y`: where their direction lies in the plane in which directions vary most."""
+    if points.limit(2).count() < 2:
+        return points.selectExpr("* EXCEPT (factors)", "0d AS x", "0d AS y")
+    vectors = points.withColumn("vector", array_to_vector(F.col("factors")))
+    directions = Normalizer(inputCol="vector", outputCol="direction").transform(vectors)
+    placed = PCA(k=2, inputCol="direction", outputCol="place").fit(directions).transform(directions)
+    place = vector_to_array(F.col("place"))
+    return placed.select(*points.drop("factors").columns, place[0].alias("x"), place[1].alias("y"))

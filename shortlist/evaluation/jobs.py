@@ -8,15 +8,20 @@ from shortlist.candidates.jobs import sources_of_test_users
 from shortlist.candidates.rules import states_with_retrieval
 from shortlist.catalogue.popularity import BUSY_LIMIT, gone_quiet
 from shortlist.evaluation import deliveries, factors, retrievers, training
+from shortlist.operators.clustered import CELL_SIZE, RECALL, clustered_neighbours
+from shortlist.operators.distances import COSINE
 from shortlist.operators.joins import restrict
+from shortlist.operators.neighbours import exact_neighbours
 from shortlist.ranking.datasets import PREDICTION_DATE
-from shortlist.retrieval.lists import RETRIEVED
+from shortlist.retrieval.lists import RETRIEVED, as_points
 from shortlist.sessions.log import session_log
 from shortlist.sessions.targets import before_targets, target_sessions
 from shortlist.sources.metric_logs import read_metric_logs, write_metric_logs
 from shortlist.sources.storage import materialize, new_folder
 from shortlist.sources.tables import TRAINING, Tables
 
+_LEAST_CELLS = 32
+
 
 def _before_target_sessions(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The target users' earlier session rows, their targets and their training lists."""
@@ -72,6 +77,27 @@ def popularity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.threshold_sweep(targets, tables.read("user_factors"), tables.read("vacancy_factors"))
 
 
+def clustered_search_recall(spark: SparkSession, data_dir: str, *, recall: float = RECALL) -> DataFrame:
+    """Measure how many of the test users' true nearest vacancies an index that aims at `recall` really finds."""
+    tables, depths = Tables(spark, data_dir), (10, 100, RETRIEVED)
+    users = materialize(as_points(restrict(tables.read("user_factors"), tables.test_users(), "user_id")))
+    vacancies = as_points(tables.read("vacancy_factors"))
+    # A catalogue too small to need an index gets smaller cells, so that there is still something to measure.
+    cell_size = min(CELL_SIZE, 1 + vacancies.count() // _LEAST_CELLS)
+    found = clustered_neighbours(users, vacancies, RETRIEVED, COSINE, cell_size=cell_size, recall=recall)
+    return factors.search_recall(found, exact_neighbours(users, vacancies, RETRIEVED, COSINE), depths)
+
+
+def factor_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place every user and vacancy of the stored factorization in one plane, to plot how they cluster."""
+    tables = Tables(spark, data_dir)
+    users, vacancies = (
+        tables.read(f"{kind}_factors").selectExpr(f"'{kind}' AS kind", f"{kind}_id AS id", "factors")
+        for kind in ("user", "vacancy")
+    )
+    return factors.principal_plane(users.unionByName(vacancies))
+
+
 def prediction_list_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each version's recommendations for missing users, short lists and repeated vacancies."""
     tables = Tables(spark, data_dir)

@@ -1,5 +1,6 @@
 WITH cases(retriever, scope, lowest_type) AS (
-    VALUES ('tower', 'not_applied', 2), ('tower', 'liked_only', 3), ('factor', 'not_applied', 2), ('factor', 'liked_only', 3)
+    VALUES ('tower', 'not_applied', 2), ('tower', 'liked_only', 3),
+        ('factor', 'not_applied', 2), ('factor', 'liked_only', 3)
 ), pairs AS (
     SELECT phase, user_id, vacancy_id, min(action_type) AS min_type
     FROM phase_actions

@@ -13,14 +13,17 @@ from shortlist.sessions.log import actions
 RECENT_SESSIONS = 10
 
 
-def numbered_actions(log: DataFrame) -> DataFrame:
-    """Every action with `actions_back`: its position among its user's actions of that type, newest first."""
+def newest_first(single_actions: DataFrame, by: str, name: str) -> DataFrame:
+    """Each action's pair, `by`, and as `name` its position among its user's actions with that `by`, newest first."""
     # The last column only lets a large number of identical actions spread over partitions.
-    single = actions(log).selectExpr(*PAIR, "action_type", "action_dt", "hash(session_id, pos) AS tie")
-    numbered = number_within(
-        single, ["user_id", "action_type"], [F.desc("action_dt"), "vacancy_id", "tie"], "actions_back"
-    )
-    return numbered.select(*PAIR, "action_type", "actions_back")
+    narrow = single_actions.selectExpr(*PAIR, by, "action_dt", "hash(session_id, pos) AS tie")
+    numbered = number_within(narrow, ["user_id", by], [F.desc("action_dt"), "vacancy_id", "tie"], name)
+    return numbered.select(*PAIR, by, name)
+
+
+def numbered_actions(log: DataFrame) -> DataFrame:
+    """Every action with `actions_back`: how many newer actions of that type its user has."""
+    return newest_first(actions(log), "action_type", "actions_back")
 
 
 def position_features(log: DataFrame) -> DataFrame:

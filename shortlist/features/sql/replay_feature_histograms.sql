@@ -8,7 +8,8 @@ WITH feature_values AS (
 )
 SELECT bins.feature, bin_start,
     count(value) AS n_rows,
-    (SELECT avg((sessions_back_first = sessions_back_last)::INTEGER) FROM session_replay_dataset) AS single_session_share
+    (SELECT avg((sessions_back_first = sessions_back_last)::INTEGER) FROM session_replay_dataset)
+        AS single_session_share
 FROM bins
 LEFT JOIN feature_values v ON v.feature = bins.feature AND if(value = 5, 4, value) = bin_start
 GROUP BY bins.feature, bin_start

@@ -1,5 +1,6 @@
 """Joins in which one key may hold a large share of the rows."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -20,7 +21,9 @@ def lookup(
     """
     renamed = {key: f"_sought_{key}" for key in ([on] if isinstance(on, str) else on)}
     conditions = [f"{key} = {other}" for key, other in renamed.items()]
-    conditions.append(f"hash({', '.join(renamed)}) = hash({', '.join(renamed.values())})")
+    # The seed keeps two lookups in a row on the same key from sharing a partitioning with each other.
+    seed = zlib.crc32(f"{how} {table.columns}".encode())
+    conditions.append(f"hash({seed}, {', '.join(renamed)}) = hash({seed}, {', '.join(renamed.values())})")
     if where:
         conditions.append(f"({where})")
     table = table.toDF(*(renamed.get(column, column) for column in table.columns))
@@ -32,6 +35,11 @@ def restrict(rows: DataFrame, wanted: DataFrame, on: str | Sequence[str]) -> Dat
     return lookup(rows, wanted.select(on), on, "left_semi")
 
 
+def exclude(rows: DataFrame, unwanted: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """The `rows` whose key does not occur in `unwanted`, which holds each key once."""
+    return lookup(rows, unwanted.select(on), on, "left_anti")
+
+
 def latest_before(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
     """An as-of join: add to each row the version of its `key` with the greatest `since` strictly before `at`.
 

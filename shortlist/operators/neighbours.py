@@ -8,22 +8,15 @@ A result has one row per query: `id`, `neighbours` and `distances`, nearest firs
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from shortlist.functions.sql import array_of
-from shortlist.functions.vectors import to_matrix, unit_rows
-
-# Distances are computed this many at a time, so that they stay in the processor's cache.
-_DISTANCES_AT_ONCE = 2**21
+from shortlist.functions.sql import array_of, exprs
+from shortlist.operators.distances import Metric, keep_nearest, search_tile
 
 # At most about this many lists of one query meet in one merge.
 _MERGE_FAN_IN = 64
@@ -32,117 +25,51 @@ _MERGE_FAN_IN = 64
 _MIN_QUERIES_PER_TILE = 256
 
 
-@dataclass(frozen=True)
-class Metric:
-    """1 minus the cosine, which is 1 for a vector of zeros, or else the negated dot product."""
-
-    cosine: bool
-    dtype: type = np.float64
-    decimals: int | None = None
-
-    def matrix(self, vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        matrix = to_matrix(vectors, self.dtype)
-        return unit_rows(matrix) if self.cosine else matrix
-
-    def distances(self, queries: np.ndarray, items: np.ndarray) -> np.ndarray:
-        result = -queries @ items.T
-        if self.cosine:
-            result += 1
-            result.clip(0, 2, out=result)
-        return result if self.decimals is None else result.round(self.decimals, out=result)
-
-
-# Rounding makes equal angles tie exactly, whatever the lengths of the vectors.
-COSINE = Metric(cosine=True, decimals=9)
-FAST_COSINE = Metric(cosine=True, dtype=np.float32)
-DOT = Metric(cosine=False)
-
-
 @dataclass(frozen=True)
 class TileSize:
-    """How many queries and items one task holds."""
+    """How many queries one task holds, and how many numbers of item vectors."""
 
     queries: int = 8192
-    items: int = 32768
-
-
-def _first_k(owners: np.ndarray, n_owners: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """For entries sorted by owner: which are among their owner's first k, and the list offsets of those."""
-    counts = np.bincount(owners, minlength=n_owners)
-    places = np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
-    return places < k, np.concatenate([[0], np.cumsum(np.minimum(counts, k))]).astype(np.int32)
-
-
-def _as_lists(ids: pa.Array, offsets: np.ndarray, neighbours: pa.Array, distances: np.ndarray) -> pa.RecordBatch:
-    lists = partial(pa.ListArray.from_arrays, offsets)
-    return pa.record_batch({"id": ids, "neighbours": lists(neighbours), "distances": lists(distances.astype(float))})
-
-
-def _search_batch(
-    queries: pa.RecordBatch, item_ids: pa.Array, items: np.ndarray, k: int, metric: Metric
-) -> pa.RecordBatch:
-    distances = metric.distances(metric.matrix(queries["vector"]), items)
-    limits = np.full(len(queries), np.finfo(metric.dtype).max, metric.dtype)
-    if "bound" in queries.column_names:
-        limits = np.fmin(limits, queries["bound"].to_numpy(zero_copy_only=False)).astype(metric.dtype)
-    if "excluded" in queries.column_names:
-        places = pc.index_in(queries["excluded"].flatten(), item_ids)
-        owners = pc.list_parent_indices(queries["excluded"]).filter(places.is_valid())
-        distances[owners.to_numpy(), places.drop_null().to_numpy()] = np.inf
-
-    # Only what lies within a query's k-th distance is sorted. Items are in id order, and the sort is stable.
-    crowded = np.count_nonzero(distances <= limits[:, None], axis=1) > k
-    if crowded.any():
-        contenders = distances[crowded]
-        contenders.partition(k - 1, axis=1)
-        limits[crowded] = contenders[:, k - 1]
-    within = np.flatnonzero(distances <= limits[:, None])
-    owners, values = within // len(items), distances.ravel()[within]
-    kept, offsets = _first_k(owners, len(queries), k)
-    best = np.lexsort((values, owners))[kept]
-    return _as_lists(queries["id"], offsets, item_ids.take(within[best] % len(items)), values[best])
-
-
-def _search_tile(queries: pa.Table, items: pa.Table, k: int, metric: Metric) -> pa.Table:
-    if not len(queries) or not len(items):
-        return pa.table({})
-    items = items.sort_by("id")
-    item_ids, matrix = items["id"].combine_chunks(), metric.matrix(items["vector"])
-    batches = queries.to_batches(max_chunksize=max(1, _DISTANCES_AT_ONCE // len(items)))
-    found = pa.Table.from_batches([_search_batch(batch, item_ids, matrix, k, metric) for batch in batches])
-    return found.append_column("tile", queries["tile"])
-
-
-def _keep_best(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        owners = pc.list_parent_indices(batch["distances"])
-        ids, distances = batch["neighbours"].flatten(), batch["distances"].flatten()
-        entries = pa.record_batch({"owner": owners, "distance": distances, "id": ids})
-        order = pc.sort_indices(entries, [(name, "ascending") for name in entries.column_names]).to_numpy()
-        kept, offsets = _first_k(owners.to_numpy(), len(batch), k)
-        merged = _as_lists(batch["id"], offsets, ids.take(order[kept]), distances.to_numpy()[order[kept]])
-        yield merged.append_column("tile", batch["tile"])
+    item_values: int = 2**23
 
 
-def merge_lists(found: DataFrame, lists_per_query: int, k: int) -> DataFrame:
-    """Merge the lists that tiles found into one per query, in as many steps as keep every group small."""
-    schema = found.schema
-    while lists_per_query > 1:
-        lists_per_query = math.ceil(lists_per_query / _MERGE_FAN_IN)
-        groups = found.groupBy("id", F.expr(f"pmod(hash(tile), {lists_per_query}) AS tile"))
-        gathered = groups.agg(F.expr("collect_list(struct(neighbours, distances)) AS lists")).selectExpr(
-            "id", "flatten(lists.neighbours) AS neighbours", "flatten(lists.distances) AS distances", "tile"
-        )
-        found = gathered.mapInArrow(partial(_keep_best, k=k), schema)
-    return found.drop("tile")
+@dataclass(frozen=True)
+class _Layout:
+    """For each cell, the number of its query blocks (`heights`) and of its item blocks (`widths`)."""
 
+    heights: list[int]
+    widths: list[int]
+    tasks: int
 
-def _cell_sizes(queries: DataFrame, items: DataFrame) -> list[tuple[int, int]]:
-    """The number of queries and of items in each cell, from cell 0 to the last one in use."""
-    sides = queries.selectExpr("cell", "1 AS query").unionByName(items.selectExpr("cell", "0 AS query"))
-    sizes = sides.groupBy("cell").agg(F.expr("sum(query)"), F.expr("sum(1 - query)")).collect()
-    by_cell = {cell: (n_queries, n_items) for cell, n_queries, n_items in sizes}
-    return [by_cell.get(cell, (0, 0)) for cell in range(max(by_cell, default=0) + 1)]
+    @classmethod
+    def measure(cls, queries: DataFrame, items: DataFrame, size: TileSize) -> "_Layout":
+        sides = queries.selectExpr("cell", "1 AS queries", "0 AS values").unionByName(
+            items.selectExpr("cell", "0 AS queries", "size(vector) AS values")
+        )
+        sums = sides.groupBy("cell").agg(*exprs("sum(queries)", "sum(values)")).collect()
+        by_cell = {cell: sizes for cell, *sizes in sums}
+        counts, values = zip(*(by_cell.get(cell, (0, 0)) for cell in range(max(by_cell, default=0) + 1)))
+        widths = [max(1, math.ceil(n / size.item_values)) for n in values]
+        # Tiles are made just small enough to come out at the same number for every core.
+        copies = sum(count * width for count, width in zip(counts, widths))
+        cores = queries.sparkSession.sparkContext.defaultParallelism
+        tiles_per_core = max(1, math.ceil(copies / (cores * size.queries)))
+        per_tile = max(min(_MIN_QUERIES_PER_TILE, size.queries), math.ceil(copies / (cores * tiles_per_core)))
+        return cls([max(1, math.ceil(n / per_tile)) for n in counts], widths, max(1, math.ceil(copies / per_tile)))
+
+    @property
+    def height(self) -> str:
+        return f"{array_of(self.heights)}[cell]"
+
+    @property
+    def width(self) -> str:
+        return f"{array_of(self.widths)}[cell]"
+
+    def by_tile(self, side: DataFrame) -> GroupedData:
+        starts = [0, *accumulate(height * width for height, width in zip(self.heights, self.widths))]
+        tile = f"{array_of(starts)}[cell] + query_block * {self.width} + item_block AS tile"
+        tiled = side.selectExpr("* EXCEPT (cell, query_block, item_block)", tile)
+        return tiled.repartitionById(self.tasks, "tile").groupBy("tile")
 
 
 def search_tiles(
@@ -153,36 +80,34 @@ def search_tiles(
     A large cell is cut into as many tiles as it needs. A query with a `bound` gets nothing further away.
     Also returns the number of item blocks per cell, which is how many lists a query gets from it.
     """
-    cells = _cell_sizes(queries, items)
-    columns = [max(1, math.ceil(n_items / size.items)) for _, n_items in cells]
-    # A search too small to give every core a full tile uses smaller ones.
-    copies = sum(n_queries * blocks for (n_queries, _), blocks in zip(cells, columns))
-    per_core = math.ceil(copies / queries.sparkSession.sparkContext.defaultParallelism)
-    per_tile = min(size.queries, max(_MIN_QUERIES_PER_TILE, per_core))
-    rows = [max(1, math.ceil(n_queries / per_tile)) for n_queries, _ in cells]
-    starts = [0, *accumulate(height * width for height, width in zip(rows, columns))]
-
-    height, width = f"{array_of(rows)}[cell]", f"{array_of(columns)}[cell]"
-    queries = queries.selectExpr(
-        "*", f"pmod(hash(id), {height}) AS tile_row", f"explode(sequence(0, {width} - 1)) AS tile_column"
-    )
-    items = items.selectExpr(
-        "*", f"pmod(hash(id), {width}) AS tile_column", f"explode(sequence(0, {height} - 1)) AS tile_row"
-    )
+    layout = _Layout.measure(queries, items, size)
+    queries = queries.selectExpr("*", f"pmod(hash(id), {layout.height}) AS query_block")
+    queries = queries.selectExpr("*", f"explode(sequence(0, {layout.width} - 1)) AS item_block")
+    items = items.selectExpr("*", f"pmod(hash(id), {layout.width}) AS item_block")
+    items = items.selectExpr("*", f"explode(sequence(0, {layout.height} - 1)) AS query_block")
     if exclude is not None:
         # A query takes into each tile only its exclusions among that tile's items.
-        blocks = exclude.groupBy("id", "cell", F.expr(f"pmod(hash(item), {width}) AS tile_column"))
-        queries = queries.join(blocks.agg(F.expr("collect_set(item) AS excluded")), ["id", "cell", "tile_column"], "left")
-
-    def by_tile(side: DataFrame):
-        tile = f"{array_of(starts)}[cell] + tile_row * {width} + tile_column AS tile"
-        tasks = min(starts[-1], max(1, math.ceil(copies / per_tile)))
-        return side.selectExpr("* EXCEPT (cell, tile_row, tile_column)", tile).repartitionById(tasks, "tile").groupBy("tile")
+        blocks = exclude.groupBy("id", "cell", F.expr(f"pmod(hash(item), {layout.width}) AS item_block"))
+        excluded = blocks.agg(F.expr("collect_set(item) AS excluded"))
+        queries = queries.join(excluded, ["id", "cell", "item_block"], "left")
 
     query_id, item_id = (side.schema["id"].dataType.simpleString() for side in (queries, items))
     schema = f"id {query_id}, neighbours array<{item_id}>, distances array<double>, tile int"
-    found = by_tile(queries).cogroup(by_tile(items)).applyInArrow(lambda q, i: _search_tile(q, i, k, metric), schema)
-    return found, columns
+    tiles = layout.by_tile(queries).cogroup(layout.by_tile(items))
+    return tiles.applyInArrow(lambda some, block: search_tile(some, block, k, metric), schema), layout.widths
+
+
+def merge_lists(found: DataFrame, lists_per_query: int, k: int) -> DataFrame:
+    """Merge the lists that tiles found into one per query, in as many steps as keep every group small."""
+    schema = found.schema
+    while lists_per_query > 1:
+        lists_per_query = math.ceil(lists_per_query / _MERGE_FAN_IN)
+        groups = found.groupBy("id", F.expr(f"pmod(hash(tile), {lists_per_query}) AS tile"))
+        gathered = groups.agg(F.expr("collect_list(struct(neighbours, distances)) AS lists")).selectExpr(
+            "id", "flatten(lists.neighbours) AS neighbours", "flatten(lists.distances) AS distances", "tile"
+        )
+        found = gathered.mapInArrow(partial(keep_nearest, k=k), schema)
+    return found.drop("tile")
 
 
 def search_cells(
@@ -193,7 +118,7 @@ def search_cells(
     size: TileSize = TileSize(),
     exclude: DataFrame | None = None,
 ) -> DataFrame:
-    """Each query's `k` nearest among the items with the same `cell`. A query without any gets no row."""
+    """Each query's `k` nearest among the items with the same `cell`."""
     found, blocks = search_tiles(queries, items, k, metric, size, exclude)
     return merge_lists(found, max(blocks), k)
 

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
 from itertools import chain
 
 import numpy as np
@@ -25,26 +26,27 @@ def spread(rows: DataFrame, key: Sequence[str], least_rows: int, most_rows: int)
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 
-def _reduce_each(rows: DataFrame, reduce: Reduction) -> DataFrame:
+def _reduce_each(rows: DataFrame, reduce: Reduction, dtype: np.dtype) -> DataFrame:
     def as_row(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is not None:
-            yield pa.record_batch({"sum": [reduce(chain([first], batches)).astype(np.float64).tobytes()]})
+            yield pa.record_batch({"sum": [reduce(chain([first], batches)).astype(dtype).tobytes()]})
 
     return rows.mapInArrow(as_row, "sum binary")
 
 
-def _add_up(batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    return sum(np.frombuffer(partial.as_buffer()) for batch in batches for partial in batch["sum"])
+def _add_up(batches: Iterable[pa.RecordBatch], dtype: np.dtype) -> np.ndarray:
+    return sum(np.frombuffer(packed.as_buffer(), dtype) for batch in batches for packed in batch["sum"])
 
 
-def sum_partitions(rows: DataFrame, reduce: Reduction, size: int) -> np.ndarray:
-    """Add up the arrays of `size` numbers that `reduce` makes of the partitions that have rows.
+def sum_partitions(rows: DataFrame, reduce: Reduction, zero: np.ndarray) -> np.ndarray:
+    """Add to `zero` the arrays of its shape and type that `reduce` makes of the partitions that have rows.
 
     They are added in a tree on the executors, so only a few arrive here however many partitions there are.
     """
-    partials, count = _reduce_each(rows, reduce), rows.rdd.getNumPartitions()
+    add_up = partial(_add_up, dtype=zero.dtype)
+    sums, count = _reduce_each(rows, reduce, zero.dtype), rows.rdd.getNumPartitions()
     while count > _FAN_IN:
         count = math.ceil(count / _FAN_IN)
-        partials = _reduce_each(partials.repartition(count), _add_up)
-    return np.zeros(size) + _add_up(partials.toArrow().to_batches())
+        sums = _reduce_each(sums.repartition(count), add_up, zero.dtype)
+    return (zero.ravel() + add_up(sums.toArrow().to_batches())).reshape(zero.shape)

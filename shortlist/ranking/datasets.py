@@ -11,7 +11,7 @@ from shortlist.features.affinity import AFFINITY_FEATURES, attribute_counts, wit
 from shortlist.features.history import sessions_back
 from shortlist.functions.ids import drawn, is_held_out
 from shortlist.functions.sql import exprs
-from shortlist.operators.joins import lookup, restrict
+from shortlist.operators.joins import restrict
 from shortlist.operators.summaries import numeric_profile, total
 from shortlist.sessions.interactions import PAIR
 from shortlist.sessions.log import session_log
@@ -30,24 +30,24 @@ NOT_RECENT = 20
 FEATURES = [*EVIDENCE, *AFFINITY_FEATURES, "sessions_back", *AS_OF_DEFAULTS]
 
 
-def _personal_features(rows: DataFrame, lists: DataFrame, vacancies: DataFrame) -> DataFrame:
-    """The catalogue vacancies in the users' sessions or lists, with all features that don't depend on a date."""
+def _features(rows: DataFrame, users: DataFrame, lists: DataFrame, vacancies: DataFrame, stats: DataFrame) -> DataFrame:
+    """The catalogue vacancies in the users' session `rows` or lists, with all features as of each user's `dt`."""
     log = materialize(session_log(rows))
-    evidence = candidate_evidence(log, lists).join(sessions_back(log), PAIR, "left")
+    evidence = candidate_evidence(log, restrict(lists, users, "user_id")).join(sessions_back(log), PAIR, "left")
     candidates = materialize(with_attributes(evidence.fillna({"sessions_back": NOT_RECENT}), vacancies))
     # Every catalogue vacancy acted on is a candidate, so the candidates hold all that affinities count.
     n_actions = " + ".join(f"{source}_count" for source in HISTORY_SOURCES)
     acted_on = candidates.selectExpr("*", f"{n_actions} AS n_actions").where("n_actions > 0")
-    return with_affinity(candidates, materialize(attribute_counts(acted_on)))
+    return with_stats_as_of(with_affinity(candidates, materialize(attribute_counts(acted_on)), users), stats)
 
 
 def application_rows(
     rows: DataFrame, users: DataFrame, lists: DataFrame, vacancies: DataFrame, as_of: datetime.date = PREDICTION_DATE
 ) -> DataFrame:
     """The features of all candidates of `users`, with the vacancies' statistics as they stood before `as_of`."""
-    candidates = _personal_features(restrict(rows, users, "user_id"), restrict(lists, users, "user_id"), vacancies)
-    dated = candidates.selectExpr("*", f"DATE '{as_of}' AS dt")
-    return with_stats_as_of(dated, daily_stats(session_log(rows))).selectExpr(*PAIR, "dt", *FEATURES)
+    dated = users.selectExpr("user_id", f"DATE '{as_of}' AS dt")
+    candidates = _features(restrict(rows, users, "user_id"), dated, lists, vacancies, daily_stats(session_log(rows)))
+    return candidates.selectExpr(*PAIR, "dt", *FEATURES)
 
 
 def training_rows(
@@ -63,18 +63,14 @@ def training_rows(
     Vacancy statistics count the whole log up to the day before a target session ends, so a target session
     that crosses midnight sees its own first part. `stats_without_targets` closes that leak.
     """
-    candidates = _personal_features(before_targets(rows, targets), restrict(lists, targets, "user_id"), vacancies)
-    labels = targets.selectExpr("user_id", "dt", "array_distinct(targets) AS targets")
-    labelled = lookup(candidates, labels, "user_id").selectExpr(
-        "* EXCEPT (targets)", "int(array_contains(targets, vacancy_id)) AS target"
+    log = session_log(rows)
+    stats = daily_stats(without_targets(log, targets) if stats_without_targets else log)
+    users = targets.selectExpr("user_id", "dt", "array_distinct(targets) AS targets")
+    labelled = _features(before_targets(rows, targets), users, lists, vacancies, stats).selectExpr(
+        *PAIR, "dt", *FEATURES, "int(array_contains(targets, vacancy_id)) AS target"
     )
-    counted = without_targets(rows, targets) if stats_without_targets else rows
     in_sample = F.expr("target = 1") | drawn(negative_share, "ranking negatives", *PAIR)
-    return (
-        with_stats_as_of(labelled, daily_stats(session_log(counted)))
-        .selectExpr(*PAIR, "dt", *FEATURES, "target")
-        .withColumns({"is_test": is_held_out(), "in_sample": in_sample})
-    )
+    return labelled.withColumns({"is_test": is_held_out(), "in_sample": in_sample})
 
 
 def label_profile(dataset: DataFrame) -> DataFrame:

@@ -11,15 +11,16 @@ from shortlist.catalogue.jobs import vacancy_texts
 from shortlist.catalogue.texts import hashed_word_vectors
 from shortlist.functions.ids import id_code
 from shortlist.operators.clustered import approximate_neighbours
+from shortlist.operators.distances import COSINE, DOT
 from shortlist.operators.joins import restrict
-from shortlist.operators.neighbours import COSINE, DOT, exact_neighbours
+from shortlist.operators.neighbours import exact_neighbours
 from shortlist.retrieval import als, spectral, stored, two_tower
 from shortlist.retrieval.lists import RETRIEVED, as_entries, as_points, nearest_vacancies
 from shortlist.retrieval.towers import Towers
 from shortlist.sessions.interactions import pair_counts, pair_weights, with_block_sample
 from shortlist.sessions.jobs import retrieval_train_dataset, user_history_sequences
 from shortlist.sessions.log import session_log
-from shortlist.sessions.sequences import HISTORY_LENGTH, first_actions
+from shortlist.sessions.sequences import HISTORY_LENGTH, kept_actions
 from shortlist.sessions.targets import target_sessions, without_targets
 from shortlist.sources.manifest import has_manifest, read_manifest
 from shortlist.sources.storage import materialize, new_folder, write_table
@@ -29,7 +30,7 @@ from shortlist.sources.tables import SESSION_TABLES, STORED_FACTORS, Tables
 def pooled_history_vectors(spark: SparkSession, data_dir: str, *, length: int = HISTORY_LENGTH) -> DataFrame:
     """Pad each user's first actions to a fixed length and average their vacancies' stored factors over it."""
     tables = Tables(spark, data_dir)
-    histories = first_actions(session_log(tables.session_rows()), length)
+    histories = kept_actions(session_log(tables.session_rows()), length)
     padding = F.expr(f"array_repeat(0L, {length} - size(vacancy_ids))")
     return stored.summed_history(histories, tables.read("vacancy_factors"), STORED_FACTORS).select(
         "user_id",
@@ -51,7 +52,7 @@ def history_vector_retrieval(spark: SparkSession, data_dir: str, *, k: int = RET
     tables = Tables(spark, data_dir)
     factors = tables.read("vacancy_factors")
     log = session_log(restrict(tables.session_rows(), tables.test_users(), "user_id"))
-    sums = stored.summed_history(first_actions(log, HISTORY_LENGTH), factors, STORED_FACTORS)
+    sums = stored.summed_history(kept_actions(log, HISTORY_LENGTH), factors, STORED_FACTORS)
     users = materialize(sums.select("user_id", "vector")).where("exists(vector, value -> value <> 0)")
     candidates = restrict(factors, tables.read("vacancies"), "vacancy_id")
     return as_entries(exact_neighbours(as_points(users), as_points(candidates), k, COSINE))
@@ -156,7 +157,9 @@ def _tower_folder(tables: Tables) -> str:
     return tables.model_folder("two-tower", *SESSION_TABLES, "vacancies")
 
 
-def _saved_towers(tables: Tables, inputs: DataFrame, model_dir: str | None, examples: DataFrame | None = None) -> Towers:
+def _saved_towers(
+    tables: Tables, inputs: DataFrame, model_dir: str | None, examples: DataFrame | None = None
+) -> Towers:
     model_dir = model_dir or _tower_folder(tables)
     if has_manifest(tables.spark, model_dir):
         return two_tower.load(tables.spark, model_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shortlist.operators.clustered import approximate_neighbours
-from shortlist.operators.neighbours import FAST_COSINE
+from shortlist.operators.distances import FAST_COSINE
 
 # The length of a retriever's list.
 RETRIEVED = 300
@@ -14,6 +14,12 @@ def as_points(table: DataFrame) -> DataFrame:
     return table.toDF("id", "vector")
 
 
+def both_sides(factors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The users and the vacancies of a table of kind, id and factors, as points."""
+    points = factors.withColumnRenamed("factors", "vector").select("kind", "id", "vector")
+    return points.where("kind = 'user'").drop("kind"), points.where("kind = 'vacancy'").drop("kind")
+
+
 def nearest_vacancies(users: DataFrame, vacancies: DataFrame, k: int = RETRIEVED) -> DataFrame:
     """Per user_id, `vacancy_ids` and their cosine `distances`, nearest first; approximate in a large catalogue."""
     found = approximate_neighbours(as_points(users), as_points(vacancies), k, FAST_COSINE)

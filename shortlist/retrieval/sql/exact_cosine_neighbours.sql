@@ -2,8 +2,8 @@ SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY distance, vaca
     vacancy_id, distance
 FROM (
     SELECT user_id, vacancy_id,
-        round(1 - ifnull(list_dot_product(u, v) / nullif(sqrt(list_dot_product(u, u) * list_dot_product(v, v)), 0), 0), 9)
-            AS distance
+        sqrt(list_dot_product(u, u) * list_dot_product(v, v)) AS lengths,
+        if(lengths = 0, 1, round(1 - list_dot_product(u, v) / lengths, 9)) AS distance
     FROM (SELECT user_id, factors::DOUBLE[] AS u FROM user_factors SEMI JOIN test_sessions USING (user_id)),
         (SELECT vacancy_id, factors::DOUBLE[] AS v FROM vacancy_factors)
 )

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shortlist.catalogue.attributes import LONG_TEXTS
 from shortlist.functions.ids import drawn, id_number
-from shortlist.sessions import interactions, profile, sequences, targets
+from shortlist.sessions import interactions, profile, targets
 from shortlist.sessions.log import actions, check_sessions, dated_actions, labelled_log, session_log, split_by_time
+from shortlist.sessions.sequences import SEQUENCE_LENGTH, history_sequences, retrieval_examples
 from shortlist.sources.storage import materialize, new_folder, write_table
 from shortlist.sources.tables import SESSION_TABLES, Tables
 
@@ -55,18 +56,19 @@ def frequent_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_history_sequences(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, length: int = sequences.SEQUENCE_LENGTH
+    spark: SparkSession, data_dir: str, *, out: str | None = None, length: int = SEQUENCE_LENGTH, newest: bool = False
 ) -> DataFrame:
-    """Store every user's oldest actions as a sequence, the two-tower model's input at prediction time."""
-    return write_table(sequences.history_sequences(session_log(Tables(spark, data_dir).session_rows()), length), out)
+    """Store every user's oldest actions, or newest, as the two-tower model's input at prediction time."""
+    log = session_log(Tables(spark, data_dir).session_rows())
+    return write_table(history_sequences(log, length, newest), out)
 
 
 def retrieval_train_dataset(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, length: int = sequences.SEQUENCE_LENGTH
+    spark: SparkSession, data_dir: str, *, out: str | None = None, length: int = SEQUENCE_LENGTH, newest: bool = False
 ) -> DataFrame:
     """Store the two-tower model's examples: earlier actions as input, the last session's first apply as target."""
     rows = Tables(spark, data_dir).session_rows()
-    return write_table(sequences.retrieval_examples(rows, materialize(targets.target_sessions(rows)), length), out)
+    return write_table(retrieval_examples(rows, materialize(targets.target_sessions(rows)), length, newest), out)
 
 
 def user_vacancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

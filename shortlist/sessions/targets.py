@@ -31,9 +31,9 @@ def target_sessions(rows: DataFrame) -> DataFrame:
     return last.withColumn("is_test", is_held_out())
 
 
-def without_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:
+def without_targets(log: DataFrame, targets: DataFrame) -> DataFrame:
     """All users' sessions except the target sessions."""
-    return lookup(rows, targets.select(SESSION_KEY), SESSION_KEY, "left_anti")
+    return log.join(targets.select(SESSION_KEY), SESSION_KEY, "left_anti")
 
 
 def before_targets(rows: DataFrame, targets: DataFrame) -> DataFrame:

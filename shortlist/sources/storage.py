@@ -33,10 +33,22 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Raise if `path` holds anything but an earlier result, so that a mistyped path costs nobody their data."""
+    if exists(spark, f"{path}/_SUCCESS"):
+        return
+    foreign = [name for name in list_names(spark, path) if not name.startswith(("part-", "_temporary"))]
+    if foreign:
+        raise FileExistsError(f"{path} is not replaced, since {foreign[0]} is not part of an earlier result")
+
+
 def write_table(rows: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` (by default a new folder) with `rows`, and return it as read back."""
     spark = rows.sparkSession
-    path = path or new_folder(spark, "table")
+    if path:
+        check_replaceable(spark, path)
+    else:
+        path = new_folder(spark, "table")
     if partition_by:
         # Few files per folder, while a folder with many rows is still written by many tasks.
         rows = rows.hint("rebalance", *partition_by)

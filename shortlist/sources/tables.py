@@ -86,5 +86,5 @@ class Tables:
         return fingerprint(self.spark, map(self.path, tables))
 
     def model_folder(self, model: str, *tables: str) -> str:
-        """Where a model is kept if the caller names no place. Jobs of one application share it until `tables` change."""
+        """Where a model is kept by default. The jobs of one application share it until `tables` change."""
         return f"{application_folder(self.spark)}/{model}-{self.fingerprint(*tables)}"

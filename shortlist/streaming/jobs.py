@@ -1,11 +1,12 @@
 """Jobs on the action feed.
 
-A streaming job takes in the files that have arrived since it last ran with the same `out`, in batches of at most
-`files_per_batch`, and returns the stored result. It can be stopped at any point and started again.
+A streaming job takes in the files that have arrived since it last ran with the same `out` and returns the stored
+result. It can be stopped at any point and started again.
 """
 
 import datetime
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,9 +16,22 @@ from shortlist.streaming import sessionize, views
 from shortlist.streaming.feed import accepted_events
 
 
-def _drain(stream: DataFrame, update: Callable[[DataFrame, int], None], folder: str) -> None:
-    writer = stream.writeStream.foreachBatch(lambda rows, batch: update(rows, batch + 1))
-    query = writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/checkpoint")
+@dataclass(frozen=True)
+class Pace:
+    """A batch takes at most `files_per_batch`. With `every_seconds` the job keeps looking for files until stopped."""
+
+    files_per_batch: int | None = None
+    every_seconds: int | None = None
+
+
+def _follow(tables: Tables, table: str, update: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
+    trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
+    query = (
+        tables.stream(table, pace.files_per_batch)
+        .writeStream.foreachBatch(lambda rows, batch: update(rows, batch + 1))
+        .trigger(**trigger)
+        .start(checkpointLocation=f"{folder}/checkpoint")
+    )
     try:
         query.awaitTermination()
     finally:
@@ -29,64 +43,60 @@ def sessionize_feed(spark: SparkSession, data_dir: str, *, pause_minutes: int =
     return sessionize.nested_sessions(accepted_events(Tables(spark, data_dir).read("action_feed")), pause_minutes)
 
 
-def stream_feed_ingest(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_feed_ingest(spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Stream the feed into an action table by date, each event once, and set unusable events aside."""
     out = out or new_folder(spark, "clean-actions")
     view = views.CleanActions(spark, out)
-    _drain(Tables(spark, data_dir).stream("action_feed", files_per_batch), view.update, out)
+    _follow(Tables(spark, data_dir), "action_feed", view.update, out, pace)
     return view.read()
 
 
-def stream_sessionize(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_sessionize(spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep each user's sessions up to date while actions arrive, late ones included."""
     out = out or new_folder(spark, "sessions")
     view = views.Sessions(spark, out)
-    _drain(Tables(spark, data_dir).stream("action_feed", files_per_batch), view.update, out)
+    _follow(Tables(spark, data_dir), "action_feed", view.update, out, pace)
     return view.read()
 
 
 def stream_vacancy_daily_counts(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Count each vacancy's applies, views and likes per day from the feed, accepting actions up to a day late."""
     out = out or new_folder(spark, "daily-counts")
     view = views.DailyCounts(spark, out)
-    _drain(Tables(spark, data_dir).stream("action_feed", files_per_batch), view.update, out)
+    _follow(Tables(spark, data_dir), "action_feed", view.update, out, pace)
     return view.read()
 
 
 def stream_attribute_affinity(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Enrich arriving actions with the catalogue and keep each user's counts by vacancy attribute current."""
     tables, out = Tables(spark, data_dir), out or new_folder(spark, "affinities")
     view = views.Affinities(spark, out, tables.read("vacancies"))
-    _drain(tables.stream("action_feed", files_per_batch), view.update, out)
+    _follow(tables, "action_feed", view.update, out, pace)
     return view.read()
 
 
 def stream_history_baseline(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Fill every user's history-based recommendations from the session tables and keep them current from the feed."""
     tables, out = Tables(spark, data_dir), out or new_folder(spark, "history-recommendations")
     view = views.HistoryRecommendations(spark, out)
     view.seed(tables.session_rows())
-    _drain(tables.stream("action_feed", files_per_batch), view.update, out)
+    _follow(tables, "action_feed", view.update, out, pace)
     return view.read()
 
 
 def stream_session_replay(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = Pace()
 ) -> DataFrame:
     """Keep the replay examples of each user's last five sessions current as training sessions arrive."""
     out = out or new_folder(spark, "replay-examples")
     view = views.ReplayExamples(spark, out)
-    _drain(Tables(spark, data_dir).stream("train_sessions", files_per_batch), view.update, out)
+    _follow(Tables(spark, data_dir), "train_sessions", view.update, out, pace)
     return view.read()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.candidates.rules import by_history
-from shortlist.catalogue.popularity import DAY_COUNTS, VACANCY_DAY, daily_counts, daily_stats, running_totals
+from shortlist.catalogue.popularity import DAY_COUNTS, VACANCY_DAY, changed_stats, daily_counts, daily_stats
 from shortlist.features.affinity import AFFINITY_KEY, attribute_counts, with_attributes
 from shortlist.features.replay import last_sessions, replay_examples
 from shortlist.functions.sql import exprs
@@ -19,7 +19,7 @@ from shortlist.sessions.interactions import PAIR, merge_states, pair_states
 from shortlist.sessions.log import SESSION_KEY, actions, session_log, with_end
 from shortlist.sources.keyed_table import KeyedTable
 from shortlist.streaming.feed import ACCEPTED, EVENT, EventLedger, with_status
-from shortlist.streaming.sessionize import SPANS_SCHEMA, bursts, merge_spans
+from shortlist.streaming.sessionize import bursts, merge_spans
 
 # The version that holds what the session tables contribute.
 _SEED = 0
@@ -69,7 +69,9 @@ class _EventView:
 class Sessions(_EventView):
     """Each user's sessions. A late event may extend one or join two, so a user's rows are replaced together."""
 
-    schema = SPANS_SCHEMA
+    schema = (
+        "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_actions bigint, n_applies bigint"
+    )
     key = ["user_id"]
 
     def _add(self, events: DataFrame, version: int) -> None:
@@ -123,16 +125,8 @@ class DailyStats(_EventView):
         self.table.upsert(daily_stats(session_log(session_rows)), _SEED)
 
     def _add(self, events: DataFrame, version: int) -> None:
-        by_date = "OVER (PARTITION BY vacancy_id ORDER BY dt)"
         stored = self.table.read(before=version, only=events.select("vacancy_id").distinct())
-        stored_counts = stored.selectExpr(
-            *VACANCY_DAY,
-            *(f"vacancy_action_{n} - lag(vacancy_action_{n}, 1, 0) {by_date} AS {name}" for name, n in DAY_COUNTS.items()),
-        )
-        sums = exprs(*(f"sum({name}) AS {name}" for name in DAY_COUNTS))
-        totals = running_totals(stored_counts.unionByName(daily_counts(events)).groupBy(VACANCY_DAY).agg(*sums))
-        changed_from = events.groupBy("vacancy_id").agg(F.expr("date(min(action_dt)) AS changed_from"))
-        self.table.upsert(totals.join(changed_from, "vacancy_id").where("dt >= changed_from").drop("changed_from"), version)
+        self.table.upsert(changed_stats(stored, daily_counts(events)), version)
 
 
 class HistoryRecommendations:

@@ -31,7 +31,8 @@ def _vacancy(draw: random.Random) -> str:
 
 def _sessions(draw: random.Random) -> list[dict]:
     """Times lie on a coarse grid, so that actions and ends tie, and many sessions cross midnight."""
-    owners = [CRAWLER] * 200 + ["u_2"] * 101 + [user for user in USERS[3:] for _ in range(draw.choice([1, 2, 3, 7, 12]))]
+    ordinary = [user for user in USERS[3:] for _ in range(draw.choice([1, 2, 3, 7, 12]))]
+    owners = [CRAWLER] * 200 + ["u_2"] * 101 + ordinary
     sessions = []
     for number, user in enumerate([*owners, "u_0", "u_0"]):
         start = datetime(2023, 11, draw.randint(1, 20), draw.choice([1, 12, 23, 23]))
