@@ -68,8 +68,9 @@ class _Layout:
     def by_tile(self, side: DataFrame) -> GroupedData:
         starts = [0, *accumulate(height * width for height, width in zip(self.heights, self.widths))]
         tile = f"{array_of(starts)}[cell] + query_block * {self.width} + item_block AS tile"
-        tiled = side.selectExpr("* EXCEPT (cell, query_block, item_block)", tile)
-        return tiled.repartitionById(self.tasks, "tile").groupBy("tile")
+        # A cogroup mixes up its sides' columns if both stem from one table, unless each is given a new alias.
+        columns = [f"{column} AS {column}" for column in side.drop("cell", "query_block", "item_block").columns]
+        return side.selectExpr(*columns, tile).repartitionById(self.tasks, "tile").groupBy("tile")
 
 
 def search_tiles(

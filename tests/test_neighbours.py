@@ -48,6 +48,12 @@ def test_exact_search_equals_brute_force_for_any_tiling(spark, monkeypatch, metr
         assert list(zip(row.distances, row.neighbours)) == wanted
 
 
+def test_queries_and_items_may_come_from_one_table(spark):
+    table = points(spark, "p", np.array([[1, 0], [0, 1], [2, 0.1], [0.1, 2]]))
+    found = exact_neighbours(table.where("id < 'p2'"), table.where("id >= 'p2'"), 1, COSINE)
+    assert {row.id: row.neighbours for row in found.collect()} == {"p0": ["p2"], "p1": ["p3"]}
+
+
 def test_without_items_every_query_gets_an_empty_list(spark):
     queries = points(spark, "q", np.ones((1, 2)))
     assert [tuple(row) for row in exact_neighbours(queries, queries.limit(0), 5, COSINE).collect()] == [("q0", [], [])]
@@ -112,10 +118,10 @@ def test_retrieval_jobs_return_the_nearest_stored_vectors(spark, awkward_dir):
 
 
 def test_the_recall_report_shows_what_an_index_loses(spark, board_dir):
-    report = clustered_search_recall(spark, board_dir, recall=0.8).orderBy("depth").collect()
+    report = clustered_search_recall(spark, board_dir).orderBy("depth").collect()
     n_users = len(set(expected("exact_cosine_neighbours", board_dir)["user_id"].to_pylist()))
     assert [(row.depth, row.n_entries) for row in report] == [(depth, depth * n_users) for depth in (10, 100, 300)]
-    assert report[0].recall >= report[-1].recall == pytest.approx(0.8, abs=0.05)
+    assert report[0].recall >= report[-1].recall == pytest.approx(clustered.RECALL, abs=0.02)
 
 
 def test_the_factor_map_is_the_plane_of_greatest_variance(spark, awkward_dir):
