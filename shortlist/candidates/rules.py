@@ -4,6 +4,7 @@ All take one row per pair and return user_id and `predictions`, best first.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shortlist.candidates.sources import list_entries
 from shortlist.functions.sql import exprs
@@ -52,6 +53,12 @@ def by_grade(states: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
     return top_lists(eligible, "user_id", order, k, predictions="vacancy_id")
 
 
+def by_score(scored: DataFrame, score: str, count: str, k: int = LIST_LENGTH) -> DataFrame:
+    """The highest `score` first. Also returns the `scores`, and as `count` the number of the user's candidates."""
+    best = top_lists(scored, "user_id", f"{score} DESC, vacancy_id", k, predictions="vacancy_id", scores=score)
+    return scored.groupBy("user_id").agg(F.expr(f"count(*) AS {count}")).join(best, "user_id")
+
+
 def for_every_user(recommendations: DataFrame, users: DataFrame) -> DataFrame:
     """One row per user of `users`; those without recommendations get an empty list."""
     return users.join(recommendations, "user_id", "left").selectExpr(

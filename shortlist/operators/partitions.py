@@ -20,9 +20,15 @@ def task_count(n_rows: int, cores: int, least_rows: int, most_rows: int) -> int:
     return max(1, math.ceil(n_rows / most_rows), min(cores, n_rows // least_rows))
 
 
-def spread(rows: DataFrame, key: Sequence[str], least_rows: int, most_rows: int) -> DataFrame:
-    """Deal stored `rows` evenly to tasks by their unique `key`, in an order that every run repeats."""
-    tasks = task_count(rows.count(), rows.sparkSession.sparkContext.defaultParallelism, least_rows, most_rows)
+def spread(
+    rows: DataFrame, key: Sequence[str], least_rows: int, most_rows: int, n_rows: int | None = None
+) -> DataFrame:
+    """Deal `rows` evenly to tasks by their unique `key`, in an order that every run repeats.
+
+    Unless `n_rows` is given they are counted first, which is cheap only for a stored table.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(rows.count() if n_rows is None else n_rows, cores, least_rows, most_rows)
     return rows.repartition(tasks, *key).sortWithinPartitions(*key)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.candidates.jobs import sources_of_test_users
-from shortlist.candidates.rules import LIST_LENGTH
+from shortlist.candidates.rules import LIST_LENGTH, by_score
 from shortlist.candidates.sources import candidate_pairs
 from shortlist.catalogue.attributes import vacancy_codes
 from shortlist.catalogue.jobs import vacancy_texts
@@ -71,7 +71,7 @@ def rescored_top_candidates(spark: SparkSession, data_dir: str, *, k: int = LIST
     tables = Tables(spark, data_dir)
     pairs = restrict(candidate_pairs(*sources_of_test_users(tables)), tables.read("vacancies"), "vacancy_id")
     scored = stored.with_factors(pairs, tables.read("user_factors"), tables.read("vacancy_factors"))
-    return stored.best_scored(scored, "score", k, "n_scored")
+    return by_score(scored, "score", "n_scored", k)
 
 
 def als_factorization(spark: SparkSession, data_dir: str, *, settings: als.Settings = als.Settings()) -> DataFrame:

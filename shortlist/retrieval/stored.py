@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from shortlist.functions.sql import exprs
 from shortlist.functions.vectors import dot, weighted_sum
 from shortlist.operators.joins import lookup
-from shortlist.operators.topk import top_lists
 
 
 def with_factors(pairs: DataFrame, user_factors: DataFrame, vacancy_factors: DataFrame) -> DataFrame:
@@ -16,12 +15,6 @@ def with_factors(pairs: DataFrame, user_factors: DataFrame, vacancy_factors: Dat
     return pairs.withColumn("score", dot("user_vector", "vacancy_vector"))
 
 
-def best_scored(scored: DataFrame, score: str, k: int, count: str) -> DataFrame:
-    """Per user: the number of their pairs as `count`, and the `k` best as `predictions` with their `scores`."""
-    best = top_lists(scored, "user_id", f"{score} DESC, vacancy_id", k, predictions="vacancy_id", scores=score)
-    return scored.groupBy("user_id").agg(F.expr(f"count(*) AS {count}")).join(best, "user_id")
-
-
 def summed_history(histories: DataFrame, vacancy_factors: DataFrame, size: int) -> DataFrame:
     """Add to short lists of `vacancy_ids` the `vector` that sums their factors, and `n_vectors`, how many had any."""
     entries = histories.selectExpr("user_id", "posexplode(vacancy_ids) AS (pos, vacancy_id)")

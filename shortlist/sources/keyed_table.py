@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,7 @@ class KeyedTable:
     A version writes only its own rows, to a folder of its own, and counts once an empty marker file names it.
     An upsert that is repeated after a failure therefore has no second effect, and readers never see half of
     one. After `compact_after` versions the table is written out whole, and older folders are no longer read.
+    A table has one writer at a time; an instance sees the versions from before its first use, and its own.
     """
 
     spark: SparkSession
@@ -26,11 +28,12 @@ class KeyedTable:
     key: Sequence[str]
     compact_after: int = 16
 
+    @cached_property
     def _folders(self) -> list[str]:
         return list_names(self.spark, f"{self.path}/_committed")
 
     def _needed(self, before: int | None) -> list[str]:
-        folders = [name for name in self._folders() if before is None or name < _name(before, _CHANGES)]
+        folders = [name for name in self._folders if before is None or name < _name(before, _CHANGES)]
         return folders[max((place for place, name in enumerate(folders) if name.endswith(_WHOLE)), default=0) :]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -40,9 +43,10 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         write_table(rows.selectExpr("*", f"{version}L AS _version"), f"{self.path}/{_name(version, kind)}")
         write_bytes(self.spark, f"{self.path}/_committed/{_name(version, kind)}")
+        self._folders.append(_name(version, kind))
 
     def last_version(self) -> int | None:
-        return max((int(name.partition("-")[0]) for name in self._folders()), default=None)
+        return max((int(name.partition("-")[0]) for name in self._folders), default=None)
 
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those `before` a version; `only` holds distinct values of some of the key's columns."""
@@ -57,7 +61,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Store `rows` as `version`, unless that has been done before, and return that version's rows."""
-        name, folders = _name(version, _CHANGES), self._folders()
+        name, folders = _name(version, _CHANGES), self._folders
         if name not in folders:
             if folders and name < folders[-1]:
                 raise ValueError(f"{self.path} is already past version {version}")

@@ -124,10 +124,12 @@ def test_a_version_replaces_all_rows_of_its_keys_across_compactions(spark, tmp_p
 
 
 def test_an_upsert_is_invisible_until_it_is_committed(spark, tmp_path, monkeypatch):
-    table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"])
+    def opened() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), "key string, n int", ["key"])
+
     with monkeypatch.context() as without_markers:
         without_markers.setattr(keyed_table, "write_bytes", lambda *_: None)
-        table.upsert(values(spark, ("a", 1)), 1)
-    assert rows_of(table.read()) == []
-    table.upsert(values(spark, ("a", 1)), 1)
-    assert rows_of(table.read()) == [("a", 1)]
+        opened().upsert(values(spark, ("a", 1)), 1)
+    assert rows_of(opened().read()) == []
+    opened().upsert(values(spark, ("a", 1)), 1)
+    assert rows_of(opened().read()) == [("a", 1)]
