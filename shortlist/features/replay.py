@@ -7,7 +7,8 @@ from shortlist.features.lagged import TYPE_COUNTS
 from shortlist.functions.ids import drawn
 from shortlist.functions.sql import exprs
 from shortlist.operators.topk import top_rows
-from shortlist.sessions.log import APPLIED, NEWEST_FIRST, SESSION_KEY, SESSION_ORDER, actions
+from shortlist.sessions.log import NEWEST_FIRST, SESSION_KEY, SESSION_ORDER, actions
+from shortlist.sources.tables import APPLY
 
 REPLAYED_SESSIONS = 5
 NEGATIVE_SHARE = 0.01
@@ -21,22 +22,18 @@ def last_sessions(log: DataFrame, keep: int = REPLAYED_SESSIONS) -> DataFrame:
 
 def replay_examples(kept: DataFrame) -> DataFrame:
     """From the result of `last_sessions`, one example per session and vacancy that an earlier kept session holds."""
-    before = "PARTITION BY user_id ORDER BY rank DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    remembered = kept.selectExpr(
-        *SESSION_KEY,
-        "rank AS now",
-        f"array_distinct({APPLIED}) AS applied",
-        f"collect_list(struct(rank, vacancy_id, action_type)) OVER ({before}) AS earlier",
+    so_far = "OVER (PARTITION BY user_id ORDER BY rank DESC ROWS UNBOUNDED PRECEDING)"
+    remembered = kept.selectExpr("*", f"collect_list(struct(rank, vacancy_id, action_type)) {so_far} AS sessions")
+    replayed = actions(remembered.selectExpr(*SESSION_KEY, "rank AS now", "inline(sessions)"))
+    # A session's own applies become its labels, and only the actions of earlier ones its features.
+    evidence = replayed.where(f"rank > now OR action_type = {APPLY}").selectExpr(
+        *SESSION_KEY, "vacancy_id", "nullif(rank - now, 0) AS back", "if(rank > now, action_type, NULL) AS action_type"
     )
-    earlier = remembered.selectExpr(*SESSION_KEY, "now", "applied", "inline(earlier)")
-    return actions(earlier).groupBy("user_id", "session_id", "vacancy_id").agg(
-        *exprs(
-            *TYPE_COUNTS,
-            "max(rank - now) AS sessions_back_first",
-            "min(rank - now) AS sessions_back_last",
-            "max(int(array_contains(applied, vacancy_id))) AS target",
-        )
+    ages = ["max(back) AS sessions_back_first", "min(back) AS sessions_back_last"]
+    examples = evidence.groupBy("user_id", "session_id", "vacancy_id").agg(
+        *exprs(*TYPE_COUNTS, *ages, "max(int(back IS NULL)) AS target")
     )
+    return examples.where("sessions_back_last IS NOT NULL")
 
 
 def with_sample(examples: DataFrame, negative_share: float = NEGATIVE_SHARE) -> DataFrame:

@@ -30,24 +30,29 @@ NOT_RECENT = 20
 FEATURES = [*EVIDENCE, *AFFINITY_FEATURES, "sessions_back", *AS_OF_DEFAULTS]
 
 
-def _features(rows: DataFrame, users: DataFrame, lists: DataFrame, vacancies: DataFrame, stats: DataFrame) -> DataFrame:
-    """The catalogue vacancies in the users' session `rows` or lists, with all features as of each user's `dt`."""
+def _candidates(rows: DataFrame, users: DataFrame, lists: DataFrame) -> DataFrame:
+    """The vacancies in the session `rows` or the lists of `users`, with each source's evidence and their recency."""
     log = materialize(session_log(rows))
-    evidence = candidate_evidence(log, restrict(lists, users, "user_id")).join(sessions_back(log), PAIR, "left")
-    candidates = materialize(with_attributes(evidence.fillna({"sessions_back": NOT_RECENT}), vacancies))
+    evidence = candidate_evidence(log, restrict(lists, users, "user_id"))
+    return evidence.join(sessions_back(log), PAIR, "left").fillna({"sessions_back": NOT_RECENT})
+
+
+def _described(candidates: DataFrame, users: DataFrame, vacancies: DataFrame, stats: DataFrame) -> DataFrame:
+    """The candidates that are in the catalogue, with their affinities and their statistics as of the user's `dt`."""
+    known = materialize(with_attributes(candidates, vacancies))
     # Every catalogue vacancy acted on is a candidate, so the candidates hold all that affinities count.
     n_actions = " + ".join(f"{source}_count" for source in HISTORY_SOURCES)
-    acted_on = candidates.selectExpr("*", f"{n_actions} AS n_actions").where("n_actions > 0")
-    return with_stats_as_of(with_affinity(candidates, materialize(attribute_counts(acted_on)), users), stats)
+    acted_on = known.selectExpr("*", f"{n_actions} AS n_actions").where("n_actions > 0")
+    return with_stats_as_of(with_affinity(known, materialize(attribute_counts(acted_on)), users), stats)
 
 
 def application_rows(
     rows: DataFrame, users: DataFrame, lists: DataFrame, vacancies: DataFrame, as_of: datetime.date = PREDICTION_DATE
 ) -> DataFrame:
     """The features of all candidates of `users`, with the vacancies' statistics as they stood before `as_of`."""
+    candidates = _candidates(restrict(rows, users, "user_id"), users, lists)
     dated = users.selectExpr("user_id", f"DATE '{as_of}' AS dt")
-    candidates = _features(restrict(rows, users, "user_id"), dated, lists, vacancies, daily_stats(session_log(rows)))
-    return candidates.selectExpr(*PAIR, "dt", *FEATURES)
+    return _described(candidates, dated, vacancies, daily_stats(session_log(rows))).selectExpr(*PAIR, "dt", *FEATURES)
 
 
 def training_rows(
@@ -65,10 +70,10 @@ def training_rows(
     """
     log = session_log(rows)
     stats = daily_stats(without_targets(log, targets) if stats_without_targets else log)
-    users = targets.selectExpr("user_id", "dt", "array_distinct(targets) AS targets")
-    labelled = _features(before_targets(rows, targets), users, lists, vacancies, stats).selectExpr(
-        *PAIR, "dt", *FEATURES, "int(array_contains(targets, vacancy_id)) AS target"
-    )
+    applied = targets.selectExpr("user_id", "explode(array_distinct(targets)) AS vacancy_id", "1 AS target")
+    candidates = _candidates(before_targets(rows, targets), targets, lists).join(applied, PAIR, "left")
+    described = _described(candidates, targets.select("user_id", "dt"), vacancies, stats)
+    labelled = described.selectExpr(*PAIR, "dt", *FEATURES, "coalesce(target, 0) AS target")
     in_sample = F.expr("target = 1") | drawn(negative_share, "ranking negatives", *PAIR)
     return labelled.withColumns({"is_test": is_held_out(), "in_sample": in_sample})
 

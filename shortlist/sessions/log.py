@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.sql import exprs
 from shortlist.operators.numbering import number_rows, number_within
-from shortlist.sources.tables import APPLY
 
 SESSION_KEY = ["session_id", "user_id"]
 ACTION_LISTS = ["vacancy_id", "action_type", "action_dt"]
@@ -24,9 +23,6 @@ NEWEST_FIRST = "session_end DESC, session_id DESC"
 ALONG_STRETCH = "PARTITION BY user_id, stretch ORDER BY ordinal"
 _STRETCH_LENGTH = 128
 
-# The vacancies applied to in a session, in list order.
-APPLIED = f"filter(vacancy_id, (vacancy, pos) -> action_type[pos] = {APPLY})"
-
 _FAULT = """CASE
     WHEN NOT coalesce(size(vacancy_id) = size(action_type) AND size(vacancy_id) = size(action_dt), false)
         THEN 'its lists differ in length'
@@ -73,15 +69,16 @@ def actions(sessions: DataFrame) -> DataFrame:
 
 def dated_actions(log: DataFrame) -> DataFrame:
     """Every action with its date and `time_pos`, its position when the session is ordered by time."""
-    by_time = "sort_array(transform(action_dt, (time, pos) -> named_struct('time', time, 'pos', pos)))"
-    return log.selectExpr("*", f"posexplode({by_time}.pos) AS (time_pos, pos)").selectExpr(
+    by_time = "sort_array(arrays_zip(action_dt, pos, vacancy_id, action_type))"
+    positions = log.selectExpr("*", "sequence(0, size(action_dt) - 1) AS pos")
+    return positions.selectExpr("*", f"posexplode({by_time}) AS (time_pos, action)").selectExpr(
         "session_id",
-        "pos",
+        "action.pos",
         "user_id",
-        *(f"{column}[pos] AS {column}" for column in ACTION_LISTS),
+        *(f"action.{column}" for column in ACTION_LISTS),
         "time_pos",
         "session_end",
-        "date(action_dt[pos]) AS action_date",
+        "date(action.action_dt) AS action_date",
     )
 
 

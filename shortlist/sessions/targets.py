@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shortlist.functions.ids import is_held_out
 from shortlist.functions.sql import exprs
 from shortlist.operators.joins import lookup
-from shortlist.sessions.log import ALONG_STRETCH, APPLIED, SESSION_KEY, actions, session_stretches, with_end
+from shortlist.sessions.log import ALONG_STRETCH, SESSION_KEY, actions, session_stretches, with_end
 from shortlist.sources.tables import APPLY
 
 
@@ -19,9 +19,10 @@ def target_sessions(rows: DataFrame) -> DataFrame:
     Each task reduces its rows to one per user before the only shuffle. Copies change neither the maximum nor
     whether there are two different ids, so they need not be removed first.
     """
+    applied = f"filter(vacancy_id, (vacancy, pos) -> action_type[pos] = {APPLY})"
     users = with_end(rows).groupBy("user_id").agg(
         *exprs(
-            f"max(struct(session_end, session_id, {APPLIED} AS targets)) AS last",
+            f"max(struct(session_end, session_id, {applied} AS targets)) AS last",
             "min(session_id) <> max(session_id) AS came_back",
         )
     )

@@ -33,11 +33,12 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def check_replaceable(spark: SparkSession, path: str) -> None:
+def check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
     """Raise if `path` holds anything but an earlier result, so that a mistyped path costs nobody their data."""
     if exists(spark, f"{path}/_SUCCESS"):
         return
-    foreign = [name for name in list_names(spark, path) if not name.startswith(("part-", "_temporary"))]
+    own = ("part-", "_temporary", *(f"{column}=" for column in partition_by))
+    foreign = [name for name in list_names(spark, path) if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} is not replaced, since {foreign[0]} is not part of an earlier result")
 
@@ -46,7 +47,7 @@ def write_table(rows: DataFrame, path: str | None, partition_by: Sequence[str] =
     """Replace the Parquet table at `path` (by default a new folder) with `rows`, and return it as read back."""
     spark = rows.sparkSession
     if path:
-        check_replaceable(spark, path)
+        check_replaceable(spark, path, partition_by)
     else:
         path = new_folder(spark, "table")
     if partition_by:

@@ -26,6 +26,7 @@ FRAGMENTS = {
     "&lt;b&gt;bold&lt;/b&gt; &amp;amp; &amp;lt;": "<b>bold</b> &amp; &lt;",
     "&laquo;&#1071;&#x1F4BC;&raquo;&nbsp;&mdash;&nosuch; &copy": "«Я💼»\xa0—&nosuch; ©",
     "&am<b>p; <<b>i>": "&amp; <i>",
+    "&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";&#xD800;": "A" + "\N{REPLACEMENT CHARACTER}" * 2,
     "text<a href='never closed": "text",
     "text<!-- never closed <p>": "text",
     "text<script>never closed": "text",
