@@ -12,10 +12,10 @@ from shortlist.sources.storage import write_table
 from shortlist.sources.tables import APPLICATION, FACTOR, TOWER, Tables
 
 
-def sources_of_test_users(tables: Tables) -> tuple[DataFrame, DataFrame]:
+def sources_of_test_users(tables: Tables, retriever: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The test users' session rows and application lists. Other users' rows are dropped before any other work."""
-    users = tables.test_users()
-    return restrict(tables.session_rows(), users, "user_id"), restrict(tables.retrieved(APPLICATION), users, "user_id")
+    users, lists = tables.test_users(), tables.retrieved(APPLICATION, retriever)
+    return restrict(tables.session_rows(), users, "user_id"), restrict(lists, users, "user_id")
 
 
 def history_baseline(spark: SparkSession, data_dir: str, *, out: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
@@ -33,8 +33,7 @@ def history_plus_retrieval(
 ) -> DataFrame:
     """Blend each test user's likes, views and two-tower list, without the vacancies they already applied to."""
     tables = Tables(spark, data_dir)
-    rows, lists = sources_of_test_users(tables)
-    states = rules.states_with_retrieval(rows, lists.where(f"retriever = '{TOWER}'"))
+    states = rules.states_with_retrieval(*sources_of_test_users(tables, TOWER))
     return write_table(rules.for_every_user(rules.by_blend(states, k), tables.test_users()), out)
 
 
@@ -42,8 +41,7 @@ def hybrid_rule_ranker(
     spark: SparkSession, data_dir: str, *, out: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Rank each test user's history together with the factorization's list by a fixed rule."""
-    rows, lists = sources_of_test_users(Tables(spark, data_dir))
-    states = rules.states_with_retrieval(rows, lists.where(f"retriever = '{FACTOR}'"))
+    states = rules.states_with_retrieval(*sources_of_test_users(Tables(spark, data_dir), FACTOR))
     return write_table(rules.by_grade(states, k), out)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.candidates.sources import EVIDENCE, HISTORY_SOURCES, candidate_evidence
-from shortlist.catalogue.popularity import AS_OF_DEFAULTS, daily_stats, with_stats_as_of
+from shortlist.catalogue.popularity import AS_OF_DEFAULTS, with_stats_as_of
 from shortlist.features.affinity import AFFINITY_FEATURES, attribute_counts, with_affinity, with_attributes
 from shortlist.features.history import sessions_back
 from shortlist.functions.ids import drawn, is_held_out
@@ -14,8 +14,6 @@ from shortlist.functions.sql import exprs
 from shortlist.operators.joins import restrict
 from shortlist.operators.summaries import numeric_profile, total
 from shortlist.sessions.interactions import PAIR
-from shortlist.sessions.log import session_log
-from shortlist.sessions.targets import before_targets, without_targets
 from shortlist.sources.storage import materialize
 
 # The day after the last one that the log covers.
@@ -30,9 +28,9 @@ NOT_RECENT = 20
 FEATURES = [*EVIDENCE, *AFFINITY_FEATURES, "sessions_back", *AS_OF_DEFAULTS]
 
 
-def _candidates(rows: DataFrame, users: DataFrame, lists: DataFrame) -> DataFrame:
-    """The vacancies in the session `rows` or the lists of `users`, with each source's evidence and their recency."""
-    log = materialize(session_log(rows))
+def _candidates(log: DataFrame, users: DataFrame, lists: DataFrame) -> DataFrame:
+    """The vacancies in the `log` or the lists of `users`, with each source's evidence and their recency."""
+    log = materialize(log)
     evidence = candidate_evidence(log, restrict(lists, users, "user_id"))
     return evidence.join(sessions_back(log), PAIR, "left").fillna({"sessions_back": NOT_RECENT})
 
@@ -47,31 +45,29 @@ def _described(candidates: DataFrame, users: DataFrame, vacancies: DataFrame, st
 
 
 def application_rows(
-    rows: DataFrame, users: DataFrame, lists: DataFrame, vacancies: DataFrame, as_of: datetime.date = PREDICTION_DATE
+    history: DataFrame,
+    users: DataFrame,
+    lists: DataFrame,
+    vacancies: DataFrame,
+    stats: DataFrame,
+    as_of: datetime.date = PREDICTION_DATE,
 ) -> DataFrame:
-    """The features of all candidates of `users`, with the vacancies' statistics as they stood before `as_of`."""
-    candidates = _candidates(restrict(rows, users, "user_id"), users, lists)
+    """The candidates of `users`, whose sessions are `history`, with the daily `stats` as they stood before `as_of`."""
     dated = users.selectExpr("user_id", f"DATE '{as_of}' AS dt")
-    return _described(candidates, dated, vacancies, daily_stats(session_log(rows))).selectExpr(*PAIR, "dt", *FEATURES)
+    return _described(_candidates(history, users, lists), dated, vacancies, stats).selectExpr(*PAIR, "dt", *FEATURES)
 
 
 def training_rows(
-    rows: DataFrame,
+    earlier: DataFrame,
     targets: DataFrame,
     lists: DataFrame,
     vacancies: DataFrame,
+    stats: DataFrame,
     negative_share: float = NEGATIVE_SHARE,
-    stats_without_targets: bool = False,
 ) -> DataFrame:
-    """The target users' candidates as they stood before their target session, labelled by its applies.
-
-    Vacancy statistics count the whole log up to the day before a target session ends, so a target session
-    that crosses midnight sees its own first part. `stats_without_targets` closes that leak.
-    """
-    log = session_log(rows)
-    stats = daily_stats(without_targets(log, targets) if stats_without_targets else log)
+    """The target users' candidates as they stood after their `earlier` sessions, labelled by their target applies."""
     applied = targets.selectExpr("user_id", "explode(array_distinct(targets)) AS vacancy_id", "1 AS target")
-    candidates = _candidates(before_targets(rows, targets), targets, lists).join(applied, PAIR, "left")
+    candidates = _candidates(earlier, targets, lists).join(applied, PAIR, "left")
     described = _described(candidates, targets.select("user_id", "dt"), vacancies, stats)
     labelled = described.selectExpr(*PAIR, "dt", *FEATURES, "coalesce(target, 0) AS target")
     in_sample = F.expr("target = 1") | drawn(negative_share, "ranking negatives", *PAIR)

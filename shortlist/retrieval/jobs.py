@@ -174,12 +174,17 @@ def two_tower_train(
     *,
     out: str | None = None,
     model_dir: str | None = None,
+    checkpoint: str | None = None,
     schedule: two_tower.Schedule = two_tower.Schedule(),
 ) -> DataFrame:
-    """Train and save the two-tower model, and store the vectors of all vacancies and of the examples' users."""
+    """Train and save the two-tower model, and store the vectors of all vacancies and of the examples' users.
+
+    With `checkpoint`, the path of a file that an earlier run left, training continues from those weights.
+    """
     tables = Tables(spark, data_dir)
     inputs, examples = _tower_inputs(tables), retrieval_train_dataset(spark, data_dir)
-    model = two_tower.train(examples, inputs, model_dir or _tower_folder(tables), schedule)
+    start = two_tower.load_checkpoint(spark, checkpoint) if checkpoint else None
+    model = two_tower.train(examples, inputs, model_dir or _tower_folder(tables), schedule, start)
     users = two_tower.user_vectors(model, examples, inputs).selectExpr("'user' AS kind", "user_id AS id", "vector")
     vacancies = two_tower.vacancy_vectors(model, inputs).selectExpr("'vacancy' AS kind", "vacancy_id AS id", "vector")
     return write_table(users.unionByName(vacancies), out)

@@ -35,14 +35,3 @@ def as_entries(found: DataFrame) -> DataFrame:
     """A search result as one row per user_id and `pos`, from 0, with its vacancy_id and distance."""
     entries = found.selectExpr("id AS user_id", "distances", "posexplode(neighbours) AS (pos, vacancy_id)")
     return entries.selectExpr("user_id", "pos", "vacancy_id", "distances[pos] AS distance")
-
-
-def as_retrieved_lists(nearest: DataFrame, retriever: str, phase: str) -> DataFrame:
-    """The result of `nearest_vacancies` in the form of the retrieved_lists table."""
-    return nearest.selectExpr(
-        "user_id",
-        f"'{retriever}' AS retriever",
-        f"'{phase}' AS phase",
-        "vacancy_ids AS vacancy_id",
-        "distances AS distance",
-    )

@@ -68,7 +68,9 @@ def retrieval_train_dataset(
 ) -> DataFrame:
     """Store the two-tower model's examples: earlier actions as input, the last session's first apply as target."""
     rows = Tables(spark, data_dir).session_rows()
-    return write_table(retrieval_examples(rows, materialize(targets.target_sessions(rows)), length, newest), out)
+    found = materialize(targets.target_sessions(rows))
+    earlier = session_log(targets.before_targets(rows, found))
+    return write_table(retrieval_examples(earlier, found, length, newest), out)
 
 
 def user_vacancy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlist.sources.storage import application_folder, fingerprint
+from shortlist.sources.storage import application_folder, exists, fingerprint
 
 # Values of action_type.
 APPLY, VIEW, LIKE = 1, 2, 3
@@ -50,13 +50,17 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables in `data_dir`. Each is a Parquet file, or a folder of them, called `<table>.parquet`."""
+    """The tables in `data_dir`. Each is a Parquet file, or a folder of them, called `<table>.parquet`.
+
+    `data_dir` may list several folders, separated by commas. A table is read from the first one that has it.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def path(self, table: str) -> str:
-        return f"{self.data_dir}/{table}.parquet"
+        *earlier, last = (f"{folder.rstrip('/')}/{table}.parquet" for folder in str(self.data_dir).split(","))
+        return next((path for path in earlier if exists(self.spark, path)), last)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
@@ -67,7 +71,8 @@ class Tables:
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a plain path only if it is a folder; a pattern matches a single file too.
-        return reader.parquet(f"{self.data_dir}/{{{table}.parquet}}")
+        folder, _, name = self.path(table).rpartition("/")
+        return reader.parquet(f"{folder}/{{{name}}}")
 
     def session_rows(self) -> DataFrame:
         """Both session tables as delivered, repeated rows included."""
@@ -77,9 +82,10 @@ class Tables:
         """The users who are to get recommendations."""
         return self.read("test_sessions").select("user_id").distinct()
 
-    def retrieved(self, phase: str) -> DataFrame:
-        """Both retrievers' lists of one phase."""
-        return self.read("retrieved_lists").where(f"phase = '{phase}'")
+    def retrieved(self, phase: str, retriever: str | None = None) -> DataFrame:
+        """The lists of one phase, from one retriever or from both."""
+        lists = self.read("retrieved_lists").where(f"phase = '{phase}'")
+        return lists.where(f"retriever = '{retriever}'") if retriever else lists
 
     def fingerprint(self, *tables: str) -> str:
         """A digest that changes whenever one of `tables` does."""

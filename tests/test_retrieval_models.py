@@ -155,6 +155,14 @@ def test_training_is_logged_and_stops_early_at_its_best_checkpoint(spark, traine
     assert sum(row.n_losses for row in smoothed_curves(log).collect()) == len(lines)
 
 
+def test_training_continues_from_a_checkpoint(spark, board_dir, trained, tmp_path):
+    earlier, schedule = read_manifest(spark, trained[0]), two_tower.Schedule(max_epochs=1)
+    checkpoint = f"{trained[0]}/{earlier['checkpoint']}"
+    jobs.two_tower_train(spark, board_dir, model_dir=str(tmp_path), checkpoint=checkpoint, schedule=schedule)
+    before, after = read_metric_logs(spark, str(tmp_path / "metrics")).orderBy("epoch").collect()
+    assert before.val_loss_epoch == pytest.approx(earlier["val_loss_epoch"]) and after.epoch == 1
+
+
 def test_retrieval_uses_the_saved_model_and_never_the_target_session(spark, board_dir, trained, monkeypatch):
     folder, vectors = trained
     monkeypatch.setattr(two_tower, "train", lambda *_: pytest.fail("trained again"))
