@@ -79,8 +79,9 @@ def activity(log: DataFrame) -> DataFrame:
 
 def gone_quiet(log: DataFrame, busy_limit: int = BUSY_LIMIT) -> DataFrame:
     """The busy vacancies without an action on the log's last day, which have probably been closed."""
-    last_day = total(log, "date(max(array_max(action_dt)))")
-    return activity(log).where(f"n_actions > {busy_limit}").where(F.col("last_action_date") < last_day)
+    vacancies = activity(log)
+    last_day = total(vacancies, "max(last_action_date)")
+    return vacancies.where(f"n_actions > {busy_limit}").where(F.col("last_action_date") < last_day)
 
 
 def busiest(log: DataFrame, k: int) -> DataFrame:

@@ -1,11 +1,14 @@
 """The small file that describes a saved model. It is written last, so a model counts only once it has one."""
 
 import json
+import logging
 
 from pyspark.sql import SparkSession
 
 from shortlist.sources.storage import exists, read_bytes, write_bytes
 
+logger = logging.getLogger(__name__)
+
 
 def _path(folder: str) -> str:
     return f"{folder}/manifest.json"
@@ -18,6 +21,7 @@ def withdraw_manifest(spark: SparkSession, folder: str) -> None:
 
 def write_manifest(spark: SparkSession, folder: str, **facts) -> None:
     write_bytes(spark, _path(folder), json.dumps(facts, indent=2).encode())
+    logger.info("wrote %s", _path(folder))
 
 
 def has_manifest(spark: SparkSession, folder: str) -> bool:

@@ -11,7 +11,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "shortlist tests",
         {
-            "spark.master": "local[4]",
+            # Four cores, and a second attempt for a task that fails.
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from shortlist.features.affinity import ATTRIBUTES, attribute_counts, with_affinity
@@ -13,6 +14,7 @@ from shortlist.operators.summaries import histogram
 from shortlist.operators.topk import top_lists, top_rows
 from shortlist.sessions.interactions import pair_counts
 from shortlist.sessions.log import session_log
+from shortlist.sources.storage import materialize
 from shortlist.sources.tables import Tables
 from tests.compare import rows_of
 
@@ -89,6 +91,20 @@ def test_global_numbers_have_no_gaps(spark, skewed, like_a_cluster):
     assert dense_index(skewed.limit(0), "key", "index").count() == 0
 
 
+def test_numbers_survive_tasks_that_fail_halfway(skewed, like_a_cluster):
+    def fail_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("stopped by the test")
+
+    def unreliable(rows):
+        return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+    retried = materialize(unreliable(number_within(unreliable(skewed), ["key"], ["value"], "pos")))
+    assert rows_of(retried) == rows_of(number_within(skewed, ["key"], ["value"], "pos"))
+
+
 def test_histogram_closes_its_last_bin_and_lists_empty_ones(spark):
     values = spark.sql("SELECT explode(array(0, 1, 1, 3, 4, 5, NULL)) AS n")
     assert rows_of(histogram(values, ["n"], 1, 3)) == [("n", 1, 2), ("n", 2, 0), ("n", 3, 2)]

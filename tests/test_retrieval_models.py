@@ -10,7 +10,7 @@ from shortlist.retrieval import als, jobs, spectral, two_tower
 from shortlist.retrieval.towers import N_ATTRIBUTES, USER, Towers
 from shortlist.sources.manifest import read_manifest
 from shortlist.sources.metric_logs import read_metric_logs
-from tests.awkward import awkward_tables, write_tables
+from tests.awkward import CRAWLER, awkward_tables, write_tables
 from tests.compare import expected, vectors_of
 
 
@@ -102,6 +102,15 @@ def test_least_squares_prefers_seen_vacancies_and_recommends_unseen_ones(spark,
         assert [scores[id] for id in row.predictions] == pytest.approx(best, abs=1e-3)
 
 
+def test_a_user_who_is_split_into_parts_still_prefers_all_their_vacancies(spark, awkward_dir):
+    settings = als.Settings(factors=60, iterations=3, pairs_per_part=50)
+    factors = jobs.als_factorization(spark, awkward_dir, settings=settings).toArrow()
+    pairs = pairs_of(expected("weighted_interaction_matrix", awkward_dir))
+    assert sorted(factors["id"].to_pylist()) == sorted({id for pair in pairs for id in pair})
+    crawled = [pair for pair in pairs if pair[0] == CRAWLER]
+    assert len(crawled) > 200 and preference_rate(vectors_of(factors, "id", "factors"), crawled) > 0.9
+
+
 def bags(*members: list[int]) -> pa.StructArray:
     """Bags of the vacancies with the given numbers, whose keys and texts follow from the numbers."""
     rows = [
