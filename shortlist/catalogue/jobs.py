@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shortlist.catalogue import attributes, popularity, texts, vectors
 from shortlist.operators.summaries import null_profile, size_percentiles
 from shortlist.sessions.log import session_log
-from shortlist.sources.storage import write_table
+from shortlist.sources.storage import temporary_tables, write_table
 from shortlist.sources.tables import STORED_FACTORS, Tables
 
 _LENGTH_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p99.9": 0.999, "p99.99": 0.9999}
@@ -18,6 +18,7 @@ def vacancy_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     return attributes.filled_attributes(Tables(spark, data_dir).read("vacancies"))
 
 
+@temporary_tables()
 def vacancy_features(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store the catalogue's ids, categories and frequent titles as integer codes, ordered by vacancy."""
     codes = attributes.vacancy_codes(Tables(spark, data_dir).read("vacancies"))

@@ -132,7 +132,11 @@ def target_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_curves(
     spark: SparkSession, data_dir: str, *, log_dir: str | None = None, steps_per_bin: int = 100
 ) -> DataFrame:
-    """Export the metrics of all training runs as CSV logs, and smooth the validation curves read from them."""
-    log_dir = log_dir or new_folder(spark, "metric-logs")
-    write_metric_logs(Tables(spark, data_dir).read("training_metrics"), log_dir)
+    """Smooth the validation loss and accuracy of the training runs whose CSV logs are in `log_dir`.
+
+    Without one, the runs of the training_metrics table are first laid out as such logs in a new folder.
+    """
+    if not log_dir:
+        log_dir = new_folder(spark, "metric-logs")
+        write_metric_logs(Tables(spark, data_dir).read("training_metrics"), log_dir)
     return training.smoothed_curves(read_metric_logs(spark, log_dir), steps_per_bin)

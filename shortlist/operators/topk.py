@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # Spark keeps a group's first k rows on the map side only up to this k (spark.sql.optimizer.windowGroupLimitThreshold).
 _MAP_SIDE_LIMIT = 1000
 
+# For a greater k, a group is first cut in this many separate pieces.
+_SALTS = 4096
+
 
 def _first(rows: DataFrame, by: str, order: str, k: int) -> DataFrame:
     ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {by} ORDER BY {order}) AS rank")
@@ -19,7 +22,7 @@ def top_rows(rows: DataFrame, by: str, order: str, k: int) -> DataFrame:
     receives a large group whole.
     """
     if k > _MAP_SIDE_LIMIT:
-        salted = rows.withColumn("_salt", F.spark_partition_id())
+        salted = rows.selectExpr("*", f"pmod(hash(*), {_SALTS}) AS _salt")
         rows = _first(salted, f"{by}, _salt", order, k).drop("_salt", "rank")
     return _first(rows, by, order, k)
 

@@ -23,7 +23,7 @@ from shortlist.sessions.log import session_log
 from shortlist.sessions.sequences import HISTORY_LENGTH, kept_actions
 from shortlist.sessions.targets import target_sessions, without_targets
 from shortlist.sources.manifest import has_manifest, read_manifest
-from shortlist.sources.storage import materialize, new_folder, write_table
+from shortlist.sources.storage import materialize, new_folder, temporary_tables, write_table
 from shortlist.sources.tables import SESSION_TABLES, STORED_FACTORS, Tables
 
 
@@ -74,12 +74,16 @@ def rescored_top_candidates(spark: SparkSession, data_dir: str, *, k: int = LIST
     return by_score(scored, "score", "n_scored", k)
 
 
-def als_factorization(spark: SparkSession, data_dir: str, *, settings: als.Settings = als.Settings()) -> DataFrame:
+@temporary_tables()
+def als_factorization(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, settings: als.Settings = als.Settings()
+) -> DataFrame:
     """Factorize the weighted preferences of the training sessions by alternating least squares."""
     weights = materialize(pair_weights(session_log(Tables(spark, data_dir).read("train_sessions"))))
-    return als.factorize(weights, settings)
+    return write_table(als.factorize(weights, settings), out)
 
 
+@temporary_tables()
 def als_submission(
     spark: SparkSession,
     data_dir: str,
@@ -92,9 +96,10 @@ def als_submission(
     tables = Tables(spark, data_dir)
     weights = materialize(pair_weights(session_log(tables.read("train_sessions"))))
     sessions = session_log(tables.read("test_sessions"))
-    return write_table(als.submission(sessions, als.factorize(weights, settings), weights, k), out)
+    return write_table(als.submission(sessions, materialize(als.factorize(weights, settings)), weights, k), out)
 
 
+@temporary_tables()
 def factor_model_train(
     spark: SparkSession, data_dir: str, *, model_dir: str | None = None, block_share: float = 1.0
 ) -> DataFrame:
@@ -110,6 +115,7 @@ def factor_model_train(
     return spectral.save(spectral.factorize(pairs), model_dir, without_targets=False, block_share=block_share)
 
 
+@temporary_tables()
 def factor_model_train_holdout(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
     """Factorize the log without the target sessions, and save the model, to make the ranker's training lists."""
     rows = Tables(spark, data_dir).session_rows()
@@ -118,6 +124,7 @@ def factor_model_train_holdout(spark: SparkSession, data_dir: str, *, model_dir:
     return spectral.save(spectral.factorize(pairs), model_dir, without_targets=True)
 
 
+@temporary_tables()
 def factor_retrieval(
     spark: SparkSession, data_dir: str, *, out: str | None = None, model_dir: str | None = None, k: int = RETRIEVED
 ) -> DataFrame:
@@ -130,6 +137,7 @@ def factor_retrieval(
     return write_table(nearest_vacancies(users, vacancies, k), out)
 
 
+@temporary_tables()
 def factor_retrieval_holdout(
     spark: SparkSession, data_dir: str, *, out: str | None = None, model_dir: str | None = None, k: int = RETRIEVED
 ) -> DataFrame:
@@ -168,6 +176,7 @@ def _saved_towers(
     return two_tower.train(examples, inputs, model_dir)
 
 
+@temporary_tables()
 def two_tower_train(
     spark: SparkSession,
     data_dir: str,
@@ -190,6 +199,7 @@ def two_tower_train(
     return write_table(users.unionByName(vacancies), out)
 
 
+@temporary_tables()
 def two_tower_retrieval(
     spark: SparkSession, data_dir: str, *, out: str | None = None, model_dir: str | None = None, k: int = RETRIEVED
 ) -> DataFrame:
@@ -203,6 +213,7 @@ def two_tower_retrieval(
     return write_table(two_tower.retrieve(model, user_history_sequences(spark, data_dir), inputs, k), out)
 
 
+@temporary_tables()
 def two_tower_retrieval_holdout(
     spark: SparkSession, data_dir: str, *, out: str | None = None, model_dir: str | None = None, k: int = RETRIEVED
 ) -> DataFrame:

@@ -8,7 +8,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Training repeats the same few hundred generated classes, more than Spark keeps compiled by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column costs about ten round trips to the JVM each.
+    # Recording the Python call site of every column costs about ten calls to the JVM each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -8,7 +8,7 @@ from shortlist.functions.ids import drawn, id_number
 from shortlist.sessions import interactions, profile, targets
 from shortlist.sessions.log import actions, check_sessions, dated_actions, labelled_log, session_log, split_by_time
 from shortlist.sessions.sequences import SEQUENCE_LENGTH, history_sequences, retrieval_examples
-from shortlist.sources.storage import materialize, new_folder, write_table
+from shortlist.sources.storage import materialize, new_folder, temporary_tables, write_table
 from shortlist.sources.tables import SESSION_TABLES, Tables
 
 
@@ -63,6 +63,7 @@ def user_history_sequences(
     return write_table(history_sequences(log, length, newest), out)
 
 
+@temporary_tables()
 def retrieval_train_dataset(
     spark: SparkSession, data_dir: str, *, out: str | None = None, length: int = SEQUENCE_LENGTH, newest: bool = False
 ) -> DataFrame:

@@ -3,10 +3,15 @@
 import hashlib
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The tables that `materialize` has made within the innermost `temporary_tables`.
+_temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary tables")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -33,7 +38,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
+def _check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
     """Raise if `path` holds anything but an earlier result, so that a mistyped path costs nobody their data."""
     if exists(spark, f"{path}/_SUCCESS"):
         return
@@ -43,13 +48,13 @@ def check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str
         raise FileExistsError(f"{path} is not replaced, since {foreign[0]} is not part of an earlier result")
 
 
-def write_table(rows: DataFrame, path: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at `path` (by default a new folder) with `rows`, and return it as read back."""
     spark = rows.sparkSession
     if path:
-        check_replaceable(spark, path, partition_by)
+        _check_replaceable(spark, path, partition_by)
     else:
-        path = new_folder(spark, "table")
+        path = new_folder(spark, "result")
     if partition_by:
         # Few files per folder, while a folder with many rows is still written by many tasks.
         rows = rows.hint("rebalance", *partition_by)
@@ -64,7 +69,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives any executor, cuts the lineage, lets each reader skip columns and
     tells the planner its true size.
     """
-    return write_table(rows, None)
+    path = new_folder(rows.sparkSession, "intermediate")
+    _temporary.get([]).append((rows.sparkSession, path))
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Remove the tables materialized within a block or a decorated function at its end.
+
+    It suits work whose result is stored with `write_table`, and so no longer depends on them.
+    """
+    made = []
+    outer = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for spark, path in made:
+            files, location = _locate(spark, path)
+            files.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):

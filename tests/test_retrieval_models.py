@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shortlist.evaluation.training import smoothed_curves
+from shortlist.evaluation.jobs import training_curves
 from shortlist.retrieval import als, jobs, spectral, two_tower
 from shortlist.retrieval.towers import N_ATTRIBUTES, USER, Towers
 from shortlist.sources.manifest import read_manifest
@@ -154,14 +154,15 @@ def test_held_out_users_lie_near_their_targets(board_dir, trained):
     assert preference_rate(vectors, [(user, target) for user, target in held_out if target in vectors]) > 0.7
 
 
-def test_training_is_logged_and_stops_early_at_its_best_checkpoint(spark, trained):
+def test_training_is_logged_and_stops_early_at_its_best_checkpoint(spark, board_dir, trained):
     folder, _ = trained
     log, manifest = read_metric_logs(spark, f"{folder}/metrics"), read_manifest(spark, folder)
     lines, schedule = log.orderBy("epoch").collect(), two_tower.Schedule()
     assert lines[-1].epoch == manifest["epoch"] + schedule.patience < schedule.max_epochs
     assert manifest["val_loss_epoch"] <= min(line.val_loss_epoch for line in lines) + schedule.min_gain
     assert lines[-1].train_loss < lines[1].train_loss and None not in lines[-1]
-    assert sum(row.n_losses for row in smoothed_curves(log).collect()) == len(lines)
+    curves = training_curves(spark, board_dir, log_dir=f"{folder}/metrics")
+    assert sum(row.n_losses for row in curves.collect()) == len(lines)
 
 
 def test_training_continues_from_a_checkpoint(spark, board_dir, trained, tmp_path):

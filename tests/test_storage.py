@@ -1,9 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from shortlist.sources.manifest import has_manifest, read_manifest, withdraw_manifest, write_manifest
-from shortlist.sources.storage import materialize, shared_folder, write_table
+from shortlist.sources.storage import materialize, shared_folder, temporary_tables, write_table
 from shortlist.sources.tables import Tables
 from tests.awkward import write_tables
 
@@ -13,6 +14,16 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_a_block_removes_only_the_intermediate_tables_that_it_made(spark):
+    earlier = materialize(spark.range(3))
+    with temporary_tables():
+        inner = materialize(earlier)
+        files, result = inner.inputFiles(), write_table(inner)
+        assert all(Path(file.removeprefix("file:")).exists() for file in files)
+    assert files and not any(Path(file.removeprefix("file:")).exists() for file in files)
+    assert earlier.count() == result.count() == 3
+
+
 def test_a_folder_that_is_no_earlier_result_is_never_replaced(spark, tmp_path):
     data_dir = write_tables({}, tmp_path)
     for path in (data_dir, f"{data_dir}/vacancies.parquet"):
