@@ -39,11 +39,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def _check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
-    """Raise if `path` holds anything but an earlier result, so that a mistyped path costs nobody their data."""
+    """Raise if `path` is anything but one table written by Spark, so that a mistyped path wipes no other folder."""
     if exists(spark, f"{path}/_SUCCESS"):
         return
     own = ("part-", "_temporary", *(f"{column}=" for column in partition_by))
-    foreign = [name for name in list_names(spark, path) if not name.startswith(own)]
+    foreign = [name for name in list_names(spark, path, hidden=True) if not name.startswith(own)]
     if foreign:
         raise FileExistsError(f"{path} is not replaced, since {foreign[0]} is not part of an earlier result")
 
@@ -102,13 +102,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return files.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in `folder`, without hidden ones; none if there is no such folder."""
+def list_names(spark: SparkSession, folder: str, hidden: bool = False) -> list[str]:
+    """The names in `folder`, by default without hidden ones; none if there is no such folder."""
     files, location = _locate(spark, folder)
     if not files.exists(location):
         return []
     names = (status.getPath().getName() for status in files.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
+    return sorted(name for name in names if hidden or not name.startswith("."))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes = b"") -> None:

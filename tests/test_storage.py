@@ -26,7 +26,8 @@ def test_a_block_removes_only_the_intermediate_tables_that_it_made(spark):
 
 def test_a_folder_that_is_no_earlier_result_is_never_replaced(spark, tmp_path):
     data_dir = write_tables({}, tmp_path)
-    for path in (data_dir, f"{data_dir}/vacancies.parquet"):
+    (tmp_path / "project" / ".history").mkdir(parents=True)
+    for path in (data_dir, f"{data_dir}/vacancies.parquet", f"{data_dir}/project"):
         with pytest.raises(FileExistsError):
             write_table(spark.range(3), path)
     assert (tmp_path / "vacancies.parquet").is_file()
