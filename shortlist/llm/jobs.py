@@ -1,21 +1,65 @@
 """Jobs that apply the corpus operators to whole tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.llm.digest_index import DigestIndex
+from shortlist.llm.language import identify_languages, language_profiles
+from shortlist.llm.lsh_forest import ForestSettings, near_duplicate_classes
 from shortlist.llm.mixing import mix_sources
+from shortlist.llm.packing import PackingSettings, pack_related
+from shortlist.llm.range_join import embedding_classes
 from shortlist.llm.sharding import assign_shards
+from shortlist.llm.stupid_backoff import BackoffSettings, backoff_scores
 from shortlist.llm.tables import read_table, whole_text
+from shortlist.llm.toxicity import THRESHOLD, ToxicityModel
+from shortlist.llm.wrappers import extract_main_text
 
 
-def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
-    """Put every document into one of `n_shards` shards of nearly equal bytes, equal texts into the same one."""
-    checksum = F.crc32(whole_text()).alias("text_crc32")
-    placed = assign_shards(read_table(spark, data_dir, "documents"), n_shards, carry=[checksum])
-    return placed.selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
-    )
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether a document belongs to one fold of a split by id. One without an id belongs to none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def _held_out_from_toxicity() -> Column:
+    return _in_fold(1, 3)
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """The toxicity model, without the labels of the third of the documents that is held out to measure it."""
+    return ToxicityModel.fit(docs, labels.where(~_held_out_from_toxicity()))
+
+
+def piece_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with a checksum, by which a loader can verify its own tokens, in place of their ids."""
+    layout = "doc_tokens", "sequence_id", "offset", "similarity"
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), *layout)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page, with the template of its host as the guide."""
+    texts = extract_main_text(read_table(spark, data_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of every document. A quarter of them is `held_out` from learning."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    predicted = identify_languages(docs, language_profiles(docs.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+    """Score every document for toxicity, disguised or not. The labels of a third are `held_out` from learning."""
+    docs = read_table(spark, data_dir, "documents")
+    score = fit_toxicity(docs, read_table(spark, data_dir, "labels")).score()
+    scored = docs.select("doc_id", _held_out_from_toxicity().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+
+
+def fluency_scores(spark: SparkSession, data_dir: str, settings: BackoffSettings = BackoffSettings()) -> DataFrame:
+    """Score every document with an n-gram language model of all the others."""
+    return backoff_scores(read_table(spark, data_dir, "documents"), settings=settings)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
@@ -24,8 +68,36 @@ def exact_duplicates(spark: SparkSession, data_dir: str, index_dir: str | None =
     return decided.selectExpr("doc_id", "keep_id", "group_size", "kept", "lower(hex(digest)) AS text_sha256")
 
 
+def near_duplicates(spark: SparkSession, data_dir: str, settings: ForestSettings = ForestSettings()) -> DataFrame:
+    """Link the documents that share most of their word shingles, and keep one of each class."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"), settings)
+    return classes.select("doc_id", "class_id", "n_links", "kept")
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.93) -> DataFrame:
+    """Link the embeddings of one label whose cosine reaches `min_cosine`, and keep one of each component."""
+    classes = embedding_classes(read_table(spark, data_dir, "embeddings"), min_cosine)
+    return classes.selectExpr("vec_id", "n_links", "class_id AS component_id", "vec_id <=> class_id AS kept")
+
+
 def source_mixture(
     spark: SparkSession, data_dir: str, exponent: float = 0.5, epochs: float = 1.0, seed: int = 0
 ) -> DataFrame:
     """Repeat and shuffle the documents so that each source weighs its size to the power `exponent`."""
     return mix_sources(read_table(spark, data_dir, "documents"), exponent=exponent, epochs=epochs, seed=seed)
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, n_shards: int = 16) -> DataFrame:
+    """Put every document into one of `n_shards` shards of nearly equal bytes, equal texts into the same one."""
+    checksum = F.crc32(whole_text()).alias("text_crc32")
+    placed = assign_shards(read_table(spark, data_dir, "documents"), n_shards, carry=[checksum])
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard"
+    )
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer: str | None = None, settings: PackingSettings = PackingSettings()
+) -> DataFrame:
+    """Pack all documents into training sequences of related texts, and list where each piece lies."""
+    return piece_checksums(pack_related(read_table(spark, data_dir, "documents"), tokenizer, settings))

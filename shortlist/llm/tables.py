@@ -1,6 +1,9 @@
 """The corpus tables, and the columns that several operators derive from them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pickle
+
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shortlist.sources.tables import Tables
@@ -23,6 +26,11 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
+    """The columns that tasks in Python are given: `doc_id`, a `text` that is never null, and `more`."""
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"), *more)
+
+
 def text_digest() -> Column:
     """The 32 bytes of the text's SHA-256."""
     return F.unhex(F.sha2(whole_text(), 256))
@@ -33,6 +41,25 @@ def stored_size() -> Column:
     return F.octet_length(whole_text()).cast("bigint") + 1
 
 
+def grouped(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Groups of like size, with an integer `number` from 0, dealt to the tasks in turn instead of by chance."""
+    tasks = min(n_groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartitionById(tasks, number).groupBy(number)
+
+
+class _WithItsCode:
+    def __init__(self, model):
+        self.model = model
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.model),)
+
+
+def broadcast_model(spark: SparkSession, model) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, which executors need not have installed."""
+    return spark.sparkContext.broadcast(_WithItsCode(model))
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that clashes with none of the columns of `rows`."""
     taken = {column.lower() for column in rows.columns}
