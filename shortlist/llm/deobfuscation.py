@@ -24,6 +24,9 @@ READINGS = {
     "!": "il", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il", "€": "e",
 }
 
+# At the end of a word, these signs are punctuation.
+_CLOSING = [ord(sign) for sign in "!(*"]
+
 # The channel: what each explanation of a doubtful character costs, as a negative log probability.
 _SIGN_IS_LETTER, _SIGN_IS_MEANT, _SIGN_IS_GAP = 2.0, 5.0, 4.0
 _SPELLED_GAP_IS_NOISE, _SPELLED_GAP_IS_MEANT = 0.3, 2.0
@@ -134,13 +137,15 @@ def _doubts(codes: np.ndarray, kinds: np.ndarray, model: np.ndarray) -> Iterator
     yield ranges(gaps[spelled], widths[spelled]), _AS_NOISE, _SPELLED_GAP_IS_NOISE
     yield gaps[spelled], _AS_WRITTEN, _SPELLED_GAP_IS_MEANT
 
-    # Leetspeak: signs in a word that has letters too or is spelled out. Numbers are left alone.
+    # Leetspeak: signs in a word that has letters too or is spelled out. Numbers and closing marks are left alone.
     signs = np.flatnonzero(kinds == _SIGN)
-    homes = np.searchsorted(ends, signs, side="right")
-    wordlike = np.bincount(homes, minlength=len(starts)) < ends - starts
-    wordlike[spelled] = wordlike[spelled + 1] = True
-    solid[signs[~wordlike[homes]]] = False
-    signs = signs[wordlike[homes]]
+    homes, in_a_row = np.searchsorted(ends, signs, side="right"), run_offsets(signs - np.arange(len(signs)))
+    at_the_end = np.repeat(kinds[signs[in_a_row[1:] - 1] + 1] != _LETTER, np.diff(in_a_row))
+    closing = at_the_end & np.isin(codes[signs], _CLOSING) & (np.isin(codes[signs + 1], _CLOSING) | ~solid[signs + 1])
+    lettered = np.bincount(homes, minlength=len(starts)) < ends - starts
+    suspect = lettered[homes] & ~closing | np.isin(homes, [spelled, spelled + 1])
+    solid[signs[~suspect]] = False
+    signs = signs[suspect]
     inner = signs[(kinds[signs - 1] == _LETTER) & solid[signs + 1] & (codes[signs] != codes[signs + 1])]
     yield signs, _AS_LETTER, _SIGN_IS_LETTER
     yield np.union1d(inner, signs[translate(codes[signs], str.isdigit, bool)]), _AS_WRITTEN, _SIGN_IS_MEANT
@@ -150,9 +155,9 @@ def _doubts(codes: np.ndarray, kinds: np.ndarray, model: np.ndarray) -> Iterator
     repeats = np.flatnonzero((codes[1:] == codes[:-1]) & solid[1:]) + 1
     thirds = repeats[codes[repeats] == codes[repeats - 2]]
     stutters = repeats[1:-1][repeats[2:] - repeats[:-2] == 4]
-    stutters = stutters[codes[stutters + 1] == codes[stutters + 2]]
+    in_runs = np.isin(repeats, np.concatenate([thirds - 1, thirds, stutters - 2, stutters, stutters + 2]))
     yield repeats, _AS_NOISE, _DOUBLE_IS_NOISE
-    yield np.intersect1d(repeats, np.r_[thirds - 1, thirds, stutters - 2, stutters, stutters + 2]), _AS_NOISE, _RUN_IS_NOISE
+    yield repeats[in_runs], _AS_NOISE, _RUN_IS_NOISE
     yield thirds[kinds[thirds] == _LETTER], _AS_WRITTEN, _THIRD_IS_MEANT
 
 

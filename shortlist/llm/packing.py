@@ -49,7 +49,7 @@ class PackingSettings:
 
     window: int = 2048
     end_id: int = 1
-    query_terms: int = 32
+    query_terms: int = 16
     max_terms: int = 2**21
     shard_bytes: int = 2**23
     task_bytes: int = 2**27
@@ -131,10 +131,12 @@ def _rounds(ids: pa.Array) -> list[np.ndarray]:
 
 
 def _pieces(
-    doc_ids: pa.Array, tokens: list[np.ndarray], scores: np.ndarray, position: int, window: int
+    doc_ids: pa.Array, tokens: list[np.ndarray], scores: np.ndarray, position: int, settings: PackingSettings
 ) -> pa.RecordBatch:
-    """Lay documents end to end from `position` on, and cut them where a window ends."""
-    bounds = position + offsets_of(list(map(len, tokens)))
+    """Lay documents with their end tokens in a row from `position` on, and cut them where a window ends."""
+    window, end = settings.window, np.array([settings.end_id], np.uint32)
+    ids = np.concatenate([part for own in tokens for part in (own, end)], dtype="<u4")
+    bounds = position + offsets_of([len(own) + 1 for own in tokens])
     cuts = np.union1d(bounds, np.arange(position - position % window + window, bounds[-1], window))
     starts = cuts[:-1]
     owners = np.searchsorted(bounds, starts, side="right") - 1
@@ -147,7 +149,7 @@ def _pieces(
             "sequence_id": starts // window,
             "offset": starts % window,
             "similarity": scores[owners],
-            "ids": binary_array(np.concatenate(tokens, dtype="<u4"), cuts - position),
+            "ids": binary_array(ids, cuts - position),
         }
     )
 
@@ -155,15 +157,15 @@ def _pieces(
 def _pack_shard(
     shard: pa.RecordBatch, position: int, encoder: TokenEncoder, statistics: TermStatistics, settings: PackingSettings
 ) -> pa.RecordBatch:
+    index = IndexShard(shard["text"], statistics, settings.query_terms)
     ids, offsets = encoder.encode(shard["text"])
-    tokens = np.split(np.insert(ids, offsets[1:], settings.end_id), offsets[1:-1] + np.arange(1, len(shard)))
-    index, lengths = IndexShard(shard["text"], statistics, settings.query_terms), list(map(len, tokens))
+    tokens, lengths = np.split(ids, offsets[1:-1]), (np.diff(offsets) + 1).tolist()
     placed, reached = [], position
     for documents in _rounds(shard["doc_id"]):
         placed += fill_windows(index, documents, lengths, reached, settings.window)
         reached += sum(lengths[document] for document in documents)
     order, scores = map(np.array, zip(*placed))
-    return _pieces(shard["doc_id"].take(order), [tokens[row] for row in order], scores, position, settings.window)
+    return _pieces(shard["doc_id"].take(order), [tokens[row] for row in order], scores, position, settings)
 
 
 def _survey(docs: DataFrame, shard_bytes: int) -> DataFrame:

@@ -26,6 +26,7 @@ from shortlist.llm.words import chain, is_letter_or_digit, word_fingerprints
 
 # A generous estimate, from which the number of n-grams is told before they are counted.
 _WORDS_PER_BYTE = 1 / 6
+_LEAST_HASHES, _MOST_HASHES = 2**46, 2**63 - 2**32
 
 _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, log_score double"
 
@@ -34,7 +35,7 @@ _SCORES = "doc_id bigint, n_words bigint, n_unknown bigint, log_score double"
 class BackoffSettings:
     """N-grams have up to `order` words, and each step to a shorter one multiplies the score by `discount`.
 
-    N-grams are told apart by hashes. These grow with the corpus, so that at any size about `collision_rate` of the
+    N-grams are told apart by hashes. These grow with the corpus, so that at most about `collision_rate` of the
     lookups meet another n-gram's count too. A task holds one block of about `block_bytes` of text at a time.
     """
 
@@ -206,7 +207,8 @@ def backoff_scores(
     leave_out, size = training is None, _size(docs)
     training_size = size if leave_out else _size(training)
     n_blocks, training_blocks = (math.ceil(n / settings.block_bytes) for n in (size, training_size))
-    parts, hashes = max(n_blocks, training_blocks), min(2**62, training_size * _WORDS_PER_BYTE / settings.collision_rate)
+    parts = max(n_blocks, training_blocks)
+    hashes = min(_MOST_HASHES, max(_LEAST_HASHES, training_size * _WORDS_PER_BYTE / settings.collision_rate))
     hashing = _Hashing(settings.order, parts, math.ceil(hashes / parts))
 
     blocks = _blocks(docs, n_blocks)

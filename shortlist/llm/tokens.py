@@ -11,13 +11,14 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from shortlist.llm.batches import binary_array, binary_content, offsets_of, ranges
+from shortlist.llm.batches import binary_array, binary_content, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_MOST_CHUNKS_KEPT = 2**20
+_MOST_CHUNKS_KEPT = 1_500_000
 _CHUNKS_PER_CALL = 256
 
 
@@ -84,6 +85,16 @@ class TokenEncoder:
         # A chunk's tokens end where their bytes add up to its own.
         ends = np.searchsorted(offsets_of(self._token_bytes[ids]), binary_content(chunks)[1][1:])
         self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + ends)
+        self._known = pa.concat_arrays([self._known, chunks])
+
+    def _places(self, distinct: pa.BinaryArray) -> np.ndarray:
+        """Where the `distinct` chunks are among the known ones, to which the new ones are added."""
+        met, places = pc.index_in(self._known, distinct), np.full(len(distinct), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._known) + np.arange(len(new))
+        self._learn(distinct.take(new))
+        return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, which are not null, and the offset of each text's."""
@@ -93,9 +104,7 @@ class TokenEncoder:
         if len(self._known) > _MOST_CHUNKS_KEPT:
             self._forget()
         chunks, firsts = _chunks(texts)
-        coded = pa.concat_arrays([self._known, chunks]).dictionary_encode()
-        codes = coded.indices.to_numpy()[len(self._known) :]
-        self._learn(coded.dictionary[len(self._known) :])
-        self._known = coded.dictionary
-        sizes = np.diff(self._offsets)[codes]
-        return self._ids[ranges(self._offsets[codes], sizes)], offsets_of(sizes)[firsts]
+        coded = chunks.dictionary_encode()
+        places = self._places(coded.dictionary)
+        encoded = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(places).take(coded.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[firsts]
