@@ -168,7 +168,7 @@ def _counts_at(hashes: np.ndarray, totals: np.ndarray, owners: np.ndarray | None
         order = np.sort(ranks << 32 | order) & (2**32 - 1)
         own = np.diff(run_offsets(ranks, owners[order]))
         found -= np.repeat(own, own)
-    counts[order] = found
+    counts[order] = found.clip(0)
     return counts
 
 
