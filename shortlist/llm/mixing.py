@@ -63,6 +63,13 @@ def _poisson_count() -> Column:
     return F.expr(f"aggregate(sequence(least + 1, most), {start}, (at, k) -> if(at.left < 0, at, {onward})).count")
 
 
+def _in_key_order(rows: DataFrame) -> DataFrame:
+    """Sort by `shuffle_key`. Hashes are uniform, so equal ranges need no pass over the rows to sample them."""
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    own_range = F.expr(f"int(shiftright((shiftright(shuffle_key, 32) + {2**31}) * {ranges}, 32))")
+    return rows.repartitionById(ranges, own_range).sortWithinPartitions("shuffle_key")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
@@ -93,4 +100,4 @@ def mix_sources(
 
     added = ["target_weight", "rate", "copy", "shuffle_key"]
     own = [F.col("doc")[name].alias(name) for name in docs.columns if name.lower() not in added]
-    return copies.withColumn("shuffle_key", F.xxhash64("identity", "copy")).select(*own, *added).orderBy("shuffle_key")
+    return _in_key_order(copies.withColumn("shuffle_key", F.xxhash64("identity", "copy")).select(*own, *added))
