@@ -1,7 +1,7 @@
 """Arrow batches of bounded size, and the ragged arrays that tasks make of them."""
 
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -77,6 +77,12 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
         yield pa.concat_batches(pending)
 
 
+def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
+    """For each value of the number `key`, by which the rows are sorted, the batches of its rows."""
+    parts = (batch[start:stop] for batch in batches for start, stop in pairwise(run_offsets(batch[key].to_numpy())))
+    return (group for _, group in groupby(parts, lambda part: part[key][0].as_py()))
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     """The same rows, sorted by the number `key`, in batches that part only where it changes."""
     pending = []

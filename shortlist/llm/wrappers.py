@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.batches import slices
+from shortlist.llm.batches import each_group, slices
 from shortlist.llm.dom import HEADINGS, LINE, PROSE, Node, parse_page
 from shortlist.operators.joins import lookup
 from shortlist.sources.storage import materialize
@@ -176,8 +176,8 @@ def extract_cohort(htmls: list[str]) -> list[str]:
     wrapper = Slot("#page")
     pages = {html: _Page(html, wrapper) for html in sorted(set(htmls))}
     # The same article under several addresses must not make its text look constant.
-    titled = {}
-    voters = [page for page in pages.values() if (first := titled.setdefault(page.title, page)) is page or not page.repeats(first)]
+    titled = {page.title: page for page in pages.values()}
+    voters = [page for page in pages.values() if page is titled[page.title] or not page.repeats(titled[page.title])]
     for page in voters:
         page.vote()
     for page in voters:
@@ -198,7 +198,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128, cohort_bytes: i
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cohort in slices(batches, "html", 4 * cohort_bytes):
+        for cohort in (part for own in each_group(batches, "cohort") for part in slices(own, "html", 4 * cohort_bytes)):
             htmls = [html.decode(errors="replace") for html in cohort["html"].cast(pa.binary()).to_pylist()]
             yield cohort.select(["page_id", "url"]).append_column("text", pa.array(extract_cohort(htmls)))
 
@@ -207,6 +207,6 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128, cohort_bytes: i
     hosted = given.withColumn("host", F.coalesce(named, F.hex(F.xxhash64("page_id", "html"))))
     cohorts = F.ceil(F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes))
     large = materialize(hosted.groupBy("host").agg(cohorts.alias("cohorts")).where("cohorts > 1"))
-    cohort = "pmod(xxhash64(page_id, url, html), coalesce(cohorts, 1)) AS cohort"
-    dealt = lookup(hosted, large, "host", "left").selectExpr(*hosted.columns, cohort)
-    return dealt.groupBy("host", "cohort").applyInArrow(extract, f"{given.drop('html').schema.toDDL()}, text string")
+    cohort = "xxhash64(host, pmod(xxhash64(page_id, url, html), cohorts)) AS cohort"
+    dealt = lookup(hosted, large, "host", "left").selectExpr(*given.columns, cohort).repartition("cohort")
+    return dealt.sortWithinPartitions("cohort").mapInArrow(extract, f"{given.drop('html').schema.toDDL()}, text string")
