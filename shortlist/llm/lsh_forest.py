@@ -47,6 +47,12 @@ FULL_DEPTH = 8
 
 _PAIRS_AT_ONCE = 2**12
 
+# Where a text stands in the search.
+_PLACE = ["tile", "side", "depth", "tree"]
+
+# The ids of the candidates are broadcast as hashes below this, which spares most other texts the shuffle.
+_ID_HASHES = 2**22
+
 # A pair whose digits agree this many standard deviations less often than at the threshold is not verified.
 _DEVIATIONS = 6
 
@@ -141,11 +147,7 @@ def _branch_tiles(forest: DataFrame, depth: int, settings: ForestSettings) -> Da
     branches = leaves.groupBy("tree", "branch").agg(*exprs(blocks, "min(child) < max(child) AS forks")).where("forks")
     tiles = in_tiles(lookup(leaves, branches, ["tree", "branch"]), "pmod(hash(node), blocks)", "blocks")
     place = f"xxhash64({depth}, tree, branch, low, high) AS tile", "if(low = high, child, block) AS side"
-    return tiles.selectExpr(*place, f"{depth} AS depth", "tree", "node", "labels")
-
-
-def _by_tile(members: DataFrame) -> DataFrame:
-    return members.repartition("tile").sortWithinPartitions("tile", "side")
+    return tiles.selectExpr(*place, f"{depth} AS depth", "tree", "node", "labels", "blocks")
 
 
 def _candidates(tiles: pa.RecordBatch, settings: ForestSettings) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -171,8 +173,12 @@ def _candidates(tiles: pa.RecordBatch, settings: ForestSettings) -> Iterator[tup
 
 
 def _screen(tiles: DataFrame, settings: ForestSettings) -> DataFrame:
-    """The members with a candidate in their tile. The first of each batch carries the `census` of its pairs."""
-    columns = ["tile", "side", "depth", "tree", "node"]
+    """The members with a candidate in their tile. The first of each batch carries the `census` of its pairs.
+
+    A group of near copies fills much the same branch in many trees. Uncut branches with the same least member are
+    therefore verified together, as one `unit` of at most a block per tree, and their texts travel once.
+    """
+    columns = [*_PLACE, "node"]
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
@@ -181,11 +187,15 @@ def _screen(tiles: DataFrame, settings: ForestSettings) -> DataFrame:
                 paired[left] = paired[right] = True
                 census += np.bincount(equal, minlength=len(census))
             if paired.any():
-                once = pa.array([census] + [None] * (paired.sum() - 1))
-                yield batch.select(columns).filter(paired).append_column("census", once)
+                members = batch.filter(paired)
+                tile, node, blocks = (members[column].to_numpy() for column in ("tile", "node", "blocks"))
+                offsets = run_offsets(tile)
+                units = np.where(blocks > 1, tile, np.repeat(np.minimum.reduceat(node, offsets[:-1]), np.diff(offsets)))
+                once = pa.array([census] + [None] * (len(members) - 1))
+                yield members.select(columns).append_column("unit", pa.array(units)).append_column("census", once)
 
-    schema = "tile bigint, side bigint, depth int, tree int, node bigint, census array<bigint>"
-    return materialize(_by_tile(tiles).mapInArrow(screen, schema))
+    schema = "tile bigint, side bigint, depth int, tree int, node bigint, unit bigint, census array<bigint>"
+    return materialize(tiles.repartition("tile").sortWithinPartitions("tile", "side").mapInArrow(screen, schema))
 
 
 def _search(forest: DataFrame, settings: ForestSettings) -> DataFrame:
@@ -201,14 +211,19 @@ def _search(forest: DataFrame, settings: ForestSettings) -> DataFrame:
     return reduce(DataFrame.unionByName, found).drop("census")
 
 
-def _verify_tiles(tiles: pa.RecordBatch, settings: ForestSettings) -> pa.RecordBatch:
-    shingles, counts = _shingles(*word_fingerprints(tiles["text"], is_visible), settings.shingle_words)
+def _verify_units(members: pa.RecordBatch, settings: ForestSettings) -> pa.RecordBatch:
+    places = pa.RecordBatch.from_struct_array(members["places"].flatten())
+    tiles = places.append_column("member", members["places"].value_parent_indices())
+    tiles = tiles.sort_by([("tile", "ascending"), ("side", "ascending")])
+    tiles, member = tiles.append_column("labels", members["labels"].take(tiles["member"])), tiles["member"].to_numpy()
+
+    shingles, counts = _shingles(*word_fingerprints(members["text"], is_visible), settings.shingle_words)
     distinct, codes = dictionary(shingles)
     owners, codes, _ = pair_counts(owners_of(counts), codes)
     offsets = run_offsets(owners)
-    sizes, marked, summary = np.diff(offsets), np.zeros(len(distinct), np.int32), LinkSummary(tiles)
+    sizes, marked, summary = np.diff(offsets), np.zeros(len(distinct), np.int32), LinkSummary(members)
     for left, right, _ in _candidates(tiles, settings):
-        common = np.zeros(len(left))
+        left, right, common = member[left], member[right], np.zeros(len(left))
         for start, stop in pairwise(run_offsets(left)):
             own, others = codes[offsets[left[start]] : offsets[left[start] + 1]], right[start:stop]
             marked[own] = 1
@@ -222,13 +237,16 @@ def _verify_tiles(tiles: pa.RecordBatch, settings: ForestSettings) -> pa.RecordB
 
 def _verify(docs: DataFrame, nodes: DataFrame, members: DataFrame, settings: ForestSettings) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_verify_tiles(tiles, settings) for tiles in whole_groups(slices(batches, "text"), "tile"))
+        return (_verify_units(units, settings) for units in whole_groups(slices(batches, "text"), "unit"))
 
+    placed = members.groupBy("node", "unit").agg(F.collect_list(F.struct(*_PLACE)).alias("places"))
     wanted = nodes.join(members.select("node").distinct(), "node").withColumn("doc_id", F.col("first.id"))
-    sought = wanted.select(row_key(F.col("digest")).alias("row_key"), "node", "copies", "labels")
-    texts = id_and_text(docs).select(row_key(text_digest()).alias("row_key"), "text")
-    fetched = lookup(texts, materialize(sought), "row_key").drop("row_key").dropDuplicates(["node"])
-    return _by_tile(members.join(fetched, "node")).mapInArrow(verify, SUMMARY)
+    id_hash = F.pmod(F.xxhash64("doc_id"), F.lit(_ID_HASHES)).alias("id_hash")
+    sought = materialize(wanted.select(id_hash, row_key(F.col("digest")).alias("row_key"), "node", "copies", "labels"))
+    likely = id_and_text(docs).select("*", id_hash).join(F.broadcast(sought.select("id_hash").distinct()), "id_hash")
+    texts = likely.select(row_key(text_digest()).alias("row_key"), "text").dropDuplicates(["row_key"])
+    fetched = texts.join(sought.drop("id_hash").join(placed, "node"), "row_key").drop("row_key")
+    return fetched.repartition("unit").sortWithinPartitions("unit").mapInArrow(verify, SUMMARY)
 
 
 def near_duplicate_classes(docs: DataFrame, settings: ForestSettings = ForestSettings()) -> DataFrame:
