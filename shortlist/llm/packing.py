@@ -6,7 +6,6 @@ those of the whole corpus. A seed's best unused neighbours follow it until its w
 not fit goes on in the next window and is the seed there. So only the last sequence of a task is not full.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -16,10 +15,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.batches import binary_array, find, offsets_of, owners_of, pair_counts, ranges, run_offsets, slices
-from shortlist.llm.tables import broadcast_model, id_and_text, stored_size
+from shortlist.functions.sql import exprs
+from shortlist.llm.batches import (
+    SLICE_BYTES,
+    binary_array,
+    binary_content,
+    find,
+    offsets_of,
+    owners_of,
+    pair_counts,
+    ranges,
+    row_sizes,
+    run_offsets,
+    slices,
+    stretches,
+)
+from shortlist.llm.tables import broadcast_model, id_and_text
 from shortlist.llm.tokens import TokenEncoder, read_tokenizer
-from shortlist.llm.words import dictionary, is_letter_or_digit, split_words, word_fingerprints
+from shortlist.llm.words import chain, dictionary, runs
 from shortlist.operators.joins import lookup
 from shortlist.sources.storage import materialize
 
@@ -28,6 +41,7 @@ _K1, _B = 1.2, 0.75
 
 # Shorter words are mostly function words, and name no topic.
 _TOPIC_LENGTH = 7
+_NO_TOPIC = np.uint64(2**64 - 1)
 
 # A topic is split until no part is more than this share of a task.
 _TOPIC_SHARE = 1 / 16
@@ -43,16 +57,16 @@ class PackingSettings:
     """Sequences hold `window` tokens, and every document ends with `end_id`.
 
     A seed asks with its `query_terms` weightiest terms that other documents have too. The corpus's term frequencies
-    are broadcast, so a term that has less than one in `max_terms` of all postings weighs as if it had that many. An
-    index shard covers `shard_bytes` of text, and a task works through `task_bytes`.
+    are broadcast, so a term with less than one in `max_terms` of all postings weighs as if it had that many. An index
+    shard covers `shard_bytes` of text, and a task works through `task_bytes`.
     """
 
     window: int = 2048
     end_id: int = 1
     query_terms: int = 16
     max_terms: int = 2**21
-    shard_bytes: int = 2**23
-    task_bytes: int = 2**27
+    shard_bytes: int = 2**22
+    task_bytes: int = 2**26
 
 
 @dataclass(frozen=True)
@@ -60,7 +74,7 @@ class TermStatistics:
     """The sorted `terms` that more than `floor` documents have, and in how many each occurs."""
 
     n_documents: int
-    mean_words: float
+    mean_size: float
     terms: np.ndarray
     frequencies: np.ndarray
     floor: int
@@ -72,16 +86,41 @@ class TermStatistics:
         return np.log1p((self.n_documents - frequencies + 0.5) / (frequencies + 0.5))
 
 
+def _terms_of_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    content, offsets = binary_content(texts)
+    # A space before each text keeps their words apart, and eight after the last let any word be read as a number.
+    content = np.insert(content, np.append(offsets[:-1], [len(content)] * 8), ord(" "))
+    folded = content | 0x20
+    starts, ends = runs((folded - ord("a") < 26) | (content - ord("0") < 10) | (content > 127))
+    lengths, eight_from = ends - starts, np.ndarray(len(folded) - 7, "<u8", folded, strides=1)
+    excess = (8 * (8 - lengths).clip(0)).astype(np.uint64)
+    heads, tails = eight_from[starts] << excess >> excess, eight_from[np.maximum(starts, ends - 8)] << excess
+    terms, counts = chain(heads, tails), np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    topics, long = np.full(len(texts), _NO_TOPIC), np.flatnonzero(lengths >= _TOPIC_LENGTH)
+    np.minimum.at(topics, owners_of(counts)[long], terms[long])
+    return terms, counts, topics
+
+
+def index_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all terms in order, their number in each text, and each text's topic.
+
+    A term is a run of ASCII letters, digits and other than ASCII characters. It is known by its first and last
+    eight bytes without the bit for case, which is precise enough for retrieval and needs no decoding.
+    """
+    found = (_terms_of_slice(texts[part]) for part in stretches(row_sizes(texts), SLICE_BYTES))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 class IndexShard:
-    """A BM25 inverted index of some texts, each of which can be used as a query."""
+    """A BM25 inverted index of some texts, each of which can be used as a query. Lengths are in bytes."""
 
     def __init__(self, texts: pa.Array, statistics: TermStatistics, query_terms: int):
-        words, lengths = word_fingerprints(texts, is_letter_or_digit)
+        words, lengths, _ = index_terms(texts)
         vocabulary, codes = dictionary(words)
         documents, terms, repeats = pair_counts(owners_of(lengths), codes)
         shared = np.flatnonzero(np.bincount(terms)[terms] > 1)
         documents, terms, repeats = documents[shared], terms[shared], repeats[shared]
-        damping = _K1 * (1 - _B + _B * lengths / statistics.mean_words)
+        damping = _K1 * (1 - _B + _B * row_sizes(texts) / statistics.mean_size)
         weights = statistics.idf(vocabulary)[terms] * (_K1 + 1) * repeats / (repeats + damping[documents])
 
         self._query_terms, self._terms, self._weights = query_terms, terms, weights
@@ -124,8 +163,8 @@ def fill_windows(
 
 def _rounds(ids: pa.Array) -> list[np.ndarray]:
     """First one row of each id, then a second, and so on. Otherwise a repeated document would follow itself."""
-    runs = np.diff(run_offsets(ids.fill_null(-1).to_numpy()))
-    repeat = ranges(np.zeros_like(runs), runs) * ids.is_valid().to_numpy(zero_copy_only=False)
+    copies = np.diff(run_offsets(ids.fill_null(-1).to_numpy()))
+    repeat = ranges(np.zeros_like(copies), copies) * ids.is_valid().to_numpy(zero_copy_only=False)
     order = repeat.argsort(kind="stable")
     return [order[start:stop] for start, stop in pairwise(run_offsets(repeat[order]))]
 
@@ -168,44 +207,40 @@ def _pack_shard(
     return _pieces(shard["doc_id"].take(order), [tokens[row] for row in order], scores, position, settings)
 
 
-def _survey(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """The documents with their `topic` and `words`. The first of each batch lists the batch's `terms` and `counts`."""
-
-    def survey(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = []
-        for words in split_words(batch["text"], is_letter_or_digit):
-            fingerprints, topics = words.fingerprints(), np.full(len(words.counts), 2**64 - 1, np.uint64)
-            long = np.flatnonzero(words.ends - words.starts >= _TOPIC_LENGTH)
-            np.minimum.at(topics, owners_of(words.counts)[long], fingerprints[long])
-            found.append((fingerprints, words.counts, topics.view(np.int64)))
-        fingerprints, lengths, topics = map(np.concatenate, zip(*found))
-        terms, codes = dictionary(fingerprints)
-        counts = np.bincount(pair_counts(owners_of(lengths), codes)[1])
-        first_row = np.arange(len(batch) + 1).clip(max=1) * len(terms)
-        lists = (pa.ListArray.from_arrays(first_row, values) for values in (terms.view(np.int64), counts))
-        return pa.record_batch([*batch.columns, topics, lengths, *lists], [*batch.column_names, *added])
-
-    added = {"topic": "bigint", "words": "bigint", "terms": "array<bigint>", "counts": "array<bigint>"}
-    texts = id_and_text(docs, stored_size().alias("size"))
-    schema = ", ".join([texts.schema.toDDL(), *map(" ".join, added.items())])
-    return materialize(texts.mapInArrow(lambda batches: map(survey, slices(batches, "text", shard_bytes)), schema))
-
-
-def _term_statistics(surveyed: DataFrame, max_terms: int) -> TermStatistics:
-    n_documents, mean_words = surveyed.agg(F.count("*"), F.avg("words")).first()
-    counts = surveyed.selectExpr("inline(arrays_zip(terms, counts))")
-    floor = 1 + (counts.agg(F.sum("counts")).first()[0] or 0) // max_terms
-    frequent = counts.groupBy("terms").agg(F.sum("counts").alias("counts")).where(F.col("counts") > floor).toArrow()
-    terms = frequent["terms"].to_numpy().view(np.uint64)
+def _vocabulary(texts: DataFrame, batch_bytes: int) -> DataFrame:
+    """For every `term`, the number of its `documents` and the `bytes` of those whose topic it is."""
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        words, lengths, topics = index_terms(batch["text"])
+        terms, codes = dictionary(np.append(words, topics))
+        documents = np.bincount(pair_counts(owners_of(lengths), codes[: len(words)])[1], minlength=len(terms))
+        sizes = np.bincount(codes[len(words) :], row_sizes(batch["text"]), len(terms)).astype(np.int64)
+        return pa.record_batch({"term": terms.view(np.int64), "documents": documents, "bytes": sizes})
+
+    schema = "term bigint, documents bigint, bytes bigint"
+    counted = texts.mapInArrow(lambda batches: map(count, slices(batches, "text", batch_bytes)), schema)
+    return materialize(counted.groupBy("term").agg(*exprs("sum(documents) AS documents", "sum(bytes) AS bytes")))
+
+
+def _term_statistics(vocabulary: DataFrame, n_documents: int, max_terms: int) -> TermStatistics:
+    postings, n_bytes = vocabulary.selectExpr("coalesce(sum(documents), 0)", "coalesce(sum(bytes), 0)").first()
+    floor = 1 + postings // max_terms
+    frequent = vocabulary.where(F.col("documents") > floor).select("term", "documents").toArrow()
+    terms, frequencies = frequent["term"].to_numpy().view(np.uint64), frequent["documents"].to_numpy()
     order = terms.argsort()
-    return TermStatistics(n_documents, mean_words or 1.0, terms[order], frequent["counts"].to_numpy()[order], floor)
+    return TermStatistics(n_documents, n_bytes / max(1, n_documents), terms[order], frequencies[order], floor)
+
+
+def _topics(texts: pa.Array) -> pa.Array:
+    return pa.array(index_terms(texts)[2].view(np.int64))
 
 
-def _by_topic(surveyed: DataFrame, task_bytes: int) -> DataFrame:
+def _by_topic(texts: DataFrame, vocabulary: DataFrame, n_bytes: float, task_bytes: int) -> DataFrame:
     """The documents in partitions (`task`) of about `task_bytes`, in which each topic lies together."""
-    tasks = math.ceil((surveyed.agg(F.sum("size")).first()[0] or 1) / task_bytes)
-    parts = surveyed.groupBy("topic").agg(F.ceil(F.sum("size") / (_TOPIC_SHARE * task_bytes)).alias("parts"))
-    docs = lookup(surveyed.select("doc_id", "text", "topic"), materialize(parts.where("parts > 1")), "topic", "left")
+    tasks = 1 + round(n_bytes) // task_bytes
+    parts = vocabulary.selectExpr("term AS topic", f"ceil(bytes / {_TOPIC_SHARE * task_bytes}d) AS parts")
+    topical = texts.withColumn("topic", F.arrow_udf(_topics, "bigint")("text"))
+    docs = lookup(topical, materialize(parts.where("parts > 1")), "topic", "left")
     task = f"int(pmod(xxhash64(topic, pmod(xxhash64(doc_id, text), parts)), {tasks})) AS task"
     return docs.selectExpr("*", task).repartitionById(tasks, "task").sortWithinPartitions("topic", "doc_id", "text")
 
@@ -222,8 +257,10 @@ def pack_related(
     A null or empty text is the end token alone. Every row is packed, also one without an id or a repeated one, and
     repeats are kept apart where other documents allow it. No rows give no rows, and other columns are ignored.
     """
-    tokenizer, surveyed = read_tokenizer(tokenizer_path), _survey(docs, settings.shard_bytes)
-    shared = broadcast_model(docs.sparkSession, (tokenizer, _term_statistics(surveyed, settings.max_terms)))
+    tokenizer, texts = read_tokenizer(tokenizer_path), id_and_text(docs)
+    vocabulary = _vocabulary(texts, 2 * settings.shard_bytes)
+    corpus = _term_statistics(vocabulary, texts.count(), settings.max_terms)
+    shared = broadcast_model(docs.sparkSession, (tokenizer, corpus))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         definition, statistics = shared.value
@@ -233,7 +270,8 @@ def pack_related(
             packed += pieces["length"].sum().as_py()
             yield pieces.append_column("task", pa.repeat(shard["task"][0], len(pieces)))
 
-    pieces = _by_topic(surveyed, settings.task_bytes).mapInArrow(pack, f"{_PIECES}, task int")
+    dealt = _by_topic(texts, vocabulary, corpus.n_documents * corpus.mean_size, settings.task_bytes)
+    pieces = dealt.mapInArrow(pack, f"{_PIECES}, task int")
     return pieces.withColumn("sequence_id", F.expr("shiftleft(bigint(task), 32) + sequence_id")).drop("task")
 
 

@@ -6,20 +6,28 @@ tokenizer is sure to cut them too, and it is given only the chunks that the task
 
 import json
 import os
-from itertools import chain
+import re
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from shortlist.llm.batches import binary_array, binary_content, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_MOST_CHUNKS_KEPT = 1_500_000
-_CHUNKS_PER_CALL = 256
+_MOST_CHUNKS_KEPT = 2**20
+_STRINGS_PER_CALL = 64
+
+# Latin or Cyrillic letters after a space or line feed. No token reaches from one such word into the next.
+_PLAIN_WORD = "^[ \n][A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
+_PLAIN_WORDS_PER_STRING = 8
+
+# In a byte-level vocabulary: a token of white space only, or one with no more of it than a leading space.
+_REGULAR_TOKEN = re.compile("([ĠĉĊč]|Âł)+|Ġ?[^ĠĊ]+")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -35,6 +43,8 @@ def _chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     # No character of two bytes that starts with 0xC3 or more is white space.
     solid[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
     letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
+    # Those that start with 0xC3 are letters, but for the signs of multiplication and division.
+    letter[1:] |= (before[:-1] == 0xC3) & (before[1:] | 0x20 != 0xB7)
     cuts = np.zeros(len(content) + 1, bool)
     cuts[1:-1] = solid & ((after == ord(" ")) | (after == ord("\n"))) | letter & (after > ord(" ")) & (after < ord("0"))
     cuts[offsets] = True
@@ -43,19 +53,29 @@ def _chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 
 
 def _cuts_between_words(definition: dict) -> bool:
-    splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    """Whether the tokenizer is a byte-level BPE whose tokens never reach across the cuts of `_chunks`."""
+    model, added = definition["model"], definition["added_tokens"]
+    splitter = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
     contents = pa.array([token["content"] for token in added], pa.string())
     return (
-        (splitter.get("type"), splitter.get("use_regex"), splitter.get("add_prefix_space")) == ("ByteLevel", True, False)
-        and definition["model"]["type"] == "BPE"
-        and not any(definition["model"].get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix"))
+        splitter.items() <= (definition["pre_tokenizer"] or {}).items()
         and definition["normalizer"] is None
+        and model["type"] == "BPE"
+        and not any(model.get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+        and all(map(_REGULAR_TOKEN.fullmatch, model["vocab"]))
         and all(token["content"].isascii() for token in added)
         and not any(token[key] for token in added for key in ("lstrip", "rstrip", "single_word"))
         and len(_chunks(contents)[0]) == len(contents)
     )
 
 
+def _ids_of(tokenizer: Tokenizer, strings: pa.Array) -> np.ndarray:
+    """The ids of `strings`, each encoded by itself."""
+    calls = map(list, batched(strings.cast(pa.string()).to_numpy(zero_copy_only=False), _STRINGS_PER_CALL))
+    encoded = (tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False) for call in calls)
+    return np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encoded), np.uint32)
+
+
 class TokenEncoder:
     """Gives the ids that the tokenizer gives each whole text, without added special tokens, truncation or padding."""
 
@@ -74,33 +94,33 @@ class TokenEncoder:
     def _forget(self) -> None:
         self._known, self._ids, self._offsets = pa.array([], pa.binary()), np.empty(0, np.uint32), offsets_of([])
 
-    def _ids_of(self, words: list[str]) -> list[int]:
-        return self._tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids
-
-    def _learn(self, chunks: pa.BinaryArray) -> None:
-        strings = chunks.cast(pa.string())
-        portions = (strings.slice(start, _CHUNKS_PER_CALL) for start in range(0, len(chunks), _CHUNKS_PER_CALL))
-        encoded = (self._ids_of(portion.to_numpy(zero_copy_only=False).tolist()) for portion in portions)
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+    def _learn(self, chunks: pa.BinaryArray, plain: bool) -> np.ndarray:
+        """Encode new chunks, and return their places among the known ones."""
+        # Most of the tokenizer's time goes into its pattern, which plain words can do without.
+        self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=not plain)
+        (content, offsets), per_string = binary_content(chunks), _PLAIN_WORDS_PER_STRING if plain else 1
+        ids = _ids_of(self._tokenizer, binary_array(content, np.append(offsets[:-1:per_string], offsets[-1])))
         # A chunk's tokens end where their bytes add up to its own.
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), binary_content(chunks)[1][1:])
+        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
         self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + ends)
         self._known = pa.concat_arrays([self._known, chunks])
+        return np.arange(len(self._known) - len(chunks), len(self._known))
 
     def _places(self, distinct: pa.BinaryArray) -> np.ndarray:
         """Where the `distinct` chunks are among the known ones, to which the new ones are added."""
         met, places = pc.index_in(self._known, distinct), np.full(len(distinct), -1)
         places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid())
         new = np.flatnonzero(places < 0)
-        places[new] = len(self._known) + np.arange(len(new))
-        self._learn(distinct.take(new))
+        plain = pc.match_substring_regex(distinct.take(new).cast(pa.string()), _PLAIN_WORD).to_numpy(False)
+        places[new[plain]] = self._learn(distinct.take(new[plain]), plain=True)
+        places[new[~plain]] = self._learn(distinct.take(new[~plain]), plain=False)
         return places
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, which are not null, and the offset of each text's."""
         if not self._by_chunks:
-            encoded = [self._ids_of([text]) for text in texts.to_pylist()]
-            return np.fromiter(chain.from_iterable(encoded), np.uint32), offsets_of(list(map(len, encoded)))
+            encoded = [_ids_of(self._tokenizer, texts.slice(row, 1)) for row in range(len(texts))]
+            return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
         if len(self._known) > _MOST_CHUNKS_KEPT:
             self._forget()
         chunks, firsts = _chunks(texts)

@@ -12,15 +12,22 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from shortlist.llm import jobs, tokens
-from shortlist.llm.packing import IndexShard, PackingSettings, TermStatistics, assemble_sequences, pack_related
+from shortlist.llm.batches import row_sizes
+from shortlist.llm.packing import (
+    IndexShard,
+    PackingSettings,
+    TermStatistics,
+    assemble_sequences,
+    index_terms,
+    pack_related,
+)
 from shortlist.llm.tokens import TokenEncoder, read_tokenizer
-from shortlist.llm.words import is_letter_or_digit, word_fingerprints
 from tests.llm.corpus import frame, odd_documents, prose, vocabulary
 
 TOKENIZER = Tokenizer.from_str(read_tokenizer())
 ENCODER = TokenEncoder(read_tokenizer())
 
-FRAGMENTS = [*"aZé1 \n\t.'-! \u0085 北😀\x00\x1f", "'s", "'ll", "  ", " the", "<|endoftext|>", "ß ", "é"]
+FRAGMENTS = [*"aZé1 \n\t.'-! \u0085 北😀\x00\x1f", "'s", "'ll", "  ", " the", "<|endoftext|>", "×.", "\nÖl", "ß ", "é"]
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> list[int]:
@@ -44,7 +51,7 @@ def sequences_of(pieces: list) -> list[list]:
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
 def test_remembered_chunks_give_the_ids_of_the_whole_text(texts):
-    assert encoded(ENCODER, texts) == list(map(ids_of, texts))
+    assert ENCODER._by_chunks and encoded(ENCODER, texts) == list(map(ids_of, texts))
 
 
 def test_other_tokenizers_and_a_full_memory_change_nothing(monkeypatch):
@@ -57,18 +64,18 @@ def test_other_tokenizers_and_a_full_memory_change_nothing(monkeypatch):
 def test_neighbours_are_the_unused_documents_by_their_bm25_score():
     texts = ["red fox", "red red hen", "fox red", "blue", "fox fox fox den", "red"]
     frequencies = {"red": 40, "fox": 5}
-    terms = word_fingerprints(pa.array(frequencies), is_letter_or_digit)[0]
-    statistics = TermStatistics(100, 2.0, np.sort(terms), np.array([40, 5])[terms.argsort()], floor=1)
+    terms = index_terms(pa.array(["RED!", "", "(Fox"]))[0]
+    statistics = TermStatistics(100, 40.0, np.sort(terms), np.array([40, 5])[terms.argsort()], floor=1)
 
     def bm25(words: list[str]) -> float:
         idf = {term: np.log(1 + (100 - n + 0.5) / (n + 0.5)) for term, n in frequencies.items()}
-        damping = 1.2 * (0.25 + 0.75 * len(words) / 2)
+        damping = 1.2 * (0.25 + 0.75 * row_sizes(pa.array([" ".join(words)]))[0] / 40)
         return sum(idf[term] * 2.2 * words.count(term) / (words.count(term) + damping) for term in idf)
 
     unused = np.array([False, True, False, True, True, True])
     found = list(IndexShard(pa.array(texts), statistics, query_terms=16).neighbours(0, unused))
-    assert [document for document, _ in found] == [4, 5, 1]
-    assert [score for _, score in found] == pytest.approx([bm25(texts[document].split()) for document in (4, 5, 1)])
+    assert [document for document, _ in found] == [4, 1, 5]
+    assert [score for _, score in found] == pytest.approx([bm25(texts[document].split()) for document in (4, 1, 5)])
 
 
 def test_every_token_of_odd_rows_is_packed_once_whatever_the_partitions(spark, like_a_cluster):
