@@ -1,24 +1,33 @@
 """Upserts into plain Parquet."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.operators.joins import restrict
-from shortlist.sources.storage import list_names, write_bytes, write_table
+from shortlist.sources.storage import list_names, read_bytes, remove_own, write_bytes, write_table
 
 _CHANGES, _WHOLE = "changes", "whole"
 
 
+def bucket_of(column: str, buckets: int) -> str:
+    """SQL that partitions a table by a hash of `column`."""
+    return f"pmod(hash({column}), {buckets})"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table in which each numbered version replaces all rows of the keys that it holds.
 
-    A version writes only its own rows, to a folder of its own, and counts once an empty marker file names it.
-    An upsert that is repeated after a failure therefore has no second effect, and readers never see half of
-    one. After `compact_after` versions the table is written out whole, and older folders are no longer read.
+    A version writes only its own rows, to a folder of its own, and counts once a marker file names it. An upsert
+    that is repeated after a failure therefore has no second effect, and readers never see half of one.
+
+    Rows lie in a subfolder per `partition`, which is SQL over the key and is fixed by the first version. Only the
+    partitions of the keys sought are read. One that has more than `compact_after` versions is written out whole, and
+    the instance then removes the folders that it wrote itself and that this replaces.
     A table has one writer at a time; an instance sees the versions from before its first use, and its own.
     """
 
@@ -26,50 +35,89 @@ class KeyedTable:
     path: str
     schema: str
     key: Sequence[str]
+    partition: str
     compact_after: int = 16
+    _written: set[str] = field(default_factory=set, init=False)
 
     @cached_property
-    def _folders(self) -> list[str]:
-        return list_names(self.spark, f"{self.path}/_committed")
-
-    def _needed(self, before: int | None) -> list[str]:
-        folders = [name for name in self._folders if before is None or name < _name(before, _CHANGES)]
-        return folders[max((place for place, name in enumerate(folders) if name.endswith(_WHOLE)), default=0) :]
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+    def _markers(self) -> dict[str, dict]:
+        folder = f"{self.path}/_committed"
+        contents = {name: read_bytes(self.spark, f"{folder}/{name}") for name in list_names(self.spark, folder)}
+        return {name: json.loads(content) for name, content in contents.items() if content}
+
+    @property
+    def _partition(self) -> str:
+        return next((marker["partition"] for marker in self._markers.values()), self.partition)
+
+    def _chains(self, before: int | None = None) -> dict[str, list[str]]:
+        """For each partition, the folders that make up its state."""
+        chains = {}
+        for name, marker in self._markers.items():
+            if before is None or _version(name) < before:
+                for part in marker["parts"]:
+                    chains[part] = [*([] if name.endswith(_WHOLE) else chains.get(part, [])), f"{name}/{part}"]
+        return chains
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint")
-        return reader.parquet(*(f"{self.path}/{name}" for name in folders))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        write_table(rows.selectExpr("*", f"{version}L AS _version"), f"{self.path}/{_name(version, kind)}")
-        write_bytes(self.spark, f"{self.path}/_committed/{_name(version, kind)}")
-        self._folders.append(_name(version, kind))
-
-    def last_version(self) -> int | None:
-        return max((int(name.partition("-")[0]) for name in self._folders), default=None)
-
-    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those `before` a version; `only` holds distinct values of some of the key's columns."""
-        folders = self._needed(before)
-        rows = self._scan(folders)
+    def _current(self, chains: list[list[str]], only: DataFrame | None = None) -> DataFrame:
+        rows = self._scan(folder for chain in chains for folder in chain)
         if only is not None:
             rows = restrict(rows, only, only.columns)
-        if len(folders) > 1:
+        if any(len(chain) > 1 for chain in chains):
             newest = f"rank() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _version DESC) AS _rank"
             rows = rows.selectExpr("*", newest).where("_rank = 1")
         return rows.drop("_version", "_rank")
 
+    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
+        name = _name(version, kind)
+        placed = rows.selectExpr("*", f"{version}L AS _version", f"{self._partition} AS part")
+        write_table(placed, f"{self.path}/{name}", ["part"])
+        parts = [part for part in list_names(self.spark, f"{self.path}/{name}") if part.startswith("part=")]
+        marker = {"partition": self._partition, "parts": parts}
+        write_bytes(self.spark, f"{self.path}/_committed/{name}", json.dumps(marker).encode())
+        self._markers[name] = marker
+        self._written.update(f"{name}/{part}" for part in parts)
+
+    def last_version(self) -> int | None:
+        return max(map(_version, self._markers), default=None)
+
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those `before` the last version or a later one.
+
+        `only` holds distinct values of some of the key's columns, among them those that decide the partition.
+        """
+        chains = self._chains(before)
+        if only is not None and chains:
+            sought = only.selectExpr(f"concat('part=', {self._partition})").distinct().collect()
+            chains = {part: chains[part] for (part,) in sought if part in chains}
+        return self._current(list(chains.values()), only)
+
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Store `rows` as `version`, unless that has been done before, and return that version's rows."""
-        name, folders = _name(version, _CHANGES), self._folders
-        if name not in folders:
-            if folders and name < folders[-1]:
+        name = _name(version, _CHANGES)
+        if name not in self._markers:
+            if self._markers and version < self.last_version():
                 raise ValueError(f"{self.path} is already past version {version}")
             self._commit(rows, version, _CHANGES)
-            if len(self._needed(None)) > self.compact_after:
-                self._commit(self.read(), version, _WHOLE)
-        return self._scan([name]).drop("_version")
+            self._compact(version)
+        return self._scan(f"{name}/{part}" for part in self._markers[name]["parts"]).drop("_version")
+
+    def _compact(self, before: int) -> None:
+        """The last version is left out, so that the update that made it can still be repeated."""
+        long = [chain for chain in self._chains(before).values() if len(chain) >= self.compact_after]
+        if long:
+            self._commit(self._current(long), before - 1, _WHOLE)
+            self._markers[_name(before, _CHANGES)] = self._markers.pop(_name(before, _CHANGES))
+            for folder in self._written.intersection(folder for chain in long for folder in chain):
+                remove_own(self.spark, f"{self.path}/{folder}")
 
 
 def _name(version: int, kind: str) -> str:
     return f"{version:012d}-{kind}"
+
+
+def _version(name: str) -> int:
+    return int(name.partition("-")[0])

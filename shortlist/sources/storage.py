@@ -1,31 +1,51 @@
 """Results, intermediate tables and small files, on whatever file system the cluster shares."""
 
+import atexit
 import hashlib
+import io
+import logging
+import shutil
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 # The tables that `materialize` has made within the innermost `temporary_tables`.
 _temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary tables")
 
 
+@cache
+def _folder_of_this_process() -> str:
+    folder = tempfile.mkdtemp(prefix="shortlist-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
+
+
+@cache
+def _warn_of_local_path(folder: str) -> None:
+    logger.warning("spark.checkpoint.dir is %s, which must be the same mounted folder on every machine", folder)
+
+
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`.
+
+    Only a session without separate executors may leave it unset, and then gets a folder that ends with its process.
+    """
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        folder = tempfile.mkdtemp(prefix="shortlist-")
-    if not in_use:
-        context.setCheckpointDir(folder)
-        return shared_folder(spark)
-    return folder.rstrip("/")
+    in_one_process = context.master.partition("[")[0] == "local"
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder and not in_one_process:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    if not in_one_process and folder.startswith("file:"):
+        _warn_of_local_path(folder)
+    return (folder or _folder_of_this_process()).rstrip("/")
 
 
 def application_folder(spark: SparkSession) -> str:
@@ -48,22 +68,23 @@ def _check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[st
         raise FileExistsError(f"{path} is not replaced, since {foreign[0]} is not part of an earlier result")
 
 
-def write_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at `path` (by default a new folder) with `rows`, and return it as read back."""
-    spark = rows.sparkSession
-    if path:
-        _check_replaceable(spark, path, partition_by)
-    else:
-        path = new_folder(spark, "result")
+def _store(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     if partition_by:
         # Few files per folder, while a folder with many rows is still written by many tasks.
         rows = rows.hint("rebalance", *partition_by)
     rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
-    stored = spark.read.schema(rows.schema).parquet(path)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def write_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet table at `path` (by default a new folder) with `rows`, and return it as read back."""
+    if path:
+        _check_replaceable(rows.sparkSession, path, partition_by)
+    return _store(rows, path or new_folder(rows.sparkSession, "result"), partition_by)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into the shared folder.
 
     Unlike a cache, the table outlives any executor, cuts the lineage, lets each reader skip columns and
@@ -71,8 +92,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "intermediate")
     _temporary.get([]).append((rows.sparkSession, path))
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _store(rows, path, partition_by)
+
+
+def read_or_write(spark: SparkSession, path: str | None, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table at `path`. If there is none, what `build` returns is stored there, or else materialized."""
+    if not path:
+        return materialize(build())
+    finished = list_names(spark, path) and not exists(spark, f"{path}/_temporary")
+    return spark.read.parquet(path) if finished else write_table(build(), path)
 
 
 @contextmanager
@@ -88,8 +116,13 @@ def temporary_tables() -> Iterator[None]:
     finally:
         _temporary.reset(outer)
         for spark, path in made:
-            files, location = _locate(spark, path)
-            files.delete(location, True)
+            remove_own(spark, path)
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself written in this run."""
+    files, location = _locate(spark, path)
+    files.delete(location, True)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -129,11 +162,23 @@ def read_bytes(spark: SparkSession, path: str) -> bytes:
         stream.close()
 
 
+def write_arrays(spark: SparkSession, path: str, **arrays: np.ndarray) -> None:
+    content = io.BytesIO()
+    np.savez(content, **arrays)
+    write_bytes(spark, path, content.getvalue())
+
+
+def read_arrays(spark: SparkSession, path: str) -> dict[str, np.ndarray]:
+    with np.load(io.BytesIO(read_bytes(spark, path))) as saved:
+        return dict(saved)
+
+
 def fingerprint(spark: SparkSession, paths: Iterable[str]) -> str:
     """A short digest that changes when one of the files or folders is replaced, grows or shrinks."""
     digest = hashlib.sha256()
     for path in paths:
         files, location = _locate(spark, path)
-        changed, size = files.getFileStatus(location).getModificationTime(), files.getContentSummary(location)
-        digest.update(f"{path} {changed} {size.getFileCount()} {size.getLength()}\n".encode())
+        status, size = files.getFileStatus(location), files.getContentSummary(location)
+        facts = status.getPath().toString(), status.getModificationTime(), size.getFileCount(), size.getLength()
+        digest.update(repr(facts).encode())
     return digest.hexdigest()[:16]

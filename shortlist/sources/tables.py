@@ -47,6 +47,9 @@ SCHEMAS = {
     ),
 }
 
+# A table that jobs use if it is there: the result of `session_log_table`.
+_DERIVED = {"session_log": f"{_SESSIONS}, session_end timestamp_ntz"}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -62,8 +65,11 @@ class Tables:
         *earlier, last = (f"{folder.rstrip('/')}/{table}.parquet" for folder in str(self.data_dir).split(","))
         return next((path for path in earlier if exists(self.spark, path)), last)
 
+    def has(self, table: str) -> bool:
+        return exists(self.spark, self.path(table))
+
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[table]).parquet(self.path(table))
+        return self.spark.read.schema((SCHEMAS | _DERIVED)[table]).parquet(self.path(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files, oldest first."""

@@ -10,25 +10,30 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlist.sources.storage import new_folder
+from shortlist.sources.storage import new_folder, temporary_tables
 from shortlist.sources.tables import Tables
 from shortlist.streaming import sessionize, views
+from shortlist.streaming.deliveries import daily_batches
 from shortlist.streaming.feed import accepted_events
 
 
 @dataclass(frozen=True)
 class Pace:
-    """A batch takes at most `files_per_batch`. With `every_seconds` the job keeps looking for files until stopped."""
+    """A batch takes at most `files_per_batch`. With `every_seconds` the job keeps looking for files until stopped.
+
+    A new table is stored in `buckets` partitions, of which a batch reads and compacts only those that it touches.
+    """
 
     files_per_batch: int | None = None
     every_seconds: int | None = None
+    buckets: int = views.BUCKETS
 
 
 def _follow(tables: Tables, table: str, update: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
     query = (
         tables.stream(table, pace.files_per_batch)
-        .writeStream.foreachBatch(lambda rows, batch: update(rows, batch + 1))
+        .writeStream.foreachBatch(lambda rows, batch: temporary_tables()(update)(rows, batch + 1))
         .trigger(**trigger)
         .start(checkpointLocation=f"{folder}/checkpoint")
     )
@@ -54,7 +59,7 @@ def stream_feed_ingest(spark: SparkSession, data_dir: str, *, out: str | None =
 def stream_sessionize(spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep each user's sessions up to date while actions arrive, late ones included."""
     out = out or new_folder(spark, "sessions")
-    view = views.Sessions(spark, out)
+    view = views.Sessions(spark, out, pace.buckets)
     _follow(Tables(spark, data_dir), "action_feed", view.update, out, pace)
     return view.read()
 
@@ -74,7 +79,7 @@ def stream_attribute_affinity(
 ) -> DataFrame:
     """Enrich arriving actions with the catalogue and keep each user's counts by vacancy attribute current."""
     tables, out = Tables(spark, data_dir), out or new_folder(spark, "affinities")
-    view = views.Affinities(spark, out, tables.read("vacancies"))
+    view = views.Affinities(spark, out, tables.read("vacancies"), pace.buckets)
     _follow(tables, "action_feed", view.update, out, pace)
     return view.read()
 
@@ -84,7 +89,7 @@ def stream_history_baseline(
 ) -> DataFrame:
     """Fill every user's history-based recommendations from the session tables and keep them current from the feed."""
     tables, out = Tables(spark, data_dir), out or new_folder(spark, "history-recommendations")
-    view = views.HistoryRecommendations(spark, out)
+    view = views.HistoryRecommendations(spark, out, pace.buckets)
     view.seed(tables.session_rows())
     _follow(tables, "action_feed", view.update, out, pace)
     return view.read()
@@ -95,23 +100,26 @@ def stream_session_replay(
 ) -> DataFrame:
     """Keep the replay examples of each user's last five sessions current as training sessions arrive."""
     out = out or new_folder(spark, "replay-examples")
-    view = views.ReplayExamples(spark, out)
+    view = views.ReplayExamples(spark, out, pace.buckets)
     _follow(Tables(spark, data_dir), "train_sessions", view.update, out, pace)
     return view.read()
 
 
 def daily_stats_merge(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, through: datetime.date = datetime.date.max
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    through: datetime.date = datetime.date.max,
+    buckets: int = views.BUCKETS,
 ) -> DataFrame:
-    """Merge the feed into the stored daily vacancy statistics, one batch per date of arrival.
+    """Merge the feed into the stored daily vacancy statistics, one batch per date of arrival up to `through`.
 
-    A run continues after the last date that was merged, so `through` should be the last date that is complete.
+    A run takes whatever earlier runs have not merged, be it the rest of a day or a file for a day long past.
     """
-    tables = Tables(spark, data_dir)
-    view = views.DailyStats(spark, out or new_folder(spark, "daily-stats"))
+    tables, out = Tables(spark, data_dir), out or new_folder(spark, "daily-stats")
+    view = views.DailyStats(spark, out, buckets)
     view.seed(tables.session_rows())
-    feed, merged = tables.read("action_feed"), view.table.last_version()
-    for (day,) in sorted(feed.selectExpr("date(received_at)").distinct().collect()):
-        if merged < day.toordinal() and day <= through:
-            view.update(feed.where(f"date(received_at) = DATE '{day}'"), day.toordinal())
+    for rows in daily_batches(tables.read("action_feed"), f"{out}/merged", through):
+        view.update(rows, view.table.last_version() + 1)
     return view.read()

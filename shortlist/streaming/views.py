@@ -1,8 +1,8 @@
 """Stored results that are brought up to date one batch at a time.
 
-Each class keeps its tables under one folder. `update(rows, version)` takes a batch and writes only the keys that
-it touches; versions must ascend from 1. Every step of an update is keyed by the version, so an update that was
-interrupted anywhere can simply be made again.
+Each class keeps its tables under one folder. `update(rows, version)` takes a batch, reads only the partitions that
+it touches and writes only its keys; versions must ascend from 1. Every step of an update is keyed by the version, so an
+update that was interrupted anywhere can simply be made again.
 """
 
 from collections.abc import Sequence
@@ -15,15 +15,21 @@ from shortlist.catalogue.popularity import DAY_COUNTS, VACANCY_DAY, changed_stat
 from shortlist.features.affinity import AFFINITY_KEY, attribute_counts, with_attributes
 from shortlist.features.replay import last_sessions, replay_examples
 from shortlist.functions.sql import exprs
+from shortlist.operators.joins import restrict
 from shortlist.sessions.interactions import PAIR, merge_states, pair_states
 from shortlist.sessions.log import SESSION_KEY, actions, session_log, with_end
-from shortlist.sources.keyed_table import KeyedTable
+from shortlist.sources.keyed_table import KeyedTable, bucket_of
+from shortlist.sources.storage import materialize
 from shortlist.streaming.feed import ACCEPTED, EVENT, EventLedger, with_status
-from shortlist.streaming.sessionize import bursts, merge_spans
+from shortlist.streaming.sessionize import bursts, changed_sessions
 
 # The version that holds what the session tables contribute.
 _SEED = 0
 
+# The number of partitions that a new table gets. A batch reads the state of every partition in which it has a key,
+# so a large table that is fed small batches needs many more.
+BUCKETS = 16
+
 
 def _add_counts(table: KeyedTable, new: DataFrame, counts: Sequence[str], version: int) -> None:
     """Upsert the sums of the `new` counts, which have one row per key, and the stored ones."""
@@ -51,10 +57,12 @@ class _EventView:
 
     schema: str
     key: Sequence[str]
+    partition: str | None = None
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         self.seen = EventLedger(spark, f"{folder}/events")
-        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key)
+        partition = self.partition or bucket_of(self.key[0], buckets)
+        self.table = KeyedTable(spark, f"{folder}/table", self.schema, self.key, partition)
 
     def update(self, rows: DataFrame, version: int) -> None:
         self._add(self.seen.admit(with_status(rows).where(ACCEPTED), version), version)
@@ -67,16 +75,19 @@ class _EventView:
 
 
 class Sessions(_EventView):
-    """Each user's sessions. A late event may extend one or join two, so a user's rows are replaced together."""
+    """Each user's sessions. A late event may extend one or join two; those replaced stay without actions."""
 
     schema = (
         "user_id string, session_start timestamp_ntz, session_end timestamp_ntz, n_actions bigint, n_applies bigint"
     )
-    key = ["user_id"]
+    key = ["user_id", "session_start"]
 
     def _add(self, events: DataFrame, version: int) -> None:
         stored = self.table.read(before=version, only=events.select("user_id").distinct())
-        self.table.upsert(merge_spans(stored.unionByName(bursts(events).drop("slot"))), version)
+        self.table.upsert(changed_sessions(stored.where("n_actions > 0"), bursts(events).drop("slot")), version)
+
+    def read(self) -> DataFrame:
+        return self.table.read().where("n_actions > 0")
 
 
 class DailyCounts(_EventView):
@@ -88,6 +99,7 @@ class DailyCounts(_EventView):
 
     schema = "vacancy_id string, dt date, applies bigint, views bigint, likes bigint, n_actions bigint"
     key = VACANCY_DAY
+    partition = "unix_date(dt)"
 
     def update(self, rows: DataFrame, version: int) -> None:
         super().update(rows.where("received_at - action_dt <= INTERVAL 24 HOURS"), version)
@@ -103,8 +115,8 @@ class Affinities(_EventView):
     schema = "user_id string, attribute string, attribute_value string, n_actions bigint"
     key = AFFINITY_KEY
 
-    def __init__(self, spark: SparkSession, folder: str, vacancies: DataFrame):
-        super().__init__(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, vacancies: DataFrame, buckets: int = BUCKETS):
+        super().__init__(spark, folder, buckets)
         self.vacancies = vacancies
 
     def _add(self, events: DataFrame, version: int) -> None:
@@ -122,7 +134,8 @@ class DailyStats(_EventView):
     key = VACANCY_DAY
 
     def seed(self, session_rows: DataFrame) -> None:
-        self.table.upsert(daily_stats(session_log(session_rows)), _SEED)
+        if self.table.last_version() is None:
+            self.table.upsert(daily_stats(session_log(session_rows)), _SEED)
 
     def _add(self, events: DataFrame, version: int) -> None:
         stored = self.table.read(before=version, only=events.select("vacancy_id").distinct())
@@ -135,22 +148,25 @@ class HistoryRecommendations:
     States merge by minimum and maximum, which copies of an event don't change, so no ledger is needed.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         states = (
             "user_id string, vacancy_id string, min_action_type int, last_action_dt timestamp_ntz, "
             "last_view_dt timestamp_ntz, last_like_dt timestamp_ntz"
         )
-        self.states = KeyedTable(spark, f"{folder}/states", states, PAIR)
-        self.table = KeyedTable(spark, f"{folder}/table", "user_id string, predictions array<string>", ["user_id"])
+        lists, by_user = "user_id string, predictions array<string>", bucket_of("user_id", buckets)
+        self.states = KeyedTable(spark, f"{folder}/states", states, PAIR, by_user)
+        self.table = KeyedTable(spark, f"{folder}/table", lists, ["user_id"], by_user)
 
     def seed(self, session_rows: DataFrame) -> None:
-        self.table.upsert(by_history(self.states.upsert(pair_states(actions(session_rows)), _SEED)), _SEED)
+        if self.table.last_version() is None:
+            self.table.upsert(by_history(self.states.upsert(pair_states(actions(session_rows)), _SEED)), _SEED)
 
     def update(self, rows: DataFrame, version: int) -> None:
-        new = pair_states(with_status(rows).where(ACCEPTED))
-        merged = merge_states(self.states.read(before=version, only=new.select(PAIR)).unionByName(new))
-        users = self.states.upsert(merged, version).select("user_id").distinct()
-        self.table.upsert(by_history(self.states.read(before=version + 1, only=users)), version)
+        new = materialize(pair_states(with_status(rows).where(ACCEPTED)))
+        stored = self.states.read(before=version, only=new.select("user_id").distinct())
+        merged = materialize(merge_states(stored.unionByName(new)))
+        self.states.upsert(restrict(merged, new, PAIR), version)
+        self.table.upsert(by_history(merged), version)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -162,7 +178,7 @@ class ReplayExamples:
     A session that has dropped out of the five can never get back in, so its late copies do no harm.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
         sessions = (
             "user_id string, session_end timestamp_ntz, session_id string, vacancy_id array<string>, "
             "action_type array<int>, rank int"
@@ -171,8 +187,8 @@ class ReplayExamples:
             "user_id string, session_id string, vacancy_id string, action_1 bigint, action_2 bigint, "
             "action_3 bigint, sessions_back_first int, sessions_back_last int, target int"
         )
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", sessions, ["user_id"])
-        self.table = KeyedTable(spark, f"{folder}/table", examples, ["user_id"])
+        self.sessions = KeyedTable(spark, f"{folder}/sessions", sessions, ["user_id"], bucket_of("user_id", buckets))
+        self.table = KeyedTable(spark, f"{folder}/table", examples, ["user_id"], bucket_of("user_id", buckets))
 
     def update(self, rows: DataFrame, version: int) -> None:
         stored = self.sessions.read(before=version, only=rows.select("user_id").distinct()).drop("rank")

@@ -9,11 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shortlist.sources import keyed_table
-from shortlist.sources.keyed_table import KeyedTable
+from shortlist.sources.keyed_table import KeyedTable, bucket_of
 from shortlist.sources.tables import Tables
 from shortlist.streaming import jobs, views
 from shortlist.streaming.feed import EventLedger
-from tests.awkward import awkward_tables, write_table
+from tests.awkward import CRAWLER, awkward_tables, write_table
 from tests.compare import assert_same_rows, expected, rows_of
 
 FILE_BY_FILE = jobs.Pace(files_per_batch=1)
@@ -88,44 +88,74 @@ def test_a_job_that_keeps_running_picks_up_new_files(spark, awkward_dir, tmp_pat
     assert_same_rows(running.result(), expected("stream_sessionize", awkward_dir))
 
 
-def test_merging_continues_with_the_first_unfinished_day(spark, awkward_dir, tmp_path, monkeypatch):
-    out, second_day = str(tmp_path), datetime.date(2023, 11, 23)
-    fail_once_after(monkeypatch, EventLedger, "admit", version=second_day.toordinal())
-    with pytest.raises(OSError, match="stopped by the test"):
-        jobs.daily_stats_merge(spark, awkward_dir, out=out)
-    finished = set((tmp_path / "table").glob("*/*.parquet"))
+def test_merging_loses_nothing_to_an_open_day_a_late_file_or_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    feed = sorted(awkward_tables()["action_feed"], key=lambda row: row["received_at"])
+    folder, out = tmp_path / "the feed" / "action_feed.parquet", str(tmp_path / "out")
+    data_dir, noon = f"{folder.parent},{awkward_dir}", datetime.datetime(2023, 11, 22, 12)
+    late, prompt = feed[::5], [row for place, row in enumerate(feed) if place % 5]
+
+    write_table([row for row in prompt if row["received_at"] < noon], "action_feed", folder / "prompt.parquet")
+    jobs.daily_stats_merge(spark, data_dir, out=out, buckets=2)
+    finished = set((tmp_path / "out" / "table").rglob("*.parquet"))
 
-    jobs.daily_stats_merge(spark, awkward_dir, out=out)
-    view, feed = views.DailyStats(spark, out), Tables(spark, awkward_dir).read("action_feed")
-    for version in (second_day.toordinal(), datetime.date.max.toordinal()):
-        view.update(feed.where(f"date(received_at) = '{second_day}'"), version)
+    write_table(prompt, "action_feed", folder / "prompt.parquet")
+    fail_once_after(monkeypatch, EventLedger, "admit", version=views.DailyStats(spark, out).table.last_version() + 2)
+    with pytest.raises(OSError, match="stopped by the test"):
+        jobs.daily_stats_merge(spark, data_dir, out=out)
 
-    assert_same_rows(view.read(), expected("daily_stats_merge", awkward_dir))
+    write_table(late, "action_feed", folder / "late.parquet")
+    assert_same_rows(jobs.daily_stats_merge(spark, data_dir, out=out), expected("daily_stats_merge", awkward_dir))
     assert finished and all(file.exists() for file in finished)
 
+    view = views.DailyStats(spark, out)
+    view.update(Tables(spark, awkward_dir).read("action_feed"), view.table.last_version() + 1)
+    monkeypatch.setattr(views.DailyStats, "update", lambda *_: pytest.fail("merged again"))
+    assert_same_rows(jobs.daily_stats_merge(spark, data_dir, out=out), expected("daily_stats_merge", awkward_dir))
+
+
+def test_a_small_batch_reads_only_its_own_partitions_of_the_state(spark, awkward_dir, tmp_path, monkeypatch):
+    feed, view = Tables(spark, awkward_dir).read("action_feed"), views.Sessions(spark, str(tmp_path))
+    small = f"user_id <=> '{CRAWLER}' AND event_id % 2 = 0"
+    view.update(feed.where(f"NOT ({small})"), 1)
+    scanned, scan = set(), KeyedTable._scan
+
+    def noting(table: KeyedTable, folders):
+        rows = scan(table, folders)
+        scanned.update(file.split("/")[-2] for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_scan", noting)
+    view.update(feed.where(small), 2)
+    assert len(scanned) == 1
+    assert_same_rows(view.read(), expected("stream_sessionize", awkward_dir))
+    assert len(scanned) > 4
+
 
 def values(spark, *rows: tuple[str, int]):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(repr, rows))} AS t(key, n)")
 
 
-def test_a_version_replaces_all_rows_of_its_keys_across_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], compact_after=2)
+def test_a_version_replaces_all_rows_of_its_keys_and_only_busy_partitions_are_compacted(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], "key = 'quiet'", compact_after=2)
     assert rows_of(table.read()) == [] and table.last_version() is None
-    table.upsert(values(spark, ("a", 1), ("a", 2), ("b", 3)), 1)
+    table.upsert(values(spark, ("a", 1), ("a", 2), ("b", 3), ("quiet", 0)), 1)
     table.upsert(values(spark, ("a", 4)), 2)
     table.upsert(values(spark, ("c", 5)), 3)
     table.upsert(values(spark, ("b", 6), ("b", 7)), 10)
-    assert rows_of(table.read()) == [("a", 4), ("b", 6), ("b", 7), ("c", 5)]
-    assert rows_of(table.read(before=3)) == [("a", 4), ("b", 3)]
-    assert len({file.split("/")[-2] for file in table.read().inputFiles()}) == 2
-    assert rows_of(table.upsert(values(spark, ("z", 0)), 3)) == [("c", 5)]
+
+    for opened in (table, KeyedTable(spark, str(tmp_path), table.schema, table.key, bucket_of("key", 5))):
+        assert rows_of(opened.read()) == [("a", 4), ("b", 6), ("b", 7), ("c", 5), ("quiet", 0)]
+        assert rows_of(opened.read(before=10, only=spark.sql("SELECT 'b' AS key"))) == [("b", 3)]
+        assert rows_of(opened.upsert(values(spark, ("z", 0)), 10)) == [("b", 6), ("b", 7)]
+    stored = sorted(str(folder.relative_to(tmp_path)).lstrip("0") for folder in tmp_path.glob("*/part=*"))
+    assert stored == ["1-changes/part=true", "10-changes/part=false", "9-whole/part=false"]
     with pytest.raises(ValueError, match="past version 5"):
         table.upsert(values(spark, ("z", 0)), 5)
 
 
 def test_an_upsert_is_invisible_until_it_is_committed(spark, tmp_path, monkeypatch):
     def opened() -> KeyedTable:
-        return KeyedTable(spark, str(tmp_path), "key string, n int", ["key"])
+        return KeyedTable(spark, str(tmp_path), "key string, n int", ["key"], bucket_of("key", 2))
 
     with monkeypatch.context() as without_markers:
         without_markers.setattr(keyed_table, "write_bytes", lambda *_: None)
