@@ -77,12 +77,12 @@ def threshold_sweep(
 
 
 def search_recall(found: DataFrame, exact: DataFrame, depths: Sequence[int]) -> DataFrame:
-    """At each depth, the share of entries `found` that are no further away than the `exact` entry at that depth."""
+    """At each depth, the share of entries `found` that are no further than the `exact` one there, up to rounding."""
     both = found.join(exact.selectExpr("id", "distances AS true_distances"), "id")
     cut = both.selectExpr("*", f"explode({array_of(depths)}) AS depth").selectExpr(
         "depth", "slice(distances, 1, depth) AS listed", "array_max(slice(true_distances, 1, depth)) AS reach"
     )
-    right = "size(filter(listed, distance -> distance <= reach))"
+    right = "size(filter(listed, distance -> distance <= reach + 1e-6))"
     report = cut.groupBy("depth").agg(*exprs("sum(size(listed)) AS n_entries", f"sum({right}) AS n_right"))
     return report.selectExpr("*", "try_divide(n_right, n_entries) AS recall")
 

@@ -3,25 +3,24 @@
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shortlist.candidates.jobs import sources_of_test_users
 from shortlist.candidates.rules import states_with_retrieval
 from shortlist.catalogue.popularity import BUSY_LIMIT, gone_quiet
 from shortlist.evaluation import deliveries, factors, retrievers, training
-from shortlist.operators.clustered import CELL_SIZE, RECALL, clustered_neighbours
-from shortlist.operators.distances import COSINE
-from shortlist.operators.joins import restrict
+from shortlist.operators.clustered import ClusterIndex, Indexing
+from shortlist.operators.distances import FAST_COSINE
+from shortlist.operators.joins import exclude, restrict
 from shortlist.operators.neighbours import exact_neighbours
 from shortlist.ranking.datasets import PREDICTION_DATE
 from shortlist.retrieval.lists import RETRIEVED, as_points
-from shortlist.sessions.log import session_log
+from shortlist.sessions.log import session_log, whole_log
 from shortlist.sessions.targets import before_targets, target_sessions
 from shortlist.sources.metric_logs import read_metric_logs, write_metric_logs
 from shortlist.sources.storage import materialize, new_folder
 from shortlist.sources.tables import TRAINING, Tables
 
-_LEAST_CELLS = 32
-
 
 def _before_target_sessions(tables: Tables) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The target users' earlier session rows, their targets and their training lists."""
@@ -77,15 +76,20 @@ def popularity_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return factors.threshold_sweep(targets, tables.read("user_factors"), tables.read("vacancy_factors"))
 
 
-def clustered_search_recall(spark: SparkSession, data_dir: str, *, recall: float = RECALL) -> DataFrame:
-    """Measure how many of the test users' true nearest vacancies an index that aims at `recall` really finds."""
+def clustered_search_recall(spark: SparkSession, data_dir: str, *, indexing: Indexing = Indexing()) -> DataFrame:
+    """Measure how many of the test users' true nearest vacancies the index of `factor_retrieval` finds.
+
+    It is calibrated on the other users. `share_seen` is the part of the vacancies that it compares with each user.
+    """
     tables, depths = Tables(spark, data_dir), (10, 100, RETRIEVED)
-    users = materialize(as_points(restrict(tables.read("user_factors"), tables.test_users(), "user_id")))
-    vacancies = as_points(tables.read("vacancy_factors"))
-    # A catalogue too small to need an index gets smaller cells, so that there is still something to measure.
-    cell_size = min(CELL_SIZE, 1 + vacancies.count() // _LEAST_CELLS)
-    found = clustered_neighbours(users, vacancies, RETRIEVED, COSINE, cell_size=cell_size, recall=recall)
-    return factors.search_recall(found, exact_neighbours(users, vacancies, RETRIEVED, COSINE), depths)
+    everyone, vacancies = tables.read("user_factors"), as_points(tables.read("vacancy_factors"))
+    users = materialize(as_points(restrict(everyone, tables.test_users(), "user_id")))
+    found = exact = exact_neighbours(users, vacancies, RETRIEVED, FAST_COSINE)
+    share_seen = 1.0
+    if index := ClusterIndex.build(vacancies, FAST_COSINE, indexing):
+        budget = index.calibrate(as_points(exclude(everyone, tables.test_users(), "user_id")), RETRIEVED)
+        found, share_seen = index.search(users, RETRIEVED, budget), min(1.0, budget / int(index.sizes.sum()))
+    return factors.search_recall(found, exact, depths).withColumn("share_seen", F.lit(share_seen))
 
 
 def factor_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +116,7 @@ def version_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_recommendation_report(spark: SparkSession, data_dir: str, *, busy_limit: int = BUSY_LIMIT) -> DataFrame:
     """Measure how often and how high each ranker version recommended vacancies that seem to be closed."""
     tables = Tables(spark, data_dir)
-    stale = gone_quiet(session_log(tables.session_rows()), busy_limit)
+    stale = gone_quiet(whole_log(tables), busy_limit)
     return deliveries.stale_entries(tables.read("past_predictions"), stale)
 
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from shortlist.functions.vectors import to_matrix, unit_rows
 
 # A tile's distances are computed about this many at a time.
-_DISTANCES_AT_ONCE = 2**23
+_DISTANCES_AT_ONCE = 2**21
 
 
 @dataclass(frozen=True)
@@ -67,8 +67,24 @@ def _reached_by_k(similarities: np.ndarray, k: int) -> np.ndarray:
     return np.partition(grouped.max(axis=1), -k, axis=1)[:, -k]
 
 
-def _search_batch(queries: pa.RecordBatch, ids: pa.Array, items: np.ndarray, k: int, metric: Metric) -> pa.RecordBatch:
+def _visited(queries: pa.RecordBatch, clusters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The items in the `clusters` that any of the queries visits, and for each query which of those it does not."""
+    lists = queries["clusters"]
+    visits = np.zeros((len(queries), max(clusters.max(), pc.max(lists.flatten()).as_py()) + 1), bool)
+    visits[pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()] = True
+    chosen = np.flatnonzero(visits.any(axis=0)[clusters])
+    return chosen, (~visits).take(clusters[chosen], axis=1)
+
+
+def _search_batch(
+    queries: pa.RecordBatch, ids: pa.Array, items: np.ndarray, clusters: np.ndarray | None, k: int, metric: Metric
+) -> pa.RecordBatch:
+    unseen = False
+    if clusters is not None:
+        chosen, unseen = _visited(queries, clusters)
+        ids, items = ids.take(chosen), items[chosen]
     similarities = metric.matrix(queries["vector"]) @ items.T
+    np.copyto(similarities, -np.inf, where=unseen)
     if "excluded" in queries.column_names:
         places = pc.index_in(queries["excluded"].flatten(), ids)
         owners = pc.list_parent_indices(queries["excluded"]).filter(places.is_valid())
@@ -87,7 +103,10 @@ def _search_batch(queries: pa.RecordBatch, ids: pa.Array, items: np.ndarray, k:
 
 
 def search_tile(queries: pa.Table, items: pa.Table, k: int, metric: Metric) -> pa.Table:
-    """Each query's `k` nearest items, without those in its optional `excluded` or beyond its optional `bound`."""
+    """Each query's `k` nearest items.
+
+    A query may name items that are `excluded`, a `bound` on the distance, and the `clusters` that it is to see.
+    """
     if not len(queries):
         return pa.table({})
     if not len(items):
@@ -95,8 +114,12 @@ def search_tile(queries: pa.Table, items: pa.Table, k: int, metric: Metric) -> p
         return pa.table(_as_lists(batch, offsets, items["id"].combine_chunks(), np.empty(0)))
     items = items.sort_by("id")
     ids, matrix = items["id"].combine_chunks(), metric.matrix(items["vector"])
+    clusters = items["cluster"].to_numpy() if "clusters" in queries.column_names else None
+    if clusters is not None:
+        # Queries that start in one cluster visit much the same others, so a batch of them needs few items.
+        queries = queries.take(pc.sort_indices(pc.list_element(queries["clusters"], 0))).combine_chunks()
     batches = queries.to_batches(max_chunksize=max(1, _DISTANCES_AT_ONCE // len(items)))
-    return pa.Table.from_batches([_search_batch(batch, ids, matrix, k, metric) for batch in batches])
+    return pa.Table.from_batches([_search_batch(batch, ids, matrix, clusters, k, metric) for batch in batches])
 
 
 def keep_nearest(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

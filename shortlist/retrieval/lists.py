@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from shortlist.operators.clustered import approximate_neighbours
+from shortlist.operators.clustered import Indexing, approximate_neighbours
 from shortlist.operators.distances import FAST_COSINE
 
 # The length of a retriever's list.
@@ -20,9 +20,11 @@ def both_sides(factors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return points.where("kind = 'user'").drop("kind"), points.where("kind = 'vacancy'").drop("kind")
 
 
-def nearest_vacancies(users: DataFrame, vacancies: DataFrame, k: int = RETRIEVED) -> DataFrame:
-    """Per user_id, `vacancy_ids` and their cosine `distances`, nearest first; approximate in a large catalogue."""
-    found = approximate_neighbours(as_points(users), as_points(vacancies), k, FAST_COSINE)
+def nearest_vacancies(
+    users: DataFrame, vacancies: DataFrame, k: int = RETRIEVED, indexing: Indexing = Indexing()
+) -> DataFrame:
+    """Per user_id, approximately the nearest `vacancy_ids` and their cosine `distances`. Both tables are stored."""
+    found = approximate_neighbours(as_points(users), as_points(vacancies), k, FAST_COSINE, indexing)
     return found.selectExpr(
         "id AS user_id",
         "size(neighbours) AS n_retrieved",

@@ -6,7 +6,15 @@ from pyspark.sql import functions as F
 from shortlist.catalogue.attributes import LONG_TEXTS
 from shortlist.functions.ids import drawn, id_number
 from shortlist.sessions import interactions, profile, targets
-from shortlist.sessions.log import actions, check_sessions, dated_actions, labelled_log, session_log, split_by_time
+from shortlist.sessions.log import (
+    actions,
+    check_sessions,
+    dated_actions,
+    labelled_log,
+    session_log,
+    split_by_time,
+    whole_log,
+)
 from shortlist.sessions.sequences import SEQUENCE_LENGTH, history_sequences, retrieval_examples
 from shortlist.sources.storage import materialize, new_folder, temporary_tables, write_table
 from shortlist.sources.tables import SESSION_TABLES, Tables
@@ -59,7 +67,7 @@ def user_history_sequences(
     spark: SparkSession, data_dir: str, *, out: str | None = None, length: int = SEQUENCE_LENGTH, newest: bool = False
 ) -> DataFrame:
     """Store every user's oldest actions, or newest, as the two-tower model's input at prediction time."""
-    log = session_log(Tables(spark, data_dir).session_rows())
+    log = whole_log(Tables(spark, data_dir))
     return write_table(history_sequences(log, length, newest), out)
 
 
@@ -89,7 +97,7 @@ def weighted_interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame
 
 def pair_block_sample(spark: SparkSession, data_dir: str, *, share: float = 0.1) -> DataFrame:
     """List all pairs by their numbers and mark a block of users by vacancies for quick factorization trials."""
-    pairs = interactions.pair_counts(session_log(Tables(spark, data_dir).session_rows()))
+    pairs = interactions.pair_counts(whole_log(Tables(spark, data_dir)))
     return interactions.with_block_sample(pairs, share).select(
         id_number("user_id").alias("user_number"),
         id_number("vacancy_id").alias("vacancy_number"),
@@ -128,9 +136,9 @@ def sessions_per_user_histogram(spark: SparkSession, data_dir: str, *, bins: int
 
 def activity_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate percentiles of the actions per session, user and vacancy, to size history cuts and spot skew."""
-    return profile.activity_percentiles(session_log(Tables(spark, data_dir).session_rows()))
+    return profile.activity_percentiles(whole_log(Tables(spark, data_dir)))
 
 
 def log_cardinalities_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct users, vacancies and pairs per day and overall, to size the models."""
-    return profile.cardinalities(session_log(Tables(spark, data_dir).session_rows()))
+    return profile.cardinalities(whole_log(Tables(spark, data_dir)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.sql import exprs
 from shortlist.operators.numbering import number_rows, number_within
+from shortlist.sources.tables import Tables
 
 SESSION_KEY = ["session_id", "user_id"]
 ACTION_LISTS = ["vacancy_id", "action_type", "action_dt"]
@@ -49,6 +50,11 @@ def session_log(rows: DataFrame) -> DataFrame:
     return with_end(rows).dropDuplicates(SESSION_KEY)
 
 
+def whole_log(tables: Tables) -> DataFrame:
+    """The log of both session tables. Where it has been stored as the table session_log, no copy needs removing."""
+    return tables.read("session_log") if tables.has("session_log") else session_log(tables.session_rows())
+
+
 def labelled_log(train: DataFrame, test: DataFrame) -> DataFrame:
     """The log of both tables, with `in_test` set where any copy of the session is in `test`."""
     rows = train.selectExpr("*", "false AS in_test").unionByName(test.selectExpr("*", "true AS in_test"))

@@ -63,3 +63,9 @@ def empty_dir(spark, tmp_path_factory) -> str:
 def board_dir() -> str:
     """A job board of 800 users whose behaviour has enough structure to learn from."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_board_dir() -> str:
+    """Ten times as many users, which is enough to measure a model on those held out."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"

@@ -1,11 +1,15 @@
+import logging
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from shortlist.evaluation.jobs import clustered_search_recall, factor_map
 from shortlist.functions.vectors import from_matrix, unit_rows
-from shortlist.operators import clustered, neighbours
+from shortlist.operators import neighbours
+from shortlist.operators.clustered import ClusterIndex, Indexing, approximate_neighbours
 from shortlist.operators.distances import COSINE, DOT, FAST_COSINE
 from shortlist.operators.neighbours import TileSize, exact_neighbours
 from shortlist.retrieval import jobs
@@ -56,7 +60,9 @@ def test_queries_and_items_may_come_from_one_table(spark):
 
 def test_without_items_every_query_gets_an_empty_list(spark):
     queries = points(spark, "q", np.ones((1, 2)))
-    assert [tuple(row) for row in exact_neighbours(queries, queries.limit(0), 5, COSINE).collect()] == [("q0", [], [])]
+    for search in (exact_neighbours, approximate_neighbours):
+        assert [tuple(row) for row in search(queries, queries.limit(0), 5, COSINE).collect()] == [("q0", [], [])]
+    assert approximate_neighbours(queries, queries, 5, COSINE).collect() == [("q0", ["q0"], [0])]
 
 
 def test_exclusions_make_room_for_further_items(spark):
@@ -70,21 +76,20 @@ def test_exclusions_make_room_for_further_items(spark):
 
 
 @pytest.mark.parametrize("metric", [FAST_COSINE, DOT])
-def test_clustered_search_reaches_its_recall_on_a_part_of_the_items(spark, monkeypatch, metric):
+def test_clustered_search_reaches_its_recall_on_a_part_of_the_items(spark, metric):
     draw = np.random.default_rng(0)
     topics = draw.normal(size=(30, 12))
     queries, items = (
         (topics[draw.integers(30, size=n)] + 0.3 * draw.normal(size=(n, 12))).round(2) for n in (400, 3000)
     )
     items[:1000], queries[0] = items[0], 0
-    budgets, route = [], clustered._route
-    monkeypatch.setattr(clustered, "_route", lambda *given: budgets.append(given[2]) or route(*given))
+    settings, small_cells = Indexing(calibration_queries=100), TileSize(2000, 6000)
+    index = ClusterIndex.build(points(spark, "i", items), metric, settings, small_cells)
+    budget = index.calibrate(points(spark, "q", queries), 40)
 
-    found = clustered.clustered_neighbours(
-        points(spark, "q", queries), points(spark, "i", items), 40, metric, TileSize(2000, 6000), cell_size=60
-    ).collect()
+    found = index.search(points(spark, "q", queries), 40, budget).collect()
 
-    assert len(found) == len(queries) and budgets[0] < len(items) / 3
+    assert len(found) == len(queries) and budget < len(items) / 3 and len(set(index.cells)) > 3
     distances, right = all_distances(queries, items, metric), []
     for row in found:
         true = distances[int(row.id[1:])]
@@ -95,33 +100,36 @@ def test_clustered_search_reaches_its_recall_on_a_part_of_the_items(spark, monke
     assert np.mean(right) >= 0.9
 
 
-def test_retrieval_jobs_return_the_nearest_stored_vectors(spark, awkward_dir):
+def test_retrieval_jobs_find_nine_in_ten_neighbours_on_a_part_of_the_vacancies(spark, large_board_dir, caplog):
     users, vacancies = (
-        vectors_of(pq.read_table(f"{awkward_dir}/{kind}_factors.parquet"), f"{kind}_id", "factors")
+        vectors_of(pq.read_table(f"{large_board_dir}/{kind}_factors.parquet"), f"{kind}_id", "factors")
         for kind in ("user", "vacancy")
     )
-    matrix = np.array(list(vacancies.values()))
-
-    lists = jobs.factor_retrieval(spark, awkward_dir).collect()
-    assert sorted(row.user_id for row in lists) == sorted(users)
-    for row in lists:
-        true = dict(zip(vacancies, all_distances(users[row.user_id][None], matrix, COSINE)[0]))
-        assert row.n_retrieved == len(set(row.vacancy_ids)) == 300
-        assert row.distances == pytest.approx([true[vacancy] for vacancy in row.vacancy_ids], abs=1e-5)
-        assert row.distances == pytest.approx(sorted(true.values())[:300], abs=1e-5)
-
-    entries = jobs.inner_product_retrieval(spark, awkward_dir).collect()
-    assert len({(row.user_id, row.vacancy_id) for row in entries}) == len(entries) == 100 * len(users)
-    best = {user: np.sort(matrix @ vector)[::-1] for user, vector in users.items()}
-    for row in entries:
-        assert row.score == users[row.user_id] @ vacancies[row.vacancy_id] == best[row.user_id][row.pos]
-
-
-def test_the_recall_report_shows_what_an_index_loses(spark, board_dir):
+    matrix, places = np.array(list(vacancies.values())), {id: place for place, id in enumerate(vacancies)}
+    with caplog.at_level(logging.INFO, "shortlist.operators.clustered"):
+        lists = jobs.factor_retrieval(spark, large_board_dir)
+        entries = jobs.inner_product_retrieval(spark, large_board_dir)
+    assert len(caplog.records) == 2 and all(seen < total / 3 for seen, total in (line.args for line in caplog.records))
+    gathered = entries.groupBy("user_id").agg(F.expr("sort_array(collect_list(struct(pos, vacancy_id, score))) AS e"))
+    by_dot = gathered.selectExpr("user_id", "e.vacancy_id AS vacancy_ids", "transform(e.score, s -> -s) AS distances")
+    assert lists.count() == len(users)
+
+    for found, metric, k in ((lists, COSINE, 300), (by_dot, DOT, 100)):
+        # The index was calibrated on the users with the least hashes, and is measured on those with the greatest.
+        rows, right = found.orderBy(F.xxhash64("user_id").desc()).limit(200).collect(), []
+        for row, true in zip(rows, all_distances(np.array([users[row.user_id] for row in rows]), matrix, metric)):
+            listed = true[[places[id] for id in row.vacancy_ids]]
+            assert len(set(row.vacancy_ids)) == k and row.distances == sorted(row.distances)
+            assert np.allclose(row.distances, listed, rtol=0, atol=1e-5)
+            right.append(np.mean(listed <= np.sort(true)[k - 1] + 1e-9))
+        assert np.mean(right) >= 0.9
+
+
+def test_the_recall_report_shows_what_the_index_loses_for_other_users(spark, board_dir):
     report = clustered_search_recall(spark, board_dir).orderBy("depth").collect()
     n_users = len(set(expected("exact_cosine_neighbours", board_dir)["user_id"].to_pylist()))
     assert [(row.depth, row.n_entries) for row in report] == [(depth, depth * n_users) for depth in (10, 100, 300)]
-    assert report[0].recall >= report[-1].recall == pytest.approx(clustered.RECALL, abs=0.02)
+    assert 1 > report[-1].recall >= 0.9 and report[0].recall >= report[-1].recall and report[0].share_seen < 0.8
 
 
 def test_the_factor_map_is_the_plane_of_greatest_variance(spark, awkward_dir):
