@@ -7,9 +7,10 @@ from shortlist.candidates import rules, sources
 from shortlist.candidates.rules import LIST_LENGTH
 from shortlist.operators.joins import restrict
 from shortlist.sessions.interactions import pair_states
-from shortlist.sessions.log import actions, session_log
-from shortlist.sources.storage import write_table
-from shortlist.sources.tables import APPLICATION, FACTOR, TOWER, Tables
+from shortlist.sessions.log import actions, session_log, whole_log
+from shortlist.sessions.targets import target_sessions, without_targets
+from shortlist.sources.storage import materialize, write_table
+from shortlist.sources.tables import APPLICATION, FACTOR, TOWER, TRAINING, Tables
 
 
 def sources_of_test_users(tables: Tables, retriever: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -25,7 +26,7 @@ def history_baseline(spark: SparkSession, data_dir: str, *, out: str | None = No
 
 def history_outcome_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every user's applies apart from their actions and likes on vacancies that they never applied to."""
-    return sources.lists_by_outcome(session_log(Tables(spark, data_dir).session_rows()))
+    return sources.lists_by_outcome(whole_log(Tables(spark, data_dir)))
 
 
 def history_plus_retrieval(
@@ -58,6 +59,14 @@ def application_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return sources.candidate_lists(session_log(rows), lists)
 
 
+def training_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gather every user's five ordered candidate lists for training the ranker, without the target sessions."""
+    tables = Tables(spark, data_dir)
+    remaining = materialize(without_targets(whole_log(tables), target_sessions(tables.session_rows())))
+    lists = restrict(tables.retrieved(TRAINING), remaining.select("user_id").distinct(), "user_id")
+    return sources.candidate_lists(remaining, lists)
+
+
 def candidate_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the five candidate sources into one row per test user and vacancy, with each source's evidence."""
     rows, lists = sources_of_test_users(Tables(spark, data_dir))

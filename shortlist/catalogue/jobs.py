@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shortlist.catalogue import attributes, popularity, texts, vectors
 from shortlist.operators.summaries import null_profile, size_percentiles
-from shortlist.sessions.log import session_log
+from shortlist.sessions.log import whole_log
 from shortlist.sources.storage import temporary_tables, write_table
 from shortlist.sources.tables import STORED_FACTORS, Tables
 
@@ -44,9 +44,7 @@ def vacancy_text_embeddings(
     load_encoder: Callable[[], texts.Encoder] | None = None,
 ) -> DataFrame:
     """Store a vector of every vacancy's text: hashed words, or the output of the encoder that the caller loads."""
-    plain = vacancy_texts(spark, data_dir, length=length)
-    encoded = texts.encoded_vectors(plain, load_encoder) if load_encoder else texts.hashed_word_vectors(plain)
-    return write_table(encoded, out)
+    return write_table(texts.text_vectors(vacancy_texts(spark, data_dir, length=length), load_encoder), out)
 
 
 def aligned_vacancy_vectors(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -60,24 +58,24 @@ def aligned_vacancy_vectors(spark: SparkSession, data_dir: str, *, out: str | No
 
 def vacancy_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each vacancy's actions per day, with running totals by action type."""
-    return popularity.daily_stats(session_log(Tables(spark, data_dir).session_rows()))
+    return popularity.daily_stats(whole_log(Tables(spark, data_dir)))
 
 
 def vacancy_stats_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every vacancy in every session the popularity that it had before the day on which the session ended."""
-    log = session_log(Tables(spark, data_dir).session_rows())
+    log = whole_log(Tables(spark, data_dir))
     seen = log.selectExpr("session_id", "explode(array_distinct(vacancy_id)) AS vacancy_id", "date(session_end) AS dt")
     return popularity.with_stats_as_of(seen, popularity.daily_stats(log))
 
 
 def stale_vacancies(spark: SparkSession, data_dir: str, *, busy_limit: int = popularity.BUSY_LIMIT) -> DataFrame:
     """Flag the vacancies that were busy but had no action on the log's last day, and so are probably closed."""
-    return popularity.gone_quiet(session_log(Tables(spark, data_dir).session_rows()), busy_limit)
+    return popularity.gone_quiet(whole_log(Tables(spark, data_dir)), busy_limit)
 
 
 def most_active_vacancies(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """List the vacancies with the most actions, and when each was last active."""
-    return popularity.busiest(session_log(Tables(spark, data_dir).session_rows()), k)
+    return popularity.busiest(whole_log(Tables(spark, data_dir)), k)
 
 
 def vacancy_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:

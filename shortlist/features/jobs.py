@@ -5,25 +5,25 @@ from pyspark.sql import DataFrame, SparkSession
 from shortlist.features import affinity, history, lagged, replay
 from shortlist.operators.summaries import histogram, total
 from shortlist.sessions.interactions import pair_counts
-from shortlist.sessions.log import session_log
+from shortlist.sessions.log import session_log, whole_log
 from shortlist.sources.storage import materialize, write_table
 from shortlist.sources.tables import Tables
 
 
 def history_position_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each user, vacancy and action type how often it happened and how many such actions ago."""
-    return history.position_features(session_log(Tables(spark, data_dir).session_rows()))
+    return history.position_features(whole_log(Tables(spark, data_dir)))
 
 
 def session_recency(spark: SparkSession, data_dir: str, *, recent: int = history.RECENT_SESSIONS) -> DataFrame:
     """Say for each vacancy in a user's recent sessions how many sessions ago it last appeared."""
-    return history.sessions_back(session_log(Tables(spark, data_dir).session_rows()), recent)
+    return history.sessions_back(whole_log(Tables(spark, data_dir)), recent)
 
 
 def attribute_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each user's actions by the title, company, area, employment, schedule and experience of the vacancy."""
     tables = Tables(spark, data_dir)
-    pairs = pair_counts(session_log(tables.session_rows()))
+    pairs = pair_counts(whole_log(tables))
     return affinity.attribute_counts(affinity.with_attributes(pairs, tables.read("vacancies")))
 
 

@@ -5,6 +5,10 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The constants of the SplitMix64 generator.
+_SPLITMIX_STEP = 0x9E3779B97F4A7C15
+_SPLITMIX_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+
 
 def dot(left: str, right: str) -> Column:
     """The dot product of two array columns, in double precision."""
@@ -32,6 +36,14 @@ def from_matrix(matrix: np.ndarray, dtype=np.float32) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * size, matrix.astype(dtype).ravel())
 
 
+def random_signs(seeds: np.ndarray, size: int) -> np.ndarray:
+    """For each integer of `seeds`, a vector of -1 and 1 that depends on it alone: the bits of a SplitMix64 sequence."""
+    bits = seeds.astype(np.uint64)[:, None] + np.arange(1, size // 64 + 2, dtype=np.uint64) * np.uint64(_SPLITMIX_STEP)
+    for shift, factor in _SPLITMIX_ROUNDS:
+        bits = (bits ^ bits >> shift) * np.uint64(factor)
+    return np.unpackbits(bits.astype("<u8").view(np.uint8), axis=1, count=size) * np.float32(2) - 1
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Each row scaled to length 1. Rows of zeros stay as they are."""
     lengths = np.sqrt(np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64))[:, None]

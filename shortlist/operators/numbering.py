@@ -6,9 +6,11 @@ plus the count of its group's rows in earlier partitions. The placed rows are st
 the places stay consistent whichever tasks are retried.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +24,41 @@ _PLACE_BITS = 33
 def _place(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     place = f"monotonically_increasing_id() & {2**_PLACE_BITS - 1} AS _place"
-    return materialize(ordered.selectExpr("*", "spark_partition_id() AS _part", place))
+    return ordered.selectExpr("*", "spark_partition_id() AS _part", place)
+
+
+def _places_in_runs(groups: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """For each value of a partition, how many equal ones come right before it. A window would shuffle them."""
+    last, length = None, 0
+    for batch in groups:
+        values, places = batch.to_numpy(), np.arange(len(batch))
+        starts = np.where(np.append(True, values[1:] != values[:-1]), places, -length)
+        starts[0] = -length if values[0] == last else 0
+        counted = places - np.maximum.accumulate(starts)
+        last, length = values[-1], counted[-1] + 1
+        yield pa.array(counted)
 
 
 def number_within(rows: DataFrame, by: Sequence[str], order: Sequence[str | Column], name: str) -> DataFrame:
-    """Add `name`: each row's position, from 0, in its group. Rows that tie in `order` share a partition."""
-    placed = _place(rows, [*by, *order])
-    runs = placed.groupBy(*by, "_part").agg(*exprs("min(_place) AS _start", "count(*) AS _length"))
-    so_far = f"sum(_length) OVER (PARTITION BY {', '.join(by)} ORDER BY _part)"
-    shifts = runs.selectExpr(*by, "_part", f"{so_far} - _length - _start AS _shift")
-    return placed.join(shifts, [*by, "_part"]).selectExpr(*rows.columns, f"_place + _shift AS {name}")
+    """Add `name`: each row's position, from 0, in its group. Rows that tie in `order` share a partition.
+
+    The rows are shuffled once. Only the first group of a partition can have rows in earlier ones.
+    """
+    grouped = _place(rows, [*by, *order]).withColumn("_group", F.xxhash64(*by, *map(F.isnull, by)))
+    place_in_run = F.arrow_udf(_places_in_runs, "bigint").asNondeterministic()
+    placed = materialize(grouped.withColumn("_own", place_in_run("_group")))
+    ends = exprs("min_by(_group, _place)", "max_by(_group, _place)", "max_by(_own, _place) + 1", "count(*)")
+    partitions = sorted(placed.groupBy("_part").agg(*ends).collect())
+    shifts, open_group, so_far = [0] * (partitions[-1][0] + 1 if partitions else 1), None, 0
+    for part, first_group, last_group, last_length, length in partitions:
+        shifts[part] = so_far if first_group == open_group else 0
+        open_group, so_far = last_group, last_length + (shifts[part] if last_length == length else 0)
+    return placed.selectExpr(*rows.columns, f"_own + if(_own = _place, {array_of(shifts)}[_part], 0) AS {name}")
 
 
 def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> tuple[DataFrame, int]:
     """Add `name`: each row's position, from 0, among all rows. Also returns how many there are."""
-    placed = _place(rows, order)
+    placed = materialize(_place(rows, order))
     lengths = dict(placed.groupBy("_part").count().collect())  # one row per partition
     shifts = [0, *accumulate(lengths.get(part, 0) for part in range(max(lengths, default=0) + 1))]
     return placed.select(*rows.columns, F.expr(f"_place + {array_of(shifts)}[_part] AS {name}")), shifts[-1]

@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shortlist.functions.vectors import to_matrix
+
 # Partial sums meet in groups of about this many on their way to the caller.
 _FAN_IN = 16
 
@@ -56,3 +58,13 @@ def sum_partitions(rows: DataFrame, reduce: Reduction, zero: np.ndarray) -> np.n
         count = math.ceil(count / _FAN_IN)
         sums = _reduce_each(sums.repartition(count), add_up, zero.dtype)
     return (zero.ravel() + add_up(sums.toArrow().to_batches())).reshape(zero.shape)
+
+
+def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
+    """The sum of the outer products of every `vector`, which has `size` values, with itself."""
+
+    def gram(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        blocks = (to_matrix(batch["vector"], np.float64) for batch in batches)
+        return sum(block.T @ block for block in blocks)
+
+    return sum_partitions(vectors.select("vector"), gram, np.zeros((size, size)))

@@ -75,13 +75,15 @@ def test_top_rows_are_cut_before_the_shuffle(skewed):
     assert "row_number(), 3, Partial" in executed_plan(top_rows(skewed, "key", "value", 3))
 
 
-def test_numbering_a_hot_group_is_exact_and_spread_out(skewed, like_a_cluster):
+def test_numbering_a_hot_group_is_exact_and_spread_out(skewed, like_a_cluster, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     numbered = number_within(skewed, ["key"], [F.desc("value")], "pos").withColumn("task", F.spark_partition_id())
     rows, seen = sorted(numbered.collect(), key=lambda row: -row.value), Counter()
     for row in rows:
         assert row.pos == seen[row.key]
         seen[row.key] += 1
     assert len(rows) == 30_000 and len({row.task for row in rows if row.key == 0}) > 1
+    assert "Exchange" not in executed_plan(numbered)
 
 
 def test_global_numbers_have_no_gaps(spark, skewed, like_a_cluster):

@@ -25,6 +25,8 @@ FRAGMENTS = {
     "<!-- <script> -->shown<scripted>too</scripted>": "showntoo",
     "&lt;b&gt;bold&lt;/b&gt; &amp;amp; &amp;lt;": "<b>bold</b> &amp; &lt;",
     "&laquo;&#1071;&#x1F4BC;&raquo;&nbsp;&mdash;&nosuch; &copy": "«Я💼»\xa0—&nosuch; ©",
+    "&<b>lt;</b> &lt;!&gt;": "&lt; <!>",
+    "&lt;!&gt; & 1 &2 &#39;&quot;": "<!> & 1 &2 '\"",
     "&am<b>p; <<b>i>": "&amp; <i>",
     "&#" + "0" * 5000 + "65;&#" + "9" * 5000 + ";&#xD800;": "A" + "\N{REPLACEMENT CHARACTER}" * 2,
     "text<a href='never closed": "text",
