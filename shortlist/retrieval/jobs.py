@@ -1,5 +1,7 @@
 """Jobs that train retrieval models and retrieve vacancies with them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from shortlist.candidates.rules import LIST_LENGTH, by_score
 from shortlist.candidates.sources import candidate_pairs
 from shortlist.catalogue.attributes import vacancy_codes
 from shortlist.catalogue.jobs import vacancy_texts
-from shortlist.catalogue.texts import hashed_word_vectors
+from shortlist.catalogue.texts import TEXT_LENGTH, Encoder, text_vectors
 from shortlist.functions.ids import id_code
-from shortlist.operators.clustered import approximate_neighbours
+from shortlist.operators.clustered import Indexing, approximate_neighbours
 from shortlist.operators.distances import COSINE, DOT
 from shortlist.operators.joins import restrict
 from shortlist.operators.neighbours import exact_neighbours
@@ -19,18 +21,18 @@ from shortlist.retrieval.lists import RETRIEVED, as_entries, as_points, nearest_
 from shortlist.retrieval.towers import Towers
 from shortlist.sessions.interactions import pair_counts, pair_weights, with_block_sample
 from shortlist.sessions.jobs import retrieval_train_dataset, user_history_sequences
-from shortlist.sessions.log import session_log
+from shortlist.sessions.log import session_log, whole_log
 from shortlist.sessions.sequences import HISTORY_LENGTH, kept_actions
 from shortlist.sessions.targets import target_sessions, without_targets
 from shortlist.sources.manifest import has_manifest, read_manifest
-from shortlist.sources.storage import materialize, new_folder, temporary_tables, write_table
+from shortlist.sources.storage import materialize, new_folder, read_or_write, temporary_tables, write_table
 from shortlist.sources.tables import SESSION_TABLES, STORED_FACTORS, Tables
 
 
 def pooled_history_vectors(spark: SparkSession, data_dir: str, *, length: int = HISTORY_LENGTH) -> DataFrame:
     """Pad each user's first actions to a fixed length and average their vacancies' stored factors over it."""
     tables = Tables(spark, data_dir)
-    histories = kept_actions(session_log(tables.session_rows()), length)
+    histories = kept_actions(whole_log(tables), length)
     padding = F.expr(f"array_repeat(0L, {length} - size(vacancy_ids))")
     return stored.summed_history(histories, tables.read("vacancy_factors"), STORED_FACTORS).select(
         "user_id",
@@ -58,11 +60,13 @@ def history_vector_retrieval(spark: SparkSession, data_dir: str, *, k: int = RET
     return as_entries(exact_neighbours(as_points(users), as_points(candidates), k, COSINE))
 
 
-def inner_product_retrieval(spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH) -> DataFrame:
+def inner_product_retrieval(
+    spark: SparkSession, data_dir: str, *, k: int = LIST_LENGTH, indexing: Indexing = Indexing()
+) -> DataFrame:
     """Retrieve, approximately, the vacancies with the greatest stored dot product for every user."""
     tables = Tables(spark, data_dir)
     users, vacancies = as_points(tables.read("user_factors")), as_points(tables.read("vacancy_factors"))
-    entries = as_entries(approximate_neighbours(users, vacancies, k, DOT))
+    entries = as_entries(approximate_neighbours(users, vacancies, k, DOT, indexing))
     return entries.selectExpr("user_id", "pos", "vacancy_id", "0d - distance AS score")
 
 
@@ -101,32 +105,49 @@ def als_submission(
 
 @temporary_tables()
 def factor_model_train(
-    spark: SparkSession, data_dir: str, *, model_dir: str | None = None, block_share: float = 1.0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    block_share: float = 1.0,
+    settings: spectral.Settings = spectral.Settings(),
 ) -> DataFrame:
     """Factorize the whole log so that the vacancies a user acted on rank first, and save the model.
 
     A `block_share` below 1 makes a quick trial on that share of the users by that share of the vacancies.
     """
     tables = Tables(spark, data_dir)
-    pairs = pair_counts(session_log(tables.session_rows()))
+    pairs = pair_counts(whole_log(tables))
     if block_share < 1:
         pairs = with_block_sample(pairs, block_share).where("in_sample").select(pairs.columns)
     model_dir = model_dir or new_folder(spark, "factors")
-    return spectral.save(spectral.factorize(pairs), model_dir, without_targets=False, block_share=block_share)
+    return spectral.save(spectral.factorize(pairs, settings), model_dir, without_targets=False, block_share=block_share)
 
 
 @temporary_tables()
-def factor_model_train_holdout(spark: SparkSession, data_dir: str, *, model_dir: str | None = None) -> DataFrame:
+def factor_model_train_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    settings: spectral.Settings = spectral.Settings(),
+) -> DataFrame:
     """Factorize the log without the target sessions, and save the model, to make the ranker's training lists."""
     rows = Tables(spark, data_dir).session_rows()
     pairs = pair_counts(without_targets(session_log(rows), target_sessions(rows)))
     model_dir = model_dir or new_folder(spark, "holdout-factors")
-    return spectral.save(spectral.factorize(pairs), model_dir, without_targets=True)
+    return spectral.save(spectral.factorize(pairs, settings), model_dir, without_targets=True)
 
 
 @temporary_tables()
 def factor_retrieval(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, model_dir: str | None = None, k: int = RETRIEVED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    k: int = RETRIEVED,
+    indexing: Indexing = Indexing(),
 ) -> DataFrame:
     """Store each user's nearest vacancies by cosine, under the factors in `model_dir` or else the stored tables."""
     tables = Tables(spark, data_dir)
@@ -134,12 +155,18 @@ def factor_retrieval(
         users, vacancies = spectral.load(spark, model_dir)
     else:
         users, vacancies = tables.read("user_factors"), tables.read("vacancy_factors")
-    return write_table(nearest_vacancies(users, vacancies, k), out)
+    return write_table(nearest_vacancies(users, vacancies, k, indexing), out)
 
 
 @temporary_tables()
 def factor_retrieval_holdout(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, model_dir: str | None = None, k: int = RETRIEVED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    k: int = RETRIEVED,
+    indexing: Indexing = Indexing(),
 ) -> DataFrame:
     """Store each user's nearest vacancies under a factorization that never saw the target sessions.
 
@@ -151,29 +178,33 @@ def factor_retrieval_holdout(
     if not read_manifest(spark, model_dir)["without_targets"]:
         raise ValueError(f"the model in {model_dir} has seen the target sessions")
     targets = target_sessions(Tables(spark, data_dir).session_rows())
-    lists = nearest_vacancies(*spectral.load(spark, model_dir), k).join(targets, "user_id", "left")
+    lists = nearest_vacancies(*spectral.load(spark, model_dir), k, indexing).join(targets, "user_id", "left")
     return write_table(lists.selectExpr("user_id", "dt IS NOT NULL AS is_target", "vacancy_ids", "distances"), out)
 
 
-def _tower_inputs(tables: Tables) -> DataFrame:
+def _tower_inputs(tables: Tables, length: int, load_encoder: Callable[[], Encoder] | None) -> DataFrame:
     vacancies = tables.read("vacancies")
-    text_vectors = hashed_word_vectors(vacancy_texts(tables.spark, tables.data_dir))
-    return materialize(two_tower.vacancy_inputs(vacancies, vacancy_codes(vacancies), text_vectors))
+    vectors = materialize(text_vectors(vacancy_texts(tables.spark, tables.data_dir, length=length), load_encoder))
+    return materialize(two_tower.vacancy_inputs(vacancy_codes(vacancies), vectors, vacancies))
 
 
-def _tower_folder(tables: Tables) -> str:
-    return tables.model_folder("two-tower", *SESSION_TABLES, "vacancies")
+def _tower_folder(tables: Tables, length: int, load_encoder: Callable[[], Encoder] | None) -> str:
+    """Where the model is kept by default. That of a caller's encoder is not shared with other jobs."""
+    if load_encoder:
+        return new_folder(tables.spark, "two-tower")
+    return tables.model_folder(f"two-tower-{length}", *SESSION_TABLES, "vacancies")
 
 
-def _saved_towers(
-    tables: Tables, inputs: DataFrame, model_dir: str | None, examples: DataFrame | None = None
-) -> Towers:
-    model_dir = model_dir or _tower_folder(tables)
+def _saved_towers(tables: Tables, inputs: DataFrame, model_dir: str, examples: DataFrame | None = None) -> Towers:
     if has_manifest(tables.spark, model_dir):
         return two_tower.load(tables.spark, model_dir)
-    if examples is None:
-        examples = retrieval_train_dataset(tables.spark, tables.data_dir)
-    return two_tower.train(examples, inputs, model_dir)
+    return two_tower.train(examples or retrieval_train_dataset(tables.spark, tables.data_dir), inputs, model_dir)
+
+
+def _all_vectors(model: Towers, examples: DataFrame, inputs: DataFrame) -> DataFrame:
+    users = two_tower.user_vectors(model, examples, inputs).selectExpr("'user' AS kind", "user_id AS id", "vector")
+    vacancies = two_tower.vacancy_vectors(model, inputs).selectExpr("'vacancy' AS kind", "vacancy_id AS id", "vector")
+    return users.unionByName(vacancies)
 
 
 @temporary_tables()
@@ -185,44 +216,130 @@ def two_tower_train(
     model_dir: str | None = None,
     checkpoint: str | None = None,
     schedule: two_tower.Schedule = two_tower.Schedule(),
+    length: int = TEXT_LENGTH,
+    load_encoder: Callable[[], Encoder] | None = None,
 ) -> DataFrame:
     """Train and save the two-tower model, and store the vectors of all vacancies and of the examples' users.
 
     With `checkpoint`, the path of a file that an earlier run left, training continues from those weights.
+    `length` and `load_encoder` are those of `vacancy_text_embeddings`; a length of 0 takes whole texts.
     """
     tables = Tables(spark, data_dir)
-    inputs, examples = _tower_inputs(tables), retrieval_train_dataset(spark, data_dir)
+    inputs, examples = _tower_inputs(tables, length, load_encoder), retrieval_train_dataset(spark, data_dir)
     start = two_tower.load_checkpoint(spark, checkpoint) if checkpoint else None
-    model = two_tower.train(examples, inputs, model_dir or _tower_folder(tables), schedule, start)
-    users = two_tower.user_vectors(model, examples, inputs).selectExpr("'user' AS kind", "user_id AS id", "vector")
-    vacancies = two_tower.vacancy_vectors(model, inputs).selectExpr("'vacancy' AS kind", "vacancy_id AS id", "vector")
-    return write_table(users.unionByName(vacancies), out)
+    model = two_tower.train(examples, inputs, model_dir or _tower_folder(tables, length, load_encoder), schedule, start)
+    return write_table(_all_vectors(model, examples, inputs), out)
 
 
 @temporary_tables()
 def two_tower_retrieval(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, model_dir: str | None = None, k: int = RETRIEVED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    k: int = RETRIEVED,
+    indexing: Indexing = Indexing(),
+    length: int = TEXT_LENGTH,
+    load_encoder: Callable[[], Encoder] | None = None,
 ) -> DataFrame:
     """Store for every user the catalogue vacancies nearest to their history under the two-tower model.
 
-    The model is loaded from `model_dir`, and trained first if there is none.
+    The model is loaded from `model_dir`, and trained first if there is none. Give the text options that it had.
     """
     tables = Tables(spark, data_dir)
-    inputs = _tower_inputs(tables)
-    model = _saved_towers(tables, inputs, model_dir)
-    return write_table(two_tower.retrieve(model, user_history_sequences(spark, data_dir), inputs, k), out)
+    inputs = _tower_inputs(tables, length, load_encoder)
+    model = _saved_towers(tables, inputs, model_dir or _tower_folder(tables, length, load_encoder))
+    return write_table(two_tower.retrieve(model, user_history_sequences(spark, data_dir), inputs, k, indexing), out)
 
 
 @temporary_tables()
 def two_tower_retrieval_holdout(
-    spark: SparkSession, data_dir: str, *, out: str | None = None, model_dir: str | None = None, k: int = RETRIEVED
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    k: int = RETRIEVED,
+    indexing: Indexing = Indexing(),
+    length: int = TEXT_LENGTH,
+    load_encoder: Callable[[], Encoder] | None = None,
 ) -> DataFrame:
     """Store the two-tower lists of the target users, from their history without the target session.
 
-    The model is loaded from `model_dir`, and trained first if there is none.
+    The model is loaded from `model_dir`, and trained first if there is none. Give the text options that it had.
     """
     tables = Tables(spark, data_dir)
-    inputs, examples = _tower_inputs(tables), retrieval_train_dataset(spark, data_dir)
-    model = _saved_towers(tables, inputs, model_dir, examples)
+    inputs, examples = _tower_inputs(tables, length, load_encoder), retrieval_train_dataset(spark, data_dir)
+    model = _saved_towers(tables, inputs, model_dir or _tower_folder(tables, length, load_encoder), examples)
     labels = examples.selectExpr("user_id", "is_test", "concat('v_', target - 1) AS target_id")
-    return write_table(labels.join(two_tower.retrieve(model, examples, inputs, k), "user_id").drop("n_retrieved"), out)
+    lists = two_tower.retrieve(model, examples, inputs, k, indexing)
+    return write_table(labels.join(lists, "user_id").drop("n_retrieved"), out)
+
+
+def _stored_inputs(tables: Tables, codes_dir: str | None, vectors_dir: str | None) -> DataFrame:
+    codes = read_or_write(tables.spark, codes_dir, lambda: vacancy_codes(tables.read("vacancies")))
+    vectors = tables.spark.read.parquet(vectors_dir) if vectors_dir else tables.read("vacancy_factors")
+    return materialize(two_tower.vacancy_inputs(codes, vectors))
+
+
+@temporary_tables()
+def stored_inputs_training(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    examples_dir: str | None = None,
+    codes_dir: str | None = None,
+    vectors_dir: str | None = None,
+    schedule: two_tower.Schedule = two_tower.Schedule(),
+) -> DataFrame:
+    """Train the two-tower model from stored examples, vacancy codes and the caller's text vectors alone.
+
+    Examples and codes are made from the tables only if their folders hold none. `vectors_dir` is a table of
+    vacancy_id and a vector of any one length, by default vacancy_factors. The result is that of `two_tower_train`.
+    """
+    inputs = _stored_inputs(Tables(spark, data_dir), codes_dir, vectors_dir)
+    examples = read_or_write(spark, examples_dir, lambda: retrieval_train_dataset(spark, data_dir))
+    model = two_tower.train(examples, inputs, model_dir or new_folder(spark, "two-tower"), schedule)
+    return write_table(_all_vectors(model, examples, inputs), out)
+
+
+@temporary_tables()
+def stored_inputs_retrieval(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    sequences_dir: str | None = None,
+    codes_dir: str | None = None,
+    vectors_dir: str | None = None,
+    k: int = RETRIEVED,
+    indexing: Indexing = Indexing(),
+) -> DataFrame:
+    """Store the nearest vacancies for every stored sequence, under a model from `stored_inputs_training`.
+
+    The model is loaded from `model_dir`, and trained first if there is none.
+    """
+    model_dir = model_dir or new_folder(spark, "two-tower")
+    if not has_manifest(spark, model_dir):
+        stored_inputs_training(spark, data_dir, model_dir=model_dir, codes_dir=codes_dir, vectors_dir=vectors_dir)
+    inputs = _stored_inputs(Tables(spark, data_dir), codes_dir, vectors_dir)
+    sequences = read_or_write(spark, sequences_dir, lambda: user_history_sequences(spark, data_dir))
+    return write_table(two_tower.retrieve(two_tower.load(spark, model_dir), sequences, inputs, k, indexing), out)
+
+
+def two_tower_from_stored_inputs(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, vectors_dir: str | None = None
+) -> DataFrame:
+    """Train the two-tower model on the caller's text vectors, retrieve with it, and return its vectors.
+
+    `out` gets the model, vectors and lists, and the examples, sequences and codes unless it has them already.
+    """
+    out = out or new_folder(spark, "two-tower")
+    shared = {"model_dir": f"{out}/model", "codes_dir": f"{out}/codes", "vectors_dir": vectors_dir}
+    vectors = stored_inputs_training(spark, data_dir, out=f"{out}/vectors", examples_dir=f"{out}/examples", **shared)
+    stored_inputs_retrieval(spark, data_dir, out=f"{out}/lists", sequences_dir=f"{out}/sequences", **shared)
+    return vectors

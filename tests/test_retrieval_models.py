@@ -1,5 +1,6 @@
 from dataclasses import replace
 from itertools import product
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -8,10 +9,12 @@ import pytest
 from shortlist.evaluation.jobs import training_curves
 from shortlist.retrieval import als, jobs, spectral, two_tower
 from shortlist.retrieval.towers import N_ATTRIBUTES, USER, Towers
+from shortlist.sessions.jobs import retrieval_train_dataset
 from shortlist.sources.manifest import read_manifest
 from shortlist.sources.metric_logs import read_metric_logs
+from shortlist.sources.tables import Tables
 from tests.awkward import CRAWLER, awkward_tables, write_tables
-from tests.compare import expected, vectors_of
+from tests.compare import database, expected, vectors_of
 
 
 def preference_rate(vectors: dict[str, np.ndarray], pairs: list[tuple[str, str]]) -> float:
@@ -34,7 +37,7 @@ def test_spectral_factors_give_the_best_approximation_of_their_rank(spark, size,
     entries = [(f"u_{u}", f"v_{v}", int(counts[u, v])) for u, v in zip(*counts.nonzero())]
     pairs = spark.createDataFrame(pa.table(list(zip(*entries)), ["user_id", "vacancy_id", "n_actions"]))
 
-    factors = spectral.factorize(pairs, size, refinements=2, pairs_per_tile=pairs_per_tile)
+    factors = spectral.factorize(pairs, spectral.Settings(size, refinements=2, pairs_per_tile=pairs_per_tile))
 
     vectors = vectors_of(factors.toArrow(), "id", "factors")
     rebuilt = np.array([[vectors[f"u_{u}"] @ vectors[f"v_{v}"] for v in range(40)] for u in range(32)])
@@ -102,13 +105,32 @@ def test_least_squares_prefers_seen_vacancies_and_recommends_unseen_ones(spark,
         assert [scores[id] for id in row.predictions] == pytest.approx(best, abs=1e-3)
 
 
-def test_a_user_who_is_split_into_parts_still_prefers_all_their_vacancies(spark, awkward_dir):
-    settings = als.Settings(factors=60, iterations=3, pairs_per_part=50)
-    factors = jobs.als_factorization(spark, awkward_dir, settings=settings).toArrow()
-    pairs = pairs_of(expected("weighted_interaction_matrix", awkward_dir))
-    assert sorted(factors["id"].to_pylist()) == sorted({id for pair in pairs for id in pair})
-    crawled = [pair for pair in pairs if pair[0] == CRAWLER]
-    assert len(crawled) > 200 and preference_rate(vectors_of(factors, "id", "factors"), crawled) > 0.9
+def test_a_user_whose_pairs_are_split_gets_their_least_squares_vector_like_all_others(spark, awkward_dir):
+    settings = als.Settings(factors=60, iterations=3, pairs_per_part=10)
+    vectors = vectors_of(jobs.als_factorization(spark, awkward_dir, settings=settings).toArrow(), "id", "factors")
+    weighted = expected("weighted_interaction_matrix", awkward_dir)
+    weights = dict(zip(pairs_of(weighted), weighted["weight"].to_pylist()))
+    assert set(vectors) == {id for pair in weights for id in pair} and sum(user == CRAWLER for user, _ in weights) > 200
+
+    vacancies = [id for id in vectors if id.startswith("v_")]
+    others = np.array([vectors[id] for id in vacancies])
+    for user in set(vectors) - set(vacancies):
+        own = np.array([weights.get((user, vacancy), 0) for vacancy in vacancies])
+        matrix = others.T * (1 + own) @ others + settings.regularization * (own > 0).sum() * np.eye(60)
+        assert vectors[user] == pytest.approx(np.linalg.solve(matrix, others.T * (1 + own) @ (own > 0)), abs=1e-4)
+
+
+def test_the_submission_lists_what_users_go_on_to_discover(spark, board_dir):
+    seen = set(pairs_of(expected("weighted_interaction_matrix", board_dir)))
+    later = set(database(board_dir).sql("SELECT user_id, vacancy_id FROM action_feed").fetchall()) - seen
+    lists = dict(jobs.als_submission(spark, board_dir).where("NOT is_cold").select("user_id", "predictions").collect())
+    listed = [vacancy in lists[user] for user, vacancy in later if user in lists and vacancy]
+    assert len(listed) > 50 and np.mean(listed) >= 3 * 100 / len({vacancy for _, vacancy in seen})
+
+
+def untrained() -> Towers:
+    """A small model that learns every second row of its table."""
+    return Towers.initial(np.full(N_ATTRIBUTES, 7), np.arange(0, 7 * N_ATTRIBUTES, 2), text_size=5, seed=0)
 
 
 def bags(*members: list[int]) -> pa.StructArray:
@@ -124,7 +146,7 @@ def bags(*members: list[int]) -> pa.StructArray:
 
 
 def test_a_tower_step_follows_the_gradient_of_its_loss():
-    draw, start = np.random.default_rng(0), Towers.initial(50, 5, seed=0)
+    draw, start = np.random.default_rng(0), untrained()
     weights = start.weights + draw.normal(0, 0.01, len(start.weights))
     batch = bags([1, 2, 2], [3], [4, 5]), bags([2], [6], [7])
     stepped = replace(start, weights=weights.copy())
@@ -135,7 +157,7 @@ def test_a_tower_step_follows_the_gradient_of_its_loss():
 
 
 def test_the_order_of_a_history_does_not_matter():
-    vectors, _ = Towers.initial(50, 5, seed=0).embed(USER, bags([1, 2, 2, 3], [2, 3, 1, 2]))
+    vectors, _ = untrained().embed(USER, bags([1, 2, 2, 3], [2, 3, 1, 2]))
     assert vectors[0] == pytest.approx(vectors[1], abs=1e-6)
 
 
@@ -154,6 +176,57 @@ def test_held_out_users_lie_near_their_targets(board_dir, trained):
     assert preference_rate(vectors, [(user, target) for user, target in held_out if target in vectors]) > 0.7
 
 
+def test_training_finds_more_targets_of_held_out_users_than_the_untrained_model(spark, large_board_dir, tmp_path):
+    examples = retrieval_train_dataset(spark, large_board_dir)
+    inputs = jobs._tower_inputs(Tables(spark, large_board_dir), length=1024, load_encoder=None)
+    targets = {row.user_id: f"v_{row.target - 1}" for row in examples.where("is_test").collect()}
+
+    def hit_rate(schedule: two_tower.Schedule) -> float:
+        model = two_tower.train(examples, inputs, str(tmp_path), schedule)
+        lists = two_tower.retrieve(model, examples.where("is_test"), inputs, k=100).collect()
+        return np.mean([targets[row.user_id] in row.vacancy_ids for row in lists])
+
+    assert hit_rate(two_tower.Schedule()) > hit_rate(two_tower.Schedule(max_epochs=0)) + 0.04
+
+
+def test_stored_inputs_train_alike_under_any_parallelism_without_the_tables(spark, board_dir, tmp_path, configure):
+    folders = {f"{name}_dir": str(tmp_path / name) for name in ("examples", "codes")}
+    result = jobs.two_tower_from_stored_inputs(spark, board_dir, out=str(tmp_path))
+    vectors = vectors_of(result.toArrow(), "id", "vector")
+    targets = expected("last_session_targets", board_dir).to_pylist()
+    held_out = [(row["user_id"], row["targets"][0]) for row in targets if row["is_test"]]
+    assert preference_rate(vectors, [(user, target) for user, target in held_out if target in vectors]) > 0.75
+    assert spark.read.parquet(str(tmp_path / "lists")).count() == len(expected("user_history_sequences", board_dir))
+
+    def losses(model: str) -> list[float]:
+        schedule = two_tower.Schedule(max_epochs=2, batch_size=8, shard_users=20, round_shards=4)
+        given = {"model_dir": str(tmp_path / model), "vectors_dir": f"{board_dir}/vacancy_factors.parquet"}
+        jobs.stored_inputs_training(spark, "no tables", schedule=schedule, **given, **folders)
+        lines = read_metric_logs(spark, str(tmp_path / model / "metrics")).orderBy("epoch").collect()
+        return [line.val_loss_epoch for line in lines]
+
+    first = losses("first")
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxPartitionBytes": "50k"})
+    with mock.patch.object(type(spark.sparkContext), "defaultParallelism", 1):
+        assert losses("second") == pytest.approx(first, rel=1e-4) and len(set(first)) == 3
+
+
+def test_the_callers_encoder_and_text_length_reach_the_model(spark, awkward_dir, tmp_path):
+    def load_encoder():
+        return lambda texts: np.array([[len(text) > 1024, 0, 0] for text in texts], float)
+
+    options = {"model_dir": str(tmp_path), "schedule": two_tower.Schedule(max_epochs=0), "load_encoder": load_encoder}
+    tables = awkward_tables()
+    tables["vacancies"][0]["description"] = "word " * 500
+    data_dir = write_tables(tables, tmp_path / "data")
+    cut, whole = (
+        vectors_of(jobs.two_tower_train(spark, data_dir, length=length, **options).toArrow(), "id", "vector")
+        for length in (1024, 0)
+    )
+    assert two_tower.load(spark, str(tmp_path)).text_size == 3
+    assert tables["vacancies"][0]["vacancy_id"] in {id for id in cut if not np.allclose(cut[id], whole[id])}
+
+
 def test_training_is_logged_and_stops_early_at_its_best_checkpoint(spark, board_dir, trained):
     folder, _ = trained
     log, manifest = read_metric_logs(spark, f"{folder}/metrics"), read_manifest(spark, folder)
@@ -165,12 +238,13 @@ def test_training_is_logged_and_stops_early_at_its_best_checkpoint(spark, board_
     assert sum(row.n_losses for row in curves.collect()) == len(lines)
 
 
-def test_training_continues_from_a_checkpoint(spark, board_dir, trained, tmp_path):
-    earlier, schedule = read_manifest(spark, trained[0]), two_tower.Schedule(max_epochs=1)
+def test_training_continues_from_a_checkpoint_and_keeps_it_if_no_pass_is_better(spark, board_dir, trained, tmp_path):
+    earlier, schedule = read_manifest(spark, trained[0]), two_tower.Schedule(max_epochs=1, learning_rate=100)
     checkpoint = f"{trained[0]}/{earlier['checkpoint']}"
     jobs.two_tower_train(spark, board_dir, model_dir=str(tmp_path), checkpoint=checkpoint, schedule=schedule)
     before, after = read_metric_logs(spark, str(tmp_path / "metrics")).orderBy("epoch").collect()
     assert before.val_loss_epoch == pytest.approx(earlier["val_loss_epoch"]) and after.epoch == 1
+    assert after.val_loss_epoch > before.val_loss_epoch and read_manifest(spark, str(tmp_path))["epoch"] == 0
 
 
 def test_retrieval_uses_the_saved_model_and_never_the_target_session(spark, board_dir, trained, monkeypatch):
@@ -181,9 +255,13 @@ def test_retrieval_uses_the_saved_model_and_never_the_target_session(spark, boar
 
     holdout = jobs.two_tower_retrieval_holdout(spark, board_dir, model_dir=folder).collect()
     assert sorted(row.user_id for row in holdout) == sorted(targets)
+    right = []
     for row in holdout:
         assert (row.target_id, row.is_test) == (targets[row.user_id]["targets"][0], targets[row.user_id]["is_test"])
-        assert row.distances == pytest.approx(np.sort(1 - catalogue @ vectors[row.user_id])[:300], abs=1e-5)
+        listed = np.array([1 - vectors[id] @ vectors[row.user_id] for id in row.vacancy_ids])
+        assert row.distances == pytest.approx(listed, abs=1e-5) and len(set(row.vacancy_ids)) == 300
+        right.append(listed <= np.sort(1 - catalogue @ vectors[row.user_id])[299] + 1e-6)
+    assert np.mean(right) >= 0.9
 
     lists = jobs.two_tower_retrieval(spark, board_dir, model_dir=folder).collect()
     sequences = expected("user_history_sequences", board_dir).to_pylist()
