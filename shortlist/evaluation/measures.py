@@ -22,15 +22,23 @@ def discounted_gain(ranks: str) -> str:
     return f"aggregate({ranks}, 0d, (gain, rank) -> gain + 1 / log2(rank + 1))"
 
 
-def mean_reciprocal_rank(scored: DataFrame, order: str, k: int) -> float | None:
-    """The mean over users of 1 / the rank of their first row with `target` 1, or 0 if that is beyond `k`."""
-    firsts = top_rows(scored, "user_id", order, k).groupBy("user_id").agg(F.expr("max(target / rank) AS reciprocal"))
-    return firsts.agg(F.avg("reciprocal")).first()[0]
-
-
-def mean_ndcg(scored: DataFrame, order: str) -> float | None:
-    """The mean NDCG of the users who have a row with `target` 1. All rows are ranked: a few sessions' per user."""
-    ranks = [f"row_number() OVER (PARTITION BY user_id ORDER BY {by})" for by in (order, "target DESC")]
-    ranked = scored.selectExpr("user_id", "target", f"{ranks[0]} AS rank", f"{ranks[1]} AS ideal").where("target = 1")
-    users = ranked.groupBy("user_id").agg(F.expr("sum(1 / log2(rank + 1)) / sum(1 / log2(ideal + 1)) AS ndcg"))
-    return users.agg(F.avg("ndcg")).first()[0]
+def mean_reciprocal_rank(scored: DataFrame, by: str, order: str, k: int) -> dict:
+    """For each of the few values of `by`, the users' mean of 1 / the rank of their first row with `target` 1.
+
+    A user whose first such row is beyond `k` counts as 0.
+    """
+    listed = top_rows(scored, f"{by}, user_id", order, k)
+    firsts = listed.groupBy(by, "user_id").agg(F.expr("max(target / rank) AS best"))
+    return dict(firsts.groupBy(by).avg("best").collect())
+
+
+def mean_ndcg(scored: DataFrame, by: str, order: str) -> dict:
+    """For each of the few values of `by`, the mean NDCG of the users who have a row with `target` 1.
+
+    All rows are ranked: a few sessions' per user.
+    """
+    ranks = [f"row_number() OVER (PARTITION BY {by}, user_id ORDER BY {key})" for key in (order, "target DESC")]
+    ranked = scored.selectExpr(by, "user_id", "target", f"{ranks[0]} AS rank", f"{ranks[1]} AS ideal")
+    ndcg = F.expr("sum(1 / log2(rank + 1)) / sum(1 / log2(ideal + 1)) AS ndcg")
+    users = ranked.where("target = 1").groupBy(by, "user_id").agg(ndcg)
+    return dict(users.groupBy(by).avg("ndcg").collect())

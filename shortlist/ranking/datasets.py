@@ -74,6 +74,11 @@ def training_rows(
     return labelled.withColumns({"is_test": is_held_out(), "in_sample": in_sample})
 
 
+def for_fitting(labelled: DataFrame) -> DataFrame:
+    """The training rows that a ranker needs: the sample, and all rows of the users who validate it."""
+    return labelled.where("in_sample OR is_test")
+
+
 def label_profile(dataset: DataFrame) -> DataFrame:
     """Per label and feature: the size of the class, and the feature's nulls, range and mean."""
     classes = dataset.groupBy("target").agg(*exprs("count(*) AS n_rows", "count(DISTINCT user_id) AS n_users"))

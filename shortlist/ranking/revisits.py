@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from shortlist.evaluation.measures import mean_ndcg
 from shortlist.operators.joins import lookup, restrict
 from shortlist.operators.numbering import number_rows
 from shortlist.ranking.boosting import Boosting
@@ -21,8 +22,8 @@ CATEGORIES = [
     "work_experience",
 ]
 
-# About half of the sample is positive, so its loss has little room to fall and small gains matter.
-BOOSTING = Boosting(min_gain=0.002)
+# The sample leaves most users without a negative row to compete with, so each row is judged by itself.
+BOOSTING = Boosting(pointwise=True, learning_rate=0.5)
 
 
 def revisit_rows(examples: DataFrame, vacancies: DataFrame, train_percent: int = 70) -> DataFrame:
@@ -38,6 +39,11 @@ def revisit_rows(examples: DataFrame, vacancies: DataFrame, train_percent: int =
     return lookup(lookup(examples, split, "user_id"), described, "vacancy_id")
 
 
-def fit_revisit_ranker(sample: DataFrame, folder: str, boosting: Boosting = BOOSTING) -> Ranker:
-    """Train on the stored sample. It leaves most users without a negative row, so all rows compete in one list."""
-    return train_ranker(sample, EXAMPLE_KEY, NUMERIC, CATEGORIES, folder, boosting, list_id="0")
+def ndcg_per_user(scored: DataFrame) -> dict[int, float]:
+    """For each `n_trees`, the users' mean NDCG, with ties in an order that says nothing."""
+    return mean_ndcg(scored, "n_trees", "rank_score DESC, xxhash64(session_id, vacancy_id)")
+
+
+def fit_revisit_ranker(rows: DataFrame, folder: str, boosting: Boosting = BOOSTING) -> Ranker:
+    """Train on the stored sample, and stop by how well all rows of each validation user are ordered."""
+    return train_ranker(rows, EXAMPLE_KEY, NUMERIC, CATEGORIES, folder, ndcg_per_user, boosting)
