@@ -14,7 +14,9 @@ _BLOCKS = PROSE | _LANDMARKS | _FURNITURE | set(
     "address caption center details div fieldset form legend section summary table tbody td tfoot th thead tr".split()
 )
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNREAD = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_UNREAD = set(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 
 # The open elements that a start tag ends, besides a paragraph.
 _IMPLIED_ENDS = {

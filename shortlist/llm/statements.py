@@ -9,7 +9,8 @@ WINDOW equal AS (PARTITION BY coalesce(text, ''))
 
 REPETITION_RATES = """
 WITH sources AS (SELECT source, sum(strlen(coalesce(text, '')) + 1) AS bytes FROM documents GROUP BY source)
-SELECT source, sqrt(bytes) / sum(sqrt(bytes)) OVER () AS target_weight, target_weight * sum(bytes) OVER () / bytes AS rate
+SELECT source, sqrt(bytes) / sum(sqrt(bytes)) OVER () AS target_weight,
+       target_weight * sum(bytes) OVER () / bytes AS rate
 FROM sources
 """
 

@@ -213,8 +213,9 @@ def backoff_scores(
 
     blocks = _blocks(docs, n_blocks)
     grams = hashing.exploded(blocks)
-    # An n-gram that occurs once is asked for only by its own document, which must not count it.
-    table = _count_table(grams, 2) if leave_out else _count_table(hashing.exploded(_blocks(training, training_blocks)), 1)
+    counted = grams if leave_out else hashing.exploded(_blocks(training, training_blocks))
+    # If documents leave themselves out, an n-gram that occurs once counts for nobody.
+    table = _count_table(counted, least_count=2 if leave_out else 1)
     answers = grams.cogroup(hashing.by_part(table)).applyInArrow(_join_partition, "block int, part int, counts binary")
     scores = blocks.cogroup(grouped(answers, "block", n_blocks)).applyInArrow(
         lambda block, counts: _score_block(block, counts, hashing, settings.discount, leave_out), _SCORES

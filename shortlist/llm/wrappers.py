@@ -34,6 +34,7 @@ _CONSTANT_WEIGHT = 0.02
 
 # A block with more of its text in links is a menu.
 _MENU_SHARE = 0.6
+_NEVER_MENUS = HEADINGS | {LINE, "p", "li", "td"}
 
 # An unnamed sibling continues the article if it usually holds this share of its prose.
 _SIBLING_SHARE = 0.25
@@ -43,7 +44,7 @@ _WINDOW = 128
 
 
 class Slot:
-    """A place in the template: how many `pages` have it, on how many each line occurs, and the `prose` they put there."""
+    """A place in the template: how many `pages` have it, on how many each line occurs, and their `prose` there."""
 
     def __init__(self, label: str):
         self.label, self.children = label, []
@@ -139,9 +140,9 @@ class _Page:
             if run.lines:
                 start = run.nodes[0] if len(run.nodes) == 1 else run.nodes[0].parent
                 holder = next(node for node in start.ancestors() if node.tag != LINE and node.tag not in PROSE)
-                self.slots[holder].prose += sum(
-                    (line.size - line.linked) * (_CONSTANT_WEIGHT if self.is_template(line) else 1) for line in run.lines
-                )
+                for line in run.lines:
+                    weight = _CONSTANT_WEIGHT if self.is_template(line) else 1
+                    self.slots[holder].prose += weight * (line.size - line.linked)
 
     def _article(self) -> list[Node]:
         core = max(self.slots, key=lambda node: self.slots[node].usual_prose)
@@ -150,7 +151,8 @@ class _Page:
 
         def continues(sibling: Node) -> bool:
             weighty = self.slots[sibling].usual_prose >= _SIBLING_SHARE * self.slots[core].usual_prose
-            return sibling.label in PROSE or (sibling.label == core.label and (weighty or core.label not in ("div", "td")))
+            named = core.label not in ("div", "td")
+            return sibling.label in PROSE or (sibling.label == core.label and (weighty or named))
 
         return list(filter(continues, core.parent.children)) if core.parent else [core]
 
@@ -158,7 +160,7 @@ class _Page:
         if node.text and not self.is_template(node):
             yield node
         for child in node.children:
-            if child.linked <= _MENU_SHARE * child.size or child.tag in HEADINGS or child.tag in (LINE, "p", "li", "td"):
+            if child.linked <= _MENU_SHARE * child.size or child.tag in _NEVER_MENUS:
                 yield from self._content(child)
 
     def main_text(self) -> str:

@@ -21,7 +21,8 @@ def test_the_job_matches_its_statement(spark, corpus_dir, corpus_database):
 
 def test_a_text_stays_with_the_delivery_that_brought_it_first(spark, tmp_path):
     first, second = [(1, "a"), (2, "a"), (3, "b")], [(4, "a"), (5, "c"), (6, "c"), (7, "A")]
-    assert decisions(DigestIndex(spark, str(tmp_path), 2), first) == [(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)]
+    found = decisions(DigestIndex(spark, str(tmp_path), buckets=2), first)
+    assert found == [(1, 2, 2, False), (2, 2, 2, True), (3, 3, 1, True)]
     earlier_files = set(tmp_path.glob("*.parquet"))
 
     for _ in range(2):

@@ -8,7 +8,7 @@ from shortlist.functions.vectors import unit_rows
 from shortlist.llm import jobs, statements
 from shortlist.llm.links import connected_components
 from shortlist.llm.range_join import embedding_classes, place_vectors
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows
 from tests.llm.corpus import frame, link_classes
 
 EMBEDDINGS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()})
@@ -58,7 +58,7 @@ def test_vectors_of_separate_clusters_are_rarely_replicated():
 def test_a_long_chain_in_random_order_becomes_one_component(spark):
     chain = np.random.default_rng(0).permutation(100)
     pairs = spark.createDataFrame(pa.table({"a": [*chain[:-1], 500, 7], "b": [*chain[1:], 501, 7]}))
-    assert rows_of(connected_components(pairs)) == sorted([(node, 0) for node in range(1, 100)] + [(501, 500)], key=repr)
+    assert sorted(connected_components(pairs).collect()) == [(node, 0) for node in range(1, 100)] + [(501, 500)]
 
 
 def test_the_job_matches_its_statement(spark, corpus_dir, corpus_database):

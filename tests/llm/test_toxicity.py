@@ -5,6 +5,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from shortlist.llm import deobfuscation, jobs
@@ -43,8 +44,8 @@ def model(spark) -> ToxicityModel:
 
 
 def read(spark, model: ToxicityModel, texts: list[str | None]) -> list:
-    found = frame(spark, list(enumerate(texts))).select("doc_id", model.restored().alias("text"), model.score().alias("p"))
-    return sorted(found.collect())
+    docs = frame(spark, list(enumerate(texts)))
+    return sorted(docs.select("doc_id", model.restored().alias("text"), model.score().alias("p")).collect())
 
 
 def test_disguised_insults_are_restored_and_caught(spark, model):
@@ -100,6 +101,6 @@ def test_the_job_is_right_about_held_out_documents_and_never_sees_their_labels(
     assert caught / outcomes[:, 0].sum() > 0.5 and caught / outcomes[:, 1].sum() > 0.8
 
     flipped = [labels[row.doc_id] ^ row.held_out for row in rows if row.doc_id in labels]
-    spark.createDataFrame(pa.table([sorted(labels), flipped], schema=LABELS)).write.parquet(f"{tmp_path}/labels.parquet")
+    pq.write_table(pa.table([sorted(labels), flipped], schema=LABELS), tmp_path / "labels.parquet")
     again = sorted(jobs.toxicity_scores(spark, f"{tmp_path},{corpus_dir}").collect())
     assert [row.score for row in again] == pytest.approx([row.score for row in rows])
