@@ -181,12 +181,15 @@ def test_training_finds_more_targets_of_held_out_users_than_the_untrained_model(
     inputs = jobs._tower_inputs(Tables(spark, large_board_dir), length=1024, load_encoder=None)
     targets = {row.user_id: f"v_{row.target - 1}" for row in examples.where("is_test").collect()}
 
-    def hit_rate(schedule: two_tower.Schedule) -> float:
+    def hit_rate_and_loss(schedule: two_tower.Schedule) -> np.ndarray:
         model = two_tower.train(examples, inputs, str(tmp_path), schedule)
         lists = two_tower.retrieve(model, examples.where("is_test"), inputs, k=100).collect()
-        return np.mean([targets[row.user_id] in row.vacancy_ids for row in lists])
+        hits = [targets[row.user_id] in row.vacancy_ids for row in lists]
+        return np.array([np.mean(hits), read_manifest(spark, str(tmp_path))["val_loss_epoch"]])
 
-    assert hit_rate(two_tower.Schedule()) > hit_rate(two_tower.Schedule(max_epochs=0)) + 0.04
+    # Among 160 users a single hit moves the rate by 0.006, so the loss is the finer measure.
+    more_hits, more_loss = hit_rate_and_loss(two_tower.Schedule()) - hit_rate_and_loss(two_tower.Schedule(max_epochs=0))
+    assert more_hits > 0.01 and more_loss < -0.2
 
 
 def test_stored_inputs_train_alike_under_any_parallelism_without_the_tables(spark, board_dir, tmp_path, configure):
