@@ -15,6 +15,8 @@ COLUMNS = {
     "embeddings": ("vec_id", "embedding", "label"),
 }
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**21
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The known columns of `<table>.parquet` in `data_dir`."""
@@ -26,8 +28,18 @@ def whole_text() -> Column:
     return F.coalesce("text", F.lit(""))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Its default of 10,000 rows suits short ones. Of documents, both processes would hold several copies of 64 MB.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
-    """The columns that tasks in Python are given: `doc_id`, a `text` that is never null, and `more`."""
+    """What tasks in Python are given, in bounded batches: `doc_id`, a `text` that is never null, and `more`."""
+    bound_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), whole_text().alias("text"), *more)
 
 
