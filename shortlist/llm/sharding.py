@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.tables import stored_size, text_digest
+from shortlist.llm.tables import grouped, stored_size, text_digest
 from shortlist.operators.joins import lookup
 from shortlist.operators.numbering import number_within
 from shortlist.sources.storage import materialize
@@ -66,8 +66,7 @@ def _place_tier(groups: DataFrame, portions: int, loads: Sequence[int]) -> DataF
         return portion.select(["key", "bytes"]).append_column("shard", shards)
 
     dealt = groups.withColumn("portion", F.pmod(F.xxhash64("key"), F.lit(portions)).cast("int"))
-    grouped = dealt.repartitionById(portions, "portion").groupBy("portion")
-    return materialize(grouped.applyInArrow(place, "key binary, bytes bigint, shard int"))
+    return materialize(grouped(dealt, "portion", portions).applyInArrow(place, "key binary, bytes bigint, shard int"))
 
 
 def balance_groups(groups: DataFrame, n_shards: int, groups_per_task: int) -> DataFrame:

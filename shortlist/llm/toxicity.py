@@ -31,10 +31,13 @@ _STEM_LENGTHS = (4, 5, 7)
 # A candidate is in this many toxic texts, and its excess there has this log-likelihood ratio.
 _LEAST_TEXTS, _LEAST_EVIDENCE = 3, 6.0
 
-_ROUNDS = 100
-
-# Each round takes this many texts from what a cue explains, so that one which explains no more dies out.
+# A step of the fit takes up to this many texts from what a cue explains, so that one which explains no more dies out.
+# The discount rises from 0, stays, and at last turns into a credit that undoes its effect on the cues that are left.
 _DISCOUNT = 0.5
+_DISCOUNTS = [*np.linspace(0, _DISCOUNT, 100), *[_DISCOUNT] * 100, *[-_DISCOUNT] * 100]
+
+# Every cue counts as used this many more times. It exceeds the credit, so that no chance reaches 1.
+_PRIOR_USES = 0.625
 
 _COUNTING_BYTES = 2**20
 
@@ -81,11 +84,11 @@ def fit_chances(
     """The chance of each cue and the leak, from the cues' `counts` in the toxic `texts` and their `uses` in all."""
     spread = np.bincount(cues, minlength=len(uses))
     chances, leak = 0.5 * spread / (uses + 1), (n_toxic + 0.5) / (n_texts + 1) / 2
-    for discount in [*np.linspace(0, _DISCOUNT, _ROUNDS), *[_DISCOUNT] * _ROUNDS, *[-_DISCOUNT] * _ROUNDS]:
+    for discount in _DISCOUNTS:
         harmless = np.bincount(texts, counts * np.log1p(-chances[cues]), n_toxic) + np.log1p(-leak)
         surprise = -1 / np.expm1(harmless)
         explained = chances * np.bincount(cues, counts * surprise[texts], len(uses))
-        chances = (explained - discount).clip(0) * (chances > 0) / (uses + 1.25 * _DISCOUNT)
+        chances = (explained - discount).clip(0) * (chances > 0) / (uses + _PRIOR_USES)
         leak = (leak * surprise.sum() + 0.5) / (n_texts + 1)
         alive = chances[cues] > 0
         texts, cues, counts = texts[alive], cues[alive], counts[alive]
@@ -123,7 +126,7 @@ def _candidates(examples: DataFrame, base_rate: float, max_cues: int) -> pa.Tabl
     share = F.col("toxic") / F.col("texts")
     against = F.coalesce(F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
     evidence = F.col("texts") * (share * F.log(share / base_rate) + (1 - share) * against)
-    # A cue is right at least half as often again as chance would have it be wrong.
+    # A cue at least halves the chance that a text is harmless.
     likely = (F.col("toxic") >= _LEAST_TEXTS) & (share >= (1 + base_rate) / 2) & (evidence >= _LEAST_EVIDENCE)
     return totals.where(likely).orderBy(evidence.desc(), "key").limit(max_cues).select("key", "uses").toArrow()
 
