@@ -12,6 +12,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,7 @@ from shortlist.llm.batches import (
     stretches,
 )
 from shortlist.llm.tables import broadcast_model, id_and_text
-from shortlist.llm.tokens import TokenEncoder, read_tokenizer
+from shortlist.llm.tokens import TokenEncoder, Vocabulary
 from shortlist.llm.words import chain, dictionary, runs
 from shortlist.operators.joins import lookup
 from shortlist.sources.storage import materialize
@@ -87,15 +88,14 @@ class TermStatistics:
 
 
 def _terms_of_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    content, offsets = binary_content(texts)
-    # A space before each text keeps their words apart, and eight after the last let any word be read as a number.
-    content = np.insert(content, np.append(offsets[:-1], [len(content)] * 8), ord(" "))
+    # A space before each text keeps their words apart, and eight after it let any word be read as a number.
+    content, offsets = binary_content(pc.binary_join_element_wise("", texts, " " * 7, " "))
     folded = content | 0x20
     starts, ends = runs((folded - ord("a") < 26) | (content - ord("0") < 10) | (content > 127))
     lengths, eight_from = ends - starts, np.ndarray(len(folded) - 7, "<u8", folded, strides=1)
     excess = (8 * (8 - lengths).clip(0)).astype(np.uint64)
     heads, tails = eight_from[starts] << excess >> excess, eight_from[np.maximum(starts, ends - 8)] << excess
-    terms, counts = chain(heads, tails), np.diff(np.searchsorted(starts, offsets + np.arange(len(offsets))))
+    terms, counts = chain(heads, tails), np.diff(np.searchsorted(starts, offsets))
     topics, long = np.full(len(texts), _NO_TOPIC), np.flatnonzero(lengths >= _TOPIC_LENGTH)
     np.minimum.at(topics, owners_of(counts)[long], terms[long])
     return terms, counts, topics
@@ -207,7 +207,7 @@ def _pack_shard(
     return _pieces(shard["doc_id"].take(order), [tokens[row] for row in order], scores, position, settings)
 
 
-def _vocabulary(texts: DataFrame, batch_bytes: int) -> DataFrame:
+def _term_counts(texts: DataFrame, batch_bytes: int) -> DataFrame:
     """For every `term`, the number of its `documents` and the `bytes` of those whose topic it is."""
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -222,24 +222,25 @@ def _vocabulary(texts: DataFrame, batch_bytes: int) -> DataFrame:
     return materialize(counted.groupBy("term").agg(*exprs("sum(documents) AS documents", "sum(bytes) AS bytes")))
 
 
-def _term_statistics(vocabulary: DataFrame, n_documents: int, max_terms: int) -> TermStatistics:
-    postings, n_bytes = vocabulary.selectExpr("coalesce(sum(documents), 0)", "coalesce(sum(bytes), 0)").first()
+def _term_statistics(counts: DataFrame, n_documents: int, max_terms: int) -> TermStatistics:
+    postings, n_bytes = counts.selectExpr("coalesce(sum(documents), 0)", "coalesce(sum(bytes), 0)").first()
     floor = 1 + postings // max_terms
-    frequent = vocabulary.where(F.col("documents") > floor).select("term", "documents").toArrow()
+    frequent = counts.where(F.col("documents") > floor).select("term", "documents").toArrow()
     terms, frequencies = frequent["term"].to_numpy().view(np.uint64), frequent["documents"].to_numpy()
     order = terms.argsort()
     return TermStatistics(n_documents, n_bytes / max(1, n_documents), terms[order], frequencies[order], floor)
 
 
-def _topics(texts: pa.Array) -> pa.Array:
-    return pa.array(index_terms(texts)[2].view(np.int64))
+def _with_topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "text"):
+        yield batch.append_column("topic", pa.array(_terms_of_slice(batch["text"])[2].view(np.int64)))
 
 
-def _by_topic(texts: DataFrame, vocabulary: DataFrame, n_bytes: float, task_bytes: int) -> DataFrame:
+def _by_topic(texts: DataFrame, counts: DataFrame, n_bytes: float, task_bytes: int) -> DataFrame:
     """The documents in partitions (`task`) of about `task_bytes`, in which each topic lies together."""
     tasks = 1 + round(n_bytes) // task_bytes
-    parts = vocabulary.selectExpr("term AS topic", f"ceil(bytes / {_TOPIC_SHARE * task_bytes}d) AS parts")
-    topical = texts.withColumn("topic", F.arrow_udf(_topics, "bigint")("text"))
+    parts = counts.selectExpr("term AS topic", f"ceil(bytes / {_TOPIC_SHARE * task_bytes}d) AS parts")
+    topical = texts.mapInArrow(_with_topics, f"{texts.schema.toDDL()}, topic bigint")
     docs = lookup(topical, materialize(parts.where("parts > 1")), "topic", "left")
     task = f"int(pmod(xxhash64(topic, pmod(xxhash64(doc_id, text), parts)), {tasks})) AS task"
     return docs.selectExpr("*", task).repartitionById(tasks, "task").sortWithinPartitions("topic", "doc_id", "text")
@@ -257,20 +258,19 @@ def pack_related(
     A null or empty text is the end token alone. Every row is packed, also one without an id or a repeated one, and
     repeats are kept apart where other documents allow it. No rows give no rows, and other columns are ignored.
     """
-    tokenizer, texts = read_tokenizer(tokenizer_path), id_and_text(docs)
-    vocabulary = _vocabulary(texts, 2 * settings.shard_bytes)
-    corpus = _term_statistics(vocabulary, texts.count(), settings.max_terms)
+    tokenizer, texts = Vocabulary.read(tokenizer_path), id_and_text(docs)
+    counts = _term_counts(texts, 2 * settings.shard_bytes)
+    corpus = _term_statistics(counts, texts.count(), settings.max_terms)
     shared = broadcast_model(docs.sparkSession, (tokenizer, corpus))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        definition, statistics = shared.value
-        encoder, packed = TokenEncoder(definition), 0
+        encoder, statistics, packed = TokenEncoder(shared.value[0]), shared.value[1], 0
         for shard in slices(batches, "text", settings.shard_bytes):
             pieces = _pack_shard(shard, packed, encoder, statistics, settings)
             packed += pieces["length"].sum().as_py()
             yield pieces.append_column("task", pa.repeat(shard["task"][0], len(pieces)))
 
-    dealt = _by_topic(texts, vocabulary, corpus.n_documents * corpus.mean_size, settings.task_bytes)
+    dealt = _by_topic(texts, counts, corpus.n_documents * corpus.mean_size, settings.task_bytes)
     pieces = dealt.mapInArrow(pack, f"{_PIECES}, task int")
     return pieces.withColumn("sequence_id", F.expr("shiftleft(bigint(task), 32) + sequence_id")).drop("task")
 

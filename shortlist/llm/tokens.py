@@ -1,49 +1,41 @@
-"""Token ids of many texts, by a tokenizer of the `tokenizers` library.
+"""Token ids of many texts, as a tokenizer of the `tokenizers` library gives them.
 
-A byte-level BPE encodes each word by itself, and most words of a corpus are repeats. So texts are cut where such a
-tokenizer is sure to cut them too, and it is given only the chunks that the task has not met before.
+A byte-level BPE encodes each word by itself, and most words of a batch are repeats. So texts are cut where such a
+tokenizer is sure to cut them too, and each distinct chunk is encoded once. Plain words are merged by `tiktoken` with
+the same vocabulary, which is several times faster, once it has been checked that this cannot change an id.
 """
 
 import json
 import os
-import re
-from itertools import batched, chain
+from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer, pre_tokenizers
+import tiktoken
+from tokenizers import Tokenizer
 
 from shortlist.llm.batches import binary_array, binary_content, offsets_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_MOST_CHUNKS_KEPT = 2**20
-_STRINGS_PER_CALL = 64
-
-# Latin or Cyrillic letters after a space or line feed. No token reaches from one such word into the next.
+# Latin or Cyrillic letters after a space or line feed, and how a byte-level tokenizer splits a row of such words.
 _PLAIN_WORD = "^[ \n][A-Za-zÀ-ÖØ-öø-ɏЀ-џ]+$"
-_PLAIN_WORDS_PER_STRING = 8
-
-# In a byte-level vocabulary: a token of white space only, or one with no more of it than a leading space.
-_REGULAR_TOKEN = re.compile("([ĠĉĊč]|Âł)+|Ġ?[^ĠĊ]+")
+_PLAIN_PIECE = "\n| ?[^ \n]+"
 
-
-def read_tokenizer(path: str | None = None) -> str:
-    """The definition in a tokenizer file, by default the one in the folder that TOKENIZER_DIR names."""
-    return Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}").read_text(encoding="utf-8")
+# A byte-level vocabulary spells the printable bytes as themselves, and the others in order from U+0100 on.
+_UNPRINTABLE_BYTES = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
     """The texts cut before white space that follows something else, and between a letter and punctuation."""
     content, offsets = binary_content(texts)
     before, after = content[:-1], content[1:]
-    solid = (before > 0x20) & (before < 0x7F)
-    # No character of two bytes that starts with 0xC3 or more is white space.
-    solid[1:] |= (before[:-1] >= 0xC3) & (before[:-1] <= 0xDF)
-    letter = (before | 0x20 >= ord("a")) & (before | 0x20 <= ord("z"))
-    # Those that start with 0xC3 are letters, but for the signs of multiplication and division.
+    solid, letter = before - 0x21 < 0x5E, (before | 0x20) - ord("a") < 26
+    # No character of two bytes from 0xC3 on is white space. Those with 0xC3 are letters, but for two signs.
+    solid[1:] |= before[:-1] - 0xC3 < 0x1D
     letter[1:] |= (before[:-1] == 0xC3) & (before[1:] | 0x20 != 0xB7)
     cuts = np.zeros(len(content) + 1, bool)
     cuts[1:-1] = solid & ((after == ord(" ")) | (after == ord("\n"))) | letter & (after > ord(" ")) & (after < ord("0"))
@@ -62,69 +54,76 @@ def _cuts_between_words(definition: dict) -> bool:
         and definition["normalizer"] is None
         and model["type"] == "BPE"
         and not any(model.get(key) for key in ("continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
-        and all(map(_REGULAR_TOKEN.fullmatch, model["vocab"]))
-        and all(token["content"].isascii() for token in added)
+        and all(token["content"].startswith("<") for token in added)
         and not any(token[key] for token in added for key in ("lstrip", "rstrip", "single_word"))
         and len(_chunks(contents)[0]) == len(contents)
     )
 
 
-def _ids_of(tokenizer: Tokenizer, strings: pa.Array) -> np.ndarray:
-    """The ids of `strings`, each encoded by itself."""
-    calls = map(list, batched(strings.cast(pa.string()).to_numpy(zero_copy_only=False), _STRINGS_PER_CALL))
-    encoded = (tokenizer.encode_batch_fast([call], is_pretokenized=True, add_special_tokens=False) for call in calls)
-    return np.fromiter(chain.from_iterable(encoding.ids for (encoding,) in encoded), np.uint32)
+def _ids_rank_merges(definition: dict, tokenizer: Tokenizer) -> bool:
+    """Whether always merging the pair that makes the least id does what the list of merges does.
+
+    It does if ids rise along that list, and every token of several bytes is what its own bytes merge to.
+    """
+    ids, merge = definition["model"]["vocab"], tokenizer.model.tokenize
+    made = ["".join(pair).replace(" ", "") for pair in definition["model"]["merges"]]
+    ordinary = set(ids).difference(token["content"] for token in definition["added_tokens"])
+    in_order = sorted((token for token in ordinary if len(token) > 1), key=ids.get)
+    return made == in_order and len(ordinary) - len(made) == 256 and all(len(merge(token)) == 1 for token in made)
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer's `definition`, and its tokens' `ranks` by their bytes if texts may be encoded chunk by chunk."""
+
+    definition: str
+    ranks: dict[bytes, int] | None
+
+    @classmethod
+    def read(cls, path: str | None = None) -> "Vocabulary":
+        """From a tokenizer file, by default the one in the folder that TOKENIZER_DIR names."""
+        text = Path(path or f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_TOKENIZER}").read_text(encoding="utf-8")
+        definition, as_bytes = json.loads(text), dict(enumerate(_UNPRINTABLE_BYTES, 0x100))
+        if not (_cuts_between_words(definition) and _ids_rank_merges(definition, Tokenizer.from_str(text))):
+            return cls(text, None)
+        added = {token["id"] for token in definition["added_tokens"]}
+        ordinary = ((token, id) for token, id in definition["model"]["vocab"].items() if id not in added)
+        return cls(text, {token.translate(as_bytes).encode("latin-1"): id for token, id in ordinary})
 
 
 class TokenEncoder:
     """Gives the ids that the tokenizer gives each whole text, without added special tokens, truncation or padding."""
 
-    def __init__(self, definition: str):
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+    def __init__(self, vocabulary: Vocabulary):
+        self._tokenizer, self._ranks = Tokenizer.from_str(vocabulary.definition), vocabulary.ranks
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_chunks = _cuts_between_words(json.loads(definition))
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
-        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._forget()
-
-    def _forget(self) -> None:
-        self._known, self._ids, self._offsets = pa.array([], pa.binary()), np.empty(0, np.uint32), offsets_of([])
-
-    def _learn(self, chunks: pa.BinaryArray, plain: bool) -> np.ndarray:
-        """Encode new chunks, and return their places among the known ones."""
-        # Most of the tokenizer's time goes into its pattern, which plain words can do without.
-        self._tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=not plain)
-        (content, offsets), per_string = binary_content(chunks), _PLAIN_WORDS_PER_STRING if plain else 1
-        ids = _ids_of(self._tokenizer, binary_array(content, np.append(offsets[:-1:per_string], offsets[-1])))
-        # A chunk's tokens end where their bytes add up to its own.
-        ends = np.searchsorted(offsets_of(self._token_bytes[ids]), offsets[1:])
-        self._ids, self._offsets = np.append(self._ids, ids), np.append(self._offsets, len(self._ids) + ends)
-        self._known = pa.concat_arrays([self._known, chunks])
-        return np.arange(len(self._known) - len(chunks), len(self._known))
-
-    def _places(self, distinct: pa.BinaryArray) -> np.ndarray:
-        """Where the `distinct` chunks are among the known ones, to which the new ones are added."""
-        met, places = pc.index_in(self._known, distinct), np.full(len(distinct), -1)
-        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid())
-        new = np.flatnonzero(places < 0)
-        plain = pc.match_substring_regex(distinct.take(new).cast(pa.string()), _PLAIN_WORD).to_numpy(False)
-        places[new[plain]] = self._learn(distinct.take(new[plain]), plain=True)
-        places[new[~plain]] = self._learn(distinct.take(new[~plain]), plain=False)
-        return places
+        if self._ranks:
+            self._merger = tiktoken.Encoding("", pat_str=_PLAIN_PIECE, mergeable_ranks=self._ranks, special_tokens={})
+            self._token_bytes = np.zeros(max(self._ranks.values()) + 1, np.int32)
+            self._token_bytes[list(self._ranks.values())] = list(map(len, self._ranks))
+
+    def _encode_each(self, strings: pa.Array) -> pa.LargeListArray:
+        encoded = [self._tokenizer.encode(string, add_special_tokens=False).ids for string in strings.to_pylist()]
+        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        return pa.LargeListArray.from_arrays(offsets_of(list(map(len, encoded))), ids)
+
+    def _encode_plain(self, words: pa.Array) -> pa.LargeListArray:
+        content, offsets = binary_content(words)
+        ids = self._merger.encode_to_numpy(content.tobytes().decode(), disallowed_special=())
+        # A word's tokens end where their bytes add up to its own.
+        return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, which are not null, and the offset of each text's."""
-        if not self._by_chunks:
-            encoded = [_ids_of(self._tokenizer, texts.slice(row, 1)) for row in range(len(texts))]
-            return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
-        if len(self._known) > _MOST_CHUNKS_KEPT:
-            self._forget()
+        if not self._ranks:
+            encoded = self._encode_each(texts)
+            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         chunks, firsts = _chunks(texts)
         coded = chunks.dictionary_encode()
-        places = self._places(coded.dictionary)
-        encoded = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(places).take(coded.indices)
+        distinct = coded.dictionary.cast(pa.string())
+        plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        known = self._encode_plain(distinct.filter(plain)), self._encode_each(distinct.filter(~plain))
+        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
+        encoded = pa.concat_arrays(known).take(places).take(coded.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[firsts]

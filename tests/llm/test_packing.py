@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shortlist.llm import jobs, tokens
+from shortlist.llm import jobs
 from shortlist.llm.batches import row_sizes
 from shortlist.llm.packing import (
     IndexShard,
@@ -21,13 +22,13 @@ from shortlist.llm.packing import (
     index_terms,
     pack_related,
 )
-from shortlist.llm.tokens import TokenEncoder, read_tokenizer
+from shortlist.llm.tokens import TokenEncoder, Vocabulary
 from tests.llm.corpus import frame, odd_documents, prose, vocabulary
 
-TOKENIZER = Tokenizer.from_str(read_tokenizer())
-ENCODER = TokenEncoder(read_tokenizer())
+VOCABULARY = Vocabulary.read()
+TOKENIZER, ENCODER = Tokenizer.from_str(VOCABULARY.definition), TokenEncoder(VOCABULARY)
 
-FRAGMENTS = [*"aZé1 \n\t.'-! \u0085 北😀\x00\x1f", "'s", "'ll", "  ", " the", "<|endoftext|>", "×.", "\nÖl", "ß ", "é"]
+FRAGMENTS = [*"aZéя1 \n\t.'-!\xa0\x85\u2003北😀\x00\x1f\u0301×", "'s", "'ll", "  ", " the", "<|endoftext|>", "\nÖl"]
 
 
 def ids_of(text: str | None, tokenizer: Tokenizer = TOKENIZER) -> list[int]:
@@ -50,15 +51,18 @@ def sequences_of(pieces: list) -> list[list]:
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4))
-def test_remembered_chunks_give_the_ids_of_the_whole_text(texts):
-    assert ENCODER._by_chunks and encoded(ENCODER, texts) == list(map(ids_of, texts))
+def test_chunks_give_the_ids_of_the_whole_text(texts):
+    assert VOCABULARY.ranks and encoded(ENCODER, texts) == list(map(ids_of, texts))
 
 
-def test_other_tokenizers_and_a_full_memory_change_nothing(monkeypatch):
-    texts, definition = ["Hello,  World. It's 1999!", ""], read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
-    assert encoded(TokenEncoder(definition), texts) == [ids_of(text, Tokenizer.from_str(definition)) for text in texts]
-    monkeypatch.setattr(tokens, "_MOST_CHUNKS_KEPT", 2)
-    assert encoded(ENCODER, texts) == encoded(ENCODER, texts) == list(map(ids_of, texts))
+def test_a_tokenizer_that_does_not_allow_chunks_gets_whole_texts(tmp_path):
+    reordered = json.loads(VOCABULARY.definition)
+    reordered["model"]["merges"].reverse()
+    (tmp_path / "reordered.json").write_text(json.dumps(reordered))
+    texts = ["Hello,  World. It's another year: 1999!", ""]
+    for path in (f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json", str(tmp_path / "reordered.json")):
+        other, tokenizer = Vocabulary.read(path), Tokenizer.from_file(path)
+        assert not other.ranks and encoded(TokenEncoder(other), texts) == [ids_of(text, tokenizer) for text in texts]
 
 
 def test_neighbours_are_the_unused_documents_by_their_bm25_score():
@@ -88,8 +92,9 @@ def test_every_token_of_odd_rows_is_packed_once_whatever_the_partitions(spark, l
     sequences, documents = sequences_of(pieces.collect()), []
     for piece in (piece for sequence in sequences for piece in sequence):
         documents += [(piece.doc_id, piece.doc_tokens, [])] * (piece.start == 0)
-        assert (piece.doc_id, piece.start, 4 * piece.length) == (documents[-1][0], len(documents[-1][2]), len(piece.ids))
-        documents[-1][2].extend(np.frombuffer(piece.ids, "<u4").tolist())
+        id, _, so_far = documents[-1]
+        assert (piece.doc_id, piece.start, 4 * piece.length) == (id, len(so_far), len(piece.ids))
+        so_far.extend(np.frombuffer(piece.ids, "<u4").tolist())
     wanted = [(id, len(ids_of(text)) + 1, [*ids_of(text), 1]) for id, text, *_ in rows]
     assert sorted(documents, key=repr) == sorted(wanted, key=repr)
     lengths = Counter(sum(piece.length for piece in sequence) for sequence in sequences)
