@@ -16,6 +16,8 @@ from shortlist.sources.storage import materialize
 
 SUMMARY = "node bigint, links bigint, root bigint"
 
+_EDGES_PER_FILE = 250_000
+
 
 def numbered(rows: DataFrame) -> DataFrame:
     """Store `rows` with a unique number `row`."""
@@ -60,9 +62,10 @@ class LinkSummary:
         return pa.record_batch({"node": self.nodes[linked], "links": self.links[linked], "root": roots})
 
 
-def _forms_stars(edges: DataFrame) -> bool:
+def _forms_stars(edges: DataFrame, tasks: int) -> bool:
     ends = edges.selectExpr("inline(array(struct(high AS node, true AS leaf), struct(low AS node, false AS leaf)))")
-    return ends.groupBy("node").agg(F.expr("any(leaf) AND count(*) > 1 AS inner")).where("inner").count() == 0
+    nodes = ends.groupBy("node").agg(F.expr("any(leaf) AND count(*) > 1 AS inner"))
+    return nodes.where("inner").coalesce(tasks).count() == 0
 
 
 def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
@@ -70,18 +73,21 @@ def _least_neighbours(edges: DataFrame, name: str) -> DataFrame:
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
-    """For each `node` in the two columns of `pairs` that is connected to a smaller one, the smallest: its `component`.
+    """For each `node` in the stored `pairs` that is connected to a smaller one, the smallest: its `component`.
 
     Large and small star steps alternate (Kiveris et al., "Connected Components in MapReduce and Beyond"). They
     never add edges, and even a chain takes a number of rounds that grows only with the logarithm of its length.
     """
     ordered = pairs.select(F.greatest(*pairs.columns).alias("high"), F.least(*pairs.columns).alias("low"))
-    edges = materialize(ordered.where("high > low").distinct())
-    while not _forms_stars(edges):
-        lowered = lookup(edges, _least_neighbours(edges, "low"), "low", "left")
-        edges = materialize(lowered.selectExpr("high", "coalesce(least, low) AS low"))
-        joined = lookup(edges, _least_neighbours(edges, "high"), "high")
-        edges = materialize(joined.selectExpr("if(low = least, high, low) AS high", "least AS low").distinct())
+    # Edges are few beside the rows that the session's partitions are sized for, and every round stores them twice.
+    files = 1 + pairs.count() // _EDGES_PER_FILE
+    edges = materialize(ordered.where("high > low").distinct().coalesce(files))
+    while not _forms_stars(edges, files):
+        lowered = lookup(edges, _least_neighbours(edges, "low").coalesce(files), "low", "left")
+        edges = materialize(lowered.selectExpr("high", "coalesce(least, low) AS low").coalesce(files))
+        joined = lookup(edges, _least_neighbours(edges, "high").coalesce(files), "high")
+        hooked = joined.selectExpr("if(low = least, high, low) AS high", "least AS low")
+        edges = materialize(hooked.distinct().coalesce(files))
     return edges.selectExpr("high AS node", "low AS component")
 
 
