@@ -120,12 +120,13 @@ def test_a_user_whose_pairs_are_split_gets_their_least_squares_vector_like_all_o
         assert vectors[user] == pytest.approx(np.linalg.solve(matrix, others.T * (1 + own) @ (own > 0)), abs=1e-4)
 
 
-def test_the_submission_lists_what_users_go_on_to_discover(spark, board_dir):
-    seen = set(pairs_of(expected("weighted_interaction_matrix", board_dir)))
-    later = set(database(board_dir).sql("SELECT user_id, vacancy_id FROM action_feed").fetchall()) - seen
-    lists = dict(jobs.als_submission(spark, board_dir).where("NOT is_cold").select("user_id", "predictions").collect())
+def test_the_submission_lists_what_users_go_on_to_discover(spark, large_board_dir):
+    seen = set(pairs_of(expected("weighted_interaction_matrix", large_board_dir)))
+    later = set(database(large_board_dir).sql("SELECT user_id, vacancy_id FROM action_feed").fetchall()) - seen
+    submission = jobs.als_submission(spark, large_board_dir, settings=als.Settings(iterations=3))
+    lists = dict(submission.where("NOT is_cold").select("user_id", "predictions").collect())
     listed = [vacancy in lists[user] for user, vacancy in later if user in lists and vacancy]
-    assert len(listed) > 50 and np.mean(listed) >= 3 * 100 / len({vacancy for _, vacancy in seen})
+    assert len(lists) >= 500 and np.mean(listed) >= 3 * 100 / len({vacancy for _, vacancy in seen})
 
 
 def untrained() -> Towers:
