@@ -14,9 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shortlist.llm.batches import owners_of, ranges, run_offsets, slices, stretches
-from shortlist.llm.tables import whole_text
+from shortlist.llm.tables import id_and_text
 from shortlist.llm.words import code_points, is_letter, lower_code, runs, translate
-from shortlist.operators.partitions import sum_partitions
 
 # Leetspeak: the letters that a digit or sign may stand for.
 READINGS = {
@@ -91,13 +90,15 @@ def smoothed_model(counts: np.ndarray) -> np.ndarray:
 def character_model(docs: DataFrame) -> np.ndarray:
     """The language model of all texts of `docs`. It takes 4 MB whatever their number."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(_CONTEXTS * _SYMBOLS, np.int64)
         for batch in slices(batches, "text"):
             count_characters(batch["text"], counts)
-        return counts
+        yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    return smoothed_model(sum_partitions(docs.select(whole_text().alias("text")), count, count([])))
+    counted = id_and_text(docs).mapInArrow(count, "gram bigint, count bigint").groupBy("gram").sum("count")
+    grams, totals = (column.to_numpy() for column in counted.toArrow().columns)
+    return smoothed_model(np.bincount(grams, totals, _CONTEXTS * _SYMBOLS))
 
 
 def _advance(model: np.ndarray, contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
