@@ -24,7 +24,6 @@ from shortlist.llm.batches import (
     find,
     offsets_of,
     owners_of,
-    pair_counts,
     ranges,
     row_sizes,
     run_offsets,
@@ -33,7 +32,7 @@ from shortlist.llm.batches import (
 )
 from shortlist.llm.tables import broadcast_model, id_and_text
 from shortlist.llm.tokens import TokenEncoder, Vocabulary
-from shortlist.llm.words import chain, dictionary, runs
+from shortlist.llm.words import chain, runs
 from shortlist.operators.joins import lookup
 from shortlist.sources.storage import materialize
 
@@ -44,6 +43,10 @@ _K1, _B = 1.2, 0.75
 _TOPIC_LENGTH = 7
 _NO_TOPIC = np.uint64(2**64 - 1)
 
+# A term's hash leaves these bits free for the number of a text in its batch, so that one sort inverts the batch.
+_ROW_MASK = np.uint64(2**22 - 1)
+_MOST_SHARD_BYTES = 2**25
+
 # A topic is split until no part is more than this share of a task.
 _TOPIC_SHARE = 1 / 16
 
@@ -59,7 +62,7 @@ class PackingSettings:
 
     A seed asks with its `query_terms` weightiest terms that other documents have too. The corpus's term frequencies
     are broadcast, so a term with less than one in `max_terms` of all postings weighs as if it had that many. An index
-    shard covers `shard_bytes` of text, and a task works through `task_bytes`.
+    shard covers `shard_bytes` of text, 32 MB at most, and a task works through `task_bytes`.
     """
 
     window: int = 2048
@@ -69,6 +72,10 @@ class PackingSettings:
     shard_bytes: int = 2**22
     task_bytes: int = 2**26
 
+    def __post_init__(self):
+        if not (self.window > 0 and 0 < self.shard_bytes <= _MOST_SHARD_BYTES):
+            raise ValueError(f"nothing can be packed with {self}")
+
 
 @dataclass(frozen=True)
 class TermStatistics:
@@ -95,7 +102,7 @@ def _terms_of_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     lengths, eight_from = ends - starts, np.ndarray(len(folded) - 7, "<u8", folded, strides=1)
     excess = (8 * (8 - lengths).clip(0)).astype(np.uint64)
     heads, tails = eight_from[starts] << excess >> excess, eight_from[np.maximum(starts, ends - 8)] << excess
-    terms, counts = chain(heads, tails), np.diff(np.searchsorted(starts, offsets))
+    terms, counts = chain(heads, tails) & ~_ROW_MASK, np.diff(np.searchsorted(starts, offsets))
     topics, long = np.full(len(texts), _NO_TOPIC), np.flatnonzero(lengths >= _TOPIC_LENGTH)
     np.minimum.at(topics, owners_of(counts)[long], terms[long])
     return terms, counts, topics
@@ -111,29 +118,37 @@ def index_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def _invert(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct terms with their numbers of postings, and term by term each posting's text and repeats."""
+    uses = np.sort(words | owners_of(lengths).view(np.uint64))
+    by_posting = run_offsets(uses)
+    postings = uses[by_posting[:-1]]
+    terms, texts = postings & ~_ROW_MASK, (postings & _ROW_MASK).view(np.int64)
+    by_term = run_offsets(terms)
+    return terms[by_term[:-1]], np.diff(by_term), texts, np.diff(by_posting)
+
+
 class IndexShard:
     """A BM25 inverted index of some texts, each of which can be used as a query. Lengths are in bytes."""
 
     def __init__(self, texts: pa.Array, statistics: TermStatistics, query_terms: int):
-        words, lengths, _ = index_terms(texts)
-        vocabulary, codes = dictionary(words)
-        documents, terms, repeats = pair_counts(owners_of(lengths), codes)
-        shared = np.flatnonzero(np.bincount(terms)[terms] > 1)
-        documents, terms, repeats = documents[shared], terms[shared], repeats[shared]
+        vocabulary, n_postings, documents, repeats = _invert(*index_terms(texts)[:2])
+        shared = n_postings > 1
+        useful = np.repeat(shared, n_postings)
+        documents, repeats, terms = documents[useful], repeats[useful], owners_of(n_postings[shared])
         damping = _K1 * (1 - _B + _B * row_sizes(texts) / statistics.mean_size)
-        weights = statistics.idf(vocabulary)[terms] * (_K1 + 1) * repeats / (repeats + damping[documents])
+        weights = statistics.idf(vocabulary[shared])[terms] * (_K1 + 1) * repeats / (repeats + damping[documents])
 
-        self._query_terms, self._terms, self._weights = query_terms, terms, weights
-        self._of_document = offsets_of(np.bincount(documents, minlength=len(texts))).tolist()
-        by_term = np.sort(terms << 32 | np.arange(len(terms))) & (2**32 - 1)
-        self._posted_documents, self._posted_weights = documents[by_term], weights[by_term]
-        self._n_postings = np.bincount(terms)
+        self._query_terms, self._n_postings = query_terms, n_postings[shared]
+        self._posted_terms, self._posted_documents, self._posted_weights = terms, documents, weights
         self._of_term = offsets_of(self._n_postings)
+        self._by_document = np.sort(documents << 32 | np.arange(len(documents))) & (2**32 - 1)
+        self._of_document = offsets_of(np.bincount(documents, minlength=len(texts))).tolist()
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
         """The `unused` documents that match the seed's query with their scores, best first and then in order."""
-        own = slice(*self._of_document[seed : seed + 2])
-        query = self._terms[own][(-self._weights[own]).argsort(kind="stable")[: self._query_terms]]
+        own = self._by_document[self._of_document[seed] : self._of_document[seed + 1]]
+        query = self._posted_terms[own[(-self._posted_weights[own]).argsort(kind="stable")[: self._query_terms]]]
         postings = ranges(self._of_term[query], self._n_postings[query])
         scores = np.bincount(self._posted_documents[postings], self._posted_weights[postings], 1)
         scores *= unused[: len(scores)]
@@ -212,9 +227,10 @@ def _term_counts(texts: DataFrame, batch_bytes: int) -> DataFrame:
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, lengths, topics = index_terms(batch["text"])
-        terms, codes = dictionary(np.append(words, topics))
-        documents = np.bincount(pair_counts(owners_of(lengths), codes[: len(words)])[1], minlength=len(terms))
-        sizes = np.bincount(codes[len(words) :], row_sizes(batch["text"]), len(terms)).astype(np.int64)
+        terms, documents, _, _ = _invert(words, lengths)
+        # The topic of a text without long words is no term, and greater than all of them.
+        terms, documents = np.append(terms, _NO_TOPIC), np.append(documents, 0)
+        sizes = np.bincount(np.searchsorted(terms, topics), row_sizes(batch["text"]), len(terms)).astype(np.int64)
         return pa.record_batch({"term": terms.view(np.int64), "documents": documents, "bytes": sizes})
 
     schema = "term bigint, documents bigint, bytes bigint"

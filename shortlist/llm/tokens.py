@@ -1,6 +1,6 @@
 """Token ids of many texts, as a tokenizer of the `tokenizers` library gives them.
 
-A byte-level BPE encodes each word by itself, and most words of a batch are repeats. So texts are cut where such a
+A byte-level BPE encodes each word by itself, and most words of a corpus are repeats. So texts are cut where such a
 tokenizer is sure to cut them too, and each distinct chunk is encoded once. Plain words are merged by `tiktoken` with
 the same vocabulary, which is several times faster, once it has been checked that this cannot change an id.
 """
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from shortlist.llm.batches import binary_array, binary_content, offsets_of
+from shortlist.llm.batches import binary_array, binary_content, offsets_of, ranges
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
@@ -92,10 +92,15 @@ class Vocabulary:
 
 
 class TokenEncoder:
-    """Gives the ids that the tokenizer gives each whole text, without added special tokens, truncation or padding."""
+    """Gives the ids that the tokenizer gives each whole text, without added special tokens, truncation or padding.
 
-    def __init__(self, vocabulary: Vocabulary):
+    It remembers the ids of the chunks that it meets, until those take `memory_bytes`. The frequent ones come early.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, memory_bytes: int = 2**23):
         self._tokenizer, self._ranks = Tokenizer.from_str(vocabulary.definition), vocabulary.ranks
+        self._memory_bytes, self._seen = memory_bytes, pa.array([], pa.string())
+        self._seen_ids = self._encode_each(self._seen)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         if self._ranks:
@@ -114,6 +119,19 @@ class TokenEncoder:
         # A word's tokens end where their bytes add up to its own.
         return pa.LargeListArray.from_arrays(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
+    def _encode_distinct(self, chunks: pa.Array) -> tuple[pa.LargeListArray, np.ndarray]:
+        """The ids of all remembered and new chunks, and the place of each of `chunks` among them."""
+        again, places = pc.index_in(self._seen, chunks).fill_null(-1).to_numpy(), np.full(len(chunks), -1)
+        places[again[again >= 0]] = np.flatnonzero(again >= 0)
+        new = np.flatnonzero(places < 0)
+        is_plain = pc.match_substring_regex(chunks.take(new), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        places[np.append(new[is_plain], new[~is_plain])] = len(self._seen) + np.arange(len(new))
+        plain, other = chunks.take(new[is_plain]), chunks.take(new[~is_plain])
+        ids = pa.concat_arrays([self._seen_ids, self._encode_plain(plain), self._encode_each(other)])
+        if self._seen.nbytes < self._memory_bytes:
+            self._seen, self._seen_ids = pa.concat_arrays([self._seen, plain, other]), ids
+        return ids, places
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts`, which are not null, and the offset of each text's."""
         if not self._ranks:
@@ -121,9 +139,7 @@ class TokenEncoder:
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         chunks, firsts = _chunks(texts)
         coded = chunks.dictionary_encode()
-        distinct = coded.dictionary.cast(pa.string())
-        plain = pc.match_substring_regex(distinct, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-        known = self._encode_plain(distinct.filter(plain)), self._encode_each(distinct.filter(~plain))
-        places = np.where(plain, np.cumsum(plain), plain.sum() + np.cumsum(~plain)) - 1
-        encoded = pa.concat_arrays(known).take(places).take(coded.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[firsts]
+        known, places = self._encode_distinct(coded.dictionary.cast(pa.string()))
+        bounds, codes = known.offsets.to_numpy(), coded.indices.to_numpy()
+        starts, lengths = bounds[places][codes], np.diff(bounds)[places][codes]
+        return known.values.to_numpy()[ranges(starts, lengths)], offsets_of(lengths)[firsts]

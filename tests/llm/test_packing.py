@@ -55,6 +55,19 @@ def test_chunks_give_the_ids_of_the_whole_text(texts):
     assert VOCABULARY.ranks and encoded(ENCODER, texts) == list(map(ids_of, texts))
 
 
+@pytest.mark.parametrize("memory_bytes", [0, 2000, 2**23])
+def test_remembered_chunks_give_the_same_ids_however_few_fit(memory_bytes):
+    draw, words, encoder = random.Random(0), vocabulary(400) + FRAGMENTS, TokenEncoder(VOCABULARY, memory_bytes)
+    batches = [[prose(draw, words, draw.randrange(40)) for _ in range(5)] for _ in range(20)]
+    for texts in [[""], *batches, batches[0], [""]]:
+        assert encoded(encoder, texts) == list(map(ids_of, texts))
+
+
+def test_a_shard_too_large_to_number_its_texts_is_refused():
+    with pytest.raises(ValueError):
+        PackingSettings(shard_bytes=2**30)
+
+
 def test_a_tokenizer_that_does_not_allow_chunks_gets_whole_texts(tmp_path):
     reordered = json.loads(VOCABULARY.definition)
     reordered["model"]["merges"].reverse()
