@@ -2,14 +2,16 @@
 
 The trees of a host's pages are aligned by simple tree matching (Yang, 1991) and merged into one tree of slots, the
 wrapper. Text that stays the same in its slot is template. The slot with the most varying prose is where the host puts
-its articles, and it is the same slot on a page whose comments happen to be longer than its article.
+its articles, and it is the same slot on a page whose comments happen to be longer than its article. Within the
+article, comments are known by their form: like records without a heading, each with the same line of the template.
 
 A large host is cut into cohorts by a hash of the page, and each cohort induces the wrapper for its own pages. So
 every page takes part, pages are shuffled once, and no task holds more than one cohort.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import groupby
 
 import pyarrow as pa
@@ -29,6 +31,13 @@ _CONSTANT_SHARE, _LEAST_PAGES, _LEAST_PAGES_FOR_PROSE = 0.7, 2, 3
 # A slot rotates through a few notices or adverts if its lines come this many times on average.
 _ROTATION = 5
 
+# It takes this many like records in a cohort to tell that they are comments.
+_LEAST_COMMENTS = 5
+
+# The elements that may be a comment, and those that show a record to be a section, a listing or a picture instead.
+_RECORDS = {"div", "li", "section"}
+_ARTICLE_PARTS = HEADINGS | {"pre", "figcaption"}
+
 # What template text weighs against varying text in finding the article.
 _CONSTANT_WEIGHT = 0.02
 
@@ -47,13 +56,40 @@ class Slot:
     """A place in the template: how many `pages` have it, on how many each line occurs, and their `prose` there."""
 
     def __init__(self, label: str):
-        self.label, self.children = label, []
+        self.label, self.tag, self.children = label, label.partition(" ")[0], []
         self.pages, self.lines, self.n_lines, self.prose = 0, Counter(), 0, 0.0
 
     @property
     def usual_prose(self) -> float:
         return self.prose / (self.pages + 1)
 
+    def walk(self) -> Iterator["Slot"]:
+        yield self
+        for child in self.children:
+            yield from child.walk()
+
+    @cached_property
+    def comment_labels(self) -> set[str]:
+        """The labels of the children that are comments. All pages must have voted."""
+        alike = defaultdict(list)
+        for child in self.children:
+            if child.children and child.tag in _RECORDS:
+                alike[child.label].append(child)
+        return {label for label, records in alike.items() if _are_comments(records)}
+
+
+def _are_comments(records: list[Slot]) -> bool:
+    """Whether like slots have one line in common, such as "Reply", and none of the parts of an article."""
+    inner, uses, places = [slot for record in records for slot in record.walk()], Counter(), Counter()
+    n_records = sum(record.pages for record in records)
+    if n_records < _LEAST_COMMENTS or any(slot.tag in _ARTICLE_PARTS and len(slot.lines) > 1 for slot in inner):
+        return False
+    for record in records:
+        places.update({text for slot in record.walk() for text in slot.lines})
+    for slot in inner:
+        uses.update(slot.lines)
+    return any(places[text] > 1 and count >= _CONSTANT_SHARE * n_records for text, count in uses.items())
+
 
 def _is_leaf(node: Node) -> bool:
     return all(child.tag == LINE for child in node.children)
@@ -144,8 +180,7 @@ class _Page:
                     weight = _CONSTANT_WEIGHT if self.is_template(line) else 1
                     self.slots[holder].prose += weight * (line.size - line.linked)
 
-    def _article(self) -> list[Node]:
-        core = max(self.slots, key=lambda node: self.slots[node].usual_prose)
+    def _article(self, core: Node) -> list[Node]:
         if declared := next((node for node in core.ancestors() if node.tag == "article"), None):
             return [declared]
 
@@ -156,15 +191,24 @@ class _Page:
 
         return list(filter(continues, core.parent.children)) if core.parent else [core]
 
-    def _content(self, node: Node) -> Iterator[Node]:
+    def _is_comment(self, node: Node, core: Node) -> bool:
+        """HTML marks a comment as an article within an article. What is like the `core` or its holders is none."""
+        nested = node.tag == "article" and any(outer.tag == "article" for outer in node.parent.ancestors())
+        if not nested and node.label not in self.slots[node.parent].comment_labels:
+            return False
+        return not any(holder.parent is node.parent and holder.label == node.label for holder in core.ancestors())
+
+    def _content(self, node: Node, core: Node) -> Iterator[Node]:
         if node.text and not self.is_template(node):
             yield node
         for child in node.children:
-            if child.linked <= _MENU_SHARE * child.size or child.tag in _NEVER_MENUS:
-                yield from self._content(child)
+            is_menu = child.linked > _MENU_SHARE * child.size and child.tag not in _NEVER_MENUS
+            if not (is_menu or self._is_comment(child, core)):
+                yield from self._content(child, core)
 
     def main_text(self) -> str:
-        lines = [line for node in self._article() for line in self._content(node)]
+        core = max(self.slots, key=lambda node: self.slots[node].usual_prose)
+        lines = [line for node in self._article(core) for line in self._content(node, core)]
         if lines and lines[0].parent.tag != "h1":
             # The headline may stand apart, with a byline and a date between it and the text.
             before = self.lines[: self.lines.index(lines[0])][-3:]
