@@ -1,9 +1,9 @@
 """Restoring disguised words such as "1d10t", "i d i o t" and "idiiiot" with a noisy channel.
 
-A writer who evades a filter replaces letters by signs, puts gaps between them or repeats them. The lattice of a text
-holds, for each character, what it may have been before and what that costs. The Viterbi algorithm finds the path
-that is likeliest under those costs and a character language model of the corpus itself. Where no character has a
-second reading the lattice is a single path, so only the stretches around doubtful characters are decoded.
+A writer who evades a filter replaces letters by signs or look-alikes, puts gaps between them or repeats them. The
+lattice of a text holds, for each character, what it may have been before and what that costs. The Viterbi algorithm
+finds the path that is likeliest under those costs and a character language model of the corpus itself. Where no
+character has a second reading the lattice is a single path, so only the stretches around doubtful ones are decoded.
 """
 
 import unicodedata
@@ -23,6 +23,14 @@ READINGS = {
     "!": "il", "$": "s", "(": "c", "*": "aeiou", "+": "t", "@": "a", "|": "il", "€": "e",
 }
 
+# Cyrillic and Greek letters, and the Latin ones that they or their capitals look like.
+LOOKALIKES = {
+    "а": "a", "в": "b", "е": "e", "к": "k", "м": "m", "н": "h", "о": "o", "р": "p", "с": "c", "т": "t", "у": "y",
+    "х": "x", "ѕ": "s", "і": "i", "ј": "j",
+    "α": "a", "β": "b", "ε": "e", "ι": "i", "κ": "k", "ν": "nv", "ο": "o", "ρ": "p", "τ": "t", "υ": "uy", "χ": "x",
+}
+_FIRST_NON_LATIN = 0x370
+
 # At the end of a word, these signs are punctuation.
 _CLOSING = [ord(sign) for sign in "!(*"]
 
@@ -48,6 +56,12 @@ _NOTHING = -1
 _LINE_END, _SPACE, _MARK, _SIGN, _LETTER = range(5)
 
 
+def _plain_code(character: str) -> int:
+    """The character in lower case, and without a style such as full width, bold or a circle."""
+    plain = unicodedata.normalize("NFKC", character)
+    return lower_code(plain if len(plain) == 1 else character)
+
+
 def _symbol(character: str) -> int:
     if not is_letter(character):
         return 0
@@ -143,8 +157,8 @@ def _doubts(codes: np.ndarray, kinds: np.ndarray, model: np.ndarray) -> Iterator
     homes, in_a_row = np.searchsorted(ends, signs, side="right"), run_offsets(signs - np.arange(len(signs)))
     at_the_end = np.repeat(kinds[signs[in_a_row[1:] - 1] + 1] != _LETTER, np.diff(in_a_row))
     closing = at_the_end & np.isin(codes[signs], _CLOSING) & (np.isin(codes[signs + 1], _CLOSING) | ~solid[signs + 1])
-    lettered = np.bincount(homes, minlength=len(starts)) < ends - starts
-    suspect = lettered[homes] & ~closing | np.isin(homes, [spelled, spelled + 1])
+    n_letters = ends - starts - np.bincount(homes, minlength=len(starts))
+    suspect = (n_letters[homes] > 0) & ~closing | np.isin(homes, [spelled, spelled + 1])
     solid[signs[~suspect]] = False
     signs = signs[suspect]
     inner = signs[(kinds[signs - 1] == _LETTER) & solid[signs + 1] & (codes[signs] != codes[signs + 1])]
@@ -152,6 +166,14 @@ def _doubts(codes: np.ndarray, kinds: np.ndarray, model: np.ndarray) -> Iterator
     yield np.union1d(inner, signs[translate(codes[signs], str.isdigit, bool)]), _AS_WRITTEN, _SIGN_IS_MEANT
     yield inner, _AS_NOISE, _SIGN_IS_GAP
 
+    # Look-alikes: Cyrillic or Greek letters in a word that has Latin ones too, and could be Latin throughout.
+    foreign = np.flatnonzero((codes >= _FIRST_NON_LATIN) & (kinds == _LETTER))
+    homes = np.searchsorted(ends, foreign, side="right")
+    mixed = np.bincount(homes, minlength=len(starts)) < n_letters
+    mixed[homes[~translate(codes[foreign], LOOKALIKES.__contains__, bool)]] = False
+    yield foreign[mixed[homes]], _AS_LETTER, _SIGN_IS_LETTER
+    yield foreign[mixed[homes]], _AS_WRITTEN, _SIGN_IS_MEANT
+
     # Repetition: a double letter is usually meant. A longer run is not, nor are three doubles in a row.
     repeats = np.flatnonzero((codes[1:] == codes[:-1]) & solid[1:]) + 1
     thirds = repeats[codes[repeats] == codes[repeats - 2]]
@@ -209,7 +231,7 @@ def _lattices(codes: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndar
     for where, column, cost in doubts:
         costs[np.searchsorted(positions, where), column] = cost
     signs = np.flatnonzero(np.isfinite(costs[:, _AS_LETTER]))
-    for sign, letters in READINGS.items():
+    for sign, letters in (READINGS | LOOKALIKES).items():
         cells = signs[options[signs, _AS_WRITTEN] == ord(sign)], slice(_AS_LETTER, _AS_LETTER + len(letters))
         options[cells], costs[cells] = list(map(ord, letters)), _SIGN_IS_LETTER + np.log(len(letters))
     return positions, options, costs, run_offsets(owners, (positions - starts[chosen][owners]) // _PIECE)
@@ -218,7 +240,7 @@ def _lattices(codes: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndar
 def restore(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The likeliest originals of `texts` in lower case, as `words.code_points` would return them."""
     codes, offsets = code_points(texts)
-    codes = translate(codes, lower_code, np.int32)
+    codes = translate(codes, _plain_code, np.int32)
     positions, options, costs, pieces = _lattices(codes, model)
     symbols = np.where(options == _NOTHING, _NOTHING, translate(options.clip(0), _symbol, np.int8))
     for part in stretches(np.diff(pieces), _CHARACTERS_AT_ONCE):

@@ -1,6 +1,7 @@
 """The insults and their disguises in this module are made up for the tests."""
 
 import random
+import unicodedata
 from itertools import product
 
 import numpy as np
@@ -27,6 +28,9 @@ DISGUISES = [
     lambda word: "".join(letter * 2 for letter in word),
     lambda word: f"{word[:3]}\N{ZERO WIDTH SPACE}{word[3:]}",
     lambda word: "_".join(word.translate(str.maketrans("eio", "310"))),
+    lambda word: word.translate(str.maketrans("aceio", "асеіο")),
+    lambda word: "".join(unicodedata.lookup(f"FULLWIDTH LATIN CAPITAL LETTER {letter}") for letter in word),
+    lambda word: " ".join(unicodedata.lookup(f"MATHEMATICAL BOLD SMALL {letter}") for letter in word),
 ]
 
 
@@ -55,9 +59,14 @@ def test_disguised_insults_are_restored_and_caught(spark, model):
     assert all(row.p >= THRESHOLD for row in found)
 
 
+def test_a_sign_beside_an_insult_does_not_hide_it(spark, model):
+    texts = [form.format(insult) for insult in INSULTS for form in ("@{}", "${}$", "({})", "|{}|", "*{}*", "+{}")]
+    assert all(row.p >= THRESHOLD for row in read(spark, model, texts))
+
+
 def test_clean_texts_stay_as_they_are_and_one_insult_counts_at_the_end_of_a_book(spark, model):
     book = prose(random.Random(1), WORDS, 50_000)
-    clean = [None, "", "a glossy list, 2024: 15 + 300 (stable)", "meadow brook", "北京 😀", book]
+    clean = [None, "", "a glossy list, 2024: 15 + 300 (stable)", "meadow brook", "北京 😀", "сорт! itрынок", book]
     *harmless, toxic = read(spark, model, [*clean, f"{book} d1mw1t"])
     assert [row.text for row in harmless] == [text or "" for text in clean]
     assert all(0 <= row.p < 0.1 for row in harmless) and THRESHOLD <= toxic.p <= 1
