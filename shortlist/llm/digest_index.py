@@ -84,3 +84,14 @@ class DigestIndex:
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Index a delivery and return the rows that `add` keeps, with all their columns."""
         return keep_documents(docs, self.add(docs).where("kept"))
+
+    def compact_into(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the index to the folder `path`, with one file for each of its own number of buckets or of `buckets`.
+
+        Every delivery adds a file to each bucket, so this is due now and then, and when the buckets grow too large.
+        This index stays as it is. Texts that an index in `path` already has are skipped, so the call can be repeated.
+        """
+        copy = DigestIndex(self.spark, path, buckets or self.buckets)
+        with self.table() as source, copy.table() as target:
+            copy.unseen(self.spark.table(source), target).write.insertInto(target)
+        return copy

@@ -62,3 +62,17 @@ def test_one_row_of_every_text_stays_among_odd_rows_and_many_copies(spark, like_
 
 def test_no_rows_give_no_rows(spark):
     assert decisions(DigestIndex(spark), []) == []
+
+
+def test_a_compacted_index_has_a_file_per_bucket_and_decides_alike(spark, tmp_path):
+    index = DigestIndex(spark, f"{tmp_path}/grown", buckets=2)
+    for first in (0, 40):
+        index.add(frame(spark, [(id, f"text {id % 60}") for id in range(first, first + 40)]))
+    for _ in range(2):
+        compact = index.compact_into(f"{tmp_path}/compact", buckets=3)
+    assert [len(list(tmp_path.glob(f"{name}/*.parquet"))) for name in ("grown", "compact")] == [4, 3]
+
+    delivery = frame(spark, [(100 + number, f"text {number}") for number in range(30, 70)])
+    decided = sorted(compact.add(delivery).collect())
+    assert decided == sorted(index.add(delivery).collect())
+    assert [row.keep_id for row in decided] == [*range(30, 60), *range(160, 170)]
