@@ -13,6 +13,7 @@ from shortlist.functions.ids import drawn, is_held_out
 from shortlist.functions.sql import exprs
 from shortlist.operators.joins import restrict
 from shortlist.operators.summaries import numeric_profile, total
+from shortlist.operators.topk import top_rows
 from shortlist.sessions.interactions import PAIR
 from shortlist.sources.storage import materialize
 
@@ -54,7 +55,9 @@ def application_rows(
 ) -> DataFrame:
     """The candidates of `users`, whose sessions are `history`, with the daily `stats` as they stood before `as_of`."""
     dated = users.selectExpr("user_id", f"DATE '{as_of}' AS dt")
-    return _described(_candidates(history, users, lists), dated, vacancies, stats).selectExpr(*PAIR, "dt", *FEATURES)
+    # All users share one date, so only one row per vacancy has to take part in the join.
+    latest = top_rows(stats.where(F.col("dt") < as_of), "vacancy_id", "dt DESC", 1).drop("rank")
+    return _described(_candidates(history, users, lists), dated, vacancies, latest).selectExpr(*PAIR, "dt", *FEATURES)
 
 
 def training_rows(
