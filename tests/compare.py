@@ -57,12 +57,17 @@ def vectors_of(table: pa.Table, key: str, vector: str) -> dict[str, np.ndarray]:
     return {id: np.array(values, float) for id, values in zip(table[key].to_pylist(), table[vector].to_pylist())}
 
 
-def later_quality(lists: dict[str, list[str]], data_dir: str) -> float:
-    """The users' mean of 1 / the rank of the first listed vacancy that they apply to in the feed, or 0."""
-    applied = {row["user_id"]: set(row["applied"]) for row in expected("later_applies", data_dir).to_pylist()}
+def mean_reciprocal_rank(lists: dict[str, list[str]], applied: dict[str, list[str]]) -> float:
+    """The users' mean of 1 / the rank of the first listed vacancy that they applied to, or 0."""
     return np.mean(
         [
             max((1 / rank for rank, vacancy in enumerate(listed, 1) if vacancy in applied.get(user, ())), default=0)
             for user, listed in lists.items()
         ]
     )
+
+
+def later_quality(lists: dict[str, list[str]], data_dir: str) -> float:
+    """The mean reciprocal rank of the applies in the feed."""
+    later = expected("later_applies", data_dir).to_pylist()
+    return mean_reciprocal_rank(lists, {row["user_id"]: row["applied"] for row in later})
