@@ -73,6 +73,11 @@ def candidate_evidence(log: DataFrame, lists: DataFrame) -> DataFrame:
     return stacked.groupBy(PAIR).agg(*exprs(*(f"{aggregate} AS {name}" for name, aggregate in EVIDENCE.items())))
 
 
+def mentioned_pairs(rows: DataFrame, lists: DataFrame) -> DataFrame:
+    """The pair of every action and every list entry, with repeats."""
+    return actions(rows).select(PAIR).unionByName(list_entries(lists).select(PAIR))
+
+
 def candidate_pairs(rows: DataFrame, lists: DataFrame) -> DataFrame:
     """The distinct pairs that any source holds."""
-    return actions(rows).select(PAIR).unionByName(list_entries(lists).select(PAIR)).distinct()
+    return mentioned_pairs(rows, lists).distinct()

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.candidates.sources import EVIDENCE, HISTORY_SOURCES, candidate_evidence
+from shortlist.candidates.sources import EVIDENCE, candidate_evidence, mentioned_pairs
 from shortlist.catalogue.popularity import AS_OF_DEFAULTS, with_stats_as_of
 from shortlist.features.affinity import AFFINITY_FEATURES, attribute_counts, with_affinity, with_attributes
 from shortlist.features.history import sessions_back
@@ -14,7 +14,7 @@ from shortlist.functions.sql import exprs
 from shortlist.operators.joins import restrict
 from shortlist.operators.summaries import numeric_profile, total
 from shortlist.operators.topk import top_rows
-from shortlist.sessions.interactions import PAIR
+from shortlist.sessions.interactions import PAIR, pair_counts
 from shortlist.sources.storage import materialize
 
 # The day after the last one that the log covers.
@@ -29,20 +29,20 @@ NOT_RECENT = 20
 FEATURES = [*EVIDENCE, *AFFINITY_FEATURES, "sessions_back", *AS_OF_DEFAULTS]
 
 
-def _candidates(log: DataFrame, users: DataFrame, lists: DataFrame) -> DataFrame:
-    """The vacancies in the `log` or the lists of `users`, with each source's evidence and their recency."""
-    log = materialize(log)
-    evidence = candidate_evidence(log, restrict(lists, users, "user_id"))
-    return evidence.join(sessions_back(log), PAIR, "left").fillna({"sessions_back": NOT_RECENT})
-
+def _candidates(
+    log: DataFrame, users: DataFrame, lists: DataFrame, vacancies: DataFrame, labels: DataFrame | None = None
+) -> DataFrame:
+    """The catalogue's vacancies in the `log` or the lists of `users`, with their evidence, recency and affinities.
 
-def _described(candidates: DataFrame, users: DataFrame, vacancies: DataFrame, stats: DataFrame) -> DataFrame:
-    """The candidates that are in the catalogue, with their affinities and their statistics as of the user's `dt`."""
-    known = materialize(with_attributes(candidates, vacancies))
-    # Every catalogue vacancy acted on is a candidate, so the candidates hold all that affinities count.
-    n_actions = " + ".join(f"{source}_count" for source in HISTORY_SOURCES)
-    acted_on = known.selectExpr("*", f"{n_actions} AS n_actions").where("n_actions > 0")
-    return with_stats_as_of(with_affinity(known, materialize(attribute_counts(acted_on)), users), stats)
+    The candidates far outnumber all else, so they are never stored on the way, and whatever is known by pair, such as
+    their `labels`, is joined before they are shuffled by anything else.
+    """
+    log, lists = materialize(log), restrict(lists, users, "user_id")
+    found = candidate_evidence(log, lists).join(sessions_back(log), PAIR, "left").fillna({"sessions_back": NOT_RECENT})
+    if labels is not None:
+        found = found.join(labels, PAIR, "left")
+    counts = materialize(attribute_counts(with_attributes(pair_counts(log), vacancies)))
+    return with_affinity(found, mentioned_pairs(log, lists), users, vacancies, counts)
 
 
 def application_rows(
@@ -57,7 +57,7 @@ def application_rows(
     dated = users.selectExpr("user_id", f"DATE '{as_of}' AS dt")
     # All users share one date, so only one row per vacancy has to take part in the join.
     latest = top_rows(stats.where(F.col("dt") < as_of), "vacancy_id", "dt DESC", 1).drop("rank")
-    return _described(_candidates(history, users, lists), dated, vacancies, latest).selectExpr(*PAIR, "dt", *FEATURES)
+    return with_stats_as_of(_candidates(history, dated, lists, vacancies), latest).selectExpr(*PAIR, "dt", *FEATURES)
 
 
 def training_rows(
@@ -70,9 +70,8 @@ def training_rows(
 ) -> DataFrame:
     """The target users' candidates as they stood after their `earlier` sessions, labelled by their target applies."""
     applied = targets.selectExpr("user_id", "explode(array_distinct(targets)) AS vacancy_id", "1 AS target")
-    candidates = _candidates(earlier, targets, lists).join(applied, PAIR, "left")
-    described = _described(candidates, targets.select("user_id", "dt"), vacancies, stats)
-    labelled = described.selectExpr(*PAIR, "dt", *FEATURES, "coalesce(target, 0) AS target")
+    candidates = _candidates(earlier, targets.select("user_id", "dt"), lists, vacancies, applied)
+    labelled = with_stats_as_of(candidates, stats).selectExpr(*PAIR, "dt", *FEATURES, "coalesce(target, 0) AS target")
     in_sample = F.expr("target = 1") | drawn(negative_share, "ranking negatives", *PAIR)
     return labelled.withColumns({"is_test": is_held_out(), "in_sample": in_sample})
 

@@ -128,11 +128,13 @@ def test_affinities_are_the_same_by_maps_and_by_joins(spark, map_limit):
     draw = random.Random(0)
     users, values = ["heavy"] * 60 + ["light"] * 2, [None, "", "a", "b", "c", "A"]
     rows = [(user, n, 1, *(draw.choice(values) for _ in ATTRIBUTES)) for n, user in enumerate(users)]
-    schema = "user_id string, n int, n_actions int, " + ", ".join(f"{name} string" for name in ATTRIBUTES)
+    schema = "user_id string, vacancy_id int, n_actions int, " + ", ".join(f"{name} string" for name in ATTRIBUTES)
     described = spark.createDataFrame([*rows, ("idle", 99, 0, *"aaaaaa")], schema)
     counts = attribute_counts(described.where("n_actions > 0"))
     assert counts.where("user_id = 'heavy'").count() == 30
-    found = with_affinity(described, counts, described.select("user_id").distinct(), map_limit)
+    candidates, pairs = described.drop(*ATTRIBUTES), described.select("user_id", "vacancy_id")
+    everyone = described.select("user_id").distinct()
+    found = with_affinity(candidates, pairs.union(pairs), everyone, described, counts, map_limit)
 
     def matches(row: tuple, place: int) -> int:
         return sum(other[0] == row[0] and other[place] == row[place] for other in rows if other[place] is not None)
