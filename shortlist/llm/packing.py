@@ -60,14 +60,13 @@ _PIECES = (
 class PackingSettings:
     """Sequences hold `window` tokens, and every document ends with `end_id`.
 
-    A seed asks with its `query_terms` weightiest terms that other documents have too. The corpus's term frequencies
+    A seed asks with all its terms. The corpus's term frequencies
     are broadcast, so a term with less than one in `max_terms` of all postings weighs as if it had that many. An index
     shard covers `shard_bytes` of text, 32 MB at most, and a task works through `task_bytes`.
     """
 
     window: int = 2048
     end_id: int = 1
-    query_terms: int = 16
     max_terms: int = 2**21
     shard_bytes: int = 2**22
     task_bytes: int = 2**26
@@ -131,7 +130,7 @@ def _invert(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndar
 class IndexShard:
     """A BM25 inverted index of some texts, each of which can be used as a query. Lengths are in bytes."""
 
-    def __init__(self, texts: pa.Array, statistics: TermStatistics, query_terms: int):
+    def __init__(self, texts: pa.Array, statistics: TermStatistics):
         vocabulary, n_postings, documents, repeats = _invert(*index_terms(texts)[:2])
         shared = n_postings > 1
         useful = np.repeat(shared, n_postings)
@@ -139,7 +138,7 @@ class IndexShard:
         damping = _K1 * (1 - _B + _B * row_sizes(texts) / statistics.mean_size)
         weights = statistics.idf(vocabulary[shared])[terms] * (_K1 + 1) * repeats / (repeats + damping[documents])
 
-        self._query_terms, self._n_postings = query_terms, n_postings[shared]
+        self._n_postings = n_postings[shared]
         self._posted_terms, self._posted_documents, self._posted_weights = terms, documents, weights
         self._of_term = offsets_of(self._n_postings)
         self._by_document = np.sort(documents << 32 | np.arange(len(documents))) & (2**32 - 1)
@@ -148,7 +147,7 @@ class IndexShard:
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
         """The `unused` documents that match the seed's query with their scores, best first and then in order."""
         own = self._by_document[self._of_document[seed] : self._of_document[seed + 1]]
-        query = self._posted_terms[own[(-self._posted_weights[own]).argsort(kind="stable")[: self._query_terms]]]
+        query = self._posted_terms[own]
         postings = ranges(self._of_term[query], self._n_postings[query])
         scores = np.bincount(self._posted_documents[postings], self._posted_weights[postings], 1)
         scores *= unused[: len(scores)]
@@ -211,7 +210,7 @@ def _pieces(
 def _pack_shard(
     shard: pa.RecordBatch, position: int, encoder: TokenEncoder, statistics: TermStatistics, settings: PackingSettings
 ) -> pa.RecordBatch:
-    index = IndexShard(shard["text"], statistics, settings.query_terms)
+    index = IndexShard(shard["text"], statistics)
     ids, offsets = encoder.encode(shard["text"])
     tokens, lengths = np.split(ids, offsets[1:-1]), (np.diff(offsets) + 1).tolist()
     placed, reached = [], position

@@ -90,7 +90,7 @@ def test_neighbours_are_the_unused_documents_by_their_bm25_score():
         return sum(idf[term] * 2.2 * words.count(term) / (words.count(term) + damping) for term in idf)
 
     unused = np.array([False, True, False, True, True, True])
-    found = list(IndexShard(pa.array(texts), statistics, query_terms=16).neighbours(0, unused))
+    found = list(IndexShard(pa.array(texts), statistics).neighbours(0, unused))
     assert [document for document, _ in found] == [4, 1, 5]
     assert [score for _, score in found] == pytest.approx([bm25(texts[document].split()) for document in (4, 1, 5)])
 
@@ -127,6 +127,13 @@ def test_windows_hold_one_subject_and_no_document_twice(spark):
     assert sum(left == right for left, right in pairs) <= 1
 
 
+def test_the_private_words_of_a_repeated_document_do_not_use_up_its_query(spark):
+    rows = [(id, " ".join([f"pair{id % 10}", *(f"own{id}x{word}" for word in range(20))])) for id in range(20)]
+    (sequence,) = sequences_of(pack_related(frame(spark, rows * 2), settings=PackingSettings(window=2**14)).collect())
+    for seed, neighbour in zip(sequence[:20:2], sequence[1:20:2]):
+        assert abs(seed.doc_id - neighbour.doc_id) == 10 and neighbour.similarity > 0
+
+
 def test_the_job_gives_the_checksum_of_every_piece(spark, corpus_dir, corpus_database):
     texts = corpus_database.sql("SELECT doc_id, text FROM documents").fetchall()
     ids = {id: np.array([*ids_of(text), 1], "<u4") for id, text in texts}
