@@ -1,54 +1,38 @@
 """Training sequences in which neighbouring documents are about the same thing, found with BM25.
 
-The inverted index is sharded by document, so that a task can keep track of which documents are used. To put likely
-neighbours into one shard, documents are ordered by their topic: the MinHash of their long words. Term statistics are
-those of the whole corpus. A seed's best unused neighbours follow it until its window is full, and the one that does
-not fit goes on in the next window and is the seed there. So only the last sequence of a task is not full.
+A seed's best unused neighbours in the whole corpus follow it until its window is full, and the one that does not fit
+goes on in the next window and is the seed there. Many such chains grow side by side, and only the last sequence of a
+chain is not full. In each pass the seeds of all chains ask every shard of the index with all their terms, the shards'
+best lists are merged, and the chains take their neighbours in turn. A seed whose list is used up asks again, so the
+length of the lists never costs it a neighbour. Once the remaining documents fit one index, one task places them.
+
+Every seed is scored against every unused document, so the time grows with the square of the corpus.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shortlist.functions.sql import exprs
-from shortlist.llm.batches import (
-    SLICE_BYTES,
-    binary_array,
-    binary_content,
-    find,
-    offsets_of,
-    owners_of,
-    ranges,
-    row_sizes,
-    run_offsets,
-    slices,
-    stretches,
-)
+from shortlist.llm.batches import binary_array, each_group, find, offsets_of, row_sizes, slices, stretches
+from shortlist.llm.bm25 import MOST_SHARD_BYTES, IndexShard, Queries, TermStatistics, best_matches, invert
 from shortlist.llm.tables import broadcast_model, id_and_text
 from shortlist.llm.tokens import TokenEncoder, Vocabulary
-from shortlist.llm.words import chain, runs
-from shortlist.operators.joins import lookup
 from shortlist.sources.storage import materialize
 
-# BM25's saturation of repeated terms, and its correction for length.
-_K1, _B = 1.2, 0.75
+# A pass asks for this many neighbours of each seed at first, and never for more than so many in all.
+_FIRST_DEPTH, _MATCHES_AT_ONCE = 32, 2**20
 
-# Shorter words are mostly function words, and name no topic.
-_TOPIC_LENGTH = 7
-_NO_TOPIC = np.uint64(2**64 - 1)
+# The lists double in length when they were long enough for less than this share of the seeds.
+_SERVED_SHARE = 0.8
 
-# A term's hash leaves these bits free for the number of a text in its batch, so that one sort inverts the batch.
-_ROW_MASK = np.uint64(2**22 - 1)
-_MOST_SHARD_BYTES = 2**25
+_ENCODING_BYTES = 2**22
 
-# A topic is split until no part is more than this share of a task.
-_TOPIC_SHARE = 1 / 16
+_PLACES = pa.schema({"key": pa.int64(), "chain": pa.int64(), "position": pa.int64(), "similarity": pa.float64()})
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -60,127 +44,92 @@ _PIECES = (
 class PackingSettings:
     """Sequences hold `window` tokens, and every document ends with `end_id`.
 
-    A seed asks with all its terms. The corpus's term frequencies
-    are broadcast, so a term with less than one in `max_terms` of all postings weighs as if it had that many. An index
-    shard covers `shard_bytes` of text, 32 MB at most, and a task works through `task_bytes`.
+    An index shard covers about `shard_bytes` of text, and one task places the last `task_bytes`; both are 32 MB at
+    most. A corpus that fits that task is one chain. A larger one has another for every further `chain_bytes`, up to
+    `max_chains`. More chains need fewer passes, and leave more sequences that are not full.
+
+    The corpus's term frequencies are broadcast, so a term with less than one in `max_terms` of all postings weighs as
+    if it had that many.
     """
 
     window: int = 2048
     end_id: int = 1
     max_terms: int = 2**21
     shard_bytes: int = 2**22
-    task_bytes: int = 2**26
+    task_bytes: int = MOST_SHARD_BYTES
+    chain_bytes: int = 2**19
+    max_chains: int = 2**12
 
     def __post_init__(self):
-        if not (self.window > 0 and 0 < self.shard_bytes <= _MOST_SHARD_BYTES):
+        sizes = self.shard_bytes, self.task_bytes
+        if min(self.window, self.chain_bytes, self.max_chains, *sizes) <= 0 or max(sizes) > MOST_SHARD_BYTES:
             raise ValueError(f"nothing can be packed with {self}")
 
+    def chains(self, n_bytes: int) -> int:
+        further = -(min(0, self.task_bytes - n_bytes) // min(self.chain_bytes, self.task_bytes))
+        return min(self.max_chains, 1 + further)
 
-@dataclass(frozen=True)
-class TermStatistics:
-    """The sorted `terms` that more than `floor` documents have, and in how many each occurs."""
-
-    n_documents: int
-    mean_size: float
-    terms: np.ndarray
-    frequencies: np.ndarray
-    floor: int
-
-    def idf(self, terms: np.ndarray) -> np.ndarray:
-        frequencies = np.full(len(terms), self.floor)
-        found, places = find(self.terms, terms)
-        frequencies[found] = self.frequencies[places]
-        return np.log1p((self.n_documents - frequencies + 0.5) / (frequencies + 0.5))
-
-
-def _terms_of_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    # A space before each text keeps their words apart, and eight after it let any word be read as a number.
-    content, offsets = binary_content(pc.binary_join_element_wise("", texts, " " * 7, " "))
-    folded = content | 0x20
-    starts, ends = runs((folded - ord("a") < 26) | (content - ord("0") < 10) | (content > 127))
-    lengths, eight_from = ends - starts, np.ndarray(len(folded) - 7, "<u8", folded, strides=1)
-    excess = (8 * (8 - lengths).clip(0)).astype(np.uint64)
-    heads, tails = eight_from[starts] << excess >> excess, eight_from[np.maximum(starts, ends - 8)] << excess
-    terms, counts = chain(heads, tails) & ~_ROW_MASK, np.diff(np.searchsorted(starts, offsets))
-    topics, long = np.full(len(texts), _NO_TOPIC), np.flatnonzero(lengths >= _TOPIC_LENGTH)
-    np.minimum.at(topics, owners_of(counts)[long], terms[long])
-    return terms, counts, topics
-
-
-def index_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all terms in order, their number in each text, and each text's topic.
-
-    A term is a run of ASCII letters, digits and other than ASCII characters. It is known by its first and last
-    eight bytes without the bit for case, which is precise enough for retrieval and needs no decoding.
-    """
-    found = (_terms_of_slice(texts[part]) for part in stretches(row_sizes(texts), SLICE_BYTES))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _invert(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct terms with their numbers of postings, and term by term each posting's text and repeats."""
-    uses = np.sort(words | owners_of(lengths).view(np.uint64))
-    by_posting = run_offsets(uses)
-    postings = uses[by_posting[:-1]]
-    terms, texts = postings & ~_ROW_MASK, (postings & _ROW_MASK).view(np.int64)
-    by_term = run_offsets(terms)
-    return terms[by_term[:-1]], np.diff(by_term), texts, np.diff(by_posting)
-
-
-class IndexShard:
-    """A BM25 inverted index of some texts, each of which can be used as a query. Lengths are in bytes."""
-
-    def __init__(self, texts: pa.Array, statistics: TermStatistics):
-        vocabulary, n_postings, documents, repeats = _invert(*index_terms(texts)[:2])
-        shared = n_postings > 1
-        useful = np.repeat(shared, n_postings)
-        documents, repeats, terms = documents[useful], repeats[useful], owners_of(n_postings[shared])
-        damping = _K1 * (1 - _B + _B * row_sizes(texts) / statistics.mean_size)
-        weights = statistics.idf(vocabulary[shared])[terms] * (_K1 + 1) * repeats / (repeats + damping[documents])
-
-        self._n_postings = n_postings[shared]
-        self._posted_terms, self._posted_documents, self._posted_weights = terms, documents, weights
-        self._of_term = offsets_of(self._n_postings)
-        self._by_document = np.sort(documents << 32 | np.arange(len(documents))) & (2**32 - 1)
-        self._of_document = offsets_of(np.bincount(documents, minlength=len(texts))).tolist()
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
-        """The `unused` documents that match the seed's query with their scores, best first and then in order."""
-        own = self._by_document[self._of_document[seed] : self._of_document[seed + 1]]
-        query = self._posted_terms[own]
-        postings = ranges(self._of_term[query], self._n_postings[query])
-        scores = np.bincount(self._posted_documents[postings], self._posted_weights[postings], 1)
-        scores *= unused[: len(scores)]
-        while scores[best := scores.argmax()] > 0:
-            yield best, scores[best]
-            scores[best] = 0
-
-
-def fill_windows(
-    index: IndexShard, documents: np.ndarray, lengths: list[int], position: int, window: int
-) -> Iterator[tuple[int, float]]:
-    """The `documents` in the order in which they fill windows from `position` on, with their scores.
-
-    When a seed has no unused neighbour left, the next unused document is the seed, with a score of 0.
+
+class _Chains:
+    """Which documents are left, and for each chain its seed, or -1, and how many tokens it holds.
+
+    Documents are numbered in the order of their `keys`. All are placed once before any is placed again, since a
+    repeated document would otherwise follow itself. One that `shares` no term with another need not ask.
     """
-    unused = np.zeros(len(lengths), bool)
-    unused[documents] = True
-    waiting, neighbours = (document for document in documents if unused[document]), iter(())
-    for _ in documents:
-        document, score = next(neighbours, None) or (next(waiting), 0.0)
-        unused[document] = False
-        yield document, score
-        position = position % window + lengths[document]
-        if position >= window or not score:
-            neighbours = index.neighbours(document, unused)
-
-
-def _rounds(ids: pa.Array) -> list[np.ndarray]:
-    """First one row of each id, then a second, and so on. Otherwise a repeated document would follow itself."""
-    copies = np.diff(run_offsets(ids.fill_null(-1).to_numpy()))
-    repeat = ranges(np.zeros_like(copies), copies) * ids.is_valid().to_numpy(zero_copy_only=False)
-    order = repeat.argsort(kind="stable")
-    return [order[start:stop] for start, stop in pairwise(run_offsets(repeat[order]))]
+
+    def __init__(
+        self, keys: np.ndarray, lengths: np.ndarray, copies: np.ndarray, shares: np.ndarray, n_chains: int, window: int
+    ):
+        self.keys, self.lengths, self.left, self.shares, self.window = keys, lengths, copies.copy(), shares, window
+        self.seeds, self.positions = np.full(n_chains, -1), np.zeros(n_chains, np.int64)
+        self.unused, self._next, self._placed = copies > 0, 0, []
+
+    def remainder(self) -> "_Chains":
+        """The same state with only the seeds and the documents that are left."""
+        kept = np.union1d(np.flatnonzero(self.left), self.seeds[self.seeds >= 0])
+        columns = self.keys, self.lengths, self.left, self.shares
+        rest = _Chains(*(column[kept] for column in columns), len(self.seeds), self.window)
+        rest.seeds = np.where(self.seeds < 0, -1, np.searchsorted(kept, self.seeds))
+        rest.positions, rest.unused = self.positions.copy(), self.unused[kept]
+        return rest
+
+    def _place(self, chain: int, document: int, score: float) -> bool:
+        """Append a document, and tell whether it is a new seed that has to ask."""
+        position, length = int(self.positions[chain]), int(self.lengths[document])
+        self._placed.append((int(self.keys[document]), chain, position, float(score)))
+        self.positions[chain] += length
+        self.left[document] -= 1
+        self.unused[document] = False
+        if score and position % self.window + length < self.window:
+            return False
+        self.seeds[chain] = document if self.shares[document] else -1
+        return self.shares[document]
+
+    def extend(self, chain: int, neighbours: Iterable[tuple[int, float]], complete: bool = True) -> bool:
+        """Fill a chain's window from its seed's best `neighbours`, and tell whether the list was long enough.
+
+        When a seed has no unused neighbour left, the next unused document is the seed, with a score of 0.
+        """
+        seed = self.seeds[chain]
+        for document, score in neighbours:
+            if self.unused[document] and document != seed and self._place(chain, document, score):
+                return True
+        while complete and self._next < len(self.keys):
+            document, self._next = self._next, self._next + 1
+            if self.unused[document] and self._place(chain, document, 0.0):
+                break
+        return complete
+
+    def end_pass(self) -> list[tuple]:
+        """The places given since the last call. If every document has had its turn, the repeated ones get another."""
+        if not self.unused.any():
+            self.unused, self._next = self.left > 0, 0
+        placed, self._placed = self._placed, []
+        return placed
+
+
+def _as_places(placed: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_struct_array(pa.array(placed, pa.struct(_PLACES)))
 
 
 def _pieces(
@@ -207,58 +156,135 @@ def _pieces(
     )
 
 
-def _pack_shard(
-    shard: pa.RecordBatch, position: int, encoder: TokenEncoder, statistics: TermStatistics, settings: PackingSettings
-) -> pa.RecordBatch:
-    index = IndexShard(shard["text"], statistics)
-    ids, offsets = encoder.encode(shard["text"])
-    tokens, lengths = np.split(ids, offsets[1:-1]), (np.diff(offsets) + 1).tolist()
-    placed, reached = [], position
-    for documents in _rounds(shard["doc_id"]):
-        placed += fill_windows(index, documents, lengths, reached, settings.window)
-        reached += sum(lengths[document] for document in documents)
-    order, scores = map(np.array, zip(*placed))
-    return _pieces(shard["doc_id"].take(order), [tokens[row] for row in order], scores, position, settings)
+def _distinct_documents(texts: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each distinct row with its `copies`, its `shard`, and a `key` made of the shard and its number there."""
+    empty = int(row_sizes(pa.array([""]))[0])
+    shards = 1 + texts.selectExpr(f"coalesce(sum(bigint(octet_length(text)) + {empty}), 0)").first()[0] // shard_bytes
+    dealt = texts.withColumn("shard", F.expr(f"int(pmod(xxhash64(doc_id, text), {shards}))")).repartition("shard")
+    distinct = dealt.groupBy("shard", "doc_id", "text").agg(F.count("*").alias("copies"))
+    key = "shiftleft(bigint(shard), 32) + row_number() OVER (PARTITION BY shard ORDER BY doc_id, text) - 1 AS key"
+    return materialize(distinct.selectExpr("*", key))
 
 
-def _term_counts(texts: DataFrame, batch_bytes: int) -> DataFrame:
-    """For every `term`, the number of its `documents` and the `bytes` of those whose topic it is."""
+def _with_keys(documents: DataFrame, keys: np.ndarray) -> DataFrame:
+    wanted = documents.sparkSession.createDataFrame(pa.table({"key": keys}))
+    return documents.join(F.broadcast(wanted), "key").select("key", "text")
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        words, lengths, topics = index_terms(batch["text"])
-        terms, documents, _, _ = _invert(words, lengths)
-        # The topic of a text without long words is no term, and greater than all of them.
-        terms, documents = np.append(terms, _NO_TOPIC), np.append(documents, 0)
-        sizes = np.bincount(np.searchsorted(terms, topics), row_sizes(batch["text"]), len(terms)).astype(np.int64)
-        return pa.record_batch({"term": terms.view(np.int64), "documents": documents, "bytes": sizes})
 
-    schema = "term bigint, documents bigint, bytes bigint"
-    counted = texts.mapInArrow(lambda batches: map(count, slices(batches, "text", batch_bytes)), schema)
-    return materialize(counted.groupBy("term").agg(*exprs("sum(documents) AS documents", "sum(bytes) AS bytes")))
+def _texts_by_key(documents: pa.Table) -> pa.Array:
+    return documents.sort_by("key")["text"].combine_chunks()
+
 
+def _measures(documents: DataFrame, vocabulary: Broadcast) -> list[np.ndarray]:
+    """The sorted keys of all documents, their lengths in tokens, their copies and their sizes in bytes."""
 
-def _term_statistics(counts: DataFrame, n_documents: int, max_terms: int) -> TermStatistics:
-    postings, n_bytes = counts.selectExpr("coalesce(sum(documents), 0)", "coalesce(sum(bytes), 0)").first()
-    floor = 1 + postings // max_terms
-    frequent = counts.where(F.col("documents") > floor).select("term", "documents").toArrow()
-    terms, frequencies = frequent["term"].to_numpy().view(np.uint64), frequent["documents"].to_numpy()
-    order = terms.argsort()
-    return TermStatistics(n_documents, n_bytes / max(1, n_documents), terms[order], frequencies[order], floor)
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TokenEncoder(vocabulary.value)
+        for batch in slices(batches, "text", _ENCODING_BYTES):
+            columns = batch["key"], np.diff(encoder.encode(batch["text"])[1]) + 1, batch["copies"]
+            yield pa.record_batch([*columns, row_sizes(batch["text"])], ["key", "length", "copies", "size"])
 
+    measured = documents.mapInArrow(measure, "key bigint, length bigint, copies bigint, size int")
+    return [column.to_numpy() for column in measured.toArrow().sort_by("key").columns]
 
-def _with_topics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
-        yield batch.append_column("topic", pa.array(_terms_of_slice(batch["text"])[2].view(np.int64)))
 
+def _term_counts(documents: DataFrame, batch_bytes: int) -> DataFrame:
+    """For every `term` that several documents have, the number of its `documents`."""
 
-def _by_topic(texts: DataFrame, counts: DataFrame, n_bytes: float, task_bytes: int) -> DataFrame:
-    """The documents in partitions (`task`) of about `task_bytes`, in which each topic lies together."""
-    tasks = 1 + round(n_bytes) // task_bytes
-    parts = counts.selectExpr("term AS topic", f"ceil(bytes / {_TOPIC_SHARE * task_bytes}d) AS parts")
-    topical = texts.mapInArrow(_with_topics, f"{texts.schema.toDDL()}, topic bigint")
-    docs = lookup(topical, materialize(parts.where("parts > 1")), "topic", "left")
-    task = f"int(pmod(xxhash64(topic, pmod(xxhash64(doc_id, text), parts)), {tasks})) AS task"
-    return docs.selectExpr("*", task).repartitionById(tasks, "task").sortWithinPartitions("topic", "doc_id", "text")
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        terms, n_postings, _, _ = invert(batch["text"])
+        return pa.record_batch({"term": terms.view(np.int64), "documents": n_postings})
+
+    schema = "term bigint, documents bigint"
+    counted = documents.select("text").mapInArrow(lambda batches: map(count, slices(batches, "text", batch_bytes)), schema)
+    return materialize(counted.groupBy("term").agg(F.sum("documents").alias("documents")).where("documents > 1"))
+
+
+class _Corpus:
+    """The statistics of all distinct `documents`, with which any of them can be indexed."""
+
+    def __init__(self, documents: DataFrame, sizes: np.ndarray, settings: PackingSettings):
+        counts = _term_counts(documents, 2 * settings.shard_bytes)
+        floor = 1 + counts.selectExpr("coalesce(sum(documents), 0)").first()[0] // settings.max_terms
+        frequent = counts.where(F.col("documents") > floor).toArrow()
+        terms, frequencies = frequent["term"].to_numpy().view(np.uint64), frequent["documents"].to_numpy()
+        statistics = TermStatistics(len(sizes), sizes.mean(), np.sort(terms), frequencies[terms.argsort()], floor)
+        self._statistics = broadcast_model(documents.sparkSession, statistics)
+
+    def each_index(self, documents: DataFrame, use: Callable, schema: str) -> DataFrame:
+        """The tables that `use` makes of the number, the index and the statistics of each `shard` of `documents`."""
+        statistics = self._statistics
+
+        def apply(own: pa.Table) -> pa.Table:
+            return use(own["shard"][0].as_py(), IndexShard(_texts_by_key(own), statistics.value), statistics.value)
+
+        return documents.groupBy("shard").applyInArrow(apply, schema)
+
+
+def _stored_shard(number: int, shard: IndexShard, statistics: TermStatistics) -> pa.Table:
+    """One row, with a byte for each document that tells whether it `shares` a term with any other."""
+    common = np.full(len(shard.terms), statistics.floor > 1)
+    common[find(statistics.terms, shard.terms)[0]] = True
+    shares = np.bincount(shard.documents[np.repeat(common, np.diff(shard.offsets))], minlength=shard.size) > 0
+    return pa.Table.from_pylist([{"shard": number, "shares": shares.tobytes()} | shard.as_row()])
+
+
+def _search(index: DataFrame, texts: pa.Array, chains: _Chains, depth: int) -> list[list[tuple[int, float]]]:
+    """For each text its `depth` best unused documents of all shards, with their scores."""
+    firsts = np.searchsorted(chains.keys, np.arange((chains.keys[-1] >> 32) + 1) << 32)
+    shared = broadcast_model(index.sparkSession, (Queries(texts), chains.unused, firsts))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (queries, unused, firsts), best = shared.value, (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            shard, first = IndexShard.from_row(row), firsts[row["shard"]]
+            for askers, documents, scores in shard.search(queries, unused[first : first + shard.size], depth):
+                best = best_matches(*map(np.concatenate, zip(best, (askers, first + documents, scores))), depth)
+        yield pa.record_batch(list(best), ["query", "document", "score"])
+
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "document"))
+    found = index.mapInArrow(search, "query bigint, document bigint, score double").withColumn("rank", rank)
+    merged, lists = found.where(F.col("rank") <= depth).toArrow().sort_by("rank"), [[] for _ in range(len(texts))]
+    shared.destroy()
+    for query, document, score in zip(*(merged[name].to_pylist() for name in ("query", "document", "score"))):
+        lists[query].append((document, score))
+    return lists
+
+
+def _place_across_shards(
+    documents: DataFrame, corpus: _Corpus, chains: _Chains, sizes: np.ndarray, task_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """Extend all chains pass by pass, until the documents that are left fit one task."""
+    if sizes.sum() <= task_bytes:
+        return
+    index = materialize(corpus.each_index(documents, _stored_shard, f"shard bigint, shares binary, {IndexShard.SCHEMA}"))
+    shares = index.select("shard", "shares").toArrow().sort_by("shard")["shares"]
+    chains.shares, depth = np.frombuffer(b"".join(shares.to_pylist()), bool), _FIRST_DEPTH
+    while sizes[chains.left > 0].sum() > task_bytes:
+        seeds, lists = np.unique(chains.seeds[chains.seeds >= 0]), {-1: []}
+        for part in stretches(sizes[seeds], MOST_SHARD_BYTES):
+            texts = _texts_by_key(_with_keys(documents, chains.keys[seeds[part]]).toArrow())
+            lists.update(zip(seeds[part].tolist(), _search(index, texts, chains, depth)))
+        asked = enumerate(lists[seed] for seed in chains.seeds.tolist())
+        served = sum(chains.extend(chain, neighbours, len(neighbours) < depth) for chain, neighbours in asked)
+        if served < _SERVED_SHARE * len(chains.seeds) and 2 * depth * len(chains.seeds) <= _MATCHES_AT_ONCE:
+            depth *= 2
+        yield _as_places(chains.end_pass())
+
+
+def _place_remainder(documents: DataFrame, corpus: _Corpus, remainder: _Chains) -> DataFrame:
+    def place(_: int, index: IndexShard, __: TermStatistics) -> pa.Table:
+        chains, placed = remainder.remainder(), []
+        while chains.left.any():
+            for chain, seed in enumerate(chains.seeds.tolist()):
+                if not chains.unused.any():
+                    break
+                chains.extend(chain, index.neighbours(seed, chains.unused) if seed >= 0 else ())
+            placed += chains.end_pass()
+        return pa.table(_as_places(placed))
+
+    left = _with_keys(documents, remainder.keys).withColumn("shard", F.expr("int(key * 0)"))
+    return corpus.each_index(left, place, "key bigint, chain bigint, position bigint, similarity double")
 
 
 def pack_related(
@@ -273,21 +299,31 @@ def pack_related(
     A null or empty text is the end token alone. Every row is packed, also one without an id or a repeated one, and
     repeats are kept apart where other documents allow it. No rows give no rows, and other columns are ignored.
     """
-    tokenizer, texts = Vocabulary.read(tokenizer_path), id_and_text(docs)
-    counts = _term_counts(texts, 2 * settings.shard_bytes)
-    corpus = _term_statistics(counts, texts.count(), settings.max_terms)
-    shared = broadcast_model(docs.sparkSession, (tokenizer, corpus))
+    spark = docs.sparkSession
+    vocabulary = broadcast_model(spark, Vocabulary.read(tokenizer_path))
+    documents = _distinct_documents(id_and_text(docs), settings.shard_bytes)
+    keys, lengths, copies, sizes = _measures(documents, vocabulary)
+    if not len(keys):
+        return spark.createDataFrame([], _PIECES)
+    corpus, n_chains = _Corpus(documents, sizes, settings), settings.chains(int(sizes @ copies))
+    chains = _Chains(keys, lengths, copies, np.ones(len(keys), bool), n_chains, settings.window)
+    early = pa.Table.from_batches(_place_across_shards(documents, corpus, chains, sizes, settings.task_bytes), _PLACES)
+    places = _place_remainder(documents, corpus, chains.remainder())
+    places = materialize(places.unionByName(spark.createDataFrame(early)) if len(early) else places)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, statistics, packed = TokenEncoder(shared.value[0]), shared.value[1], 0
-        for shard in slices(batches, "text", settings.shard_bytes):
-            pieces = _pack_shard(shard, packed, encoder, statistics, settings)
-            packed += pieces["length"].sum().as_py()
-            yield pieces.append_column("task", pa.repeat(shard["task"][0], len(pieces)))
-
-    dealt = _by_topic(texts, counts, corpus.n_documents * corpus.mean_size, settings.task_bytes)
-    pieces = dealt.mapInArrow(pack, f"{_PIECES}, task int")
-    return pieces.withColumn("sequence_id", F.expr("shiftleft(bigint(task), 32) + sequence_id")).drop("task")
+        encoder = TokenEncoder(vocabulary.value)
+        for part in (part for own in each_group(batches, "chain") for part in slices(own, "text", _ENCODING_BYTES)):
+            ids, offsets = encoder.encode(part["text"])
+            tokens, position = np.split(ids, offsets[1:-1]), part["position"][0].as_py()
+            pieces = _pieces(part["doc_id"], tokens, part["similarity"].to_numpy(), position, settings)
+            yield pieces.append_column("chain", pa.repeat(part["chain"][0], len(pieces)))
+
+    tasks = min(n_chains, 1 + int(sizes @ copies) // settings.task_bytes)
+    placed = documents.select("key", "doc_id", "text").join(places, "key")
+    dealt = placed.repartitionById(tasks, F.col("chain").cast("int")).sortWithinPartitions("chain", "position")
+    pieces = dealt.mapInArrow(pack, f"{_PIECES}, chain bigint")
+    return pieces.withColumn("sequence_id", F.expr("shiftleft(chain, 32) + sequence_id")).drop("chain")
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

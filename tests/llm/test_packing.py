@@ -14,14 +14,8 @@ from tokenizers import Tokenizer
 
 from shortlist.llm import jobs
 from shortlist.llm.batches import row_sizes
-from shortlist.llm.packing import (
-    IndexShard,
-    PackingSettings,
-    TermStatistics,
-    assemble_sequences,
-    index_terms,
-    pack_related,
-)
+from shortlist.llm.bm25 import IndexShard, TermStatistics, index_terms
+from shortlist.llm.packing import PackingSettings, assemble_sequences, pack_related
 from shortlist.llm.tokens import TokenEncoder, Vocabulary
 from tests.llm.corpus import frame, odd_documents, prose, vocabulary
 
@@ -134,6 +128,32 @@ def test_the_private_words_of_a_repeated_document_do_not_use_up_its_query(spark)
         assert abs(seed.doc_id - neighbour.doc_id) == 10 and neighbour.similarity > 0
 
 
+def all_scores(texts: list[str]) -> np.ndarray:
+    """The BM25 score of every text, in a row for each text as the query."""
+    words = sorted({word for text in texts for word in text.split()})
+    repeats = np.array([[counts[word] for word in words] for counts in (Counter(text.split()) for text in texts)])
+    frequencies, sizes = (repeats > 0).sum(axis=0), row_sizes(pa.array(texts))
+    idf = np.log(1 + (len(texts) - frequencies + 0.5) / (frequencies + 0.5))
+    return (repeats > 0) @ (idf * 2.2 * repeats / (repeats + 1.2 * (0.25 + 0.75 * sizes / sizes.mean())[:, None])).T
+
+
+def test_every_seed_gets_its_best_unused_neighbours_of_the_whole_corpus(spark):
+    draw, words = random.Random(0), [f"w{number}" for number in range(600)]
+    texts = [f"the {prose(draw, words[:20], 3)} {prose(draw, words, draw.randrange(2, 9))}" for _ in range(300)]
+    # A window holds more documents than a seed's first list.
+    small = PackingSettings(window=1024, shard_bytes=2000, task_bytes=5000, max_chains=1)
+    sequences = sequences_of(pack_related(frame(spark, list(enumerate(texts))), settings=small).collect())
+
+    first, *others = (piece for sequence in sequences for piece in sequence if piece.start == 0)
+    scores, seed, unused = all_scores(texts), first.doc_id, set(range(300)) - {first.doc_id}
+    for piece in others:
+        best = scores[seed, list(unused)].max()
+        assert (piece.similarity, scores[seed, piece.doc_id]) == pytest.approx((best, best), abs=1e-5)
+        unused.remove(piece.doc_id)
+        seed = piece.doc_id if piece.offset + piece.length == 1024 else seed
+    assert not unused
+
+
 def test_the_job_gives_the_checksum_of_every_piece(spark, corpus_dir, corpus_database):
     texts = corpus_database.sql("SELECT doc_id, text FROM documents").fetchall()
     ids = {id: np.array([*ids_of(text), 1], "<u4") for id, text in texts}
