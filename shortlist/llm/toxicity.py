@@ -3,10 +3,10 @@
 The scorer is a noisy OR. Each occurrence of a cue, which is a word or the beginning of one, has its own chance to
 make a text toxic, so one insult counts as much in a book as in a line. The cues and their chances are learned from
 labelled documents: counting finds the candidates, and expectation maximisation removes those that merely keep
-company with real cues.
+company with real cues. Near copies share the weight of one example, so that their ordinary words are no evidence.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from shortlist.functions.sql import exprs
 from shortlist.llm.batches import SLICE_BYTES, find, offsets_of, owners_of, pair_counts, row_sizes, slices, stretches
 from shortlist.llm.deobfuscation import as_texts, character_model, restore
+from shortlist.llm.links import numbered
+from shortlist.llm.lsh_forest import near_duplicate_classes
 from shortlist.llm.tables import id_and_text, whole_text
 from shortlist.llm.words import Words, code_points, dictionary, is_letter_or_digit
+from shortlist.operators.joins import lookup
 from shortlist.sources.storage import materialize
 
 # A text with at least this score is rejected.
@@ -78,76 +81,113 @@ def _occurrences(codes: np.ndarray, offsets: np.ndarray, keys: np.ndarray) -> tu
     return pair_counts(owners[likely[found]], cues)
 
 
+def _surprises(mentions: pa.RecordBatch, chances: np.ndarray, leak: float) -> np.ndarray:
+    """For each cue and then for the leak: its weighted uses in these texts, each divided by the text's score."""
+    texts = mentions["cues"].value_parent_indices().to_numpy()
+    cues, counts = (mentions[name].flatten().to_numpy() for name in ("cues", "counts"))
+    harmless = np.bincount(texts, counts * np.log1p(-chances)[cues], len(mentions)) + np.log1p(-leak)
+    surprise = -mentions["weight"].to_numpy() / np.expm1(harmless)
+    return np.append(np.bincount(cues, counts * surprise[texts], len(chances)), surprise.sum())
+
+
+def _summing(mentions: DataFrame, collect: bool) -> Callable[[np.ndarray, float], np.ndarray]:
+    """What gives the `_surprises` of all `mentions`, from a copy in memory or else with a Spark job for each call."""
+    if collect:
+        held = mentions.toArrow().combine_chunks().to_batches()
+        return lambda chances, leak: sum((_surprises(part, chances, leak) for part in held), np.zeros(len(chances) + 1))
+    stored = materialize(mentions)
+
+    def total(chances: np.ndarray, leak: float) -> np.ndarray:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = sum((_surprises(batch, chances, leak) for batch in batches), np.zeros(len(chances) + 1))
+            yield pa.record_batch({"cue": np.flatnonzero(sums), "part": sums[sums != 0]})
+
+        cues, sums = stored.mapInArrow(add, "cue bigint, part double").groupBy("cue").sum("part").toArrow().columns
+        return np.bincount(cues.to_numpy(), sums.to_numpy(), len(chances) + 1)
+
+    return total
+
+
 def fit_chances(
-    texts: np.ndarray, cues: np.ndarray, counts: np.ndarray, uses: np.ndarray, n_toxic: int, n_texts: int
+    surprises: Callable, spread: np.ndarray, uses: np.ndarray, n_toxic: float, n_texts: float
 ) -> tuple[np.ndarray, float]:
-    """The chance of each cue and the leak, from the cues' `counts` in the toxic `texts` and their `uses` in all."""
-    spread = np.bincount(cues, minlength=len(uses))
+    """The chance of each cue and the leak, from the cues' `spread` over toxic texts and their `uses` in all."""
     chances, leak = 0.5 * spread / (uses + 1), (n_toxic + 0.5) / (n_texts + 1) / 2
     for discount in _DISCOUNTS:
-        harmless = np.bincount(texts, counts * np.log1p(-chances[cues]), n_toxic) + np.log1p(-leak)
-        surprise = -1 / np.expm1(harmless)
-        explained = chances * np.bincount(cues, counts * surprise[texts], len(uses))
-        chances = (explained - discount).clip(0) * (chances > 0) / (uses + _PRIOR_USES)
-        leak = (leak * surprise.sum() + 0.5) / (n_texts + 1)
-        alive = chances[cues] > 0
-        texts, cues, counts = texts[alive], cues[alive], counts[alive]
+        sums = surprises(chances, leak)
+        chances = (chances * sums[:-1] - discount).clip(0) * (chances > 0) / (uses + _PRIOR_USES)
+        leak = (leak * sums[-1] + 0.5) / (n_texts + 1)
     return chances, leak
 
 
+def _weighted(texts: DataFrame) -> DataFrame:
+    """Add a `weight` that sums to 1 over the near copies with the same label."""
+    rows = numbered(texts)
+    classes = near_duplicate_classes(rows.selectExpr("row AS doc_id", "text")).where("n_links > 0")
+    copies = materialize(rows.select("row", "toxic").join(classes.selectExpr("doc_id AS row", "class_id"), "row"))
+    shares = copies.groupBy("class_id", "toxic").agg(F.expr("1 / count(*) AS weight"))
+    weights = lookup(copies, shares, ["class_id", "toxic"]).select("row", "weight")
+    return rows.join(weights, "row", "left").selectExpr("text", "toxic", "coalesce(weight, 1d) AS weight")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, characters: Broadcast, max_examples: int) -> DataFrame:
-    """The restored `text` and the label `toxic` of the distinct texts in the sample."""
+    """The restored `text`, the label `toxic` and the `weight` of the distinct texts in the sample."""
 
     def restored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             texts = as_texts(*restore(batch["text"], characters.value))
-            yield pa.record_batch({"text": texts, "toxic": batch["toxic"]})
+            yield pa.record_batch({"text": texts, "toxic": batch["toxic"], "weight": batch["weight"]})
 
     known = labels.selectExpr("doc_id", "CAST(toxic AS boolean) AS toxic").dropna().distinct()
     sample = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_examples)
     texts = id_and_text(docs).join(F.broadcast(sample), "doc_id").groupBy("text").agg(F.max("toxic").alias("toxic"))
-    return materialize(texts.mapInArrow(restored, "text string, toxic boolean"))
+    return materialize(_weighted(texts).mapInArrow(restored, "text string, toxic boolean, weight double"))
+
 
+def _candidates(examples: DataFrame, base_rate: float) -> pa.Table:
+    """All features (`key`) whose share of toxic texts exceeds `base_rate` significantly.
 
-def _candidates(examples: DataFrame, base_rate: float, max_cues: int) -> pa.Table:
-    """The features (`key`, `uses`) whose share of toxic texts exceeds `base_rate` most significantly."""
+    Their `toxic` texts and their `uses` are counted by weight, and `mentions` is the plain number of those texts.
+    """
+    names = "texts", "toxic", "uses", "mentions"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _COUNTING_BYTES):
             owners, features = _features(*code_points(batch["text"]))
             keys, codes = dictionary(features)
             owners, codes, uses = pair_counts(owners, codes)
-            weights = None, batch["toxic"].to_numpy(zero_copy_only=False)[owners], uses
-            sums = (np.bincount(codes, weight).astype(np.int64) for weight in weights)
-            yield pa.record_batch([keys.view(np.int64), *sums], ["key", "texts", "toxic", "uses"])
+            weight, toxic = (batch[name].to_numpy(zero_copy_only=False)[owners] for name in ("weight", "toxic"))
+            sums = (np.bincount(codes, part).astype(float) for part in (weight, weight * toxic, weight * uses, toxic))
+            yield pa.record_batch([keys.view(np.int64), *sums], ["key", *names])
 
-    counted = examples.mapInArrow(count, "key bigint, texts bigint, toxic bigint, uses bigint")
-    totals = counted.groupBy("key").agg(*exprs(*(f"sum({name}) AS {name}" for name in ("texts", "toxic", "uses"))))
+    counted = examples.mapInArrow(count, "key bigint, texts double, toxic double, uses double, mentions double")
+    # Rounded, the weights of a class add up to exactly 1.
+    totals = counted.groupBy("key").agg(*exprs(*(f"rint(sum({name}) * 1e9) / 1e9 AS {name}" for name in names)))
     share = F.col("toxic") / F.col("texts")
     against = F.coalesce(F.log((1 - share) / (1 - base_rate)), F.lit(0.0))
     evidence = F.col("texts") * (share * F.log(share / base_rate) + (1 - share) * against)
     # A cue at least halves the chance that a text is harmless.
     likely = (F.col("toxic") >= _LEAST_TEXTS) & (share >= (1 + base_rate) / 2) & (evidence >= _LEAST_EVIDENCE)
-    return totals.where(likely).orderBy(evidence.desc(), "key").limit(max_cues).select("key", "uses").toArrow()
+    return totals.where(likely).drop("texts").toArrow()
 
 
-def _fit_cues(examples: DataFrame, max_cues: int) -> Cues:
-    n_texts, n_toxic = examples.selectExpr("count(*)", "count_if(toxic)").first()
-    candidates = _candidates(examples, (n_toxic + 0.5) / (n_texts + 1), max_cues)
-    order = candidates["key"].to_numpy().view(np.uint64).argsort()
-    keys, uses = candidates["key"].to_numpy().view(np.uint64)[order], candidates["uses"].to_numpy()[order]
+def _fit_cues(examples: DataFrame, held_mentions: int) -> Cues:
+    weights = "weight", "if(toxic, weight, 0)"
+    n_texts, n_toxic = examples.selectExpr(*(f"rint(coalesce(sum({weight}), 0))" for weight in weights)).first()
+    candidates = _candidates(examples, (n_toxic + 0.5) / (n_texts + 1))
+    candidates = candidates.take(candidates["key"].to_numpy().view(np.uint64).argsort())
+    keys = candidates["key"].to_numpy().view(np.uint64)
+    spread, uses, n_mentions = (candidates[name].to_numpy() for name in ("toxic", "uses", "mentions"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             owners, *found = _occurrences(*code_points(batch["text"]), keys)
             offsets = offsets_of(np.bincount(owners, minlength=len(batch)))
             lists = [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in found]
-            yield pa.record_batch(lists, ["cues", "counts"])
+            yield pa.record_batch([*lists, batch["weight"]], ["cues", "counts", "weight"])
 
-    toxic = examples.where("toxic").mapInArrow(describe, "cues array<int>, counts array<int>").toArrow()
-    cues, counts = (toxic[name].combine_chunks() for name in ("cues", "counts"))
-    texts = cues.value_parent_indices().to_numpy()
-    chances, leak = fit_chances(texts, cues.flatten().to_numpy(), counts.flatten().to_numpy(), uses, n_toxic, n_texts)
+    mentions = examples.where("toxic").mapInArrow(describe, "cues array<int>, counts array<int>, weight double")
+    chances, leak = fit_chances(_summing(mentions, n_mentions.sum() <= held_mentions), spread, uses, n_toxic, n_texts)
     return Cues(keys[chances > 0], -np.log1p(-chances[chances > 0]), -np.log1p(-leak))
 
 
@@ -158,17 +198,18 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_cues: int = 4096
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 100_000, held_mentions: int = 2**23
     ) -> "ToxicityModel":
         """Learn the characters from all `docs` (`doc_id`, `text`), and the cues from `labels` (`doc_id`, `toxic`).
 
-        The cues are fitted on at most `max_examples` labelled documents, chosen by a hash of their ids, and among at
-        most `max_cues` candidates. Together they bound what is broadcast and collected. Labels with a null are
-        ignored. Equal texts are one example, which is toxic if any of their labels says so. Without any example
-        every text scores 0.5.
+        The cues are fitted on at most `max_examples` labelled documents, chosen by a hash of their ids, and among all
+        candidates. If the toxic texts mention those more than `held_mentions` times, Spark sums each step of the fit,
+        with the same result. Labels with a null are ignored. Equal texts are one example, which is toxic if any of
+        their labels says so, and near copies with the same label count as one. Without any example every text
+        scores 0.5.
         """
         characters = docs.sparkSession.sparkContext.broadcast(character_model(docs))
-        return cls(characters, _fit_cues(_examples(docs, labels, characters, max_examples), max_cues))
+        return cls(characters, _fit_cues(_examples(docs, labels, characters, max_examples), held_mentions))
 
     def _of_restored(self, kind: str, finish) -> Column:
         characters = self.characters

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shortlist.llm import deobfuscation, jobs
+from shortlist.llm import deobfuscation, jobs, toxicity
 from shortlist.llm.toxicity import THRESHOLD, ToxicityModel
 from tests.llm.corpus import frame, odd_documents, prose, vocabulary
 
@@ -78,6 +78,31 @@ def test_the_filter_keeps_odd_rows_with_all_their_columns(spark, model):
     assert kept.columns == docs.columns and kept.count() == len(odd_documents()) + 1
 
 
+def test_long_toxic_near_copies_do_not_crowd_out_a_rarer_insult(spark):
+    draw, long = random.Random(0), vocabulary(5000, syllables="ba de fi go hu ja ke ly")
+    rows = [(f"{' '.join(long)} dimwit {word}", 1) for word in WORDS[:30]]
+    rows += [(f"{prose(draw, WORDS, 20)} {insult}", 1) for insult in ("dimwit", "toerag") * 8]
+    rows += [(prose(draw, WORDS, 20), 0) for _ in range(300)]
+    texts, labels = (list(enumerate(column)) for column in zip(*rows))
+    model = ToxicityModel.fit(frame(spark, texts), frame(spark, labels, LABELS))
+    rare, common, ordinary = read(spark, model, ["toerag", "dimwit", " ".join(long)])
+    assert min(rare.p, common.p) >= THRESHOLD and ordinary.p < 0.1
+
+
+def test_every_feature_with_enough_evidence_is_a_candidate(spark):
+    long = " ".join(vocabulary(5000))
+    rows = [(long, True, 1.0)] * 5 + [("harmless", False, 1.0)] * 100
+    examples = spark.createDataFrame(rows, "text string, toxic boolean, weight double")
+    assert len(toxicity._candidates(examples, 0.05)) > 5000
+
+
+def test_a_step_of_the_fit_has_the_same_sums_in_spark_as_in_memory(spark):
+    rows = [([0, 2], [1, 3], 1.0), ([], [], 0.5), ([2], [2], 0.25)] * 3
+    mentions = spark.createDataFrame(rows, "cues array<int>, counts array<int>, weight double")
+    held, summed = (toxicity._summing(mentions, collect)(np.array([0.5, 0.1, 0.2]), 0.01) for collect in (True, False))
+    assert summed == pytest.approx(held) and held[0] == pytest.approx(3 / (1 - 0.99 * 0.5 * 0.8**3))
+
+
 def test_viterbi_finds_the_best_of_all_paths():
     draw = np.random.default_rng(0)
     language = deobfuscation.smoothed_model(draw.poisson(0.5, 32**4))
