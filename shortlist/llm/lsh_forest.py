@@ -2,8 +2,8 @@
 
 In each tree a text has a label of eight MinHash digits, a byte each. Sorted by label, a tree is a prefix trie in
 which the texts under a branch lie side by side. The search starts with the texts whose labels are equal, and shortens
-the prefix that must match, in all trees at once, until the pairs found show that the target recall is reached.
-Those candidates are then verified on their shingles, so no link is false.
+the prefix that must match, in all trees at once, until even a pair at the threshold is found with the target recall,
+whatever else the corpus holds. Those candidates are then verified on their shingles, so no link is false.
 
 A pair is handled only where its longest match is, in the first tree that has it, and is never a row of a table. A
 crowded branch is cut into tiles of bounded size. Equal texts are one node, but n different near copies of one text
@@ -11,7 +11,6 @@ have n * n links to count, and take time accordingly.
 """
 
 import hashlib
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,8 +40,6 @@ from shortlist.llm.words import chain, dictionary, is_visible, scramble, word_fi
 from shortlist.operators.joins import lookup, restrict
 from shortlist.sources.storage import materialize
 
-logger = logging.getLogger(__name__)
-
 FULL_DEPTH = 8
 
 _PAIRS_AT_ONCE = 2**12
@@ -61,7 +58,7 @@ _DEVIATIONS = 6
 class ForestSettings:
     """Texts are linked if the Jaccard similarity of their sets of `shingle_words` words reaches `threshold`.
 
-    `recall` is the share of such pairs to be found. A task holds two blocks of a branch at a time, each of about
+    `recall` is each such pair's least chance to be found. A task holds two blocks of a branch at a time, each of about
     `block_texts` texts and `block_words` words at most; these two do not change the result.
     """
 
@@ -85,16 +82,6 @@ class ForestSettings:
         """The depth at which the recall is reached even if every pair lies at the threshold."""
         return max(depth for depth in range(1, FULL_DEPTH + 1) if self.chance(self.threshold, depth) >= self.recall)
 
-    def estimated_recall(self, census: np.ndarray, depth: int) -> float:
-        """From the number of pairs found so far with 0, 1, 2, ... equal digits.
-
-        A pair that had the chance p to be found stands for 1 / p pairs. One more pair at the threshold is always
-        assumed, so that a corpus with few pairs does not end the search by luck.
-        """
-        similarities = np.append(np.linspace(0, 1, len(census)), self.threshold)
-        found = np.append(census, 1)[similarities >= self.threshold]
-        return found.sum() / (found / self.chance(similarities[similarities >= self.threshold], depth)).sum()
-
 
 def _shingles(words: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The fingerprints of all shingles, and their number in each text. A text shorter than a shingle is one."""
@@ -150,8 +137,8 @@ def _branch_tiles(forest: DataFrame, depth: int, settings: ForestSettings) -> Da
     return tiles.selectExpr(*place, f"{depth} AS depth", "tree", "node", "labels", "blocks")
 
 
-def _candidates(tiles: pa.RecordBatch, settings: ForestSettings) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The pairs that these tiles answer for, a portion at a time: two positions and the number of equal digits."""
+def _candidates(tiles: pa.RecordBatch, settings: ForestSettings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs that these tiles answer for, by their positions and a portion at a time."""
     tile, side, depth, tree = (tiles[column].to_numpy() for column in ("tile", "side", "depth", "tree"))
     labels = to_matrix(tiles["labels"], np.int64).view(np.uint64)
     runs = run_offsets(tile, side), run_offsets(tile)
@@ -169,11 +156,11 @@ def _candidates(tiles: pa.RecordBatch, settings: ForestSettings) -> Iterator[tup
         own = np.flatnonzero((first_tree == tree[left]) & (differences.min(axis=1) >= bounds[left] >> 8))
         equal = (differences[own].view(np.uint8) == 0).sum(axis=1)
         close = equal >= needed
-        yield left[own[close]], right[own[close]], equal[close]
+        yield left[own[close]], right[own[close]]
 
 
 def _screen(tiles: DataFrame, settings: ForestSettings) -> DataFrame:
-    """The members with a candidate in their tile. The first of each batch carries the `census` of its pairs.
+    """The members with a candidate in their tile.
 
     A group of near copies fills much the same branch in many trees. Uncut branches with the same least member are
     therefore verified together, as one `unit` of at most a block per tree, and their texts travel once.
@@ -182,33 +169,24 @@ def _screen(tiles: DataFrame, settings: ForestSettings) -> DataFrame:
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "tile"):
-            paired, census = np.zeros(len(batch), bool), np.zeros(settings.trees * FULL_DEPTH + 1, np.int64)
-            for left, right, equal in _candidates(batch, settings):
+            paired = np.zeros(len(batch), bool)
+            for left, right in _candidates(batch, settings):
                 paired[left] = paired[right] = True
-                census += np.bincount(equal, minlength=len(census))
             if paired.any():
                 members = batch.filter(paired)
                 tile, node, blocks = (members[column].to_numpy() for column in ("tile", "node", "blocks"))
                 offsets = run_offsets(tile)
                 units = np.where(blocks > 1, tile, np.repeat(np.minimum.reduceat(node, offsets[:-1]), np.diff(offsets)))
-                once = pa.array([census] + [None] * (len(members) - 1))
-                yield members.select(columns).append_column("unit", pa.array(units)).append_column("census", once)
+                yield members.select(columns).append_column("unit", pa.array(units))
 
-    schema = "tile bigint, side bigint, depth int, tree int, node bigint, unit bigint, census array<bigint>"
+    schema = "tile bigint, side bigint, depth int, tree int, node bigint, unit bigint"
     return materialize(tiles.repartition("tile").sortWithinPartitions("tile", "side").mapInArrow(screen, schema))
 
 
 def _search(forest: DataFrame, settings: ForestSettings) -> DataFrame:
-    found, census = [], np.zeros(settings.trees * FULL_DEPTH + 1)
-    for depth in range(FULL_DEPTH, settings.least_depth - 1, -1):
-        found.append(_screen(_branch_tiles(forest, depth, settings), settings))
-        for equal, pairs in found[-1].select(F.posexplode("census")).groupBy("pos").sum("col").collect():
-            census[equal] += pairs
-        recall = settings.estimated_recall(census, depth)
-        logger.info("LSH forest: %d candidates down to depth %d, estimated recall %.7f", census.sum(), depth, recall)
-        if recall >= settings.recall:
-            break
-    return reduce(DataFrame.unionByName, found).drop("census")
+    depths = range(FULL_DEPTH, settings.least_depth - 1, -1)
+    found = (_screen(_branch_tiles(forest, depth, settings), settings) for depth in depths)
+    return reduce(DataFrame.unionByName, found)
 
 
 def _verify_units(members: pa.RecordBatch, settings: ForestSettings) -> pa.RecordBatch:
@@ -222,7 +200,7 @@ def _verify_units(members: pa.RecordBatch, settings: ForestSettings) -> pa.Recor
     owners, codes, _ = pair_counts(owners_of(counts), codes)
     offsets = run_offsets(owners)
     sizes, marked, summary = np.diff(offsets), np.zeros(len(distinct), np.int32), LinkSummary(members)
-    for left, right, _ in _candidates(tiles, settings):
+    for left, right in _candidates(tiles, settings):
         left, right, common = member[left], member[right], np.zeros(len(left))
         for start, stop in pairwise(run_offsets(left)):
             own, others = codes[offsets[left[start]] : offsets[left[start] + 1]], right[start:stop]

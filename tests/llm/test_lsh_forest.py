@@ -1,8 +1,6 @@
-import logging
 import random
 from itertools import combinations
 
-import numpy as np
 import pytest
 
 from shortlist.llm import jobs, statements
@@ -50,21 +48,28 @@ def test_the_join_equals_brute_force_when_crowded_branches_are_tiled(spark, like
     assert all(row.doc_id == row.class_id for row in kept)
 
 
-def test_close_copies_end_the_search_early_and_one_of_each_stays(spark, caplog):
+def test_one_of_each_class_of_close_copies_stays(spark):
     draw = random.Random(0)
     originals = [prose(draw, WORDS, 300) for _ in range(400)]
     docs = frame(spark, list(enumerate(originals + [edited(draw, text, 1) for text in originals])) * 2)
-    with caplog.at_level(logging.INFO, "shortlist.llm"):
-        kept = drop_near_duplicates(docs)
+    kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sorted(row.doc_id for row in kept.collect()) == list(range(400))
-    assert "depth 8" in caplog.text and "depth 7" not in caplog.text
 
 
-def test_pairs_at_the_threshold_or_none_at_all_need_the_least_depth():
-    settings, census = ForestSettings(), np.zeros(257)
-    for census[206] in (0, 1000):
-        reached = [depth for depth in range(1, 9) if settings.estimated_recall(census, depth) >= settings.recall]
-        assert max(reached) == settings.least_depth == 5
+def test_pairs_at_the_threshold_are_found_beside_a_large_group_of_close_copies(spark):
+    draw = random.Random(0)
+    hot, longer = prose(draw, WORDS, 100), [draw.sample(WORDS, 14) for _ in range(2000)]
+    # Twelve of fourteen words have eight of their ten shingles.
+    texts = [" ".join(words[:length]) for words in longer for length in (12, 14)]
+    texts += [f"{hot} {word}" for word in WORDS[:1500]]
+    classes = sorted(near_duplicate_classes(frame(spark, list(enumerate(texts)))).collect())
+    assert [row.n_links for row in classes] == [1] * 4000 + [1499] * 1500
+
+
+def test_pairs_at_the_threshold_need_the_least_depth():
+    settings = ForestSettings()
+    reached = [depth for depth in range(1, 9) if 1 - (1 - 0.8**depth) ** 32 >= settings.recall]
+    assert max(reached) == settings.least_depth == 5
     with pytest.raises(ValueError, match="no search"):
         ForestSettings(trees=1)
 
