@@ -38,16 +38,15 @@ _CELLS_AT_ONCE, _POSTINGS_AT_ONCE = 2**21, 2**17
 
 @dataclass(frozen=True)
 class TermStatistics:
-    """The sorted `terms` that more than `floor` documents have, and in how many each occurs."""
+    """Of the terms to be indexed, the sorted ones that several documents of the corpus have, and how many do."""
 
     n_documents: int
     mean_size: float
     terms: np.ndarray
     frequencies: np.ndarray
-    floor: int
 
     def idf(self, terms: np.ndarray) -> np.ndarray:
-        frequencies = np.full(len(terms), self.floor)
+        frequencies = np.ones(len(terms), np.int64)
         found, places = find(self.terms, terms)
         frequencies[found] = self.frequencies[places]
         return np.log1p((self.n_documents - frequencies + 0.5) / (frequencies + 0.5))
@@ -108,16 +107,18 @@ class IndexShard:
 
     def as_row(self) -> dict:
         """The index without its texts, in the columns of `SCHEMA`."""
-        return {"size": self.size} | {name: getattr(self, name).astype(to).tobytes() for name, to in self._ARRAYS.items()}
+        arrays = {name: getattr(self, name).astype(kind).tobytes() for name, kind in self._ARRAYS.items()}
+        return {"size": self.size} | arrays
 
     @classmethod
     def from_row(cls, row: dict) -> "IndexShard":
         shard = cls.__new__(cls)
-        vars(shard).update({name: np.frombuffer(row[name], kind) for name, kind in cls._ARRAYS.items()}, size=row["size"])
+        arrays = {name: np.frombuffer(row[name], kind) for name, kind in cls._ARRAYS.items()}
+        vars(shard).update(arrays, size=row["size"])
         return shard
 
     def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
-        """The `unused` documents that match one of the shard's texts with their scores, best first and then in order."""
+        """The `unused` documents that match the text `seed` with their scores, best first and then in order."""
         terms = np.searchsorted(self.terms, invert(self._texts[seed : seed + 1])[0])
         postings, _ = _entries(self.offsets, terms)
         scores = np.bincount(self.documents[postings], self.weights[postings], self.size) * unused * _UNIT

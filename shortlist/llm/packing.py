@@ -22,6 +22,7 @@ from shortlist.llm.batches import binary_array, each_group, find, offsets_of, ro
 from shortlist.llm.bm25 import MOST_SHARD_BYTES, IndexShard, Queries, TermStatistics, best_matches, invert
 from shortlist.llm.tables import broadcast_model, id_and_text
 from shortlist.llm.tokens import TokenEncoder, Vocabulary
+from shortlist.operators.joins import lookup
 from shortlist.sources.storage import materialize
 
 # A pass asks for this many neighbours of each seed at first, and never for more than so many in all.
@@ -47,14 +48,10 @@ class PackingSettings:
     An index shard covers about `shard_bytes` of text, and one task places the last `task_bytes`; both are 32 MB at
     most. A corpus that fits that task is one chain. A larger one has another for every further `chain_bytes`, up to
     `max_chains`. More chains need fewer passes, and leave more sequences that are not full.
-
-    The corpus's term frequencies are broadcast, so a term with less than one in `max_terms` of all postings weighs as
-    if it had that many.
     """
 
     window: int = 2048
     end_id: int = 1
-    max_terms: int = 2**21
     shard_bytes: int = 2**22
     task_bytes: int = MOST_SHARD_BYTES
     chain_bytes: int = 2**19
@@ -188,42 +185,40 @@ def _measures(documents: DataFrame, vocabulary: Broadcast) -> list[np.ndarray]:
     return [column.to_numpy() for column in measured.toArrow().sort_by("key").columns]
 
 
-def _term_counts(documents: DataFrame, batch_bytes: int) -> DataFrame:
-    """For every `term` that several documents have, the number of its `documents`."""
+def _shard_terms(documents: DataFrame) -> DataFrame:
+    """For every `term` of every `shard`, the number of its `documents` there."""
 
-    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        terms, n_postings, _, _ = invert(batch["text"])
-        return pa.record_batch({"term": terms.view(np.int64), "documents": n_postings})
+    def count(own: pa.Table) -> pa.Table:
+        terms, n_postings, _, _ = invert(own["text"].combine_chunks())
+        shard = pa.repeat(own["shard"][0], len(terms))
+        return pa.table({"shard": shard, "term": terms.view(np.int64), "documents": n_postings})
 
-    schema = "term bigint, documents bigint"
-    counted = documents.select("text").mapInArrow(lambda batches: map(count, slices(batches, "text", batch_bytes)), schema)
-    return materialize(counted.groupBy("term").agg(F.sum("documents").alias("documents")).where("documents > 1"))
+    shards = documents.select("shard", "text").groupBy("shard")
+    return shards.applyInArrow(count, "shard int, term bigint, documents bigint")
 
 
 class _Corpus:
     """The statistics of all distinct `documents`, with which any of them can be indexed."""
 
-    def __init__(self, documents: DataFrame, sizes: np.ndarray, settings: PackingSettings):
-        counts = _term_counts(documents, 2 * settings.shard_bytes)
-        floor = 1 + counts.selectExpr("coalesce(sum(documents), 0)").first()[0] // settings.max_terms
-        frequent = counts.where(F.col("documents") > floor).toArrow()
-        terms, frequencies = frequent["term"].to_numpy().view(np.uint64), frequent["documents"].to_numpy()
-        statistics = TermStatistics(len(sizes), sizes.mean(), np.sort(terms), frequencies[terms.argsort()], floor)
-        self._statistics = broadcast_model(documents.sparkSession, statistics)
+    def __init__(self, documents: DataFrame, sizes: np.ndarray):
+        counts = _shard_terms(documents).groupBy("term").agg(F.sum("documents").alias("documents"))
+        self._counts, self._totals = materialize(counts.where("documents > 1")), (len(sizes), sizes.mean())
 
     def each_index(self, documents: DataFrame, use: Callable, schema: str) -> DataFrame:
         """The tables that `use` makes of the number, the index and the statistics of each `shard` of `documents`."""
-        statistics = self._statistics
+        totals, counted = self._totals, lookup(_shard_terms(documents).drop("documents"), self._counts, "term")
 
-        def apply(own: pa.Table) -> pa.Table:
-            return use(own["shard"][0].as_py(), IndexShard(_texts_by_key(own), statistics.value), statistics.value)
+        def apply(own: pa.Table, counts: pa.Table) -> pa.Table:
+            terms, frequencies = counts["term"].to_numpy().view(np.uint64), counts["documents"].to_numpy()
+            statistics = TermStatistics(*totals, np.sort(terms), frequencies[terms.argsort()])
+            return use(own["shard"][0].as_py(), IndexShard(_texts_by_key(own), statistics), statistics)
 
-        return documents.groupBy("shard").applyInArrow(apply, schema)
+        return documents.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(apply, schema)
 
 
 def _stored_shard(number: int, shard: IndexShard, statistics: TermStatistics) -> pa.Table:
     """One row, with a byte for each document that tells whether it `shares` a term with any other."""
-    common = np.full(len(shard.terms), statistics.floor > 1)
+    common = np.zeros(len(shard.terms), bool)
     common[find(statistics.terms, shard.terms)[0]] = True
     shares = np.bincount(shard.documents[np.repeat(common, np.diff(shard.offsets))], minlength=shard.size) > 0
     return pa.Table.from_pylist([{"shard": number, "shares": shares.tobytes()} | shard.as_row()])
@@ -257,7 +252,8 @@ def _place_across_shards(
     """Extend all chains pass by pass, until the documents that are left fit one task."""
     if sizes.sum() <= task_bytes:
         return
-    index = materialize(corpus.each_index(documents, _stored_shard, f"shard bigint, shares binary, {IndexShard.SCHEMA}"))
+    schema = f"shard bigint, shares binary, {IndexShard.SCHEMA}"
+    index = materialize(corpus.each_index(documents, _stored_shard, schema))
     shares = index.select("shard", "shares").toArrow().sort_by("shard")["shares"]
     chains.shares, depth = np.frombuffer(b"".join(shares.to_pylist()), bool), _FIRST_DEPTH
     while sizes[chains.left > 0].sum() > task_bytes:
@@ -305,7 +301,7 @@ def pack_related(
     keys, lengths, copies, sizes = _measures(documents, vocabulary)
     if not len(keys):
         return spark.createDataFrame([], _PIECES)
-    corpus, n_chains = _Corpus(documents, sizes, settings), settings.chains(int(sizes @ copies))
+    corpus, n_chains = _Corpus(documents, sizes), settings.chains(int(sizes @ copies))
     chains = _Chains(keys, lengths, copies, np.ones(len(keys), bool), n_chains, settings.window)
     early = pa.Table.from_batches(_place_across_shards(documents, corpus, chains, sizes, settings.task_bytes), _PLACES)
     places = _place_remainder(documents, corpus, chains.remainder())

@@ -76,7 +76,7 @@ def test_neighbours_are_the_unused_documents_by_their_bm25_score():
     texts = ["red fox", "red red hen", "fox red", "blue", "fox fox fox den", "red"]
     frequencies = {"red": 40, "fox": 5}
     terms = index_terms(pa.array(["RED!", "", "(Fox"]))[0]
-    statistics = TermStatistics(100, 40.0, np.sort(terms), np.array([40, 5])[terms.argsort()], floor=1)
+    statistics = TermStatistics(100, 40.0, np.sort(terms), np.array([40, 5])[terms.argsort()])
 
     def bm25(words: list[str]) -> float:
         idf = {term: np.log(1 + (100 - n + 0.5) / (n + 0.5)) for term, n in frequencies.items()}
@@ -154,6 +154,14 @@ def test_every_seed_gets_its_best_unused_neighbours_of_the_whole_corpus(spark):
     assert not unused
 
 
+def test_rare_terms_have_their_exact_frequency_among_millions_of_postings(spark):
+    common = " ".join(np.base_repr(number, 36) for number in range(36**3, 36**3 + 2**16))
+    texts = [f"{common} pair{id // 2:02}" for id in range(66)]
+    pieces = pack_related(frame(spark, list(enumerate(texts)))).where("start = 0").select("similarity").collect()
+    everywhere, twice = (np.log(1 + (66 - n + 0.5) / (n + 0.5)) for n in (66, 2))
+    assert max(piece.similarity for piece in pieces) == pytest.approx(2**16 * everywhere + twice, abs=0.01)
+
+
 def test_the_job_gives_the_checksum_of_every_piece(spark, corpus_dir, corpus_database):
     texts = corpus_database.sql("SELECT doc_id, text FROM documents").fetchall()
     ids = {id: np.array([*ids_of(text), 1], "<u4") for id, text in texts}
