@@ -2,10 +2,14 @@
 
 A word that some language knows scores its log frequency in each. Any other word scores the mean log frequency of
 its known character n-grams, of the greatest length at which it has any. A text's scores are the sums over its words.
+
+Profiles that fit a broadcast are searched in the tasks. Of larger ones the tasks get the frequent words, and all other
+words are scored by joins, with the same result.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.batches import find, offsets_of, owners_of, ranges, run_offsets, slices
+from shortlist.llm.batches import find, offsets_of, owners_of, pair_counts, ranges, run_offsets, slices
+from shortlist.llm.links import numbered
 from shortlist.llm.tables import broadcast_model, id_and_text
 from shortlist.llm.words import Words, code_points, dictionary, is_letter
-from shortlist.operators.joins import lookup
+from shortlist.operators.joins import exclude, lookup, restrict
 from shortlist.sources.storage import materialize
 
 UNDETERMINED = "und"
@@ -30,11 +35,11 @@ _WORD = 0
 _UNKNOWN_SHARE = 0.1
 
 
-def language_profiles(docs: DataFrame, min_frequency: float = 1e-6) -> DataFrame:
+def language_profiles(docs: DataFrame) -> DataFrame:
     """The `frequency` of each `gram` among those of its `lang` and `length`, counted over all `docs` (`text`, `lang`).
 
-    A word has a space on either side, which its n-grams include. Grams rarer than `min_frequency` are left to the
-    shorter ones. Documents with a null language or text teach nothing, and repeated ones count each time.
+    A word has a space on either side, which its n-grams include. Documents with a null language or text teach
+    nothing, and repeated ones count each time.
     """
     found = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0)).alias("word")
     counted = docs.where("lang IS NOT NULL").select("lang", found).groupBy("lang", "word").count()
@@ -45,7 +50,7 @@ def language_profiles(docs: DataFrame, min_frequency: float = 1e-6) -> DataFrame
     counts = words.unionByName(materialize(grams.withColumnRenamed("sum(count)", "count")))
     totals = materialize(counts.groupBy("lang", "length").agg(F.sum("count").alias("total")))
     shares = lookup(counts, totals, ["lang", "length"]).withColumn("frequency", F.col("count") / F.col("total"))
-    return shares.where(F.col("frequency") >= min_frequency).select("lang", "length", "gram", "frequency")
+    return shares.select("lang", "length", "gram", "frequency")
 
 
 @dataclass(frozen=True)
@@ -78,16 +83,19 @@ class _Table:
         return known == 0
 
 
+def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one example of each distinct word, and for every word which of them it is."""
+    distinct, codes = dictionary(words.fingerprints())
+    examples = np.empty(len(distinct), np.intp)
+    examples[codes] = np.arange(len(codes))
+    return examples, codes
+
+
 class _Identifier:
     """The profiles in the form that tasks search. A gain is a log frequency above that of something unknown."""
 
-    def __init__(self, profiles: pa.Table):
-        names = pc.unique(profiles["lang"]).sort()
-        frequencies = profiles["frequency"].to_numpy()
-        gains = np.log(frequencies / (_UNKNOWN_SHARE * frequencies.min(initial=1))).astype(np.float32)
-        entries = profiles.append_column("language", pc.index_in(profiles["lang"], names))
-        entries = entries.append_column("gain", [gains])
-        self.languages = names.to_pylist()
+    def __init__(self, entries: pa.Table, languages: list[str]):
+        self.languages = languages
         self.tables = [_Table.of(entries.filter(pc.equal(entries["length"], n))) for n in range(LONGEST_GRAM + 1)]
 
     def _word_scores(self, words: Words, chosen: np.ndarray) -> np.ndarray:
@@ -106,29 +114,90 @@ class _Identifier:
         words = Words(*code_points(texts), is_letter)
         worded = np.flatnonzero(words.counts)
         if self.languages and len(worded):
-            distinct, codes = dictionary(words.fingerprints())
-            examples = np.empty(len(distinct), np.intp)
-            examples[codes] = np.arange(len(codes))
+            examples, codes = _distinct(words)
             sums = np.add.reduceat(self._word_scores(words, examples)[codes], offsets_of(words.counts)[worded])
             names[worded] = np.array(self.languages, object)[sums.argmax(axis=1)]
             confidence[worded] = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
         return np.where(lettered, names, UNDETERMINED), confidence * lettered
 
-
-def identify_languages(docs: DataFrame, profiles: DataFrame, max_entries: int = 2**21) -> DataFrame:
+    def split(self, texts: pa.Array) -> list[pa.Array]:
+        """For each text: the scores of its listed words in all languages, its other words, and their counts."""
+        words = Words(*code_points(texts), is_letter)
+        (examples, codes), worded = _distinct(words), np.flatnonzero(words.counts)
+        scores, sums = (np.zeros((len(rows), len(self.languages))) for rows in (examples, texts))
+        padded = words.fingerprints(words.starts[examples] - 1, words.ends[examples] + 1)
+        unlisted = self.tables[_WORD].score(padded, np.arange(len(examples)), scores)[codes]
+        sums[worded] = np.add.reduceat(scores[codes], offsets_of(words.counts)[worded])
+        owners, others, counts = pair_counts(owners_of(words.counts)[unlisted], codes[unlisted])
+        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
+        return [
+            pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(self.languages), sums.ravel()),
+            pa.ListArray.from_arrays(offsets, pa.array(words.spelled(examples[others]), pa.string())),
+            pa.ListArray.from_arrays(offsets, counts),
+        ]
+
+
+def _word_gains(words: DataFrame, entries: DataFrame, n_languages: int) -> DataFrame:
+    """Each distinct `word` of which anything is known, with its `gains` in all languages."""
+    sums = [f"sum(if(language = {language}, gain, 0d))" for language in range(n_languages)]
+    means = F.array(*(F.avg(F.col("gains")[language]) for language in range(n_languages))).alias("gains")
+    found = []
+    for length in (_WORD, *range(LONGEST_GRAM, 0, -1)):
+        words = materialize(exclude(words, found[-1], "word") if found else words)
+        grams = words.selectExpr("word", "concat(' ', word, ' ') AS gram")
+        if length != _WORD:
+            grams = grams.withColumn("gram", F.explode(F.regexp_extract_all("gram", F.lit(f"(?=(.{{{length}}}))."), 1)))
+        known = entries.where(F.col("length") == length).groupBy("gram").agg(F.array(*map(F.expr, sums)).alias("gains"))
+        found.append(materialize(lookup(grams, known, "gram").groupBy("word").agg(means)))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _identify_by_joins(texts: DataFrame, entries: DataFrame, languages: list[str], broadcast_entries: int) -> DataFrame:
+    # At most 1 / f words of a language have the frequency f, and each comes with its entries in all languages.
+    words = entries.where(F.col("length") == _WORD)
+    frequent = words.where(F.col("frequency") * broadcast_entries >= len(languages) ** 2).select("gram").distinct()
+    listed = broadcast_model(texts.sparkSession, _Identifier(restrict(words, frequent, "gram").toArrow(), languages))
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            columns = [batch["doc_id"], batch["lettered"], *listed.value.split(batch["text"])]
+            yield pa.record_batch(columns, ["doc_id", "lettered", "sums", "words", "counts"])
+
+    schema = "doc_id bigint, lettered boolean, sums array<double>, words array<string>, counts array<bigint>"
+    rows = numbered(texts.mapInArrow(split, schema))
+    uses = rows.selectExpr("row", "inline(arrays_zip(words, counts)) AS (word, count)")
+    gains = _word_gains(uses.select("word").distinct(), entries, len(languages))
+    more = F.array(*(F.expr(f"sum(count * gains[{language}])") for language in range(len(languages))))
+    joined = rows.join(lookup(uses, gains, "word").groupBy("row").agg(more.alias("more")), "row", "left")
+    summed = joined.withColumn("sums", F.expr("coalesce(zip_with(sums, more, (a, b) -> a + b), sums)"))
+    best = F.element_at(F.lit(languages), F.expr("int(array_position(sums, array_max(sums)))"))
+    return summed.select(
+        "doc_id",
+        F.when(F.col("lettered"), best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.expr("int(lettered) / aggregate(sums, 0d, (total, own) -> total + exp(own - array_max(sums))) AS score"),
+    )
+
+
+def identify_languages(docs: DataFrame, profiles: DataFrame, broadcast_entries: int = 2**21) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): its id, the language `lang_pred` and its probability `score`.
 
-    The `max_entries` most frequent entries of the `profiles` are used, which bounds their broadcast. Ties go to the
+    All entries of the `profiles` are used, and at most `broadcast_entries` of them are broadcast. Ties go to the
     language that sorts first. A text that is null or has no letter is `und` with score 0, and so is any text if the
     profiles are empty. Repeated rows are each answered, no rows give no rows, and other columns are ignored.
     """
-    frequent = profiles.orderBy(F.desc("frequency"), "lang", "length", "gram").limit(max_entries)
-    identifier = broadcast_model(docs.sparkSession, _Identifier(frequent.toArrow()))
+    profiles, texts = materialize(profiles), id_and_text(docs).withColumn("lettered", F.col("text").rlike(r"\p{L}"))
+    facts = "count(*)", "sort_array(collect_set(lang))", "coalesce(min(frequency), 1d)"
+    n_entries, languages, least = profiles.selectExpr(*facts).first()
+    language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    gain = F.log(F.col("frequency") / (_UNKNOWN_SHARE * least))
+    entries = profiles.withColumns({"language": language.cast("int"), "gain": gain.cast("float")}).drop("lang")
+    if n_entries > broadcast_entries:
+        return _identify_by_joins(texts, entries, languages, broadcast_entries)
+    identifier = broadcast_model(docs.sparkSession, _Identifier(entries.toArrow(), languages))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             names, scores = identifier.value.identify(batch["text"], batch["lettered"].to_numpy(zero_copy_only=False))
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 
-    texts = id_and_text(docs).withColumn("lettered", F.col("text").rlike(r"\p{L}"))
     return texts.mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
