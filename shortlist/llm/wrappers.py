@@ -13,7 +13,9 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import groupby
+from math import isqrt
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,8 +50,8 @@ _NEVER_MENUS = HEADINGS | {LINE, "p", "li", "td"}
 # An unnamed sibling continues the article if it usually holds this share of its prose.
 _SIBLING_SHARE = 0.25
 
-# Matching takes quadratic time in the number of siblings, so longer lists are matched a window at a time.
-_WINDOW = 128
+# From this many pairs of siblings on, a matching table is computed a row at a time. The result is the same.
+_MANY_PAIRS = 2**12
 
 
 class Slot:
@@ -118,30 +120,62 @@ def _matching_table(slots: list[Slot], runs: list[_Run], known: dict) -> list[li
     return table
 
 
+def _shape(tree: Slot | _Run) -> tuple:
+    return tree.label, *map(_shape, tree.children)
+
+
+class _LongTable:
+    """The matching table of long lists. Like subtrees are matched once, and most rows are recomputed, not kept."""
+
+    def __init__(self, slots: list[Slot], runs: list[_Run]):
+        kinds = {}
+        self._kinds = np.array([kinds.setdefault(_shape(run), (len(kinds), run))[0] for run in runs])
+        self._slots, self._runs, self._gains = slots, [run for _, run in kinds.values()], {}
+        self._step, self._firsts = isqrt(len(slots)), [np.zeros(len(runs) + 1, np.int32)]
+        for block in range(len(slots) // self._step + 1):
+            self._compute(block)
+            self._firsts.append(self._rows[-1])
+
+    def _compute(self, block: int) -> None:
+        self._start, self._rows = block * self._step, [self._firsts[block]]
+        if len(self._gains) > self._step:
+            self._gains.clear()
+        for slot in self._slots[self._start : self._start + self._step]:
+            if (shape := _shape(slot)) not in self._gains:
+                gains = [_matched(slot, run, {}) if slot.label == run.label else 0 for run in self._runs]
+                self._gains[shape] = np.array(gains, np.int32)
+            row = self._rows[-1].copy()
+            row[1:] = np.maximum(row[1:], row[:-1] + self._gains[shape][self._kinds])
+            self._rows.append(np.maximum.accumulate(row))
+
+    def __getitem__(self, row: int) -> np.ndarray:
+        if not 0 <= row - self._start < len(self._rows):
+            self._compute(row // self._step)
+        return self._rows[row - self._start]
+
+
 def _matched(slot: Slot, run: _Run, known: dict) -> int:
-    """Simple tree matching: the most nodes that can be paired in order and level by level. Known text counts too."""
+    """Simple tree matching: the most nodes that can be paired in order and level by level."""
     if (slot, run) not in known:
-        windows = (slice(start, start + _WINDOW) for start in range(0, len(run.children), _WINDOW))
-        known[slot, run] = [_matching_table(slot.children[part], run.children[part], known) for part in windows]
-    return 1 + any(line.text in slot.lines for line in run.lines) + sum(table[-1][-1] for table in known[slot, run])
+        slots, runs = slot.children, run.children
+        many = len(slots) * len(runs) >= _MANY_PAIRS
+        known[slot, run] = _LongTable(slots, runs) if many else _matching_table(slots, runs, known)
+    return 1 + known[slot, run][len(slot.children)][-1]
 
 
 def _align(slot: Slot, run: _Run, known: dict) -> list[tuple[Slot, _Run]]:
     """Pair `run` and all runs below it with slots. Those that the best matching leaves over get new slots."""
     _matched(slot, run, known)
-    merged, pairs = [], [(slot, run)]
-    for window, table in enumerate(known[slot, run]):
-        slots, runs = (side.children[window * _WINDOW :][:_WINDOW] for side in (slot, run))
-        backwards = []
-        while runs:
-            best = table[len(slots)][len(runs)]
-            if slots and best == table[len(slots) - 1][len(runs)]:
-                backwards.append(slots.pop())
-            else:
-                backwards.append(Slot(runs[-1].label) if best == table[len(slots)][len(runs) - 1] else slots.pop())
-                pairs += _align(backwards[-1], runs.pop(), known)
-        merged += slots + backwards[::-1]
-    slot.children[: len(known[slot, run]) * _WINDOW] = merged
+    table, slots, runs = known[slot, run], [*slot.children], [*run.children]
+    backwards, pairs = [], [(slot, run)]
+    while runs:
+        best, without_run = table[len(slots)][len(runs)], table[len(slots)][len(runs) - 1]
+        if slots and best == table[len(slots) - 1][len(runs)]:
+            backwards.append(slots.pop())
+        else:
+            backwards.append(Slot(runs[-1].label) if best == without_run else slots.pop())
+            pairs += _align(backwards[-1], runs.pop(), known)
+    slot.children = slots + backwards[::-1]
     return pairs
 
 
