@@ -8,7 +8,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -90,9 +90,52 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     Unlike a cache, the table outlives any executor, cuts the lineage, lets each reader skip columns and
     tells the planner its true size.
     """
-    path = new_folder(rows.sparkSession, "intermediate")
-    _temporary.get([]).append((rows.sparkSession, path))
-    return _store(rows, path, partition_by)
+    return _store(rows, _intermediate_folder(rows.sparkSession), partition_by)
+
+
+def _intermediate_folder(spark: SparkSession) -> str:
+    path = new_folder(spark, "intermediate")
+    _temporary.get([]).append((spark, path))
+    return path
+
+
+class Generations:
+    """The states of an iteration, of which only the latest stays in the shared folder."""
+
+    def __init__(self):
+        self._path = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Materialize `rows`, which may read the state before them, and then remove that state."""
+        superseded, self._path = self._path, _intermediate_folder(rows.sparkSession)
+        stored = _store(rows, self._path, ())
+        if superseded:
+            remove_own(rows.sparkSession, superseded)
+        return stored
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark frees a query's shuffle files when it ends instead of at some garbage collection.
+
+    It suits a series of steps that each store their result, and whose shuffles would otherwise pile up.
+    """
+    return session_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
 
 
 def read_or_write(spark: SparkSession, path: str | None, build: Callable[[], DataFrame]) -> DataFrame:
