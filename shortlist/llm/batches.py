@@ -77,6 +77,18 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, limit: int = SLICE_BY
         yield pa.concat_batches(pending)
 
 
+def at_least(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of `n_rows` or a little more, but for the last."""
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= n_rows:
+            yield pa.concat_batches(pending)
+            pending = []
+    if pending:
+        yield pa.concat_batches(pending)
+
+
 def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[Iterator[pa.RecordBatch]]:
     """For each value of the number `key`, by which the rows are sorted, the batches of its rows."""
     parts = (batch[start:stop] for batch in batches for start, stop in pairwise(run_offsets(batch[key].to_numpy())))

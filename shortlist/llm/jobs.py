@@ -1,19 +1,26 @@
 """Jobs that apply the corpus operators to whole tables."""
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shortlist.llm.ball_kmeans import QuantizerSettings, compress_vectors
 from shortlist.llm.digest_index import DigestIndex
+from shortlist.llm.integer_vectors import integer_vectors
 from shortlist.llm.language import identify_languages, language_profiles
 from shortlist.llm.lsh_forest import ForestSettings, near_duplicate_classes
 from shortlist.llm.mixing import mix_sources
 from shortlist.llm.packing import PackingSettings, pack_related
 from shortlist.llm.range_join import embedding_classes
+from shortlist.llm.sentence_pieces import PieceModel, decoded_text, encode_texts
 from shortlist.llm.sharding import assign_shards
 from shortlist.llm.stupid_backoff import BackoffSettings, backoff_scores
 from shortlist.llm.tables import read_table, whole_text
 from shortlist.llm.toxicity import THRESHOLD, ToxicityModel
+from shortlist.llm.va_file import ClusteringSettings, cluster_vectors
 from shortlist.llm.wrappers import extract_main_text
+from shortlist.operators.joins import lookup
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -101,3 +108,57 @@ def packed_pieces(
 ) -> DataFrame:
     """Pack all documents into training sequences of related texts, and list where each piece lies."""
     return piece_checksums(pack_related(read_table(spark, data_dir, "documents"), tokenizer, settings))
+
+
+def embedding_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    dimensions: int = 64,
+    scale: int = 256,
+    settings: ClusteringSettings = ClusteringSettings(),
+) -> DataFrame:
+    """Cluster the embeddings that have `dimensions` components by exact k-means, on a grid of 1 / `scale`.
+
+    A cluster's inertia is the sum of its squared distances. A digest of its centroid tells whether two runs agree.
+    """
+    vectors = integer_vectors(read_table(spark, data_dir, "embeddings"), scale)
+    members, centroids = cluster_vectors(vectors.where(F.size("vector") == dimensions), settings)
+    inertias = members.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    clusters = inertias.join(centroids, "cluster").select(
+        *inertias.columns,
+        members.agg(F.sum("distance")).scalar().alias("inertia"),
+        F.expr("sha2(array_join(centroid::array<string>, ','), 256) AS centroid_sha256"),
+    )
+    return members.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", *clusters.columns[1:])
+
+
+def piece_encodings(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Encode every document with a SentencePiece model and an end id, decode it again, and list digests of both."""
+    model = PieceModel.read(model_path)
+    return encode_texts(read_table(spark, data_dir, "documents"), model, add_eos=True).select(
+        "doc_id",
+        F.expr("bigint(size(ids)) AS n_tokens"),
+        F.expr("sha2(array_join(ids::array<string>, ' '), 256) AS ids_sha256"),
+        F.sha2(decoded_text("ids", model), 256).alias("decoded_sha256"),
+    )
+
+
+def vector_codes(
+    spark: SparkSession, data_dir: str, scale: int = 1024, settings: QuantizerSettings = QuantizerSettings()
+) -> DataFrame:
+    """Compress every embedding, on a grid of 1 / `scale`, to a short code, and sum the error of that by label.
+
+    Rows without a label count as one label. A digest of the codebooks tells whether codes belong together.
+    """
+    vectors = integer_vectors(read_table(spark, data_dir, "embeddings"), scale, "label")
+    coded, codebooks = compress_vectors(vectors, settings)
+    labelled = coded.withColumn("label", F.struct("label"))
+    digits = len(f"{max(255, settings.entries - 1):x}")
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup(labelled, labelled.groupBy("label").agg(F.sum("error").alias("label_error")), "label").selectExpr(
+        "vec_id",
+        f"lower(array_join(transform(codes, code -> lpad(hex(code), {digits}, '0')), '')) AS code",
+        "error",
+        "label_error",
+        f"'{digest}' AS codebooks_sha256",
+    )
