@@ -57,7 +57,7 @@ def _as_lists(queries: pa.RecordBatch, offsets: np.ndarray, ids: pa.Array, dista
     )
 
 
-def _reached_by_k(similarities: np.ndarray, k: int) -> np.ndarray:
+def reached_by_k(similarities: np.ndarray, k: int) -> np.ndarray:
     """For each row a value that at least k entries reach, and few more: the k-th of the maxima of small groups."""
     n_queries, n_items = similarities.shape
     if n_items <= k:
@@ -89,7 +89,7 @@ def _search_batch(
         places = pc.index_in(queries["excluded"].flatten(), ids)
         owners = pc.list_parent_indices(queries["excluded"]).filter(places.is_valid())
         similarities[owners.to_numpy(), places.drop_null().to_numpy()] = -np.inf
-    reach = metric.distance(_reached_by_k(similarities, k))
+    reach = metric.distance(reached_by_k(similarities, k))
     if "bound" in queries.column_names:
         reach = np.fmin(reach, queries["bound"].to_numpy(zero_copy_only=False))
     least = np.maximum(metric.least_similarity(reach), np.finfo(metric.dtype).min).astype(metric.dtype)
