@@ -35,7 +35,7 @@ def value_range(vectors: DataFrame) -> tuple[int, int]:
 def first_vectors(vectors: DataFrame, order: str, count: int) -> np.ndarray:
     """A matrix of the `count` vectors that come first by the SQL `order`. Nulls come last, and ties go by vector."""
     first = vectors.select(F.expr(order).alias("order"), "vector").orderBy(F.asc_nulls_last("order"), "vector")
-    return np.array([row.vector for row in first.limit(count).collect()], np.int64)
+    return np.array(first.limit(count).toArrow()["vector"].to_pylist(), np.int64)
 
 
 def as_integers(vectors: pa.Array) -> np.ndarray:

@@ -34,7 +34,7 @@ _CENTROIDS = "cluster int, centroid array<bigint>"
 class ClusteringSettings:
     """The centroids start as the `n_clusters` vectors with the least SHA-256 of `<seed>:<vec_id>`.
 
-    A dimension has 2 ** `bits` cells, which are placed by `sample_rows` vectors. Both decide only how many full
+    A dimension has 2 ** `bits` cells, placed by at most `sample_rows` vectors. Both decide only how many full
     vectors are fetched, never the result.
     """
 
@@ -158,11 +158,12 @@ def cluster_vectors(
     """
     spark, stored = vectors.sparkSession, materialize(vectors.select("vec_id", "vector").where("size(vector) > 0"))
     least, greatest = value_range(stored)
-    order = f"sha2(concat('{settings.seed}:', vec_id), 256)"
-    sample = first_vectors(stored, order, max(settings.n_clusters, settings.sample_rows))
-    if not len(sample):
+    centroids = first_vectors(stored, f"sha2(concat('{settings.seed}:', vec_id), 256)", settings.n_clusters)
+    if not len(centroids):
         return spark.createDataFrame([], f"{_MEMBERS}, fetched boolean"), spark.createDataFrame([], _CENTROIDS)
-    grid, centroids = Grid.fit(sample, least, greatest, settings.bits), sample[: settings.n_clusters]
+    some = stored.where(F.pmod(F.xxhash64("vec_id"), 1 + stored.count() // settings.sample_rows) == 0)
+    sample = np.array([*centroids, *first_vectors(some, "vec_id", settings.sample_rows)])
+    grid = Grid.fit(sample, least, greatest, settings.bits)
 
     def approximate(vectors: pa.Array) -> pa.Array:
         return grid.encode(as_integers(vectors))
