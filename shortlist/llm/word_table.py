@@ -5,20 +5,22 @@
     result  = each block's layout, filled in with its answers
 
 However frequent a word is, it leaves a block once, and no machine holds more of the table than one partition. A row
-holds all that one block has for one partition, and its answer holds just the values, in the same order.
+holds all that one block has for one partition, and its answer holds just the values, in the same order. Layouts travel
+along through both shuffles, so the texts are read once and nothing is stored.
 """
 
 import math
+import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shortlist.llm.batches import (
     SLICE_BYTES,
@@ -34,7 +36,6 @@ from shortlist.llm.batches import (
 from shortlist.llm.packets import pack_arrays, unpack_arrays
 from shortlist.llm.tables import grouped
 from shortlist.llm.words import chain
-from shortlist.sources.storage import materialize
 
 BLOCK_BYTES = 2**23
 
@@ -80,55 +81,73 @@ def _unpack_lists(packets: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.
 
 
 def _block_rows(block: int, batch: pa.RecordBatch, split: Splitter, n_parts: int) -> pa.RecordBatch:
-    """A row for the block's words in each `part`, and a last one without a part for its layout and its `texts`."""
+    """A row for the block's words in each `part`, and a last one for its layout, which alone has its `texts`."""
     words, counts = coded_words(batch["text"], split)
-    parts, codes = _parts_of(words.dictionary, n_parts), words.indices.to_numpy().astype(np.uint32) + 1
+    uses = np.bincount(words.indices.to_numpy())
+    by_use, ranks = np.argsort(-uses, kind="stable"), np.empty(len(uses), np.uint32)
+    ranks[by_use] = np.arange(1, len(uses) + 1)
+    parts = _parts_of(words.dictionary, n_parts)[by_use]
     order = np.argsort(parts, kind="stable")
-    bounds, dealt = run_offsets(parts[order]), words.dictionary.take(order)
+    bounds, dealt = run_offsets(parts[order]), words.dictionary.take(by_use[order])
     packets = [_pack_lists(*binary_content(dealt[start:stop])) for start, stop in pairwise(bounds)]
-    # A word that occurs for the first time has the next code, which so need not be stored.
-    layout = pack_arrays(codes * (np.diff(np.maximum.accumulate(codes), prepend=0) == 0), parts)
+    # Frequent words have small ranks. Those used once have the last, in order of position, so a 0 is enough for them.
+    layout = pack_arrays((ranks * (uses > 1))[words.indices.to_numpy()], parts)
     texts = batch.drop_columns("text").append_column("n_words", pa.array(counts, pa.int64())).to_struct_array()
     return pa.record_batch(
         {
             "block": np.full(len(bounds), block, np.int64),
-            "part": pa.array([*parts[order[bounds[:-1]]].tolist(), None], pa.int32()),
+            "part": np.int32([*parts[order[bounds[:-1]]], zlib.crc32(block.to_bytes(8)) % n_parts]),
             "packet": [*packets, layout],
             "texts": pa.ListArray.from_arrays([0] * len(bounds) + [len(texts)], texts),
         }
     )
 
 
+def _layouts_and_others(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+    is_layout = pc.list_value_length(rows["texts"]).to_numpy() > 0
+    return rows.filter(is_layout), rows.filter(~is_layout)
+
+
 def _asked(requests: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray]:
     content, offsets, bounds = _unpack_lists(requests["packet"], np.uint8)
     return binary_array(content, offsets).dictionary_encode(), bounds
 
 
-def _answers(requests: pa.Table, values_of: Callable[[pa.Array], pa.ListArray], kind: type) -> pa.Table:
+def _answered(part: pa.Table, values_of: Callable[[pa.Array], pa.ListArray], kind: type) -> pa.Table:
+    layouts, requests = _layouts_and_others(part)
+    if not len(requests):
+        return layouts
     words, bounds = _asked(requests)
     table = values_of(words.dictionary)
     found = (table.take(words.indices[start:stop]) for start, stop in pairwise(bounds))
     packets = [_pack_lists(own.flatten().to_numpy().astype(kind), own.offsets.to_numpy()) for own in found]
-    return requests.select(["block", "part"]).append_column("packet", pa.array(packets, pa.binary()))
+    return pa.concat_tables([layouts, requests.set_column(2, "packet", pa.array(packets, part["packet"].type))])
 
 
 def _filled_in(block: pa.Table, kind: type, finish: Finisher) -> Iterator[pa.RecordBatch]:
-    block = block.sort_by("part")
-    codes, parts = unpack_arrays(block["packet"][-1].as_py(), np.uint32, np.uint32)
-    codes[codes == 0] = np.arange(1, len(parts) + 1)
+    layout, answers = _layouts_and_others(block.sort_by("part"))
+    ranks, parts = unpack_arrays(layout["packet"][0].as_py(), np.uint32, np.uint32)
+    ranks[ranks == 0] = np.arange(ranks.max(initial=0), len(parts)) + 1
     places = np.empty(len(parts) + 1, np.int32)
     places[1 + np.argsort(parts, kind="stable")] = np.arange(len(parts))
-    content, offsets, _ = _unpack_lists(block["packet"][:-1], kind)
-    values, texts = pa.ListArray.from_arrays(offsets, content), block["texts"][-1].values
+    content, offsets, _ = _unpack_lists(answers["packet"], kind)
+    values, texts = pa.ListArray.from_arrays(offsets, content), layout["texts"][0].values
     bounds = offsets_of(texts.field("n_words").to_numpy())
     for some in stretches(np.diff(bounds) + 1, _WORDS_AT_ONCE):
-        own = values.take(places[codes[bounds[some.start] : bounds[some.stop]]])
+        own = values.take(places[ranks[bounds[some.start] : bounds[some.stop]]])
         yield finish(pa.RecordBatch.from_struct_array(texts[some]), own)
 
 
+def _finished(answered: DataFrame, kind: type, finish: Finisher, schema: str) -> DataFrame:
+    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _filled_in(pa.Table.from_batches(batches), kind, finish)
+
+    return answered.groupBy("block").applyInArrow(fill_in, schema)
+
+
 @dataclass(frozen=True)
 class WordBlocks:
-    """The stored blocks of some texts. Storing them fixes the positions, whichever task is repeated later."""
+    """The blocks of some texts, as `rows` for `n_parts` partitions of a table of words."""
 
     rows: DataFrame
     n_parts: int
@@ -136,7 +155,7 @@ class WordBlocks:
     @classmethod
     def of(cls, texts: DataFrame, split: Splitter, block_bytes: int = BLOCK_BYTES) -> "WordBlocks":
         """Cut the non-null `text` of all rows into words. A block has about `block_bytes`, or one longer text."""
-        size = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
+        size = texts.selectExpr("coalesce(sum(octet_length(text) + 16L), 0)").first()[0]
         n_parts = max(1, math.ceil(size / (_BLOCKS_PER_PART * block_bytes)))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,17 +164,8 @@ class WordBlocks:
 
         carried = "".join(f"{name}: {kind}, " for name, kind in texts.drop("text").dtypes)
         schema = f"block bigint, part int, packet binary, texts array<struct<{carried}n_words: bigint>>"
-        return cls(materialize(texts.mapInArrow(cut, schema)), n_parts)
-
-    def _requests(self) -> GroupedData:
-        return grouped(self.rows.where("part IS NOT NULL").drop("texts"), "part", self.n_parts)
-
-    def _finished(self, answers: DataFrame, kind: type, finish: Finisher, schema: str) -> DataFrame:
-        def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _filled_in(pa.Table.from_batches(batches), kind, finish)
-
-        both = self.rows.where("part IS NULL").unionByName(answers, allowMissingColumns=True)
-        return both.groupBy("block").applyInArrow(fill_in, schema)
+        # A task that is repeated may get its rows in another order. Sorted, they make the same blocks again.
+        return cls(texts.sortWithinPartitions(F.xxhash64("text"), *texts.columns).mapInArrow(cut, schema), n_parts)
 
     def words(self) -> DataFrame:
         """Every distinct `word`, with the `part` that it belongs to."""
@@ -164,25 +174,26 @@ class WordBlocks:
             words = _asked(requests)[0].dictionary.cast(pa.string())
             return pa.table({"part": pa.repeat(requests["part"][0], len(words)), "word": words})
 
-        return self._requests().applyInArrow(distinct, "part int, word string")
+        requests = self.rows.where("size(texts) = 0").select("part", "packet")
+        return grouped(requests, "part", self.n_parts).applyInArrow(distinct, "part int, word string")
 
     def join(self, table: DataFrame, kind: type, finish: Finisher, schema: str) -> DataFrame:
         """What `finish` makes of the texts, given the `values` that `table` lists for some of the `words`."""
 
-        def look_up(requests: pa.Table, listed: pa.Table) -> pa.Table:
+        def look_up(part: pa.Table, listed: pa.Table) -> pa.Table:
             def values_of(words: pa.Array) -> pa.ListArray:
                 places = pc.index_in(words, listed["word"].combine_chunks().cast(pa.binary()))
                 return listed["values"].combine_chunks().take(places)
 
-            return _answers(requests, values_of, kind)
+            return _answered(part, values_of, kind)
 
-        both = self._requests().cogroup(grouped(table.select("part", "word", "values"), "part", self.n_parts))
-        return self._finished(both.applyInArrow(look_up, self.rows.drop("texts").schema), kind, finish, schema)
+        own, other = (grouped(side, "part", self.n_parts) for side in (self.rows, table))
+        return _finished(own.cogroup(other).applyInArrow(look_up, self.rows.schema), kind, finish, schema)
 
     def compute(
         self, values_of: Callable[[pa.Array], pa.ListArray], kind: type, finish: Finisher, schema: str
     ) -> DataFrame:
         """Like `join`, but each partition of the table is computed where it is needed, once per distinct word."""
-        answer = partial(_answers, values_of=values_of, kind=kind)
-        answers = self._requests().applyInArrow(lambda requests: answer(requests), self.rows.drop("texts").schema)
-        return self._finished(answers, kind, finish, schema)
+        parts = grouped(self.rows, "part", self.n_parts)
+        answered = parts.applyInArrow(lambda part: _answered(part, values_of, kind), self.rows.schema)
+        return _finished(answered, kind, finish, schema)
