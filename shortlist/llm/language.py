@@ -3,13 +3,12 @@
 A word that some language knows scores its log frequency in each. Any other word scores the mean log frequency of
 its known character n-grams, of the greatest length at which it has any. A text's scores are the sums over its words.
 
-Profiles that fit a broadcast are searched in the tasks. Of larger ones the tasks get the frequent words, and all other
-words are scored by joins, with the same result.
+The profiles stay a table at every size. Each distinct word of the corpus is scored once, by joins with them, and its
+scores are joined back to the texts in blocks (see `word_table`).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.batches import find, offsets_of, owners_of, pair_counts, ranges, run_offsets, slices
-from shortlist.llm.links import numbered
-from shortlist.llm.tables import broadcast_model, id_and_text
-from shortlist.llm.words import Words, code_points, dictionary, is_letter
-from shortlist.operators.joins import exclude, lookup, restrict
-from shortlist.sources.storage import materialize
+from shortlist.functions.sql import array_of, exprs
+from shortlist.llm.batches import owners_of, pair_counts, slices
+from shortlist.llm.tables import bound_batches, id_and_text
+from shortlist.llm.word_table import BLOCK_BYTES, WordBlocks, coded_words
+from shortlist.llm.words import code_points, is_letter, runs, translate
+from shortlist.operators.joins import lookup
+from shortlist.sources.storage import materialize, releasing_shuffles
 
 UNDETERMINED = "und"
 
@@ -31,173 +31,103 @@ LONGEST_GRAM = 5
 # The `length` under which whole words are listed.
 _WORD = 0
 
+# Nearly every word has a known n-gram of the greatest length. The few others ask for all shorter ones at once.
+_BACKOFF_STEPS = [LONGEST_GRAM], list(range(1, LONGEST_GRAM))
+
 # What a language does not know counts as this share of the least frequency in the model.
 _UNKNOWN_SHARE = 0.1
 
 
+def _folded(character: str) -> int:
+    """One letter for all its cases and forms, such as a final sigma, and a space for anything else."""
+    folded = character.casefold()
+    return ord((folded if len(folded) == 1 else character.lower()[0]) if is_letter(character) else " ")
+
+
+def _lettered_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The runs of letters of all texts, and their number in each. Learning and scoring both see words this way."""
+    codes, offsets = code_points(texts)
+    folded = translate(codes, _folded, np.uint32)
+    starts, _ = runs(folded != ord(" "))
+    words = pc.ascii_split_whitespace(pa.array([folded.tobytes().decode("utf-32-le").strip(" ")])).flatten()
+    return words[: len(starts)], np.diff(np.searchsorted(starts, offsets))
+
+
 def language_profiles(docs: DataFrame) -> DataFrame:
     """The `frequency` of each `gram` among those of its `lang` and `length`, counted over all `docs` (`text`, `lang`).
 
     A word has a space on either side, which its n-grams include. Documents with a null language or text teach
     nothing, and repeated ones count each time.
     """
-    found = F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}]+"), 0)).alias("word")
-    counted = docs.where("lang IS NOT NULL").select("lang", found).groupBy("lang", "word").count()
-    words = materialize(counted.selectExpr("lang", f"{_WORD} AS length", "concat(' ', word, ' ') AS gram", "count"))
-    lengths = words.withColumn("length", F.explode(F.expr(f"sequence(1, least({LONGEST_GRAM}, length(gram)))")))
-    placed = lengths.selectExpr("*", "explode(sequence(1, length(gram) - length + 1)) AS start")
-    grams = placed.groupBy("lang", "length", F.expr("substr(gram, start, length) AS gram")).sum("count")
-    counts = words.unionByName(materialize(grams.withColumnRenamed("sum(count)", "count")))
-    totals = materialize(counts.groupBy("lang", "length").agg(F.sum("count").alias("total")))
-    shares = lookup(counts, totals, ["lang", "length"]).withColumn("frequency", F.col("count") / F.col("total"))
-    return shares.select("lang", "length", "gram", "frequency")
-
-
-@dataclass(frozen=True)
-class _Table:
-    """For the grams of one length: their sorted fingerprints, and from `offsets` on each one's languages and gains."""
-
-    keys: np.ndarray
-    offsets: np.ndarray
-    languages: np.ndarray
-    gains: np.ndarray
-
-    @classmethod
-    def of(cls, entries: pa.Table) -> "_Table":
-        keys = [np.empty(0, np.uint64)]
-        for batch in slices(entries.to_batches(), "gram"):
-            codes, offsets = code_points(batch["gram"])
-            keys.append(Words(codes, offsets, is_letter).fingerprints(offsets[:-1], offsets[1:] - 1))
-        entries = entries.append_column("key", [np.concatenate(keys)]).sort_by("key")
-        keys, languages, gains = (entries[column].to_numpy() for column in ("key", "language", "gain"))
-        offsets = run_offsets(keys)
-        return cls(keys[offsets[:-1]], offsets, languages, gains)
-
-    def score(self, grams: np.ndarray, owners: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Add to each owner's row of `scores` the mean gains of its known `grams`, and tell which rows had none."""
-        found, places = find(self.keys, grams)
-        known = np.bincount(owners[found], minlength=len(scores))
-        sizes = self.offsets[places + 1] - self.offsets[places]
-        entries, rows = ranges(self.offsets[places], sizes), np.repeat(owners[found], sizes)
-        np.add.at(scores.ravel(), rows * scores.shape[1] + self.languages[entries], self.gains[entries] / known[rows])
-        return known == 0
-
-
-def _distinct(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The place of one example of each distinct word, and for every word which of them it is."""
-    distinct, codes = dictionary(words.fingerprints())
-    examples = np.empty(len(distinct), np.intp)
-    examples[codes] = np.arange(len(codes))
-    return examples, codes
-
-
-class _Identifier:
-    """The profiles in the form that tasks search. A gain is a log frequency above that of something unknown."""
-
-    def __init__(self, entries: pa.Table, languages: list[str]):
-        self.languages = languages
-        self.tables = [_Table.of(entries.filter(pc.equal(entries["length"], n))) for n in range(LONGEST_GRAM + 1)]
-
-    def _word_scores(self, words: Words, chosen: np.ndarray) -> np.ndarray:
-        starts, ends = words.starts[chosen] - 1, words.ends[chosen] + 1
-        scores = np.zeros((len(chosen), len(self.languages)))
-        unknown = self.tables[_WORD].score(words.fingerprints(starts, ends), np.arange(len(chosen)), scores)
-        for length in range(LONGEST_GRAM, 0, -1):
-            counts = (ends - starts - length + 1).clip(0) * unknown
-            firsts = ranges(starts, counts)
-            unknown &= self.tables[length].score(words.fingerprints(firsts, firsts + length), owners_of(counts), scores)
-        return scores
-
-    def identify(self, texts: pa.Array, lettered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best language of each text, and its posterior probability."""
-        names, confidence = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        words = Words(*code_points(texts), is_letter)
-        worded = np.flatnonzero(words.counts)
-        if self.languages and len(worded):
-            examples, codes = _distinct(words)
-            sums = np.add.reduceat(self._word_scores(words, examples)[codes], offsets_of(words.counts)[worded])
-            names[worded] = np.array(self.languages, object)[sums.argmax(axis=1)]
-            confidence[worded] = 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
-        return np.where(lettered, names, UNDETERMINED), confidence * lettered
-
-    def split(self, texts: pa.Array) -> list[pa.Array]:
-        """For each text: the scores of its listed words in all languages, its other words, and their counts."""
-        words = Words(*code_points(texts), is_letter)
-        (examples, codes), worded = _distinct(words), np.flatnonzero(words.counts)
-        scores, sums = (np.zeros((len(rows), len(self.languages))) for rows in (examples, texts))
-        padded = words.fingerprints(words.starts[examples] - 1, words.ends[examples] + 1)
-        unlisted = self.tables[_WORD].score(padded, np.arange(len(examples)), scores)[codes]
-        sums[worded] = np.add.reduceat(scores[codes], offsets_of(words.counts)[worded])
-        owners, others, counts = pair_counts(owners_of(words.counts)[unlisted], codes[unlisted])
-        offsets = offsets_of(np.bincount(owners, minlength=len(texts)))
-        return [
-            pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(self.languages), sums.ravel()),
-            pa.ListArray.from_arrays(offsets, pa.array(words.spelled(examples[others]), pa.string())),
-            pa.ListArray.from_arrays(offsets, counts),
-        ]
-
-
-def _word_gains(words: DataFrame, entries: DataFrame, n_languages: int) -> DataFrame:
-    """Each distinct `word` of which anything is known, with its `gains` in all languages."""
-    sums = [f"sum(if(language = {language}, gain, 0d))" for language in range(n_languages)]
-    means = F.array(*(F.avg(F.col("gains")[language]) for language in range(n_languages))).alias("gains")
-    found = []
-    for length in (_WORD, *range(LONGEST_GRAM, 0, -1)):
-        words = materialize(exclude(words, found[-1], "word") if found else words)
-        grams = words.selectExpr("word", "concat(' ', word, ' ') AS gram")
-        if length != _WORD:
-            grams = grams.withColumn("gram", F.explode(F.regexp_extract_all("gram", F.lit(f"(?=(.{{{length}}}))."), 1)))
-        known = entries.where(F.col("length") == length).groupBy("gram").agg(F.array(*map(F.expr, sums)).alias("gains"))
-        found.append(materialize(lookup(grams, known, "gram").groupBy("word").agg(means)))
-    return reduce(DataFrame.unionByName, found)
-
-
-def _identify_by_joins(texts: DataFrame, entries: DataFrame, languages: list[str], broadcast_entries: int) -> DataFrame:
-    # At most 1 / f words of a language have the frequency f, and each comes with its entries in all languages.
-    words = entries.where(F.col("length") == _WORD)
-    frequent = words.where(F.col("frequency") * broadcast_entries >= len(languages) ** 2).select("gram").distinct()
-    listed = broadcast_model(texts.sparkSession, _Identifier(restrict(words, frequent, "gram").toArrow(), languages))
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            columns = [batch["doc_id"], batch["lettered"], *listed.value.split(batch["text"])]
-            yield pa.record_batch(columns, ["doc_id", "lettered", "sums", "words", "counts"])
-
-    schema = "doc_id bigint, lettered boolean, sums array<double>, words array<string>, counts array<bigint>"
-    rows = numbered(texts.mapInArrow(split, schema))
-    uses = rows.selectExpr("row", "inline(arrays_zip(words, counts)) AS (word, count)")
-    gains = _word_gains(uses.select("word").distinct(), entries, len(languages))
-    more = F.array(*(F.expr(f"sum(count * gains[{language}])") for language in range(len(languages))))
-    joined = rows.join(lookup(uses, gains, "word").groupBy("row").agg(more.alias("more")), "row", "left")
-    summed = joined.withColumn("sums", F.expr("coalesce(zip_with(sums, more, (a, b) -> a + b), sums)"))
-    best = F.element_at(F.lit(languages), F.expr("int(array_position(sums, array_max(sums)))"))
-    return summed.select(
-        "doc_id",
-        F.when(F.col("lettered"), best).otherwise(UNDETERMINED).alias("lang_pred"),
-        F.expr("int(lettered) / aggregate(sums, 0d, (total, own) -> total + exp(own - array_max(sums))) AS score"),
-    )
-
-
-def identify_languages(docs: DataFrame, profiles: DataFrame, broadcast_entries: int = 2**21) -> DataFrame:
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            (words, sizes), langs = coded_words(batch["text"], _lettered_words), batch["lang"].dictionary_encode()
+            lang, word, n = pair_counts(np.repeat(langs.indices.to_numpy(), sizes), words.indices.to_numpy())
+            yield pa.record_batch({"lang": langs.dictionary.take(lang), "word": words.dictionary.take(word), "n": n})
+
+    bound_batches(docs.sparkSession)
+    teaching = docs.selectExpr("string(lang) AS lang", "text").dropna()
+    counted = teaching.mapInArrow(count, "lang string, word string, n bigint").groupBy("lang", "word")
+    with releasing_shuffles(docs.sparkSession):
+        summed = counted.agg(F.expr("sum(n) AS n"))
+        words = materialize(summed.selectExpr("lang", f"{_WORD} AS length", "concat(' ', word, ' ') AS gram", "n"))
+        lengths = words.withColumn("length", F.explode(F.expr(f"sequence(1, least({LONGEST_GRAM}, length(gram)))")))
+        placed = lengths.selectExpr("*", "explode(sequence(1, length(gram) - length + 1)) AS start")
+        grams = placed.groupBy("lang", "length", F.expr("substr(gram, start, length) AS gram"))
+        counts = words.unionByName(materialize(grams.agg(F.expr("sum(n) AS n"))))
+        totals = materialize(counts.groupBy("lang", "length").agg(F.expr("sum(n) AS total")))
+    return lookup(counts, totals, ["lang", "length"]).selectExpr("lang", "length", "gram", "n / total AS frequency")
+
+
+def _by_grams(words: DataFrame, known: DataFrame, lengths: list[int], n_languages: int) -> DataFrame:
+    """Each word with the mean gains of its longest known n-grams of these `lengths` as `values`, or else null."""
+    cut = "regexp_extract_all(concat(' ', word, ' '), '(?=(.{{{}}})).', 1)".format
+    grams = words.selectExpr("*", f"explode_outer(concat({', '.join(map(cut, lengths))})) AS gram")
+    found = lookup(grams, known.where(f"array_contains({array_of(lengths)}, length)"), "gram", "left")
+    means = F.array(*exprs(*(f"float(avg(values[{language}]))" for language in range(n_languages))))
+    by_length = found.repartition("part", "word").groupBy("part", "word", "length").agg(means.alias("values"))
+    return by_length.groupBy("part", "word").agg(F.expr("max_by(values, length) AS values"))
+
+
+def _word_gains(words: DataFrame, known: DataFrame, n_languages: int) -> DataFrame:
+    """Each of the distinct `words` of which anything is `known`, with its gains in all languages as `values`."""
+    whole = known.where(F.col("length") == _WORD).selectExpr("trim(gram) AS word", "values")
+    steps = [materialize(words.join(whole, "word", "left"))]
+    for lengths in _BACKOFF_STEPS:
+        unknown = steps[-1].where("values IS NULL").drop("values")
+        steps.append(materialize(_by_grams(unknown, known, lengths, n_languages)))
+    return reduce(DataFrame.unionByName, steps).where("values IS NOT NULL")
+
+
+def _predictions(texts: pa.RecordBatch, gains: pa.ListArray, languages: list[str]) -> pa.RecordBatch:
+    """The best language of each text, and its posterior probability."""
+    owners = owners_of(texts["n_words"].to_numpy())[gains.value_lengths().to_numpy() > 0]
+    by_language = gains.flatten().to_numpy().reshape(-1, len(languages)).T
+    sums = np.transpose([np.bincount(owners, own, len(texts)) for own in by_language])
+    best = pc.if_else(texts["lettered"], pa.array(languages).take(sums.argmax(axis=1)), UNDETERMINED)
+    chance = pc.if_else(texts["lettered"], 1 / np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1), 0.0)
+    return pa.record_batch({"doc_id": texts["doc_id"], "lang_pred": best, "score": chance})
+
+
+def identify_languages(docs: DataFrame, profiles: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): its id, the language `lang_pred` and its probability `score`.
 
-    All entries of the `profiles` are used, and at most `broadcast_entries` of them are broadcast. Ties go to the
-    language that sorts first. A text that is null or has no letter is `und` with score 0, and so is any text if the
-    profiles are empty. Repeated rows are each answered, no rows give no rows, and other columns are ignored.
+    All entries of the `profiles` are used, and all words of a text. A task holds about `block_bytes` of text, or one
+    longer text. Ties go to the language that sorts first. A text that is null or has no letter is `und` with score 0,
+    and so is any text if the profiles are empty. Repeated rows are each answered, no rows give no rows, and other
+    columns are ignored.
     """
-    profiles, texts = materialize(profiles), id_and_text(docs).withColumn("lettered", F.col("text").rlike(r"\p{L}"))
-    facts = "count(*)", "sort_array(collect_set(lang))", "coalesce(min(frequency), 1d)"
-    n_entries, languages, least = profiles.selectExpr(*facts).first()
-    language = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    gain = F.log(F.col("frequency") / (_UNKNOWN_SHARE * least))
-    entries = profiles.withColumns({"language": language.cast("int"), "gain": gain.cast("float")}).drop("lang")
-    if n_entries > broadcast_entries:
-        return _identify_by_joins(texts, entries, languages, broadcast_entries)
-    identifier = broadcast_model(docs.sparkSession, _Identifier(entries.toArrow(), languages))
-
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            names, scores = identifier.value.identify(batch["text"], batch["lettered"].to_numpy(zero_copy_only=False))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
-
-    return texts.mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
+    texts = id_and_text(docs).withColumn("lettered", F.col("text").rlike(r"\p{L}"))
+    languages, least = profiles.selectExpr("sort_array(collect_set(lang))", "min(frequency)").first()
+    if not languages:
+        return texts.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0d AS score")
+    # A gain is a log frequency above that of something unknown.
+    gain = F.log(F.col("frequency") / (_UNKNOWN_SHARE * least)).cast("float")
+    gains = F.array(*(F.max(F.when(F.col("lang") == lang, gain).otherwise(F.expr("0f"))) for lang in languages))
+    known = profiles.groupBy("length", "gram").agg(gains.alias("values"))
+    with releasing_shuffles(docs.sparkSession):
+        blocks = WordBlocks.of(texts, _lettered_words, block_bytes)
+        table = _word_gains(blocks.words(), known, len(languages))
+    predict = partial(_predictions, languages=languages)
+    return blocks.join(table, np.float32, predict, "doc_id bigint, lang_pred string, score double")
