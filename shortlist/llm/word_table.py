@@ -42,6 +42,9 @@ BLOCK_BYTES = 2**23
 # A partition of the table is asked for about as many words as this many blocks have in their dictionaries.
 _BLOCKS_PER_PART = 2
 
+# A layout has a byte for the rank of each word, and lists the ranks from this one on apart.
+_LARGE_RANK = 255
+
 # A block's words get their values about this many at a time.
 _WORDS_AT_ONCE = 2**16
 
@@ -91,7 +94,8 @@ def _block_rows(block: int, batch: pa.RecordBatch, split: Splitter, n_parts: int
     bounds, dealt = run_offsets(parts[order]), words.dictionary.take(by_use[order])
     packets = [_pack_lists(*binary_content(dealt[start:stop])) for start, stop in pairwise(bounds)]
     # Frequent words have small ranks. Those used once have the last, in order of position, so a 0 is enough for them.
-    layout = pack_arrays((ranks * (uses > 1))[words.indices.to_numpy()], parts)
+    ranks = (ranks * (uses > 1))[words.indices.to_numpy()]
+    layout = pack_arrays(ranks.clip(max=_LARGE_RANK).astype(np.uint8), ranks[ranks >= _LARGE_RANK], parts)
     texts = batch.drop_columns("text").append_column("n_words", pa.array(counts, pa.int64())).to_struct_array()
     return pa.record_batch(
         {
@@ -126,8 +130,10 @@ def _answered(part: pa.Table, values_of: Callable[[pa.Array], pa.ListArray], kin
 
 def _filled_in(block: pa.Table, kind: type, finish: Finisher) -> Iterator[pa.RecordBatch]:
     layout, answers = _layouts_and_others(block.sort_by("part"))
-    ranks, parts = unpack_arrays(layout["packet"][0].as_py(), np.uint32, np.uint32)
-    ranks[ranks == 0] = np.arange(ranks.max(initial=0), len(parts)) + 1
+    small, large, parts = unpack_arrays(layout["packet"][0].as_py(), np.uint8, np.uint32, np.uint32)
+    ranks = small.astype(np.uint32)
+    ranks[small == _LARGE_RANK] = large
+    ranks[small == 0] = np.arange(ranks.max(initial=0), len(parts)) + 1
     places = np.empty(len(parts) + 1, np.int32)
     places[1 + np.argsort(parts, kind="stable")] = np.arange(len(parts))
     content, offsets, _ = _unpack_lists(answers["packet"], kind)
