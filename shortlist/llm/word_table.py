@@ -5,12 +5,11 @@
     result  = each block's layout, filled in with its answers
 
 However frequent a word is, it leaves a block once, and no machine holds more of the table than one partition. A row
-holds all that one block has for one partition, and its answer holds just the values, in the same order. Layouts travel
-along through both shuffles, so the texts are read once and nothing is stored.
+holds all that one block has for one partition, and its answer holds just the values, in the same order. Every row is
+addressed `to` a partition or a block, so one shuffle delivers both the dictionaries and the layouts.
 """
 
 import math
-import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -19,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shortlist.llm.batches import (
@@ -34,7 +33,6 @@ from shortlist.llm.batches import (
     stretches,
 )
 from shortlist.llm.packets import pack_arrays, unpack_arrays
-from shortlist.llm.tables import grouped
 from shortlist.llm.words import chain
 
 BLOCK_BYTES = 2**23
@@ -42,12 +40,17 @@ BLOCK_BYTES = 2**23
 # A partition of the table is asked for about as many words as this many blocks have in their dictionaries.
 _BLOCKS_PER_PART = 2
 
+# Partitions are numbered from 0, and blocks from here on.
+_FIRST_BLOCK = 2**32
+
 # A layout has a byte for the rank of each word, and lists the ranks from this one on apart.
 _LARGE_RANK = 255
 
 # A block's words get their values about this many at a time.
 _WORDS_AT_ONCE = 2**16
 
+_ADDRESSED = "to bigint, sender bigint, packet binary"
+
 # Takes texts, and returns all their words in order and the number of words in each.
 Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
@@ -84,7 +87,7 @@ def _unpack_lists(packets: pa.ChunkedArray, kind: type) -> tuple[np.ndarray, np.
 
 
 def _block_rows(block: int, batch: pa.RecordBatch, split: Splitter, n_parts: int) -> pa.RecordBatch:
-    """A row for the block's words in each `part`, and a last one for its layout, which alone has its `texts`."""
+    """A row to each partition with its words, and one to the block itself with its layout and `texts`."""
     words, counts = coded_words(batch["text"], split)
     uses = np.bincount(words.indices.to_numpy())
     by_use, ranks = np.argsort(-uses, kind="stable"), np.empty(len(uses), np.uint32)
@@ -99,44 +102,37 @@ def _block_rows(block: int, batch: pa.RecordBatch, split: Splitter, n_parts: int
     texts = batch.drop_columns("text").append_column("n_words", pa.array(counts, pa.int64())).to_struct_array()
     return pa.record_batch(
         {
-            "block": np.full(len(bounds), block, np.int64),
-            "part": np.int32([*parts[order[bounds[:-1]]], zlib.crc32(block.to_bytes(8)) % n_parts]),
+            "to": np.int64([*parts[order[bounds[:-1]]].tolist(), block]),
+            "sender": np.full(len(bounds), block, np.int64),
             "packet": [*packets, layout],
             "texts": pa.ListArray.from_arrays([0] * len(bounds) + [len(texts)], texts),
         }
     )
 
 
-def _layouts_and_others(rows: pa.Table) -> tuple[pa.Table, pa.Table]:
-    is_layout = pc.list_value_length(rows["texts"]).to_numpy() > 0
-    return rows.filter(is_layout), rows.filter(~is_layout)
-
-
 def _asked(requests: pa.Table) -> tuple[pa.DictionaryArray, np.ndarray]:
     content, offsets, bounds = _unpack_lists(requests["packet"], np.uint8)
     return binary_array(content, offsets).dictionary_encode(), bounds
 
 
-def _answered(part: pa.Table, values_of: Callable[[pa.Array], pa.ListArray], kind: type) -> pa.Table:
-    layouts, requests = _layouts_and_others(part)
-    if not len(requests):
-        return layouts
+def _answers(requests: pa.Table, values_of: Callable[[pa.Array], pa.ListArray], kind: type) -> pa.Table:
+    if requests["to"][0].as_py() >= _FIRST_BLOCK:
+        return pa.table({})
     words, bounds = _asked(requests)
     table = values_of(words.dictionary)
     found = (table.take(words.indices[start:stop]) for start, stop in pairwise(bounds))
     packets = [_pack_lists(own.flatten().to_numpy().astype(kind), own.offsets.to_numpy()) for own in found]
-    return pa.concat_tables([layouts, requests.set_column(2, "packet", pa.array(packets, part["packet"].type))])
+    return pa.table({"to": requests["sender"], "sender": requests["to"], "packet": packets})
 
 
-def _filled_in(block: pa.Table, kind: type, finish: Finisher) -> Iterator[pa.RecordBatch]:
-    layout, answers = _layouts_and_others(block.sort_by("part"))
+def _filled_in(layout: pa.Table, answers: pa.Table, kind: type, finish: Finisher) -> Iterator[pa.RecordBatch]:
     small, large, parts = unpack_arrays(layout["packet"][0].as_py(), np.uint8, np.uint32, np.uint32)
     ranks = small.astype(np.uint32)
     ranks[small == _LARGE_RANK] = large
     ranks[small == 0] = np.arange(ranks.max(initial=0), len(parts)) + 1
     places = np.empty(len(parts) + 1, np.int32)
     places[1 + np.argsort(parts, kind="stable")] = np.arange(len(parts))
-    content, offsets, _ = _unpack_lists(answers["packet"], kind)
+    content, offsets, _ = _unpack_lists(answers.sort_by("sender")["packet"], kind)
     values, texts = pa.ListArray.from_arrays(offsets, content), layout["texts"][0].values
     bounds = offsets_of(texts.field("n_words").to_numpy())
     for some in stretches(np.diff(bounds) + 1, _WORDS_AT_ONCE):
@@ -144,13 +140,6 @@ def _filled_in(block: pa.Table, kind: type, finish: Finisher) -> Iterator[pa.Rec
         yield finish(pa.RecordBatch.from_struct_array(texts[some]), own)
 
 
-def _finished(answered: DataFrame, kind: type, finish: Finisher, schema: str) -> DataFrame:
-    def fill_in(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _filled_in(pa.Table.from_batches(batches), kind, finish)
-
-    return answered.groupBy("block").applyInArrow(fill_in, schema)
-
-
 @dataclass(frozen=True)
 class WordBlocks:
     """The blocks of some texts, as `rows` for `n_parts` partitions of a table of words."""
@@ -165,41 +154,52 @@ class WordBlocks:
         n_parts = max(1, math.ceil(size / (_BLOCKS_PER_PART * block_bytes)))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for block, batch in enumerate(slices(batches, "text", block_bytes), TaskContext.get().partitionId() << 32):
+            first = _FIRST_BLOCK * (1 + TaskContext.get().partitionId())
+            for block, batch in enumerate(slices(batches, "text", block_bytes), first):
                 yield _block_rows(block, batch, split, n_parts)
 
         carried = "".join(f"{name}: {kind}, " for name, kind in texts.drop("text").dtypes)
-        schema = f"block bigint, part int, packet binary, texts array<struct<{carried}n_words: bigint>>"
+        schema = f"{_ADDRESSED}, texts array<struct<{carried}n_words: bigint>>"
         # A task that is repeated may get its rows in another order. Sorted, they make the same blocks again.
         return cls(texts.sortWithinPartitions(F.xxhash64("text"), *texts.columns).mapInArrow(cut, schema), n_parts)
 
+    def _delivered(self) -> GroupedData:
+        """Both steps of a join read all rows alike, so that Spark makes and shuffles them only once."""
+        return self.rows.groupBy("to")
+
+    def _finished(self, answers: DataFrame, kind: type, finish: Finisher, schema: str) -> DataFrame:
+        def fill_in(layout: pa.Table, own: pa.Table) -> pa.Table:
+            is_block = layout["to"][0].as_py() >= _FIRST_BLOCK
+            return pa.Table.from_batches(_filled_in(layout, own, kind, finish)) if is_block else pa.table({})
+
+        return self._delivered().cogroup(answers.groupBy("to")).applyInArrow(fill_in, schema)
+
     def words(self) -> DataFrame:
         """Every distinct `word`, with the `part` that it belongs to."""
 
         def distinct(requests: pa.Table) -> pa.Table:
             words = _asked(requests)[0].dictionary.cast(pa.string())
-            return pa.table({"part": pa.repeat(requests["part"][0], len(words)), "word": words})
+            return pa.table({"part": pa.repeat(requests["to"][0], len(words)), "word": words})
 
-        requests = self.rows.where("size(texts) = 0").select("part", "packet")
-        return grouped(requests, "part", self.n_parts).applyInArrow(distinct, "part int, word string")
+        requests = self.rows.where(F.col("to") < _FIRST_BLOCK).select("to", "packet")
+        return requests.groupBy("to").applyInArrow(distinct, "part bigint, word string")
 
     def join(self, table: DataFrame, kind: type, finish: Finisher, schema: str) -> DataFrame:
         """What `finish` makes of the texts, given the `values` that `table` lists for some of the `words`."""
 
-        def look_up(part: pa.Table, listed: pa.Table) -> pa.Table:
+        def look_up(requests: pa.Table, listed: pa.Table) -> pa.Table:
             def values_of(words: pa.Array) -> pa.ListArray:
                 places = pc.index_in(words, listed["word"].combine_chunks().cast(pa.binary()))
                 return listed["values"].combine_chunks().take(places)
 
-            return _answered(part, values_of, kind)
+            return _answers(requests, values_of, kind)
 
-        own, other = (grouped(side, "part", self.n_parts) for side in (self.rows, table))
-        return _finished(own.cogroup(other).applyInArrow(look_up, self.rows.schema), kind, finish, schema)
+        answers = self._delivered().cogroup(table.groupBy("part")).applyInArrow(look_up, _ADDRESSED)
+        return self._finished(answers, kind, finish, schema)
 
     def compute(
         self, values_of: Callable[[pa.Array], pa.ListArray], kind: type, finish: Finisher, schema: str
     ) -> DataFrame:
         """Like `join`, but each partition of the table is computed where it is needed, once per distinct word."""
-        parts = grouped(self.rows, "part", self.n_parts)
-        answered = parts.applyInArrow(lambda part: _answered(part, values_of, kind), self.rows.schema)
-        return _finished(answered, kind, finish, schema)
+        answers = self._delivered().applyInArrow(lambda requests: _answers(requests, values_of, kind), _ADDRESSED)
+        return self._finished(answers, kind, finish, schema)
