@@ -1,14 +1,26 @@
-"""A BM25 inverted index in shards, each of which answers many queries at once."""
+"""A BM25 inverted index in shards, which blocks of queries ask with all their terms.
 
-from collections.abc import Iterator
+Documents and queries are inverted block by block. The blocks' terms meet in hash partitions, which count the documents
+of every term exactly and number the terms that both sides have; no other can add to a score. A search is made in
+tiles of a few query blocks and a few shards, so a frequent term is split over all shards and no pair is ever a row.
+"""
+
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shortlist.llm.batches import (
     SLICE_BYTES,
+    binary_array,
     binary_content,
     find,
     offsets_of,
@@ -16,169 +28,265 @@ from shortlist.llm.batches import (
     ranges,
     row_sizes,
     run_offsets,
+    slices,
     stretches,
 )
-from shortlist.llm.words import chain, runs
+from shortlist.llm.packets import pack_arrays, unpack_arrays
+from shortlist.llm.tables import grouped
+from shortlist.llm.words import chain, dictionary, runs
+from shortlist.operators.distances import reached_by_k
+from shortlist.sources.storage import Generations
 
 # BM25's saturation of repeated terms, and its correction for length.
 _K1, _B = 1.2, 0.75
 
-# A term's hash leaves these bits free for the number of a text in its batch, so that one sort inverts the batch.
-_ROW_MASK = np.uint64(2**22 - 1)
-MOST_SHARD_BYTES = 2**25
+# A term's hash leaves these bits free for the number of a text in its block, so that one sort inverts the block.
+_BLOCK_ROWS = 2**16
+_ROW_MASK = np.uint64(_BLOCK_ROWS - 1)
 
-# Weights are whole multiples of this, so that a score does not depend on the order in which they are added.
-_UNIT = 2.0**-24
+# Weights are rounded up to whole multiples of this, so that a score does not depend on the order of their addition.
+UNIT = 2.0**-8
 
 # A term is cheaper in a matrix product than by its postings if it links this share of all queries and documents.
-_DENSE_SHARE = 1 / 256
-
-_CELLS_AT_ONCE, _POSTINGS_AT_ONCE = 2**21, 2**17
-
-
-@dataclass(frozen=True)
-class TermStatistics:
-    """Of the terms to be indexed, the sorted ones that several documents of the corpus have, and how many do."""
+_DENSE_SHARE = 1 / 100
 
-    n_documents: int
-    mean_size: float
-    terms: np.ndarray
-    frequencies: np.ndarray
+_DENSE_CELLS, _SCORES_AT_ONCE = 2**23, 2**19
 
-    def idf(self, terms: np.ndarray) -> np.ndarray:
-        frequencies = np.ones(len(terms), np.int64)
-        found, places = find(self.terms, terms)
-        frequencies[found] = self.frequencies[places]
-        return np.log1p((self.n_documents - frequencies + 0.5) / (frequencies + 0.5))
+_BLOCK_ROW = "block bigint, is_query boolean, part int, packet binary"
 
 
 def _terms_of_slice(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    # A space before each text keeps their words apart, and eight after it let any word be read as a number.
-    content, offsets = binary_content(pc.binary_join_element_wise("", texts, " " * 7, " "))
-    folded = content | 0x20
-    starts, ends = runs((folded - ord("a") < 26) | (content - ord("0") < 10) | (content > 127))
-    lengths, eight_from = ends - starts, np.ndarray(len(folded) - 7, "<u8", folded, strides=1)
+    # A space before each text keeps their words apart, and eight after it let any word be read as numbers.
+    content, offsets = binary_content(pc.binary_join_element_wise("", pc.utf8_lower(texts), " " * 7, " "))
+    starts, ends = runs((content - ord("a") < 26) | (content - ord("0") < 10) | (content > 127))
+    lengths, eight_from = ends - starts, np.ndarray(len(content) - 7, "<u8", content, strides=1)
     excess = (8 * (8 - lengths).clip(0)).astype(np.uint64)
-    heads, tails = eight_from[starts] << excess >> excess, eight_from[np.maximum(starts, ends - 8)] << excess
-    return chain(heads, tails) & ~_ROW_MASK, np.diff(np.searchsorted(starts, offsets))
+    hashes = chain(eight_from[starts] << excess >> excess, eight_from[np.maximum(starts, ends - 8)] << excess)
+    # That covers the first and the last eight bytes. Longer words add all that lies between them.
+    long = np.flatnonzero(lengths > 16)
+    n_inner = (lengths[long] - 9) // 8
+    owners, steps = np.repeat(long, n_inner), ranges(np.ones_like(long), n_inner)
+    np.add.at(hashes, owners, chain(eight_from[starts[owners] + 8 * steps], steps.view(np.uint64)))
+    return hashes & ~_ROW_MASK, np.diff(np.searchsorted(starts, offsets))
 
 
 def index_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all terms in order, and their number in each text.
 
-    A term is a run of ASCII letters, digits and other than ASCII characters. It is known by its first and last
-    eight bytes without the bit for case, which is precise enough for retrieval and needs no decoding.
+    A term is a run of ASCII letters, digits and other than ASCII characters, in lower case.
     """
     found = (_terms_of_slice(texts[part]) for part in stretches(row_sizes(texts), SLICE_BYTES))
     return tuple(map(np.concatenate, zip(*found)))
 
 
-def invert(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The sorted distinct terms with their numbers of postings, and term by term each posting's text and repeats."""
+def _invert(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The sorted distinct terms with the offsets of their postings, and each posting's text and repeats."""
     words, lengths = index_terms(texts)
-    uses = np.sort(words | owners_of(lengths).view(np.uint64))
-    by_posting = run_offsets(uses)
-    postings = uses[by_posting[:-1]]
-    terms, owners = postings & ~_ROW_MASK, (postings & _ROW_MASK).astype(np.int32)
+    words |= owners_of(lengths).view(np.uint64)
+    words.sort()
+    by_posting = run_offsets(words)
+    postings = words[by_posting[:-1]]
+    terms, owners = postings & ~_ROW_MASK, postings.astype(np.uint16)
     by_term = run_offsets(terms)
-    return terms[by_term[:-1]], np.diff(by_term), owners, np.diff(by_posting)
+    return terms[by_term[:-1]], by_term, owners, np.diff(by_posting).astype(np.uint32)
+
+
+def commonest_terms(texts: pa.Array) -> np.ndarray:
+    """A hash of each text's most frequent term. Texts that agree in it are mostly of one language and kind."""
+    best = np.zeros(len(texts), np.uint64)
+    for part in stretches(row_sizes(texts), SLICE_BYTES):
+        terms, offsets, owners, repeats = _invert(texts[part])
+        np.maximum.at(best[part], owners, repeats.astype(np.uint64) << 32 | np.repeat(terms >> 32, np.diff(offsets)))
+    return best.astype(np.int32)
+
+
+def _steps(values: np.ndarray) -> np.ndarray:
+    """The differences of unsigned numbers, which are small where those ascend. They wrap around where they fall."""
+    return np.diff(values, prepend=values.dtype.type(0))
+
+
+def _sums(steps: np.ndarray) -> np.ndarray:
+    return np.cumsum(steps, dtype=steps.dtype)
+
+
+def _inverted_blocks(
+    batches: Iterator[pa.RecordBatch], is_query: bool, n_parts: int, most_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """For each block a row with its terms in each `part`, and a last one without a part with its postings."""
+    first_key = (2 * TaskContext.get().partitionId() + is_query) << 32
+    sliced = slices(batches, "text", most_bytes)
+    for block in (some[start : start + _BLOCK_ROWS] for some in sliced for start in range(0, len(some), _BLOCK_ROWS)):
+        terms, offsets, owners, repeats = _invert(block["text"])
+        counts = np.diff(offsets_of(block["counts"].to_numpy(zero_copy_only=False)[owners])[offsets]).astype(np.uint32)
+        parts = (terms >> 32) * np.uint64(n_parts) >> 32
+        bounds = run_offsets(parts)
+        packets = [pack_arrays(_steps(terms[start:stop]), counts[start:stop]) for start, stop in pairwise(bounds)]
+        rows = block.drop_columns("text").append_column("key", pa.array(first_key + np.arange(len(block))))
+        yield pa.record_batch(
+            {
+                "block": np.full(len(bounds), first_key),
+                "is_query": np.full(len(bounds), is_query),
+                "part": pa.array([*parts[bounds[:-1]].tolist(), None], pa.int32()),
+                "packet": [*packets, pack_arrays(np.diff(offsets).astype(np.uint32), _steps(owners), repeats)],
+                "rows": pa.ListArray.from_arrays([0] * len(bounds) + [len(block)], rows.to_struct_array()),
+            }
+        )
+        first_key += len(block)
+
+
+def _term_statistics(requests: pa.Table) -> pa.Table:
+    """For each block: how many documents have each of its terms, or 0 if one side lacks it, and the others' numbers."""
+    steps, counts = zip(*(unpack_arrays(packet.as_py(), np.uint64, np.uint32) for packet in requests["packet"]))
+    (terms, codes), sizes = dictionary(np.concatenate(list(map(_sums, steps)))), list(map(len, steps))
+    is_query = np.repeat(requests["is_query"].to_numpy(), sizes)
+    shared = np.logical_and(*(np.bincount(codes[side], minlength=len(terms)) for side in (is_query, ~is_query)))
+    frequencies = np.bincount(codes, np.concatenate(counts)).astype(np.uint64) * shared
+    numbers = (np.cumsum(shared) + (requests["part"][0].as_py() << 32)).view(np.uint64)
+    asked = np.split(codes, np.cumsum(sizes)[:-1])
+    packets = [pack_arrays(frequencies[own], _steps(numbers[own[shared[own]]])) for own in asked]
+    return requests.drop_columns("packet").append_column("packet", pa.array(packets))
+
+
+def _weighted_block(block: pa.Table, n_documents: int, mean_size: float) -> pa.Table:
+    """One row for the block's shared terms: query by query for queries, and term by term with weights for a shard."""
+    block = block.sort_by("part")
+    *answers, postings = block["packet"].to_pylist()
+    known = [unpack_arrays(answer, np.uint64, np.uint64) for answer in answers] or [np.empty((2, 0), np.uint64)]
+    frequencies, terms = map(np.concatenate, zip(*((counts, _sums(steps)) for counts, steps in known)))
+    sizes, owners, repeats = unpack_arrays(postings, np.uint32, np.uint16, np.uint32)
+    shared, rows = frequencies > 0, block["rows"][-1].values
+    kept = np.repeat(shared, sizes)
+    frequencies, sizes, owners, repeats = frequencies[shared], sizes[shared], _sums(owners)[kept], repeats[kept]
+    if block["is_query"][0].as_py():
+        entries = owners_of(sizes).astype(np.uint32)[np.argsort(owners, kind="stable")]
+        packet = pack_arrays(_steps(terms), np.bincount(owners, minlength=len(rows)), _steps(entries))
+    else:
+        idf = np.log1p((n_documents - frequencies.astype(float) + 0.5) / (frequencies + 0.5))
+        damping = _K1 * (1 - _B + _B * rows.field("size").to_numpy() / mean_size)
+        weights = np.repeat(idf * (_K1 + 1), sizes) * repeats / (repeats + damping[owners])
+        packet = pack_arrays(_steps(terms), sizes, _steps(owners), np.ceil(weights / UNIT).astype(np.uint16))
+    return block.slice(len(answers)).select(["block", "is_query", "rows"]).append_column("packet", pa.array([packet]))
 
 
 class Queries:
-    """Texts that each ask with all their terms. From `offsets` on, `askers` lists the texts that have a term."""
+    """The `rows` of a block of queries. From its `offsets` on, `entries` lists the places of a query's `terms`."""
+
+    def __init__(self, rows: pa.RecordBatch, packet: bytes):
+        terms, sizes, entries = unpack_arrays(packet, np.uint64, np.int64, np.uint32)
+        self.rows, self.terms, self.offsets, self.entries = rows, _sums(terms), offsets_of(sizes), _sums(entries)
+
+
+class Shard:
+    """The `wanted` ones of the `rows` of a shard, with the `postings` of each of its `terms`: documents and weights."""
+
+    def __init__(self, rows: pa.RecordBatch, packet: bytes, wanted: np.ndarray):
+        terms, sizes, documents, weights = unpack_arrays(packet, np.uint64, np.uint32, np.uint16, np.uint16)
+        documents = _sums(documents)
+        kept, places = wanted[documents], (np.cumsum(wanted) - 1).astype(np.uint16)
+        offsets = offsets_of(kept)[offsets_of(sizes)]
+        present = np.diff(offsets) > 0
+        self.rows, self.terms, self.sizes = rows.filter(wanted), _sums(terms)[present], np.diff(offsets)[present]
+        pairs = np.stack([places[documents[kept]], weights[kept]], axis=1)
+        self.postings = binary_array(pairs.ravel(), 2 * offsets_of(self.sizes))
+
+    def _postings_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        pairs = np.frombuffer(self.postings.take(terms).buffers()[2] or b"", np.uint16, 2 * self.sizes[terms].sum())
+        return pairs[::2], pairs[1::2]
+
+    def scores(self, queries: Queries, askers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """A few of the `askers` at a time, with a row for each that has the score of every document in `UNIT`s."""
+        asked, own = find(self.terms, queries.terms)
+        places = np.full(len(queries.terms), -1, np.int32)
+        places[asked] = own
+        n_terms, width = np.diff(queries.offsets)[askers], len(self.rows)
+        terms = places[queries.entries[ranges(queries.offsets[askers], n_terms)]]
+        offsets, terms = offsets_of(terms >= 0)[offsets_of(n_terms)], terms[terms >= 0]
+
+        pairs = np.bincount(terms, minlength=len(self.terms)) * self.sizes
+        dense = np.flatnonzero(pairs > _DENSE_SHARE * len(askers) * width + width / 4)
+        dense = dense[np.argsort(-pairs[dense])[: _DENSE_CELLS // width]]
+        columns, matrix = np.full(len(self.terms), -1, np.int32), np.zeros((len(dense), width), np.float32)
+        documents, weights = self._postings_of(dense)
+        columns[dense], matrix[owners_of(self.sizes[dense]), documents] = np.arange(len(dense)), weights
+
+        for some in stretches(np.full(len(askers), width + len(dense)), _SCORES_AT_ONCE):
+            rows = owners_of(np.diff(offsets[some.start : some.stop + 1]))
+            theirs = terms[offsets[some.start] : offsets[some.stop]]
+            asking, is_dense = np.zeros((len(askers[some]), len(dense)), np.float32), columns[theirs] >= 0
+            asking[rows[is_dense], columns[theirs[is_dense]]] = 1
+            scores, rows, theirs = asking @ matrix, rows[~is_dense], theirs[~is_dense]
+            for few in stretches(self.sizes[theirs], _SCORES_AT_ONCE // 8):
+                documents, weights = self._postings_of(theirs[few])
+                cells = np.repeat(rows[few] * width, self.sizes[theirs[few]])
+                np.add.at(scores.ravel(), np.add(cells, documents, out=cells), weights.astype(np.float32))
+            yield askers[some], scores
+
+
+def near_the_top(scores: np.ndarray, floors: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and columns of the `depth` best scores of each row that reach its floor, with ties and a few more."""
+    least = np.maximum(reached_by_k(scores, depth), floors).astype(scores.dtype)
+    return np.divmod(np.flatnonzero(scores >= least[:, None]), scores.shape[1])
+
+
+def stored_blocks(tile: pa.Table, is_query: bool) -> Iterator[tuple[pa.RecordBatch, bytes]]:
+    """The rows and the packet of each query block of a tile, or of each shard, from the last to the first."""
+    for place in pc.sort_indices(tile["block"]).to_pylist()[::-1]:
+        if tile["is_query"][place].as_py() == is_query:
+            yield pa.RecordBatch.from_struct_array(tile["rows"][place].values), tile["packet"][place].as_py()
 
-    def __init__(self, texts: pa.Array):
-        self.terms, n_askers, self.askers, _ = invert(texts)
-        self.size, self.offsets = len(texts), offsets_of(n_askers)
 
+@dataclass(frozen=True)
+class ShardedIndex:
+    """The stored `blocks` of queries and documents. A tile pairs one group of the former with one of the latter."""
 
-class IndexShard:
-    """A BM25 inverted index of some texts. Lengths are in bytes."""
-
-    _ARRAYS = {"terms": "<u8", "offsets": "<i4", "documents": "<i4", "weights": "<i4"}
-    SCHEMA = "size bigint, terms binary, offsets binary, documents binary, weights binary"
-
-    def __init__(self, texts: pa.Array, statistics: TermStatistics):
-        self.terms, n_postings, self.documents, repeats = invert(texts)
-        damping = _K1 * (1 - _B + _B * row_sizes(texts) / statistics.mean_size)
-        weights = np.repeat(statistics.idf(self.terms), n_postings) * repeats / (repeats + damping[self.documents])
-        self.weights = np.ceil(weights * (_K1 + 1) / _UNIT).astype(np.int32)
-        self.size, self.offsets, self._texts = len(texts), offsets_of(n_postings), texts
-
-    def as_row(self) -> dict:
-        """The index without its texts, in the columns of `SCHEMA`."""
-        arrays = {name: getattr(self, name).astype(kind).tobytes() for name, kind in self._ARRAYS.items()}
-        return {"size": self.size} | arrays
+    blocks: DataFrame
+    query_groups: int
+    shard_groups: int
 
     @classmethod
-    def from_row(cls, row: dict) -> "IndexShard":
-        shard = cls.__new__(cls)
-        arrays = {name: np.frombuffer(row[name], kind) for name, kind in cls._ARRAYS.items()}
-        vars(shard).update(arrays, size=row["size"])
-        return shard
-
-    def neighbours(self, seed: int, unused: np.ndarray) -> Iterator[tuple[int, float]]:
-        """The `unused` documents that match the text `seed` with their scores, best first and then in order."""
-        terms = np.searchsorted(self.terms, invert(self._texts[seed : seed + 1])[0])
-        postings, _ = _entries(self.offsets, terms)
-        scores = np.bincount(self.documents[postings], self.weights[postings], self.size) * unused * _UNIT
-        while scores[best := scores.argmax()] > 0:
-            yield best, scores[best]
-            scores[best] = 0
-
-    def _scores(self, queries: Queries, part: slice, unused: np.ndarray) -> np.ndarray:
-        """The score in units of each of the documents `unused[part]`, in a row for each query."""
-        columns, width = np.full(self.size, -1, np.int32), len(unused[part])
-        columns[unused[part]] = np.arange(width)
-        asked, terms = find(self.terms, queries.terms)
-        posted = columns[self.documents]
-        live = posted >= 0
-        offsets, documents, weights = offsets_of(live)[self.offsets], posted[live], self.weights[live].astype(float)
-        n_askers = np.diff(queries.offsets)[asked]
-        pairs, scores = n_askers * np.diff(offsets)[terms], np.zeros((queries.size, width))
-        is_dense = pairs > _DENSE_SHARE * scores.size
-
-        dense = np.flatnonzero(is_dense)
-        for some in stretches(np.full(len(dense), queries.size + width), _CELLS_AT_ONCE):
-            chosen = dense[some]
-            asking, weighing = np.zeros((len(chosen), queries.size)), np.zeros((len(chosen), width))
-            entries, sizes = _entries(queries.offsets, asked[chosen])
-            asking[owners_of(sizes), queries.askers[entries]] = 1
-            postings, sizes = _entries(offsets, terms[chosen])
-            weighing[owners_of(sizes), documents[postings]] = weights[postings]
-            scores += asking.T @ weighing
-
-        sparse = np.flatnonzero(~is_dense & (pairs > 0))
-        for some in stretches(pairs[sparse], _POSTINGS_AT_ONCE):
-            entries, sizes = _entries(queries.offsets, asked[sparse[some]])
-            postings, sizes = _entries(offsets, np.repeat(terms[sparse[some]], sizes))
-            cells = np.repeat(queries.askers[entries] * np.int64(width), sizes) + documents[postings]
-            np.add.at(scores.ravel(), cells, weights[postings])
-        return scores
-
-    def search(self, queries: Queries, unused: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, ...]]:
-        """Portions of queries, documents and scores that include each query's `depth` best `unused` matches.
-
-        Of documents with equal scores, the first is the better.
+    def build(
+        cls, queries: DataFrame, documents: DataFrame, n_documents: int, mean_size: float, block_bytes: int
+    ) -> "ShardedIndex":
+        """Make a block of each partition of `queries` and `documents`, or several if it far exceeds `block_bytes`.
+
+        Both have a `text`, its `size`, and whether it `counts` as one of the `n_documents` of the corpus. A block
+        keeps their other columns in its `rows`, with a new `key` that ascends there.
         """
-        unused = np.flatnonzero(unused)
-        for part in stretches(np.full(len(unused), queries.size), _CELLS_AT_ONCE):
-            scores = self._scores(queries, part, unused)
-            last = -min(depth, scores.shape[1])
-            least = np.partition(scores, last, axis=1)[:, last].clip(1)
-            askers, columns = np.nonzero(scores >= least[:, None])
-            yield best_matches(askers, unused[part][columns], scores[askers, columns] * _UNIT, depth)
-
-
-def _entries(offsets: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all entries of these terms, and their number for each."""
-    sizes = offsets[terms + 1] - offsets[terms]
-    return ranges(offsets[terms], sizes), sizes
-
-
-def best_matches(askers: np.ndarray, documents: np.ndarray, scores: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """The `depth` best matches of each query, by falling score and then by document."""
-    order = np.lexsort((documents, -scores, askers))
-    offsets = run_offsets(askers[order])
-    kept = order[ranges(offsets[:-1], np.diff(offsets).clip(max=depth))]
-    return askers[kept], documents[kept], scores[kept]
+        n_parts = max(1, math.ceil(n_documents * mean_size / (4 * block_bytes)))
+        carried = "".join(f"{name}: {kind}, " for name, kind in documents.drop("text").dtypes)
+        rows, generations = f"rows array<struct<{carried}key: bigint>>", Generations()
+        invert = partial(_inverted_blocks, n_parts=n_parts, most_bytes=3 * block_bytes // 2)
+        asking, asked = (
+            side.mapInArrow(partial(invert, is_query=is_query), f"{_BLOCK_ROW}, {rows}")
+            for side, is_query in ((queries, True), (documents, False))
+        )
+        inverted = generations.store(asking.union(asked))
+        requests = grouped(inverted.where("part IS NOT NULL").drop("rows"), "part", n_parts)
+        answers = requests.applyInArrow(_term_statistics, _BLOCK_ROW)
+        both = inverted.where("part IS NULL").unionByName(answers, allowMissingColumns=True).groupBy("block")
+        schema = f"block bigint, is_query boolean, {rows}, packet binary"
+        blocks = generations.store(both.applyInArrow(lambda own: _weighted_block(own, n_documents, mean_size), schema))
+
+        # A tile holds its shards unpacked and passes its queries through, and every core is to have a tile.
+        sizes = dict(blocks.groupBy("is_query").agg(F.sum(F.octet_length("packet") + 64 * F.size("rows"))).collect())
+        shard_groups = math.ceil(sizes.get(False, 1) / block_bytes)
+        for_all_cores = blocks.sparkSession.sparkContext.defaultParallelism / shard_groups
+        return cls(blocks, math.ceil(max(for_all_cores, sizes.get(True, 1) / (2 * block_bytes))), shard_groups)
+
+    def _tiles(self, key: str, is_query: bool) -> str:
+        """SQL for the tiles that hold a key."""
+        width, last = self.shard_groups, self.query_groups * self.shard_groups - 1
+        if is_query:
+            first = f"int(shiftright({key}, 33) % {self.query_groups}) * {width}"
+            return f"sequence({first}, {first} + {width - 1})"
+        return f"sequence(int(shiftright({key}, 33) % {width}), {last}, {width})"
+
+    def each_tile(self, pairs: DataFrame, search: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """What `search` makes of each tile's blocks and of the `pairs` whose `query` or `document` is a key there."""
+        of_blocks = f"if(is_query, {self._tiles('block', True)}, {self._tiles('block', False)})"
+        of_pairs = f"array_union({self._tiles('query', True)}, {self._tiles('document', False)})"
+        blocks, pairs = (
+            grouped(side.selectExpr("*", f"explode({tiles}) AS tile"), "tile", self.query_groups * self.shard_groups)
+            for side, tiles in ((self.blocks, of_blocks), (pairs, of_pairs))
+        )
+        return blocks.cogroup(pairs).applyInArrow(lambda own, noted: search(own, noted), schema)

@@ -1,39 +1,35 @@
 """Training sequences in which neighbouring documents are about the same thing, found with BM25.
 
-A seed's best unused neighbours in the whole corpus follow it until its window is full, and the one that does not fit
-goes on in the next window and is the seed there. Many such chains grow side by side, and only the last sequence of a
-chain is not full. In each pass the seeds of all chains ask every shard of the index with all their terms, the shards'
-best lists are merged, and the chains take their neighbours in turn. A seed whose list is used up asks again, so the
-length of the lists never costs it a neighbour. Once the remaining documents fit one index, one task places them.
+A document first fills as many whole windows as it can. The rests of all documents need a known number of further
+windows. Half of them are opened by the rests of the longest documents, and the others later by unused ones. Each such
+seed's best unused neighbours in the whole corpus fill its window (see `claims`). Whatever no seed took is cut to fill
+the gaps that remain, so every sequence but the very last is full.
 
-Every seed is scored against every unused document, so the time grows with the square of the corpus.
+The same steps run at every size. The caller's process sees only a histogram of the lengths.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.batches import binary_array, each_group, find, offsets_of, row_sizes, slices, stretches
-from shortlist.llm.bm25 import MOST_SHARD_BYTES, IndexShard, Queries, TermStatistics, best_matches, invert
+from shortlist.functions.sql import exprs
+from shortlist.llm.batches import binary_array, offsets_of, owners_of, ranges, slices, stretches
+from shortlist.llm.bm25 import ShardedIndex, commonest_terms
+from shortlist.llm.claims import MOST_COPIES, claim_neighbours
 from shortlist.llm.tables import broadcast_model, id_and_text
 from shortlist.llm.tokens import TokenEncoder, Vocabulary
-from shortlist.operators.joins import lookup
-from shortlist.sources.storage import materialize
+from shortlist.sources.storage import materialize, releasing_shuffles
 
-# A pass asks for this many neighbours of each seed at first, and never for more than so many in all.
-_FIRST_DEPTH, _MATCHES_AT_ONCE = 32, 2**20
+_ENCODING_BYTES, _TOKENS_AT_ONCE = 2**22, 2**19
 
-# The lists double in length when they were long enough for less than this share of the seeds.
-_SERVED_SHARE = 0.8
-
-_ENCODING_BYTES = 2**22
-
-_PLACES = pa.schema({"key": pa.int64(), "chain": pa.int64(), "position": pa.int64(), "similarity": pa.float64()})
+_MOST_SHARD_BYTES = 2**27
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -45,242 +41,182 @@ _PIECES = (
 class PackingSettings:
     """Sequences hold `window` tokens, and every document ends with `end_id`.
 
-    An index shard covers about `shard_bytes` of text, and one task places the last `task_bytes`; both are 32 MB at
-    most. A corpus that fits that task is one chain. A larger one has another for every further `chain_bytes`, up to
-    `max_chains`. More chains need fewer passes, and leave more sequences that are not full.
+    Windows are opened in `waves`. Every seed with room asks `rounds` times in each, and `last_rounds` in the last,
+    for `depth` times as many neighbours as the average window has documents. With enough last rounds, a window keeps a
+    gap only if no unused document matches its seed. An index shard covers about `shard_bytes` of text, which changes
+    no result.
     """
 
     window: int = 2048
     end_id: int = 1
-    shard_bytes: int = 2**22
-    task_bytes: int = MOST_SHARD_BYTES
-    chain_bytes: int = 2**19
-    max_chains: int = 2**12
+    waves: int = 4
+    rounds: int = 2
+    last_rounds: int = 3
+    depth: int = 8
+    shard_bytes: int = 3 * 2**22
 
     def __post_init__(self):
-        sizes = self.shard_bytes, self.task_bytes
-        if min(self.window, self.chain_bytes, self.max_chains, *sizes) <= 0 or max(sizes) > MOST_SHARD_BYTES:
+        if min(self.window, self.waves, self.depth, self.shard_bytes) <= 0 or self.shard_bytes > _MOST_SHARD_BYTES:
             raise ValueError(f"nothing can be packed with {self}")
 
-    def chains(self, n_bytes: int) -> int:
-        further = -(min(0, self.task_bytes - n_bytes) // min(self.chain_bytes, self.task_bytes))
-        return min(self.max_chains, 1 + further)
 
+def _measured(texts: DataFrame, vocabulary: Broadcast, window: int) -> DataFrame:
+    """Each distinct row with its `copies`, its `length` and `rest` in tokens, a hash `draw` and a number `row`.
 
-class _Chains:
-    """Which documents are left, and for each chain its seed, or -1, and how many tokens it holds.
-
-    Documents are numbered in the order of their `keys`. All are placed once before any is placed again, since a
-    repeated document would otherwise follow itself. One that `shares` no term with another need not ask.
+    The numbers leave room for one per copy.
     """
 
-    def __init__(
-        self, keys: np.ndarray, lengths: np.ndarray, copies: np.ndarray, shares: np.ndarray, n_chains: int, window: int
-    ):
-        self.keys, self.lengths, self.left, self.shares, self.window = keys, lengths, copies.copy(), shares, window
-        self.seeds, self.positions = np.full(n_chains, -1), np.zeros(n_chains, np.int64)
-        self.unused, self._next, self._placed = copies > 0, 0, []
-
-    def remainder(self) -> "_Chains":
-        """The same state with only the seeds and the documents that are left."""
-        kept = np.union1d(np.flatnonzero(self.left), self.seeds[self.seeds >= 0])
-        columns = self.keys, self.lengths, self.left, self.shares
-        rest = _Chains(*(column[kept] for column in columns), len(self.seeds), self.window)
-        rest.seeds = np.where(self.seeds < 0, -1, np.searchsorted(kept, self.seeds))
-        rest.positions, rest.unused = self.positions.copy(), self.unused[kept]
-        return rest
-
-    def _place(self, chain: int, document: int, score: float) -> bool:
-        """Append a document, and tell whether it is a new seed that has to ask."""
-        position, length = int(self.positions[chain]), int(self.lengths[document])
-        self._placed.append((int(self.keys[document]), chain, position, float(score)))
-        self.positions[chain] += length
-        self.left[document] -= 1
-        self.unused[document] = False
-        if score and position % self.window + length < self.window:
-            return False
-        self.seeds[chain] = document if self.shares[document] else -1
-        return self.shares[document]
-
-    def extend(self, chain: int, neighbours: Iterable[tuple[int, float]], complete: bool = True) -> bool:
-        """Fill a chain's window from its seed's best `neighbours`, and tell whether the list was long enough.
-
-        When a seed has no unused neighbour left, the next unused document is the seed, with a score of 0.
-        """
-        seed = self.seeds[chain]
-        for document, score in neighbours:
-            if self.unused[document] and document != seed and self._place(chain, document, score):
-                return True
-        while complete and self._next < len(self.keys):
-            document, self._next = self._next, self._next + 1
-            if self.unused[document] and self._place(chain, document, 0.0):
-                break
-        return complete
-
-    def end_pass(self) -> list[tuple]:
-        """The places given since the last call. If every document has had its turn, the repeated ones get another."""
-        if not self.unused.any():
-            self.unused, self._next = self.left > 0, 0
-        placed, self._placed = self._placed, []
-        return placed
-
-
-def _as_places(placed: list[tuple]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(placed, pa.struct(_PLACES)))
-
-
-def _pieces(
-    doc_ids: pa.Array, tokens: list[np.ndarray], scores: np.ndarray, position: int, settings: PackingSettings
-) -> pa.RecordBatch:
-    """Lay documents with their end tokens in a row from `position` on, and cut them where a window ends."""
-    window, end = settings.window, np.array([settings.end_id], np.uint32)
-    ids = np.concatenate([part for own in tokens for part in (own, end)], dtype="<u4")
-    bounds = position + offsets_of([len(own) + 1 for own in tokens])
-    cuts = np.union1d(bounds, np.arange(position - position % window + window, bounds[-1], window))
-    starts = cuts[:-1]
-    owners = np.searchsorted(bounds, starts, side="right") - 1
-    return pa.record_batch(
-        {
-            "doc_id": doc_ids.take(owners),
-            "start": starts - bounds[owners],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(bounds)[owners],
-            "sequence_id": starts // window,
-            "offset": starts % window,
-            "similarity": scores[owners],
-            "ids": binary_array(ids, cuts - position),
-        }
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = TokenEncoder(vocabulary.value)
+        for batch in slices(batches, "text", _ENCODING_BYTES):
+            lengths, kinds = np.diff(encoder.encode(batch["text"])[1]) + 1, commonest_terms(batch["text"])
+            yield batch.append_column("length", pa.array(lengths)).append_column("kind", pa.array(kinds))
+
+    distinct = texts.withColumn("text", F.make_valid_utf8("text")).groupBy("doc_id", "text").count()
+    measured = distinct.mapInArrow(measure, "doc_id bigint, text string, count bigint, length bigint, kind int")
+    return materialize(
+        measured.selectExpr("*", f"explode(sequence(0, count - 1, {MOST_COPIES})) AS before").selectExpr(
+            f"monotonically_increasing_id() * {MOST_COPIES} AS row",
+            "* EXCEPT (count, before)",
+            f"length % {window} AS rest",
+            "bigint(octet_length(text)) + 1 AS size",
+            f"least(count - before, {MOST_COPIES}) AS copies",
+            "before = 0 AS counts",
+            "xxhash64(doc_id, text, before) AS draw",
+        )
     )
 
 
-def _distinct_documents(texts: DataFrame, shard_bytes: int) -> DataFrame:
-    """Each distinct row with its `copies`, its `shard`, and a `key` made of the shard and its number there."""
-    empty = int(row_sizes(pa.array([""]))[0])
-    shards = 1 + texts.selectExpr(f"coalesce(sum(bigint(octet_length(text)) + {empty}), 0)").first()[0] // shard_bytes
-    dealt = texts.withColumn("shard", F.expr(f"int(pmod(xxhash64(doc_id, text), {shards}))")).repartition("shard")
-    distinct = dealt.groupBy("shard", "doc_id", "text").agg(F.count("*").alias("copies"))
-    key = "shiftleft(bigint(shard), 32) + row_number() OVER (PARTITION BY shard ORDER BY doc_id, text) - 1 AS key"
-    return materialize(distinct.selectExpr("*", key))
+class _Census:
+    """The totals of the documents, from a histogram of the logarithms of their lengths, and the first seeds."""
 
+    _LEVEL = "if(rest = 0, 1000000, floor(1024 * ln(length)))"
+    _CHANCE = "pmod(draw, 1000000) / 1000000"
 
-def _with_keys(documents: DataFrame, keys: np.ndarray) -> DataFrame:
-    wanted = documents.sparkSession.createDataFrame(pa.table({"key": keys}))
-    return documents.join(F.broadcast(wanted), "key").select("key", "text")
+    def __init__(self, documents: DataFrame, window: int, first_share: float):
+        sums = "sum(copies)", "sum(copies * size)", "sum(copies * rest)", "count_if(counts)", "sum(size * int(counts))"
+        levels = documents.groupBy(F.expr(f"{self._LEVEL} AS level")).agg(*exprs(*sums, f"min({self._CHANCE})"))
+        columns = levels.toArrow().sort_by([("level", "descending")]).columns
+        level, rows, sizes, rests, distinct, distinct_sizes, least_chance = (column.to_numpy() for column in columns)
+        self.n_rows, self.n_distinct, self.distinct_bytes = (int(own.sum()) for own in (rows, distinct, distinct_sizes))
+        if not self.n_rows:
+            return
+        self.n_windows, openers = max(1, -(-int(rests.sum()) // window)), np.cumsum(rows * (rests > 0))
+        n_seeds = math.ceil(first_share * self.n_windows)
+        last = min(np.searchsorted(openers, n_seeds), len(level) - 1)
+        share = min(1.0, max(least_chance[last], 1 - (openers[last] - n_seeds) / rows[last]))
+        own, chance = F.expr(self._LEVEL), F.expr(self._CHANCE)
+        self.is_seed: Column = (own > int(level[last])) | (own == int(level[last])) & (chance <= float(share))
+        self.seed_bytes = sizes[:last].sum() + share * sizes[last]
+        self.other_bytes = sizes.sum() - self.seed_bytes
 
 
-def _texts_by_key(documents: pa.Table) -> pa.Array:
-    return documents.sort_by("key")["text"].combine_chunks()
+def _each_copy(documents: DataFrame, count: str = "copies") -> DataFrame:
+    """Each row `count` times, numbered as `copy`, with a `row` and a `draw` of its own."""
+    copies = documents.where(f"{count} > 0").selectExpr("*", f"explode(sequence(0, {count} - 1)) AS copy")
+    own = {"row": "row + copy", "draw": "xxhash64(draw, copy)", "counts": "counts AND copy = 0"}
+    return copies.withColumns({name: F.expr(value) for name, value in own.items()})
 
 
-def _measures(documents: DataFrame, vocabulary: Broadcast) -> list[np.ndarray]:
-    """The sorted keys of all documents, their lengths in tokens, their copies and their sizes in bytes."""
+def _index(documents: DataFrame, census: _Census, settings: PackingSettings) -> ShardedIndex:
+    """Blocks hold texts of one kind, which share their terms, and shards hold rests that fit the same windows."""
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TokenEncoder(vocabulary.value)
-        for batch in slices(batches, "text", _ENCODING_BYTES):
-            columns = batch["key"], np.diff(encoder.encode(batch["text"])[1]) + 1, batch["copies"]
-            yield pa.record_batch([*columns, row_sizes(batch["text"])], ["key", "length", "copies", "size"])
-
-    measured = documents.mapInArrow(measure, "key bigint, length bigint, copies bigint, size int")
-    return [column.to_numpy() for column in measured.toArrow().sort_by("key").columns]
-
-
-def _shard_terms(documents: DataFrame) -> DataFrame:
-    """For every `term` of every `shard`, the number of its `documents` there."""
-
-    def count(own: pa.Table) -> pa.Table:
-        terms, n_postings, _, _ = invert(own["text"].combine_chunks())
-        shard = pa.repeat(own["shard"][0], len(terms))
-        return pa.table({"shard": shard, "term": terms.view(np.int64), "documents": n_postings})
-
-    shards = documents.select("shard", "text").groupBy("shard")
-    return shards.applyInArrow(count, "shard int, term bigint, documents bigint")
-
-
-class _Corpus:
-    """The statistics of all distinct `documents`, with which any of them can be indexed."""
-
-    def __init__(self, documents: DataFrame, sizes: np.ndarray):
-        counts = _shard_terms(documents).groupBy("term").agg(F.sum("documents").alias("documents"))
-        self._counts, self._totals = materialize(counts.where("documents > 1")), (len(sizes), sizes.mean())
-
-    def each_index(self, documents: DataFrame, use: Callable, schema: str) -> DataFrame:
-        """The tables that `use` makes of the number, the index and the statistics of each `shard` of `documents`."""
-        totals, counted = self._totals, lookup(_shard_terms(documents).drop("documents"), self._counts, "term")
-
-        def apply(own: pa.Table, counts: pa.Table) -> pa.Table:
-            terms, frequencies = counts["term"].to_numpy().view(np.uint64), counts["documents"].to_numpy()
-            statistics = TermStatistics(*totals, np.sort(terms), frequencies[terms.argsort()])
-            return use(own["shard"][0].as_py(), IndexShard(_texts_by_key(own), statistics), statistics)
-
-        return documents.groupBy("shard").cogroup(counted.groupBy("shard")).applyInArrow(apply, schema)
-
-
-def _stored_shard(number: int, shard: IndexShard, statistics: TermStatistics) -> pa.Table:
-    """One row, with a byte for each document that tells whether it `shares` a term with any other."""
-    common = np.zeros(len(shard.terms), bool)
-    common[find(statistics.terms, shard.terms)[0]] = True
-    shares = np.bincount(shard.documents[np.repeat(common, np.diff(shard.offsets))], minlength=shard.size) > 0
-    return pa.Table.from_pylist([{"shard": number, "shares": shares.tobytes()} | shard.as_row()])
-
-
-def _search(index: DataFrame, texts: pa.Array, chains: _Chains, depth: int) -> list[list[tuple[int, float]]]:
-    """For each text its `depth` best unused documents of all shards, with their scores."""
-    firsts = np.searchsorted(chains.keys, np.arange((chains.keys[-1] >> 32) + 1) << 32)
-    shared = broadcast_model(index.sparkSession, (Queries(texts), chains.unused, firsts))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (queries, unused, firsts), best = shared.value, (np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            shard, first = IndexShard.from_row(row), firsts[row["shard"]]
-            for askers, documents, scores in shard.search(queries, unused[first : first + shard.size], depth):
-                best = best_matches(*map(np.concatenate, zip(best, (askers, first + documents, scores))), depth)
-        yield pa.record_batch(list(best), ["query", "document", "score"])
-
-    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "document"))
-    found = index.mapInArrow(search, "query bigint, document bigint, score double").withColumn("rank", rank)
-    merged, lists = found.where(F.col("rank") <= depth).toArrow().sort_by("rank"), [[] for _ in range(len(texts))]
-    shared.destroy()
-    for query, document, score in zip(*(merged[name].to_pylist() for name in ("query", "document", "score"))):
-        lists[query].append((document, score))
-    return lists
-
-
-def _place_across_shards(
-    documents: DataFrame, corpus: _Corpus, chains: _Chains, sizes: np.ndarray, task_bytes: int
-) -> Iterator[pa.RecordBatch]:
-    """Extend all chains pass by pass, until the documents that are left fit one task."""
-    if sizes.sum() <= task_bytes:
-        return
-    schema = f"shard bigint, shares binary, {IndexShard.SCHEMA}"
-    index = materialize(corpus.each_index(documents, _stored_shard, schema))
-    shares = index.select("shard", "shares").toArrow().sort_by("shard")["shares"]
-    chains.shares, depth = np.frombuffer(b"".join(shares.to_pylist()), bool), _FIRST_DEPTH
-    while sizes[chains.left > 0].sum() > task_bytes:
-        seeds, lists = np.unique(chains.seeds[chains.seeds >= 0]), {-1: []}
-        for part in stretches(sizes[seeds], MOST_SHARD_BYTES):
-            texts = _texts_by_key(_with_keys(documents, chains.keys[seeds[part]]).toArrow())
-            lists.update(zip(seeds[part].tolist(), _search(index, texts, chains, depth)))
-        asked = enumerate(lists[seed] for seed in chains.seeds.tolist())
-        served = sum(chains.extend(chain, neighbours, len(neighbours) < depth) for chain, neighbours in asked)
-        if served < _SERVED_SHARE * len(chains.seeds) and 2 * depth * len(chains.seeds) <= _MATCHES_AT_ONCE:
-            depth *= 2
-        yield _as_places(chains.end_pass())
-
-
-def _place_remainder(documents: DataFrame, corpus: _Corpus, remainder: _Chains) -> DataFrame:
-    def place(_: int, index: IndexShard, __: TermStatistics) -> pa.Table:
-        chains, placed = remainder.remainder(), []
-        while chains.left.any():
-            for chain, seed in enumerate(chains.seeds.tolist()):
-                if not chains.unused.any():
-                    break
-                chains.extend(chain, index.neighbours(seed, chains.unused) if seed >= 0 else ())
-            placed += chains.end_pass()
-        return pa.table(_as_places(placed))
-
-    left = _with_keys(documents, remainder.keys).withColumn("shard", F.expr("int(key * 0)"))
-    return corpus.each_index(left, place, "key bigint, chain bigint, position bigint, similarity double")
+    def in_blocks(side: DataFrame, n_bytes: float, *order: str) -> DataFrame:
+        dealt = side.repartitionByRange(max(1, math.ceil(n_bytes / settings.shard_bytes)), *order, "draw")
+        room = f"if(waits, {settings.window}, pmod(-length, {settings.window})) AS room"
+        return dealt.selectExpr("text", "size", "counts", "row", "draw", "copies", "copy", "rest", "waits", room)
+
+    marked, all_bytes = documents.withColumn("waits", ~census.is_seed), census.seed_bytes + census.other_bytes
+    counted_once = marked.withColumn("counts", F.expr("counts AND NOT waits"))
+    queries = in_blocks(_each_copy(counted_once), all_bytes, "waits", "kind")
+    others = in_blocks(marked.where("waits").selectExpr("*", "0L AS copy"), census.other_bytes, "kind", "rest")
+    mean_size = census.distinct_bytes / census.n_distinct
+    return ShardedIndex.build(queries, others, census.n_distinct, mean_size, settings.shard_bytes)
+
+
+def _with_sums_before(rows: DataFrame, n_rows: int, *amounts: str) -> DataFrame:
+    """Store `rows` with `<amount>_before`, its sum over the earlier rows in an order that their `draw` decides.
+
+    The rows fall into as many buckets as one of them has rows, and only the buckets' totals meet in one task.
+    """
+
+    def before(name: str, window: str) -> str:
+        return f"coalesce(sum({name}) OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)"
+
+    dealt = materialize(rows.selectExpr("*", f"pmod(draw, {math.isqrt(n_rows)}) AS bucket"))
+    totals = dealt.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in amounts))
+    starts = totals.selectExpr("bucket", *(f"{before(name, 'ORDER BY bucket')} AS {name}_start" for name in amounts))
+    in_bucket = "PARTITION BY bucket ORDER BY draw"
+    within = (f"{name}_start + {before(name, in_bucket)} AS {name}_before" for name in amounts)
+    return materialize(dealt.join(starts, "bucket").selectExpr(*rows.columns, *within))
+
+
+def _places(documents: DataFrame, taken: DataFrame, census: _Census, window: int) -> DataFrame:
+    """At which `position` among all tokens the `length` tokens of a `row` lie, from its token `start` on."""
+    brief = documents.select("row", "draw", "counts", "copies", "length", "rest", census.is_seed.alias("is_seed"))
+    in_order = "sort_array(collect_list(struct(round, rank, row, rest, length, score))) AS all"
+    gathered = taken.groupBy("seed").agg(*exprs(in_order, "sum(length) AS filled"))
+    runs = _each_copy(brief).withColumnRenamed("row", "seed").join(gathered, "seed", "left").selectExpr(
+        "seed", "draw", "all", "if(is_seed, length, length - rest) AS head", "head + coalesce(filled, 0) AS own"
+    )
+    runs = runs.where("own > 0").selectExpr("*", f"pmod(-own, {window}) AS gap")
+    runs = _with_sums_before(runs, census.n_rows, "own", "gap")
+    others = brief.where("NOT is_seed").join(taken.groupBy("row").agg(F.expr("sum(length) AS given")), "row", "left")
+    unplaced = _each_copy(others.selectExpr("*", "copies * rest - coalesce(given, 0) AS left"), "ceil(left / rest)")
+    loose = unplaced.selectExpr("row", "draw", "least(rest, left - copy * rest) AS rest")
+    loose = _with_sums_before(loose, census.n_rows, "rest")
+    n_own, n_gaps = runs.selectExpr("sum(own)", "sum(gap)").first()
+    n_loose = loose.selectExpr("coalesce(sum(rest), 0)").first()[0]
+
+    # Should the loose rests run out, the last runs close up. The start of a rest counts back from its document's end.
+    runs = runs.selectExpr("*", f"own_before + least(gap_before, {n_loose}) AS at")
+    heads = runs.selectExpr("seed AS row", "0L AS start", "head AS length", "at AS position", "0d AS similarity")
+    earlier = "aggregate(slice(all, 1, place), 0L, (sum, other) -> sum + other.length)"
+    neighbours = runs.selectExpr("*", "posexplode(all) AS (place, it)").selectExpr(
+        "it.row", "-it.rest", "it.length", f"at + head + {earlier}", "it.score"
+    )
+
+    def by_stretch(rows: DataFrame, amount: str) -> DataFrame:
+        ends = f"{amount}_before DIV {window}, ({amount}_before + {amount} - 1) DIV {window}"
+        return rows.where(f"{amount} > 0").selectExpr("*", f"explode(sequence({ends})) AS stretch")
+
+    meeting = by_stretch(runs, "gap").join(by_stretch(loose, "rest"), "stretch").selectExpr(
+        "*", "greatest(gap_before, rest_before) AS low", "least(gap_before + gap, rest_before + rest) AS high"
+    )
+    in_gaps = meeting.where(f"low DIV {window} = stretch").selectExpr(
+        "row", "low - rest_before - rest", "high - low", "at + own + low - gap_before", "0"
+    )
+    beyond = loose.selectExpr("*", f"greatest(rest_before, {n_gaps}) AS low").selectExpr(
+        "row", "low - rest_before - rest", "rest_before + rest - low", f"{n_own} + low", "0"
+    )
+    return heads.union(neighbours).union(in_gaps).union(beyond).where("length > 0")
+
+
+def _pieces(documents: pa.RecordBatch, encoder: TokenEncoder, settings: PackingSettings) -> Iterator[pa.RecordBatch]:
+    """The tokens of the documents' `places`, cut wherever a window ends."""
+    window, (ids, offsets) = settings.window, encoder.encode(documents["text"])
+    ids, offsets = np.insert(ids, offsets[1:], settings.end_id).astype("<u4"), offsets + np.arange(len(offsets))
+    start, length, position, similarity = (own.to_numpy() for own in documents["places"].flatten().flatten())
+    first, last = position // window, (position + length - 1) // window
+    place, sequence = owners_of(last - first + 1), ranges(first, last - first + 1)
+    owner = pc.list_parent_indices(documents["places"]).to_numpy()[place]
+    low = np.maximum(position[place], sequence * window)
+    lengths, totals = np.minimum((position + length)[place], (sequence + 1) * window) - low, np.diff(offsets)[owner]
+    starts = start[place] % totals + low - position[place]
+    for some in stretches(lengths, _TOKENS_AT_ONCE):
+        tokens = ids[ranges(offsets[owner[some]] + starts[some], lengths[some])]
+        yield pa.record_batch(
+            {
+                "doc_id": documents["doc_id"].take(owner[some]),
+                "start": starts[some],
+                "length": lengths[some],
+                "doc_tokens": totals[some],
+                "sequence_id": sequence[some],
+                "offset": low[some] % window,
+                "similarity": similarity[place[some]],
+                "ids": binary_array(tokens, offsets_of(lengths[some])),
+            }
+        )
 
 
 def pack_related(
@@ -289,37 +225,34 @@ def pack_related(
     """Pack all tokens of `docs` (`doc_id`, `text`) into sequences, and return the pieces that they consist of.
 
     A piece is `length` of the `doc_tokens` tokens of `doc_id`, from `start` on, at `offset` in `sequence_id`. Its
-    `ids` are little-endian 32-bit integers, and `similarity` is its document's BM25 score for the seed that found it.
-    The result depends on the rows and the settings, not on their partitions or the cluster.
+    `ids` are little-endian 32-bit integers. `similarity` is its document's BM25 score for the seed that took it, and
+    otherwise 0. Ties in length or score go by a hash of the rows, so the result depends on the rows and the settings,
+    not on their partitions or the cluster.
 
-    A null or empty text is the end token alone. Every row is packed, also one without an id or a repeated one, and
-    repeats are kept apart where other documents allow it. No rows give no rows, and other columns are ignored.
+    A null or empty text is the end token alone. A very long text is held whole by one task at a time, and fills
+    consecutive sequences. Every row is packed, also one without an id or a repeated one, and no seed takes its own
+    repeat or the same row twice. No rows give no rows, and other columns are ignored.
     """
     spark = docs.sparkSession
     vocabulary = broadcast_model(spark, Vocabulary.read(tokenizer_path))
-    documents = _distinct_documents(id_and_text(docs), settings.shard_bytes)
-    keys, lengths, copies, sizes = _measures(documents, vocabulary)
-    if not len(keys):
-        return spark.createDataFrame([], _PIECES)
-    corpus, n_chains = _Corpus(documents, sizes), settings.chains(int(sizes @ copies))
-    chains = _Chains(keys, lengths, copies, np.ones(len(keys), bool), n_chains, settings.window)
-    early = pa.Table.from_batches(_place_across_shards(documents, corpus, chains, sizes, settings.task_bytes), _PLACES)
-    places = _place_remainder(documents, corpus, chains.remainder())
-    places = materialize(places.unionByName(spark.createDataFrame(early)) if len(early) else places)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with releasing_shuffles(spark):
+        documents = _measured(id_and_text(docs), vocabulary, settings.window)
+        census = _Census(documents, settings.window, first_share=0.5 if settings.waves > 1 else 1.0)
+        if not census.n_rows:
+            return spark.createDataFrame([], _PIECES)
+        depth = math.ceil(settings.depth * min(settings.window, census.n_rows / census.n_windows))
+        rounds = [settings.rounds] * (settings.waves - 1) + [settings.last_rounds]
+        taken = claim_neighbours(_index(documents, census, settings), census.n_windows, depth, rounds)
+        places = _places(documents, taken, census, settings.window)
+        by_row = places.groupBy(F.expr(f"row - row % {MOST_COPIES} AS row"))
+        places = materialize(by_row.agg(F.expr("collect_list(struct(start, length, position, similarity)) AS places")))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TokenEncoder(vocabulary.value)
-        for part in (part for own in each_group(batches, "chain") for part in slices(own, "text", _ENCODING_BYTES)):
-            ids, offsets = encoder.encode(part["text"])
-            tokens, position = np.split(ids, offsets[1:-1]), part["position"][0].as_py()
-            pieces = _pieces(part["doc_id"], tokens, part["similarity"].to_numpy(), position, settings)
-            yield pieces.append_column("chain", pa.repeat(part["chain"][0], len(pieces)))
-
-    tasks = min(n_chains, 1 + int(sizes @ copies) // settings.task_bytes)
-    placed = documents.select("key", "doc_id", "text").join(places, "key")
-    dealt = placed.repartitionById(tasks, F.col("chain").cast("int")).sortWithinPartitions("chain", "position")
-    pieces = dealt.mapInArrow(pack, f"{_PIECES}, chain bigint")
-    return pieces.withColumn("sequence_id", F.expr("shiftleft(chain, 32) + sequence_id")).drop("chain")
+        for batch in slices(batches, "text", _ENCODING_BYTES):
+            yield from _pieces(batch, encoder, settings)
+
+    return documents.select("row", "doc_id", "text").join(places, "row").mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:

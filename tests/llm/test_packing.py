@@ -3,7 +3,8 @@ import os
 import random
 import zlib
 from collections import Counter, defaultdict
-from itertools import pairwise
+from dataclasses import replace
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,11 +13,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shortlist.llm import jobs
-from shortlist.llm.batches import row_sizes
-from shortlist.llm.bm25 import IndexShard, TermStatistics, index_terms
+from shortlist.llm import claims, jobs, packing
+from shortlist.llm.bm25 import UNIT, index_terms
 from shortlist.llm.packing import PackingSettings, assemble_sequences, pack_related
 from shortlist.llm.tokens import TokenEncoder, Vocabulary
+from shortlist.sources.storage import materialize
 from tests.llm.corpus import frame, odd_documents, prose, vocabulary
 
 VOCABULARY = Vocabulary.read()
@@ -72,44 +73,32 @@ def test_a_tokenizer_that_does_not_allow_chunks_gets_whole_texts(tmp_path):
         assert not other.ranks and encoded(TokenEncoder(other), texts) == [ids_of(text, tokenizer) for text in texts]
 
 
-def test_neighbours_are_the_unused_documents_by_their_bm25_score():
-    texts = ["red fox", "red red hen", "fox red", "blue", "fox fox fox den", "red"]
-    frequencies = {"red": 40, "fox": 5}
-    terms = index_terms(pa.array(["RED!", "", "(Fox"]))[0]
-    statistics = TermStatistics(100, 40.0, np.sort(terms), np.array([40, 5])[terms.argsort()])
-
-    def bm25(words: list[str]) -> float:
-        idf = {term: np.log(1 + (100 - n + 0.5) / (n + 0.5)) for term, n in frequencies.items()}
-        damping = 1.2 * (0.25 + 0.75 * row_sizes(pa.array([" ".join(words)]))[0] / 40)
-        return sum(idf[term] * 2.2 * words.count(term) / (words.count(term) + damping) for term in idf)
-
-    unused = np.array([False, True, False, True, True, True])
-    found = list(IndexShard(pa.array(texts), statistics).neighbours(0, unused))
-    assert [document for document, _ in found] == [4, 1, 5]
-    assert [score for _, score in found] == pytest.approx([bm25(texts[document].split()) for document in (4, 1, 5)])
+def test_a_term_is_its_whole_word_in_any_case():
+    words = [f"{'a' * place}b{'a' * (length - 1 - place)}" for length in (7, 9, 17, 25, 41) for place in range(length)]
+    assert len(set(index_terms(pa.array([" ".join(words)]))[0].tolist())) == len(words)
+    terms, counts = index_terms(pa.array(["(RED! ЁЛКА", "", "red ёлка"]))
+    assert terms[:2].tolist() == terms[2:].tolist() and counts.tolist() == [2, 0, 2]
 
 
 def test_every_token_of_odd_rows_is_packed_once_whatever_the_partitions(spark, like_a_cluster):
     draw, words = random.Random(0), vocabulary(200)
     rows = [(id, prose(draw, words, draw.randrange(50))) for id in range(200)] + odd_documents()
-    rows += [(1000 + id, "precisely identical wording " * 4) for id in range(150)]
-    small = PackingSettings(window=128, shard_bytes=5000, task_bytes=100_000)
-    pieces = pack_related(frame(spark, rows), settings=small)
-
-    sequences, documents = sequences_of(pieces.collect()), []
-    for piece in (piece for sequence in sequences for piece in sequence):
-        documents += [(piece.doc_id, piece.doc_tokens, [])] * (piece.start == 0)
-        id, _, so_far = documents[-1]
-        assert (piece.doc_id, piece.start, 4 * piece.length) == (id, len(so_far), len(piece.ids))
-        so_far.extend(np.frombuffer(piece.ids, "<u4").tolist())
-    wanted = [(id, len(ids_of(text)) + 1, [*ids_of(text), 1]) for id, text, *_ in rows]
-    assert sorted(documents, key=repr) == sorted(wanted, key=repr)
-    lengths = Counter(sum(piece.length for piece in sequence) for sequence in sequences)
-    assert max(lengths) == 128 and len(sequences) - lengths[128] <= 5
-
-    joined = [b"".join(piece.ids for piece in sequence) for sequence in sequences]
-    again = assemble_sequences(pack_related(frame(spark, rows[::-1], partitions=1), settings=small))
-    assert [row.ids for row in sorted(again.collect())] == joined
+    rows += [(1000 + id, "precisely identical wording " * 4) for id in range(150)] + [(7, "wording")] * 1100
+    small = PackingSettings(window=128, waves=2, last_rounds=1, shard_bytes=15_000)
+    pieces = pack_related(frame(spark, rows), settings=small).collect()
+
+    def tokens(id: int | None, ids: list[int], total: int, start: int = 0) -> list[tuple]:
+        return [(id, total, place, token) for place, token in enumerate(ids, start)]
+
+    packed = (tokens(own.doc_id, np.frombuffer(own.ids, "<u4").tolist(), own.doc_tokens, own.start) for own in pieces)
+    wanted = (tokens(id, [*ids_of(text), 1], len(ids_of(text)) + 1) for id, text, *_ in rows)
+    assert Counter(chain(*packed)) == Counter(chain(*wanted)) and all(4 * own.length == len(own.ids) for own in pieces)
+    *full, last = sequences_of(pieces)
+    assert {sum(piece.length for piece in sequence) for sequence in full} == {128} and last[0].sequence_id == len(full)
+
+    joined = [b"".join(piece.ids for piece in sequence) for sequence in (*full, last)]
+    again = pack_related(frame(spark, rows[::-1], partitions=1), settings=replace(small, shard_bytes=2**20))
+    assert [row.ids for row in sorted(assemble_sequences(again).collect())] == joined
 
 
 def test_windows_hold_one_subject_and_no_document_twice(spark):
@@ -122,44 +111,80 @@ def test_windows_hold_one_subject_and_no_document_twice(spark):
 
 
 def test_the_private_words_of_a_repeated_document_do_not_use_up_its_query(spark):
-    rows = [(id, " ".join([f"pair{id % 10}", *(f"own{id}x{word}" for word in range(20))])) for id in range(20)]
-    (sequence,) = sequences_of(pack_related(frame(spark, rows * 2), settings=PackingSettings(window=2**14)).collect())
-    for seed, neighbour in zip(sequence[:20:2], sequence[1:20:2]):
-        assert abs(seed.doc_id - neighbour.doc_id) == 10 and neighbour.similarity > 0
+    rows = [(id, " ".join([f"pair{id % 10}", *(f"own{id}x{word}" for word in range(20 - id))])) for id in range(20)]
+    lengths = [len(ids_of(text)) + 1 for _, text in rows]
+    padded = [(id, text + " ." * (200 - lengths[id] - lengths[id + 10])) for id, text in rows[:10]] + rows[10:]
+    packed = pack_related(frame(spark, padded * 2), settings=PackingSettings(window=200, waves=1, last_rounds=1))
+    sequences = sequences_of(packed.collect())
+    assert len(sequences) == 20
+    for seed, neighbour in sequences:
+        assert neighbour.doc_id - seed.doc_id == 10 and neighbour.similarity > 0
+
+
+def test_short_texts_that_no_long_one_matches_get_seeds_of_their_own(spark):
+    draw, latin, cyrillic = random.Random(0), vocabulary(50), vocabulary(50, syllables="да ми но ру")
+    rows = [(id, prose(draw, latin, 80) if id < 60 else prose(draw, cyrillic, 4)) for id in range(460)]
+    pieces = pack_related(frame(spark, rows), settings=PackingSettings(256, waves=2, rounds=1)).collect()
+    assert len({piece.doc_id for piece in pieces if piece.doc_id >= 60 and piece.similarity > 0}) > 250
 
 
 def all_scores(texts: list[str]) -> np.ndarray:
-    """The BM25 score of every text, in a row for each text as the query."""
+    """The BM25 score of every text, in a row for each text as the query, with the weights rounded as in the index."""
     words = sorted({word for text in texts for word in text.split()})
     repeats = np.array([[counts[word] for word in words] for counts in (Counter(text.split()) for text in texts)])
-    frequencies, sizes = (repeats > 0).sum(axis=0), row_sizes(pa.array(texts))
+    frequencies, sizes = (repeats > 0).sum(axis=0), np.array([len(text) + 1 for text in texts])
     idf = np.log(1 + (len(texts) - frequencies + 0.5) / (frequencies + 0.5))
-    return (repeats > 0) @ (idf * 2.2 * repeats / (repeats + 1.2 * (0.25 + 0.75 * sizes / sizes.mean())[:, None])).T
+    weights = idf * 2.2 * repeats / (repeats + 1.2 * (0.25 + 0.75 * sizes / sizes.mean())[:, None])
+    return (repeats > 0) @ (np.ceil(weights / UNIT) * UNIT).T
 
 
-def test_every_seed_gets_its_best_unused_neighbours_of_the_whole_corpus(spark):
+def test_every_seed_gets_its_best_unused_neighbours_of_the_whole_corpus(spark, monkeypatch):
     draw, words = random.Random(0), [f"w{number}" for number in range(600)]
-    texts = [f"the {prose(draw, words[:20], 3)} {prose(draw, words, draw.randrange(2, 9))}" for _ in range(300)]
-    # A window holds more documents than a seed's first list.
-    small = PackingSettings(window=1024, shard_bytes=2000, task_bytes=5000, max_chains=1)
-    sequences = sequences_of(pack_related(frame(spark, list(enumerate(texts))), settings=small).collect())
-
-    first, *others = (piece for sequence in sequences for piece in sequence if piece.start == 0)
-    scores, seed, unused = all_scores(texts), first.doc_id, set(range(300)) - {first.doc_id}
-    for piece in others:
-        best = scores[seed, list(unused)].max()
-        assert (piece.similarity, scores[seed, piece.doc_id]) == pytest.approx((best, best), abs=1e-5)
-        unused.remove(piece.doc_id)
-        seed = piece.doc_id if piece.offset + piece.length == 1024 else seed
-    assert not unused
+    texts = [f"the {prose(draw, words[:20], 3)} {prose(draw, words, draw.randrange(2, 30))}" for _ in range(300)]
+    scores, lengths, rounds, ids = all_scores(texts), [len(ids_of(text)) + 1 for text in texts], [], {}
+    search, measure = claims.neighbour_lists, packing._measured
+
+    def noting_rows(*arguments):
+        documents = measure(*arguments)
+        ids.update(documents.select("row", "doc_id").collect())
+        return documents
+
+    def noting_lists(index, taken, depth, stretch):
+        lists = materialize(search(index, taken, depth, stretch))
+        rounds.append((taken.collect(), lists.orderBy("rank").collect(), depth, stretch))
+        return lists
+
+    monkeypatch.setattr(packing, "_measured", noting_rows)
+    monkeypatch.setattr(claims, "neighbour_lists", noting_lists)
+    small = PackingSettings(window=128, waves=2, depth=3, shard_bytes=2000)
+    pieces = pack_related(frame(spark, list(enumerate(texts))), settings=small).collect()
+
+    first_seeds = {ids[row.seed] for row in rounds[0][1]}
+    for taken, lists, depth, stretch in rounds:
+        seeds = first_seeds | {ids[row.seed] for row in taken if row.seed == row.row}
+        rests = {id: lengths[id] - sum(row.length for row in taken if ids[row.row] == id) for id in range(300)}
+        for seed in seeds:
+            own = {ids[row.row]: row.length for row in taken if ids[row.seed] == seed != ids[row.row]}
+            reach = stretch * (128 - lengths[seed] - sum(own.values()))
+            fitting = {id: scores[seed, id] for id in rests.keys() - seeds - own.keys() if 0 < rests[id] <= reach}
+            listed = [(row.score, fitting[ids[row.row]]) for row in lists if ids[row.seed] == seed]
+            assert listed == [(score, score) for score in sorted(fitting.values(), reverse=True)[:depth]]
+    for piece in chain(*sequences_of(pieces)):
+        seed = piece.doc_id if piece.doc_id in seeds else seed
+        assert piece.similarity in (0, scores[seed, piece.doc_id])
+    assert len(seeds) > 1.5 * len(first_seeds) > 50 and len(rounds) == 5
+    assert len(seeds | {piece.doc_id for piece in pieces if piece.similarity}) > 0.9 * 300
 
 
 def test_rare_terms_have_their_exact_frequency_among_millions_of_postings(spark):
     common = " ".join(np.base_repr(number, 36) for number in range(36**3, 36**3 + 2**16))
-    texts = [f"{common} pair{id // 2:02}" for id in range(66)]
-    pieces = pack_related(frame(spark, list(enumerate(texts)))).where("start = 0").select("similarity").collect()
-    everywhere, twice = (np.log(1 + (66 - n + 0.5) / (n + 0.5)) for n in (66, 2))
-    assert max(piece.similarity for piece in pieces) == pytest.approx(2**16 * everywhere + twice, abs=0.01)
+    texts = [f"{common} pair{id:02}" for id in range(66)] + [f"pair{id:02}" for id in range(66)]
+    with_room = PackingSettings(len(ids_of(texts[0])) + 9, waves=1, last_rounds=1)
+    packed = pack_related(frame(spark, list(enumerate(texts))), settings=with_room)
+    pieces = packed.where("similarity > 0").select("similarity").collect()
+    twice, mean_size = np.log(1 + (132 - 2 + 0.5) / (2 + 0.5)), np.mean([len(text) + 1 for text in texts])
+    wanted = twice * 2.2 / (1 + 1.2 * (0.25 + 0.75 * 7 / mean_size))
+    assert [piece.similarity for piece in pieces] == pytest.approx([wanted] * 66, abs=0.01)
 
 
 def test_the_job_gives_the_checksum_of_every_piece(spark, corpus_dir, corpus_database):
