@@ -1,4 +1,8 @@
-"""A page as a tree of its block elements and lines of text, without what its markup declares to be furniture."""
+"""A page as a tree of its block elements and lines of text, without what its markup declares to be furniture.
+
+A name such as `share-bar` declares that. One such as `related-work` or `category-social` only makes an element suspect,
+and the other pages of the host then decide (see `wrappers`).
+"""
 
 import re
 from collections import Counter
@@ -24,18 +28,32 @@ _IMPLIED_ENDS = {
     "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that mark an element as furniture.
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+# Words in a class, id or role that name furniture. The everyday ones are also found in titles and topics.
+_ADVERT_WORDS = set("ad ads adsbygoogle advert advertisement adverts promo sponsored".split())
+_EVERYDAY_WORDS = set(
+    "banner complementary consent cookie cookies dialog menu modal navigation notice related replies reply share "
+    "social sponsor".split()
+)
+_FURNITURE_WORDS = _ADVERT_WORDS | _EVERYDAY_WORDS | set(
+    "breadcrumb breadcrumbs comment comments contentinfo footer header masthead nav navbar newsletter pagination "
+    "popup sidebar subscribe widget".split()
+)
+
+# Words that only say where or in what shape something is shown, and first words that describe instead of naming.
+_LAYOUT_WORDS = set(
+    "area articles bar block body bottom box button buttons container content form icons inner item items left links "
+    "list message overlay panel posts right section stories text this tools top wrap wrapper".split()
 )
+_DESCRIBING_WORDS = set("cat category has no tag topic with without".split())
 
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
-# As in browsers, deeper elements become siblings. Their text is kept.
+# A paragraph in an article's header is its lead, and no byline or date, if it has no class or this many words.
+_LEAD_WORDS = 10
+
+# As in browsers, deeper elements become siblings. Their text is kept, unless they are furniture.
 _DEEPEST = 128
 
 LINE = "#line"
@@ -47,7 +65,7 @@ class Node:
     def __init__(self, tag: str, label: str = "", furniture: frozenset = frozenset(), text: str = "", linked: int = 0):
         self.tag, self.label, self.furniture = tag, label or tag, furniture
         self.text, self.size, self.linked = text, len(text), linked
-        self.parent, self.children = None, []
+        self.parent, self.children, self.is_suspect = None, [], False
 
     def add(self, child: "Node") -> "Node":
         child.parent = self
@@ -68,6 +86,16 @@ class Node:
             node = node.parent
 
 
+def _declared(name: str) -> set[str]:
+    """The kinds of furniture that a class, id or role leaves no doubt about."""
+    parts = [part.lower() for part in _NAME_PART.findall(name)]
+    marks = _FURNITURE_WORDS.intersection(parts)
+    if not marks or parts[0] in _DESCRIBING_WORDS:
+        return set()
+    is_phrase = marks <= _EVERYDAY_WORDS and parts[-1] not in marks | _LAYOUT_WORDS
+    return set() if is_phrase else marks
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__()
@@ -88,15 +116,20 @@ class _Builder(HTMLParser):
         _, block, unread = self._stack[-1]
         if not unread and (tag in _BLOCKS or tag in ("br", "hr")):
             self.end_line()
-        if tag in _EMPTY or (len(self._stack) > _DEEPEST and (unread or tag not in _UNREAD)):
+        if tag in _EMPTY:
             return
         given = {name: value or "" for name, value in attrs}
-        names = [] if tag in _LANDMARKS else " ".join(given.get(name, "") for name in ("class", "id", "role")).split()
-        marks = {part.lower() for name in names for part in _NAME_PART.findall(name)} & _FURNITURE_WORDS
+        # The id of a heading is made from its text.
+        naming = () if tag in _LANDMARKS else ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+        names = " ".join(given.get(name, "") for name in naming).split()
+        marks, too_deep = set().union(*map(_declared, names)) | {tag} & _FURNITURE, len(self._stack) > _DEEPEST
         unread = unread or tag in _UNREAD or "hidden" in given or bool(_HIDING_STYLE.search(given.get("style", "")))
-        if tag in _BLOCKS and not unread:
-            marks |= {tag} & (_FURNITURE | {"form"})
-            block = block.add(Node(tag, " ".join([tag, *_NAME_PART.findall("".join(names[:1]))]), frozenset(marks)))
+        if tag not in _BLOCKS or too_deep:
+            unread = unread or bool(marks - {"header"} if tag in _BLOCKS else marks & _ADVERT_WORDS)
+        elif not unread:
+            label = " ".join([tag, *_NAME_PART.findall("".join(names[:1]))])
+            block = block.add(Node(tag, label, frozenset(marks | {tag} & {"form"})))
+            block.is_suspect = not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(" ".join(names))))
         self._stack.append((tag, block, unread))
         self._open[tag] += 1
 
@@ -137,8 +170,18 @@ def _is_frame(node: Node, root: Node) -> bool:
     return node.tag not in _FURNITURE and share > 0.5 and any(inner.tag in inside for inner in node.walk())
 
 
+def _kept_of_header(header: Node) -> list[Node]:
+    """Its headings, and unless it heads the whole page, its lead paragraphs."""
+
+    def is_lead(node: Node) -> bool:
+        return node.label == "p" or (node.tag == "p" and len(_plain_text(node).split()) >= _LEAD_WORDS)
+
+    heads_page = header.parent.tag in ("#page", "html", "body")
+    return [node for node in header.walk() if node.tag in HEADINGS or (is_lead(node) and not heads_page)]
+
+
 def parse_page(html: str) -> tuple[str, Node]:
-    """The title and the tree of a page. Furniture stays as empty elements, except for the headings of a header."""
+    """The title and the tree of a page. Furniture stays as empty elements, but for a header's headings and lead."""
     builder = _Builder()
     builder.feed(_ENDLESS_NUMBER.sub("\N{REPLACEMENT CHARACTER}", html.removeprefix("\N{BYTE ORDER MARK}")))
     builder.close()
@@ -146,11 +189,11 @@ def parse_page(html: str) -> tuple[str, Node]:
     _measure(builder.root)
     for node in builder.root.walk():
         if node.furniture and not _is_frame(node, builder.root):
-            headings = [inner for inner in node.walk() if inner.tag in HEADINGS] if node.furniture == {"header"} else []
-            if node not in headings:
+            kept = _kept_of_header(node) if node.furniture == {"header"} else []
+            if node not in kept:
                 node.children = []
-                for heading in headings:
-                    node.add(Node(heading.tag)).add(Node(LINE, text=_plain_text(heading), linked=heading.linked))
+                for inner in kept:
+                    node.add(Node(inner.tag)).add(Node(LINE, text=_plain_text(inner), linked=inner.linked))
     _measure(builder.root)
     return builder.title, builder.root
 

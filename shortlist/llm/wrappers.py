@@ -4,6 +4,7 @@ The trees of a host's pages are aligned by simple tree matching (Yang, 1991) and
 wrapper. Text that stays the same in its slot is template. The slot with the most varying prose is where the host puts
 its articles, and it is the same slot on a page whose comments happen to be longer than its article. Within the
 article, comments are known by their form: like records without a heading, each with the same line of the template.
+An element whose name merely suggests furniture is judged by its slot too, and a table is judged as a whole.
 
 A large host is cut into cohorts by a hash of the page, and each cohort induces the wrapper for its own pages. So
 every page takes part, pages are shuffled once, and no task holds more than one cohort.
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.batches import each_group, slices
+from shortlist.llm.batches import at_least, each_group, slices
 from shortlist.llm.dom import HEADINGS, LINE, PROSE, Node, parse_page
 from shortlist.operators.joins import lookup
 from shortlist.sources.storage import materialize
@@ -33,6 +34,9 @@ _CONSTANT_SHARE, _LEAST_PAGES, _LEAST_PAGES_FOR_PROSE = 0.7, 2, 3
 # A slot rotates through a few notices or adverts if its lines come this many times on average.
 _ROTATION = 5
 
+# However long its pages are, a cohort has about this many of them, so that they can vote.
+_LEAST_COHORT = 8
+
 # It takes this many like records in a cohort to tell that they are comments.
 _LEAST_COMMENTS = 5
 
@@ -60,6 +64,7 @@ class Slot:
     def __init__(self, label: str):
         self.label, self.tag, self.children = label, label.partition(" ")[0], []
         self.pages, self.lines, self.n_lines, self.prose = 0, Counter(), 0, 0.0
+        self.tables = Counter()
 
     @property
     def usual_prose(self) -> float:
@@ -97,6 +102,13 @@ def _is_leaf(node: Node) -> bool:
     return all(child.tag == LINE for child in node.children)
 
 
+def _cells(node: Node) -> list[Node]:
+    """The lines of a table of data, whose cells hold nothing but text. Any other node has none."""
+    if node.tag != "table" or not all(_is_leaf(inner) for inner in node.walk() if inner.tag in ("td", "th")):
+        return []
+    return [inner for inner in node.walk() if inner.text]
+
+
 class _Run:
     """Like leaves in a row, such as the paragraphs of an article, or else one node. A run fills one slot."""
 
@@ -183,10 +195,12 @@ class _Page:
     """A page whose nodes have been aligned with the slots of a wrapper."""
 
     def __init__(self, html: str, wrapper: Slot):
-        self.title, self.root = parse_page(html)
+        title, self.root = parse_page(html)
         self.pairs = _align(wrapper, _Run([self.root]), {})
         self.slots = {node: slot for slot, run in self.pairs for node in run.nodes + run.lines}
         self.lines = [node for node in self.root.walk() if node.text]
+        # Some hosts give all their pages the same title.
+        self.title = title, *(line.text for line in self.lines if line.parent.tag == "h1")
 
     def repeats(self, other: "_Page") -> bool:
         texts = {line.text for line in other.lines}
@@ -197,6 +211,8 @@ class _Page:
             texts = {line.text for line in run.lines}
             slot.pages, slot.n_lines = slot.pages + 1, slot.n_lines + len(texts)
             slot.lines.update(texts)
+            if cells := _cells(run.nodes[0]):
+                slot.tables[tuple(cell.text for cell in cells)] += 1
 
     def is_template(self, line: Node) -> bool:
         slot = self.slots[line]
@@ -232,12 +248,23 @@ class _Page:
             return False
         return not any(holder.parent is node.parent and holder.label == node.label for holder in core.ancestors())
 
+    def _is_furniture(self, node: Node) -> bool:
+        """Whether a menu, or an element with a suspect name whose text is mostly links or on other pages too."""
+        if node.is_suspect:
+            own = (line for line in node.walk() if line.text and self.slots[line].lines[line.text] < _LEAST_PAGES)
+            return 2 * sum(line.size - line.linked for line in own) < node.size
+        return node.linked > _MENU_SHARE * node.size and node.tag not in _NEVER_MENUS
+
     def _content(self, node: Node, core: Node) -> Iterator[Node]:
+        if cells := _cells(node):
+            slot = self.slots[node]
+            if slot.tables[tuple(cell.text for cell in cells)] < max(_LEAST_PAGES, _CONSTANT_SHARE * slot.pages):
+                yield from cells
+            return
         if node.text and not self.is_template(node):
             yield node
         for child in node.children:
-            is_menu = child.linked > _MENU_SHARE * child.size and child.tag not in _NEVER_MENUS
-            if not (is_menu or self._is_comment(child, core)):
+            if not (self._is_furniture(child) or self._is_comment(child, core)):
                 yield from self._content(child, core)
 
     def main_text(self) -> str:
@@ -270,7 +297,9 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128, cohort_bytes: i
     """For each row of `pages` (`page_id`, `url`, `html`): its id, its url and the `text` of its article.
 
     Character references are decoded, white space within a block becomes one space, and blocks and broken lines are
-    joined by line feeds. A cohort has about `cohort_pages` pages and `cohort_bytes` bytes at most.
+    joined by line feeds. A cohort has about `cohort_pages` pages and `cohort_bytes` bytes at most, unless that would
+    leave it under eight pages. A very long page is kept whole, and its time grows with the square of its unlike
+    siblings. Of two slots with equal prose, the one aligned first holds the article.
 
     A page without a host, or alone on it, has only its own markup to go by. Null or broken HTML is no error, and a
     page without an article has an empty text. Repeated rows are each answered. No rows give no rows, and other
@@ -278,14 +307,16 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 128, cohort_bytes: i
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for cohort in (part for own in each_group(batches, "cohort") for part in slices(own, "html", 4 * cohort_bytes)):
+        sliced = (slices(own, "html", 4 * cohort_bytes) for own in each_group(batches, "cohort"))
+        for cohort in (part for own in sliced for part in at_least(own, 2 * _LEAST_COHORT)):
             htmls = [html.decode(errors="replace") for html in cohort["html"].cast(pa.binary()).to_pylist()]
             yield cohort.select(["page_id", "url"]).append_column("text", pa.array(extract_cohort(htmls)))
 
     given = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
     named = F.nullif(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     hosted = given.withColumn("host", F.coalesce(named, F.hex(F.xxhash64("page_id", "html"))))
-    cohorts = F.ceil(F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes))
+    by_size = F.least(F.sum(F.octet_length("html")) / cohort_bytes, F.floor(F.count("*") / _LEAST_COHORT))
+    cohorts = F.ceil(F.greatest(F.count("*") / cohort_pages, by_size))
     large = materialize(hosted.groupBy("host").agg(cohorts.alias("cohorts")).where("cohorts > 1"))
     cohort = "xxhash64(host, pmod(xxhash64(page_id, url, html), cohorts)) AS cohort"
     dealt = lookup(hosted, large, "host", "left").selectExpr(*given.columns, cohort).repartition("cohort")
