@@ -5,7 +5,8 @@ are combined, the fullest part of one with the emptiest of the other, until one
 
 That is sequential, so it runs on hashed portions of the groups in parallel. No portion could offset a giant group
 by itself, so the groups are taken in tiers of falling size. The imbalance left by the earlier tiers is shared out
-among the portions of the next, where it enters the differencing as one more partial partition.
+among the portions of the next, where it enters the differencing as one more partial partition. A tier's last
+portion waits for the others, and so takes up what they have left over together.
 """
 
 import heapq
@@ -56,7 +57,8 @@ def differencing(sizes: Sequence[int], loads: Sequence[int]) -> list[int]:
     return [member - n_items for member in joined[:n_items]]
 
 
-def _place_tier(groups: DataFrame, portions: int, loads: Sequence[int]) -> DataFrame:
+def _place_portions(dealt: DataFrame, portions: int, loads: Sequence[int]) -> DataFrame:
+    """Place the groups of each `portion` against its share of the `loads`, of which there are `portions` equal ones."""
     excess = [load - min(loads) for load in loads]
 
     def place(key: tuple, portion: pa.Table) -> pa.Table:
@@ -65,7 +67,6 @@ def _place_tier(groups: DataFrame, portions: int, loads: Sequence[int]) -> DataF
         shards = pa.array(differencing(portion["bytes"].to_pylist(), share), pa.int32())
         return portion.select(["key", "bytes"]).append_column("shard", shards)
 
-    dealt = groups.withColumn("portion", F.pmod(F.xxhash64("key"), F.lit(portions)).cast("int"))
     return materialize(grouped(dealt, "portion", portions).applyInArrow(place, "key binary, bytes bigint, shard int"))
 
 
@@ -76,9 +77,13 @@ def balance_groups(groups: DataFrame, n_shards: int, groups_per_task: int) -> Da
     tiered = groups.withColumn("tier", F.greatest(F.lit(0), F.floor(F.log(float(_TIER_RATIO), F.col("bytes") / mean))))
     loads, placed = [0] * n_shards, [groups.limit(0).withColumn("shard", F.lit(0))]
     for tier, count in sorted(tiered.groupBy("tier").count().collect(), reverse=True):
-        placed.append(_place_tier(tiered.where(F.col("tier") == tier), math.ceil(count / groups_per_task), loads))
-        for shard, added in placed[-1].groupBy("shard").sum("bytes").collect():
-            loads[shard] += added
+        portions = math.ceil(count / groups_per_task)
+        dealt = tiered.where(F.col("tier") == tier).selectExpr("*", f"int(pmod(xxhash64(key), {portions})) AS portion")
+        steps = [("portion > 0", portions)] * (portions > 1) + [("portion = 0", 1)]
+        for chosen, shares in steps:
+            placed.append(_place_portions(dealt.where(chosen), shares, loads))
+            for shard, added in placed[-1].groupBy("shard").sum("bytes").collect():
+                loads[shard] += added
     return reduce(DataFrame.unionByName, placed).drop("bytes")
 
 
@@ -96,7 +101,8 @@ def assign_shards(
     larger than an even share gets a shard to itself. The result does not depend on how `docs` is partitioned.
 
     A null text equals the empty one and has size 1. Null is a group like any other. Repeated rows and rows without
-    an id each get a slot, in the order of their ids. No rows give no rows.
+    an id each get a slot, in the order of their ids. Of a very long text only the size and digest are shuffled, and
+    groups of equal size are taken in the order of their digests. No rows give no rows.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")

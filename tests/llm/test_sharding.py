@@ -28,6 +28,17 @@ def test_differencing_on_a_worked_example():
     assert differencing([5, 3], [0, 10, 2]) == [0, 2] and differencing([], [0, 0]) == []
 
 
+def test_differencing_gives_the_loads_of_a_plain_version():
+    draw = random.Random(0)
+    for n_shards in (1, 2, 3, 7):
+        sizes, before = ([draw.randrange(10**9) for _ in range(count)] for count in (60, n_shards))
+        partials = [np.array([size] + [0] * (n_shards - 1)) for size in sizes] + [np.array(before)]
+        while len(partials) > 1:
+            *partials, second, widest = sorted(partials, key=np.ptp)
+            partials.append(np.sort(widest) + np.sort(second)[::-1])
+        assert sorted(np.bincount(differencing(sizes, before), sizes) + before) == sorted(partials[0])
+
+
 def test_differencing_is_tighter_than_filling_the_lightest_shard():
     draw = random.Random(0)
     sizes, greedy = [draw.randrange(10_000, 1_000_000) for _ in range(500)], np.zeros(8)
@@ -43,8 +54,7 @@ def test_many_portions_offset_giant_groups_whatever_the_partitions(spark, like_a
     placed = assign_shards(frame(spark, rows), 5, groups_per_task=300)
 
     *others, giant = loads(placed.collect())
-    # Each of the eight portions may leave a few bytes, which together are still less than one document of mean size.
-    assert giant == 120_000 and others[-1] - others[0] < 100
+    assert giant == 120_000 and others[-1] - others[0] <= 16
     assert_gapless(placed.collect())
     assert rows_of(assign_shards(frame(spark, rows[::-1], partitions=1), 5, groups_per_task=300)) == rows_of(placed)
 
