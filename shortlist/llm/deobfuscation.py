@@ -4,6 +4,7 @@ A writer who evades a filter replaces letters by signs or look-alikes, puts gaps
 lattice of a text holds, for each character, what it may have been before and what that costs. The Viterbi algorithm
 finds the path that is likeliest under those costs and a character language model of the corpus itself. Where no
 character has a second reading the lattice is a single path, so only the stretches around doubtful ones are decoded.
+After three such characters in a row all paths have met, so a stretch falls into pieces there without any loss.
 """
 
 import unicodedata
@@ -44,8 +45,6 @@ _DOUBLE_IS_NOISE, _RUN_IS_NOISE, _THIRD_IS_MEANT = 9.0, 0.5, 3.0
 _BITS, _ORDER = 5, 4
 _SYMBOLS, _CONTEXTS = 2**_BITS, 2 ** (_BITS * (_ORDER - 1))
 
-# Longer doubtful stretches are decoded in pieces of this many characters.
-_PIECE = 64
 _CHARACTERS_AT_ONCE = 2**15
 
 # The columns of a lattice: a character as written, as noise, and as each letter that it may stand for.
@@ -184,13 +183,16 @@ def _doubts(codes: np.ndarray, kinds: np.ndarray, model: np.ndarray) -> Iterator
     yield thirds[kinds[thirds] == _LETTER], _AS_WRITTEN, _THIRD_IS_MEANT
 
 
-def viterbi(symbols: np.ndarray, costs: np.ndarray, offsets: np.ndarray, model: np.ndarray) -> np.ndarray:
+def viterbi(
+    symbols: np.ndarray, costs: np.ndarray, offsets: np.ndarray, model: np.ndarray, contexts: np.ndarray | int = 0
+) -> np.ndarray:
     """The column that the best path takes in each row, for all lattices between `offsets` in step.
 
     A row offers `symbols`, of which a negative one emits nothing, at `costs`, which are infinite where there is none.
+    The lattices start in their `contexts`, by default at the start of a word.
     """
     ends, rows = offsets[1:], offsets[:-1]
-    contexts, scores, trail = np.zeros(len(rows), np.int64), np.zeros(len(rows), np.float32), []
+    contexts, scores, trail = contexts + np.zeros(len(rows), np.int64), np.zeros(len(rows)), []
     while len(going := np.flatnonzero(rows < ends)):
         paths, columns = np.isfinite(costs[rows[going]]).nonzero()
         parents = going[paths]
@@ -214,7 +216,7 @@ def viterbi(symbols: np.ndarray, costs: np.ndarray, offsets: np.ndarray, model:
 
 
 def _lattices(codes: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The positions in doubtful stretches, their possible characters and costs, and the offsets of the stretches."""
+    """The positions in doubtful stretches, their possible characters and costs, and the offsets of their pieces."""
     kinds = translate(codes, _kind, np.uint8)
     doubts = list(_doubts(codes, kinds, model))
     doubtful, within = np.concatenate([positions for positions, _, _ in doubts]), kinds >= _SIGN
@@ -234,7 +236,9 @@ def _lattices(codes: np.ndarray, model: np.ndarray) -> tuple[np.ndarray, np.ndar
     for sign, letters in (READINGS | LOOKALIKES).items():
         cells = signs[options[signs, _AS_WRITTEN] == ord(sign)], slice(_AS_LETTER, _AS_LETTER + len(letters))
         options[cells], costs[cells] = list(map(ord, letters)), _SIGN_IS_LETTER + np.log(len(letters))
-    return positions, options, costs, run_offsets(owners, (positions - starts[chosen][owners]) // _PIECE)
+    doubts_before = np.pad(np.cumsum(np.isfinite(costs[:, _AS_NOISE:]).any(axis=1)), (_ORDER, 0))
+    paths_have_met = doubts_before[_ORDER - 1 : -1] == doubts_before[:-_ORDER]
+    return positions, options, costs, run_offsets(owners, np.cumsum(paths_have_met))
 
 
 def restore(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -243,9 +247,10 @@ def restore(texts: pa.Array, model: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     codes = translate(codes, _plain_code, np.int32)
     positions, options, costs, pieces = _lattices(codes, model)
     symbols = np.where(options == _NOTHING, _NOTHING, translate(options.clip(0), _symbol, np.int8))
+    contexts = _contexts(symbols[:, _AS_WRITTEN].astype(np.uint8))
     for part in stretches(np.diff(pieces), _CHARACTERS_AT_ONCE):
-        rows = np.arange(pieces[part.start], pieces[part.stop])
-        codes[positions[rows]] = options[rows, viterbi(symbols, costs, pieces[part.start : part.stop + 1], model)]
+        rows, own = np.arange(pieces[part.start], pieces[part.stop]), pieces[part.start : part.stop + 1]
+        codes[positions[rows]] = options[rows, viterbi(symbols, costs, own, model, contexts[own[:-1]])]
     noise = positions[codes[positions] == _NOTHING]
     return np.delete(codes, noise).view(np.uint32), offsets - np.searchsorted(noise, offsets)
 

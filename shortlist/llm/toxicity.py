@@ -227,7 +227,8 @@ class ToxicityModel:
     def score(self) -> Column:
         """The chance that the whole of the column `text` is toxic. It depends on nothing else in the row.
 
-        A null or empty text has the least score, that of a text without cues.
+        A null or empty text has the least score, that of a text without cues. A very long one is restored whole, in
+        time that grows with its length.
         """
         return self._of_restored("double", self.cues.scores)
 

@@ -59,6 +59,27 @@ def test_disguised_insults_are_restored_and_caught(spark, model):
     assert all(row.p >= THRESHOLD for row in found)
 
 
+def test_an_insult_is_restored_wherever_it_stands_in_a_long_spelled_passage(spark, model):
+    passages = [" ".join(f"{'kalo' * 20:.{length}}dimwit") for length in range(24, 40)]
+    assert all("dimwit" in row.text for row in read(spark, model, passages))
+
+
+def test_a_lattice_in_pieces_is_restored_as_if_it_were_whole(monkeypatch):
+    draw, counts = random.Random(0), np.zeros(2**20, np.int64)
+    deobfuscation.count_characters(pa.array([prose(draw, WORDS + INSULTS * 9, 9000)]), counts)
+    model, lattices = deobfuscation.smoothed_model(counts), deobfuscation._lattices
+    disguised = [draw.choice([*DISGUISES[:6], str, str])(draw.choice(WORDS[:9] + INSULTS)) for _ in range(600)]
+    texts = pa.array([draw.choice(["", " ", "-"]).join(disguised[start::30]) for start in range(30)])
+    in_pieces = deobfuscation.as_texts(*deobfuscation.restore(texts, model))
+
+    def whole(*arguments):
+        positions, options, costs, _ = lattices(*arguments)
+        return positions, options, costs, np.array([0, len(positions)])
+
+    monkeypatch.setattr(deobfuscation, "_lattices", whole)
+    assert deobfuscation.as_texts(*deobfuscation.restore(texts, model)) == in_pieces
+
+
 def test_a_sign_beside_an_insult_does_not_hide_it(spark, model):
     texts = [form.format(insult) for insult in INSULTS for form in ("@{}", "${}$", "({})", "|{}|", "*{}*", "+{}")]
     assert all(row.p >= THRESHOLD for row in read(spark, model, texts))
