@@ -69,7 +69,7 @@ class DigestIndex:
         Adding a delivery again, as after a failure, leaves the index as it is and gives the same answer.
 
         A null text equals the empty one. A null id is smaller than any other. Of repeated rows only one is kept.
-        No rows give no rows, and other columns are ignored.
+        Of a very long text only the digest is shuffled. No rows give no rows, and other columns are ignored.
         """
         numbered = docs.select("doc_id", text_digest().alias("digest"), F.monotonically_increasing_id().alias("row"))
         rows = materialize(numbered)

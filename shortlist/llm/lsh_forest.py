@@ -50,9 +50,6 @@ _PLACE = ["tile", "side", "depth", "tree"]
 # The ids of the candidates are broadcast as hashes below this, which spares most other texts the shuffle.
 _ID_HASHES = 2**22
 
-# A pair whose digits agree this many standard deviations less often than at the threshold is not verified.
-_DEVIATIONS = 6
-
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -60,6 +57,9 @@ class ForestSettings:
 
     `recall` is each such pair's least chance to be found. A task holds two blocks of a branch at a time, each of about
     `block_texts` texts and `block_words` words at most; these two do not change the result.
+
+    A candidate is not verified if its digits agree `deviations` standard deviations less often than at the threshold.
+    By default that loses fewer than one link in ten million, and with infinity every candidate is verified.
     """
 
     threshold: float = 0.8
@@ -68,6 +68,7 @@ class ForestSettings:
     trees: int = 32
     block_texts: int = 1024
     block_words: int = 2**18
+    deviations: float = 6.0
 
     def __post_init__(self):
         if not (0 < self.threshold <= 1 and self.shingle_words > 0 and self.chance(self.threshold, 1) >= self.recall):
@@ -146,7 +147,7 @@ def _candidates(tiles: pa.RecordBatch, settings: ForestSettings) -> Iterator[tup
     # Two labels share `depth` digits if their exclusive or is below this.
     bounds = np.uint64(1) << (8 * (FULL_DEPTH - depth)).astype(np.uint64)
     expected = settings.trees * FULL_DEPTH * settings.threshold
-    needed = expected - _DEVIATIONS * math.sqrt(expected * (1 - settings.threshold))
+    needed = expected - settings.deviations * math.sqrt(max(1, expected * (1 - settings.threshold)))
 
     partners = tile_ends - side_ends
     for part in stretches(partners, _PAIRS_AT_ONCE):
@@ -235,7 +236,8 @@ def near_duplicate_classes(docs: DataFrame, settings: ForestSettings = ForestSet
 
     A text with fewer words than a shingle is linked only to texts with the same words. That includes null, empty and
     blank texts, which have none. Repeated rows are linked to each other. A null id names a class only if it has no
-    other. No rows give no rows, and other columns are ignored.
+    other. A very long text is shingled whole, and shuffled only if it has a candidate. A similarity exactly at the
+    threshold is a link. No rows give no rows, and other columns are ignored.
     """
     rows = numbered(_signed(docs, settings))
     nodes = collapse(rows, "digest", "words", "labels")

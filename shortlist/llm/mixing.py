@@ -87,7 +87,8 @@ def mix_sources(
     it is sorted. These four replace columns of the same name. It depends on the rows and `seed` alone.
 
     Null is a source like any other, and a null text weighs as much as an empty one. Rows with the same id and text
-    share one draw. No rows, or no weight on any source that occurs, give no rows.
+    share one draw. A very long text is repeated whole, and shuffled once per copy. No rows, or no weight on any source
+    that occurs, give no rows.
     """
     # Wrapped in an array, a null source matches itself in the join.
     origin = F.array("source").alias("origin")

@@ -202,7 +202,8 @@ def backoff_scores(
 
     Returns for each row: `doc_id`, `n_words`, `n_unknown` of them, the sum of their natural `log_score`s and the
     `perplexity`, which is lower for more typical text. A text that is null or has no words has a sum of 0 and a null
-    perplexity. Repeated rows count for each other. No rows give no rows, and other columns are ignored.
+    perplexity. A very long text is scored whole, by the task that holds its block. Repeated rows count for each other.
+    No rows give no rows, and other columns are ignored.
     """
     leave_out, size = training is None, _size(docs)
     training_size = size if leave_out else _size(training)
