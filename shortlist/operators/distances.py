@@ -131,3 +131,31 @@ def keep_nearest(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Recor
         order = pc.sort_indices(entries, [(name, "ascending") for name in entries.column_names]).to_numpy()
         kept, offsets = _first_k(owners.to_numpy(), len(batch), k)
         yield _as_lists(batch, offsets, ids.take(order[kept]), distances.to_numpy()[order[kept]])
+
+
+def merged(first: pa.RecordBatch, second: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    """The `k` nearest from two lists for each query. Both batches have the same queries in the same order."""
+    both = pa.concat_batches([first, second]).take(np.arange(2 * len(first)).reshape(2, -1).T.ravel())
+    ids, distances = both["neighbours"], both["distances"].flatten()
+    return next(keep_nearest([_as_lists(first, ids.offsets.to_numpy()[::2], ids.flatten(), distances)], k))
+
+
+def rerank_tile(queries: pa.Table, items: pa.Table, k: int, metric: Metric) -> pa.Table:
+    """Each query's `k` nearest among its `candidates`, the only items that it is compared with.
+
+    The items have consecutive values of `number`, by which the candidates name them.
+    """
+    if not len(queries):
+        return pa.table({})
+    items, found = items.sort_by("id"), []
+    ids, matrix, numbers = items["id"].combine_chunks(), metric.matrix(items["vector"]), items["number"].to_numpy()
+    by_number = numbers.argsort()
+    for batch in queries.to_batches(max_chunksize=max(1, _DISTANCES_AT_ONCE // (8 * k))):
+        owners = pc.list_parent_indices(batch["candidates"]).to_numpy()
+        places = by_number[batch["candidates"].flatten().to_numpy() - numbers.min()]
+        each = zip(np.split(places, np.searchsorted(owners, np.arange(1, len(batch)))), metric.matrix(batch["vector"]))
+        distances = metric.distance(np.concatenate([matrix.take(own, axis=0) @ query for own, query in each]))
+        kept, offsets = _first_k(owners, len(batch), k)
+        best = np.lexsort((places, distances, owners))[kept]
+        found.append(_as_lists(batch, offsets, ids.take(places[best]), distances[best]))
+    return pa.Table.from_batches(found)

@@ -8,10 +8,12 @@ A result has one row per query: `id`, `neighbours` and `distances`, nearest firs
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
@@ -24,6 +26,9 @@ _MERGE_FAN_IN = 64
 # Fewer queries than this are not worth a task of their own.
 _MIN_QUERIES_PER_TILE = 256
 
+# Takes the queries and the items of a tile, `k` and a `metric`, and returns the queries' lists.
+TileSearch = Callable[..., pa.Table]
+
 
 @dataclass(frozen=True)
 class TileSize:
@@ -73,13 +78,18 @@ class _Layout:
         return side.selectExpr(*columns, tile).repartitionById(self.tasks, "tile").groupBy("tile")
 
 
-def search_tiles(
-    queries: DataFrame, items: DataFrame, k: int, metric: Metric, size: TileSize, exclude: DataFrame | None = None
+def each_tile(
+    queries: DataFrame,
+    items: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    size: TileSize = TileSize(),
+    exclude: DataFrame | None = None,
 ) -> tuple[DataFrame, list[int]]:
-    """Compare each query with the items of its `cell`, a small integer, and return every tile's lists.
+    """Bring each query together with the items of its `cell`, a small integer, and `compare` them tile by tile.
 
-    A large cell is cut into as many tiles as it needs. A query with a `bound` gets nothing further away.
-    Also returns the number of item blocks per cell, which is how many lists a query gets from it.
+    A large cell is cut into as many tiles as it needs. Also returns the number of item blocks per cell, which is in
+    how many of its tiles a query lies.
     """
     layout = _Layout.measure(queries, items, size)
     queries = queries.selectExpr("*", f"pmod(hash(id), {layout.height}) AS query_block")
@@ -91,11 +101,29 @@ def search_tiles(
         blocks = exclude.groupBy("id", "cell", F.expr(f"pmod(hash(item), {layout.width}) AS item_block"))
         excluded = blocks.agg(F.expr("collect_set(item) AS excluded"))
         queries = queries.join(excluded, ["id", "cell", "item_block"], "left")
+    tiles = layout.by_tile(queries).cogroup(layout.by_tile(items))
+    return tiles.applyInArrow(lambda some, block: compare(some, block), schema), layout.widths
 
+
+def search_tiles(
+    queries: DataFrame,
+    items: DataFrame,
+    k: int,
+    metric: Metric,
+    size: TileSize,
+    exclude: DataFrame | None = None,
+    search: TileSearch = search_tile,
+) -> tuple[DataFrame, list[int]]:
+    """Every tile's lists, and how many a query gets from each cell. One with a `bound` gets nothing further away."""
     query_id, item_id = (side.schema["id"].dataType.simpleString() for side in (queries, items))
     schema = f"id {query_id}, neighbours array<{item_id}>, distances array<double>, tile int"
-    tiles = layout.by_tile(queries).cogroup(layout.by_tile(items))
-    return tiles.applyInArrow(lambda some, block: search_tile(some, block, k, metric), schema), layout.widths
+    return each_tile(queries, items, partial(search, k=k, metric=metric), schema, size, exclude)
+
+
+def empty_lists(queries: DataFrame, items: DataFrame) -> DataFrame:
+    """The `queries` with lists that hold none of the `items` yet."""
+    kind = items.schema["id"].dataType.simpleString()
+    return queries.selectExpr("*", f"array()::array<{kind}> AS neighbours", "array()::array<double> AS distances")
 
 
 def merge_lists(found: DataFrame, lists_per_query: int, k: int) -> DataFrame:
@@ -118,9 +146,10 @@ def search_cells(
     metric: Metric,
     size: TileSize = TileSize(),
     exclude: DataFrame | None = None,
+    search: TileSearch = search_tile,
 ) -> DataFrame:
     """Each query's `k` nearest among the items with the same `cell`."""
-    found, blocks = search_tiles(queries, items, k, metric, size, exclude)
+    found, blocks = search_tiles(queries, items, k, metric, size, exclude, search)
     return merge_lists(found, max(blocks), k)
 
 

@@ -8,13 +8,18 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shortlist.functions.vectors import to_matrix
+from shortlist.functions.vectors import from_matrix, to_matrix
 
 # Partial sums meet in groups of about this many on their way to the caller.
 _FAN_IN = 16
 
+# Sparse sums are added in groups of this many consecutive keys.
+_KEYS_PER_SUM = 4096
+
 Reduction = Callable[[Iterator[pa.RecordBatch]], np.ndarray]
+SparseReduction = Callable[[Iterator[pa.RecordBatch]], tuple[np.ndarray, np.ndarray]]
 
 
 def task_count(n_rows: int, cores: int, least_rows: int, most_rows: int) -> int:
@@ -68,3 +73,31 @@ def gram_matrix(vectors: DataFrame, size: int) -> np.ndarray:
         return sum(block.T @ block for block in blocks)
 
     return sum_partitions(vectors.select("vector"), gram, np.zeros((size, size)))
+
+
+def _sums_by_key(parts: pa.Table) -> pa.Table:
+    keys, places = np.unique(parts["key"].to_numpy(), return_inverse=True)
+    sums = np.transpose([np.bincount(places, column) for column in to_matrix(parts["values"]).T])
+    return pa.table({"key": keys, "values": from_matrix(sums)})
+
+
+def sum_sparse(rows: DataFrame, reduce: SparseReduction, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add up by key the rows of `width` values that `reduce` makes of the partitions, and return keys and sums.
+
+    Those of more than a few partitions are added by Spark, in ranges of keys, so that each key arrives here once.
+    """
+
+    def as_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches, None)
+        if first is not None:
+            keys, values = reduce(chain([first], batches))
+            yield pa.record_batch({"key": keys, "values": from_matrix(values)})
+
+    parts = rows.mapInArrow(as_rows, "key bigint, values array<float>")
+    if rows.rdd.getNumPartitions() > _FAN_IN:
+        ranges = parts.withColumn("range", F.expr(f"key DIV {_KEYS_PER_SUM}")).groupBy("range")
+        parts = ranges.applyInArrow(_sums_by_key, parts.schema)
+    if not len(collected := parts.toArrow()):
+        return np.empty(0, np.int64), np.empty((0, width), np.float32)
+    summed = _sums_by_key(collected)
+    return summed["key"].to_numpy(), to_matrix(summed["values"])

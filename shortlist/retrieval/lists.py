@@ -2,12 +2,17 @@
 
 from pyspark.sql import DataFrame
 
-from shortlist.operators.clustered import Indexing, approximate_neighbours
+from shortlist.operators.clustered import ClusterIndex, Indexing, approximate_neighbours
 from shortlist.operators.distances import FAST_COSINE
+from shortlist.operators.quantized import QuantizedIndex
+from shortlist.sources.manifest import has_manifest, read_manifest, withdraw_manifest, write_manifest
 
 # The length of a retriever's list.
 RETRIEVED = 300
 
+# Vectors that cluster well need only the first. The second pays where a query must see a large share of the items.
+IndexKind = type[ClusterIndex] | type[QuantizedIndex]
+
 
 def as_points(table: DataFrame) -> DataFrame:
     """A table of a key and a vector under the column names that the search expects."""
@@ -20,17 +25,45 @@ def both_sides(factors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return points.where("kind = 'user'").drop("kind"), points.where("kind = 'vacancy'").drop("kind")
 
 
+def _as_lists(found: DataFrame) -> DataFrame:
+    lists = "size(neighbours) AS n_retrieved", "neighbours AS vacancy_ids", "distances::array<float> AS distances"
+    return found.selectExpr("id AS user_id", *lists, *found.columns[3:])
+
+
 def nearest_vacancies(
     users: DataFrame, vacancies: DataFrame, k: int = RETRIEVED, indexing: Indexing = Indexing()
 ) -> DataFrame:
     """Per user_id, approximately the nearest `vacancy_ids` and their cosine `distances`. Both tables are stored."""
-    found = approximate_neighbours(as_points(users), as_points(vacancies), k, FAST_COSINE, indexing)
-    return found.selectExpr(
-        "id AS user_id",
-        "size(neighbours) AS n_retrieved",
-        "neighbours AS vacancy_ids",
-        "CAST(distances AS array<float>) AS distances",
-    )
+    return _as_lists(approximate_neighbours(as_points(users), as_points(vacancies), k, FAST_COSINE, indexing))
+
+
+def nearest_by_saved_index(
+    model_dir: str,
+    kind: IndexKind,
+    users: DataFrame,
+    vacancies: DataFrame,
+    k: int = RETRIEVED,
+    indexing: Indexing = Indexing(),
+) -> DataFrame:
+    """Like `nearest_vacancies`, through an index that is kept beside the model that the `vacancies` come from.
+
+    It is built only if there is none of this `kind` for this very model. How far a search must reach is saved with it,
+    and is measured again, without writing anything, for another `k` or recall.
+    """
+    spark, folder, users = users.sparkSession, f"{model_dir}/index", as_points(users)
+    of, aim = {"model": read_manifest(spark, model_dir), "kind": kind.__name__}, [k, indexing.recall]
+    saved = read_manifest(spark, folder) if has_manifest(spark, folder) else {}
+    if saved.get("of") == of:
+        index = kind.load(spark, folder, FAST_COSINE, indexing)
+        return _as_lists(index.search(users, k, saved["reach"] if saved["aim"] == aim else index.calibrate(users, k)))
+    index = kind.build(as_points(vacancies), FAST_COSINE, indexing)
+    if index is None:
+        return _as_lists(kind.nothing_found(users, as_points(vacancies)))
+    reach = index.calibrate(users, k)
+    withdraw_manifest(spark, folder)
+    index.save(folder)
+    write_manifest(spark, folder, of=of, aim=aim, reach=reach)
+    return _as_lists(index.search(users, k, reach))
 
 
 def as_entries(found: DataFrame) -> DataFrame:
