@@ -4,10 +4,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shortlist.catalogue import attributes, popularity, texts, vectors
+from shortlist.catalogue import attributes, encoder, popularity, texts, vectors
 from shortlist.operators.summaries import null_profile, size_percentiles
 from shortlist.sessions.log import whole_log
-from shortlist.sources.storage import temporary_tables, write_table
+from shortlist.sources.storage import new_folder, temporary_tables, write_table
 from shortlist.sources.tables import STORED_FACTORS, Tables
 
 _LENGTH_PERCENTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p99.9": 0.999, "p99.99": 0.9999}
@@ -42,11 +42,32 @@ def vacancy_text_embeddings(
     out: str | None = None,
     length: int = texts.TEXT_LENGTH,
     load_encoder: Callable[[], texts.Encoder] | None = None,
+    encoder_dir: str | None = None,
 ) -> DataFrame:
-    """Store a vector of every vacancy's text: hashed words, or the output of the encoder that the caller loads."""
+    """Store a vector of every vacancy's text: hashed words, or the output of an encoder.
+
+    That is the one that the caller loads, or else the one that `text_encoder_train` has saved in `encoder_dir`.
+    """
+    load_encoder = load_encoder or (encoder.saved_encoder(spark, encoder_dir) if encoder_dir else None)
     return write_table(texts.text_vectors(vacancy_texts(spark, data_dir, length=length), load_encoder), out)
 
 
+@temporary_tables()
+def text_encoder_train(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    length: int = texts.TEXT_LENGTH,
+    settings: encoder.EncoderSettings = encoder.EncoderSettings(),
+) -> DataFrame:
+    """Learn and save a text encoder from the whole texts of all vacancies, and store its vector of each vacancy."""
+    model_dir = model_dir or new_folder(spark, "text-encoder")
+    encoder.fit_encoder(vacancy_texts(spark, data_dir, length=0), model_dir, settings)
+    return vacancy_text_embeddings(spark, data_dir, out=out, length=length, encoder_dir=model_dir)
+
+
 def aligned_vacancy_vectors(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
     """Store one vector per catalogue vacancy under its code, and fail unless all read back unchanged."""
     tables = Tables(spark, data_dir)

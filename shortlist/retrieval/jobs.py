@@ -1,5 +1,6 @@
 """Jobs that train retrieval models and retrieve vacancies with them."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from shortlist.catalogue.attributes import vacancy_codes
 from shortlist.catalogue.jobs import vacancy_texts
 from shortlist.catalogue.texts import TEXT_LENGTH, Encoder, text_vectors
 from shortlist.functions.ids import id_code
-from shortlist.operators.clustered import Indexing, approximate_neighbours
+from shortlist.operators.clustered import ClusterIndex, Indexing, approximate_neighbours
 from shortlist.operators.distances import COSINE, DOT
 from shortlist.operators.joins import restrict
 from shortlist.operators.neighbours import exact_neighbours
-from shortlist.retrieval import als, spectral, stored, two_tower
-from shortlist.retrieval.lists import RETRIEVED, as_entries, as_points, nearest_vacancies
+from shortlist.operators.quantized import QuantizedIndex
+from shortlist.retrieval import als, browsing, spectral, stored, two_tower, validation
+from shortlist.retrieval.lists import RETRIEVED, as_entries, as_points, nearest_by_saved_index, nearest_vacancies
 from shortlist.retrieval.towers import Towers
 from shortlist.sessions.interactions import pair_counts, pair_weights, with_block_sample
 from shortlist.sessions.jobs import retrieval_train_dataset, user_history_sequences
@@ -28,6 +30,8 @@ from shortlist.sources.manifest import has_manifest, read_manifest
 from shortlist.sources.storage import materialize, new_folder, read_or_write, temporary_tables, write_table
 from shortlist.sources.tables import SESSION_TABLES, STORED_FACTORS, Tables
 
+logger = logging.getLogger(__name__)
+
 
 def pooled_history_vectors(spark: SparkSession, data_dir: str, *, length: int = HISTORY_LENGTH) -> DataFrame:
     """Pad each user's first actions to a fixed length and average their vacancies' stored factors over it."""
@@ -182,6 +186,69 @@ def factor_retrieval_holdout(
     return write_table(lists.selectExpr("user_id", "dt IS NOT NULL AS is_target", "vacancy_ids", "distances"), out)
 
 
+@temporary_tables()
+def saved_index_retrieval(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    k: int = RETRIEVED,
+    indexing: Indexing = Indexing(),
+) -> DataFrame:
+    """Store each user's nearest vacancies under the whole log's factorization, found with few full comparisons.
+
+    The model is loaded from `model_dir`, and trained first if there is none. Its compressed index is saved there too,
+    and built again only for another model. The result has the factors of all users and vacancies beside the lists.
+    """
+    model_dir = model_dir or new_folder(spark, "factors")
+    if not has_manifest(spark, model_dir):
+        factor_model_train(spark, data_dir, model_dir=model_dir)
+    users, vacancies = spectral.load(spark, model_dir)
+    lists = write_table(nearest_by_saved_index(model_dir, QuantizedIndex, users, vacancies, k, indexing), out)
+    served = users.join(lists.withColumnRenamed("user_id", "id"), "id").withColumnRenamed("vector", "factors")
+    listed = vacancies.selectExpr("'vacancy'", "*", "0", "array()", "array()", "0")
+    return served.selectExpr("'user' AS kind", "*").union(listed)
+
+
+@temporary_tables()
+def sequence_model_train(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    model_dir: str | None = None,
+    window: int = browsing.WINDOW,
+    settings: spectral.Settings = spectral.Settings(),
+) -> DataFrame:
+    """Learn and save a vector per vacancy from the order of all users' actions, without the target sessions."""
+    rows = Tables(spark, data_dir).session_rows()
+    log = materialize(without_targets(session_log(rows), target_sessions(rows)).drop("action_type", "action_dt"))
+    return browsing.save(browsing.fit(log, window, settings), model_dir or new_folder(spark, "browsing"), window=window)
+
+
+@temporary_tables()
+def sequence_retrieval(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    k: int = RETRIEVED,
+    indexing: Indexing = Indexing(),
+) -> DataFrame:
+    """Store for every user the vacancies nearest to the mean of all that they acted on, under the sequence model.
+
+    The model is loaded from `model_dir`, and trained first if there is none. A user needs no training, only one action
+    on a vacancy that the model knows.
+    """
+    model_dir = model_dir or new_folder(spark, "browsing")
+    if not has_manifest(spark, model_dir):
+        sequence_model_train(spark, data_dir, model_dir=model_dir)
+    vacancies = browsing.load(spark, model_dir)
+    users = materialize(browsing.user_vectors(pair_counts(whole_log(Tables(spark, data_dir))), vacancies))
+    return write_table(nearest_by_saved_index(model_dir, ClusterIndex, users, vacancies, k, indexing), out)
+
+
 def _tower_inputs(tables: Tables, length: int, load_encoder: Callable[[], Encoder] | None) -> DataFrame:
     vacancies = tables.read("vacancies")
     vectors = materialize(text_vectors(vacancy_texts(tables.spark, tables.data_dir, length=length), load_encoder))
@@ -343,3 +410,38 @@ def two_tower_from_stored_inputs(
     vectors = stored_inputs_training(spark, data_dir, out=f"{out}/vectors", examples_dir=f"{out}/examples", **shared)
     stored_inputs_retrieval(spark, data_dir, out=f"{out}/lists", sequences_dir=f"{out}/sequences", **shared)
     return vectors
+
+
+@temporary_tables()
+def two_tower_validation(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    examples_dir: str | None = None,
+    codes_dir: str | None = None,
+    vectors_dir: str | None = None,
+    k: int = LIST_LENGTH,
+) -> DataFrame:
+    """Rank every example's target against the whole catalogue: after training, before it, and by popularity.
+
+    The inputs are those of `stored_inputs_training`, which is run first if `model_dir` holds no model. `out` gets the
+    `ranks`, and a `report` of the hit rate and MRR at `k`, apart for the fitted and the held-out users.
+    """
+    out, model_dir = out or new_folder(spark, "validation"), model_dir or new_folder(spark, "two-tower")
+    inputs = _stored_inputs(Tables(spark, data_dir), codes_dir, vectors_dir)
+    examples = read_or_write(spark, examples_dir, lambda: retrieval_train_dataset(spark, data_dir))
+    if not has_manifest(spark, model_dir):
+        two_tower.train(examples, inputs, model_dir)
+    targets = examples.selectExpr("user_id", "is_test", "concat('v_', target - 1) AS target_id")
+    ranked = validation.with_popular_rank(targets, inputs)
+    for name, load in (("trained", two_tower.load), ("untrained", two_tower.load_start)):
+        model = load(spark, model_dir)
+        users, vacancies = two_tower.user_vectors(model, examples, inputs), two_tower.vacancy_vectors(model, inputs)
+        standings = validation.target_standings(targets, users, materialize(vacancies))
+        ranked = ranked.join(standings.toDF("user_id", f"{name}_rank", f"{name}_loss"), "user_id")
+    ranked = write_table(ranked.selectExpr("* EXCEPT (popular_rank)", "popular_rank"), f"{out}/ranks")
+    for line in sorted(write_table(validation.report(ranked, k), f"{out}/report").collect()):
+        logger.info("two-tower validation: %s", line.asDict())
+    return ranked

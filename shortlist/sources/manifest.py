@@ -2,10 +2,11 @@
 
 import json
 import logging
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from shortlist.sources.storage import exists, read_bytes, write_bytes
+from shortlist.sources.storage import exists, read_bytes, write_bytes, write_table
 
 logger = logging.getLogger(__name__)
 
@@ -24,6 +25,14 @@ def write_manifest(spark: SparkSession, folder: str, **facts) -> None:
     logger.info("wrote %s", _path(folder))
 
 
+def replace_model(table: DataFrame, folder: str, name: str, **facts) -> DataFrame:
+    """Replace a model that is one table, and return that as stored. A new `model_id` tells it from every other."""
+    withdraw_manifest(table.sparkSession, folder)
+    stored = write_table(table, f"{folder}/{name}")
+    write_manifest(table.sparkSession, folder, model_id=uuid.uuid4().hex, **facts)
+    return stored
+
+
 def has_manifest(spark: SparkSession, folder: str) -> bool:
     return exists(spark, _path(folder)) and bool(read_bytes(spark, _path(folder)))
 

@@ -190,17 +190,22 @@ def test_training_finds_more_targets_of_held_out_users_than_the_untrained_model(
 
     # Among 160 users a single hit moves the rate by 0.006, so the loss is the finer measure.
     more_hits, more_loss = hit_rate_and_loss(two_tower.Schedule()) - hit_rate_and_loss(two_tower.Schedule(max_epochs=0))
-    assert more_hits > 0.01 and more_loss < -0.2
+    assert more_hits > 0.04 and more_loss < -0.2
 
 
-def test_stored_inputs_train_alike_under_any_parallelism_without_the_tables(spark, board_dir, tmp_path, configure):
-    folders = {f"{name}_dir": str(tmp_path / name) for name in ("examples", "codes")}
-    result = jobs.two_tower_from_stored_inputs(spark, board_dir, out=str(tmp_path))
+def test_stored_inputs_put_over_a_hundred_held_out_users_near_their_targets(spark, large_board_dir, tmp_path):
+    result = jobs.two_tower_from_stored_inputs(spark, large_board_dir, out=str(tmp_path))
     vectors = vectors_of(result.toArrow(), "id", "vector")
-    targets = expected("last_session_targets", board_dir).to_pylist()
+    targets = expected("last_session_targets", large_board_dir).to_pylist()
     held_out = [(row["user_id"], row["targets"][0]) for row in targets if row["is_test"]]
+    assert len(held_out) > 100
     assert preference_rate(vectors, [(user, target) for user, target in held_out if target in vectors]) > 0.75
-    assert spark.read.parquet(str(tmp_path / "lists")).count() == len(expected("user_history_sequences", board_dir))
+    assert spark.read.parquet(f"{tmp_path}/lists").count() == len(expected("user_history_sequences", large_board_dir))
+
+
+def test_stored_inputs_train_alike_under_any_parallelism_without_the_tables(spark, board_dir, tmp_path, configure):
+    folders = {f"{name}_dir": str(tmp_path / name) for name in ("examples", "codes")}
+    jobs.stored_inputs_training(spark, board_dir, schedule=two_tower.Schedule(max_epochs=0), **folders)
 
     def losses(model: str) -> list[float]:
         schedule = two_tower.Schedule(max_epochs=2, batch_size=8, shard_users=20, round_shards=4)

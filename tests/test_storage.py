@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from shortlist.sources import storage
 from shortlist.sources.manifest import has_manifest, read_manifest, withdraw_manifest, write_manifest
 from shortlist.sources.storage import materialize, shared_folder, temporary_tables, write_table
 from shortlist.sources.tables import Tables
@@ -55,3 +56,17 @@ def test_a_model_is_not_shared_once_its_input_has_changed(spark, tmp_path):
     assert tables.model_folder("ranker", "vacancies") == before
     write_tables({"vacancies": [{"vacancy_id": "v_1"}]}, tmp_path)
     assert tables.model_folder("ranker", "vacancies") != before
+
+
+def test_only_the_latest_generation_stays(spark):
+    generations = storage.Generations()
+    first = generations.store(spark.range(3))
+    (superseded, *_), second = first.inputFiles(), generations.store(first.selectExpr("id + 1 AS id"))
+    assert sorted(row.id for row in second.collect()) == [1, 2, 3] and not storage.exists(spark, superseded)
+
+
+def test_settings_return_to_what_they_were(spark):
+    changed = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "5"}
+    with storage.session_settings(spark, changed):
+        assert {key: spark.conf.get(key) for key in changed} == changed
+    assert [spark.conf.get(key, None) for key in changed] == ["8", None]
