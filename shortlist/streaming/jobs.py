@@ -9,12 +9,17 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
-from shortlist.sources.storage import new_folder, temporary_tables
+from shortlist.sources.storage import new_folder, session_settings, temporary_tables
 from shortlist.sources.tables import Tables
 from shortlist.streaming import sessionize, views
+from shortlist.streaming.closing import ClosedLog, Closing
 from shortlist.streaming.deliveries import daily_batches
 from shortlist.streaming.feed import accepted_events
+from shortlist.streaming.state import changed_last_sessions, state_settings
+
+_REPORT_SECONDS = 10
 
 
 @dataclass(frozen=True)
@@ -29,18 +34,29 @@ class Pace:
     buckets: int = views.BUCKETS
 
 
-def _follow(tables: Tables, table: str, update: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
+def _run(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, pace: Pace, report: Callable[[list], None] | None = None
+) -> None:
+    """Run a query until it ends, and now and then `report` the progress of its recent batches."""
     trigger = {"processingTime": f"{pace.every_seconds} seconds"} if pace.every_seconds else {"availableNow": True}
-    query = (
-        tables.stream(table, pace.files_per_batch)
-        .writeStream.foreachBatch(lambda rows, batch: temporary_tables()(update)(rows, batch + 1))
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{folder}/checkpoint")
-    )
+    with session_settings(spark, state_settings(spark)):
+        query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_REPORT_SECONDS):
+            if report:
+                report(query.recentProgress)
     finally:
         query.stop()
+        if report:
+            report(query.recentProgress)
+
+
+def _updating(stream: DataFrame, update: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    return stream.writeStream.foreachBatch(lambda rows, batch: temporary_tables()(update)(rows, batch + 1))
+
+
+def _follow(tables: Tables, table: str, update: Callable[[DataFrame, int], None], folder: str, pace: Pace) -> None:
+    _run(tables.spark, _updating(tables.stream(table, pace.files_per_batch), update), folder, pace)
 
 
 def sessionize_feed(spark: SparkSession, data_dir: str, *, pause_minutes: int = sessionize.PAUSE_MINUTES) -> DataFrame:
@@ -101,10 +117,24 @@ def stream_session_replay(
     """Keep the replay examples of each user's last five sessions current as training sessions arrive."""
     out = out or new_folder(spark, "replay-examples")
     view = views.ReplayExamples(spark, out, pace.buckets)
-    _follow(Tables(spark, data_dir), "train_sessions", view.update, out, pace)
+    changed = changed_last_sessions(Tables(spark, data_dir).stream("train_sessions", pace.files_per_batch))
+    _run(spark, _updating(changed, view.update), out, pace)
     return view.read()
 
 
+def stream_log_closing(
+    spark: SparkSession, data_dir: str, *, out: str | None = None, pace: Pace = Pace(), closing: Closing = Closing()
+) -> DataFrame:
+    """Publish each finished session and day of the feed once, and set aside the rows that came out of time.
+
+    Files must come in the order in which their rows were received. The result sums up what `ClosedLog` reads in full.
+    """
+    log = ClosedLog(spark, out or new_folder(spark, "closed-log"))
+    feed = Tables(spark, data_dir).stream("action_feed", pace.files_per_batch)
+    _run(spark, log.writer(feed, closing), log.folder, pace, log.note_progress)
+    return log.summary()
+
+
 def daily_stats_merge(
     spark: SparkSession,
     data_dir: str,

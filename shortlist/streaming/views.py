@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from shortlist.candidates.rules import by_history
 from shortlist.catalogue.popularity import DAY_COUNTS, VACANCY_DAY, changed_stats, daily_counts, daily_stats
 from shortlist.features.affinity import AFFINITY_KEY, attribute_counts, with_attributes
-from shortlist.features.replay import last_sessions, replay_examples
+from shortlist.features.replay import replay_examples
 from shortlist.functions.sql import exprs
 from shortlist.operators.joins import restrict
 from shortlist.sessions.interactions import PAIR, merge_states, pair_states
-from shortlist.sessions.log import SESSION_KEY, actions, session_log, with_end
+from shortlist.sessions.log import actions, session_log
 from shortlist.sources.keyed_table import KeyedTable, bucket_of
 from shortlist.sources.storage import materialize
 from shortlist.streaming.feed import ACCEPTED, EVENT, EventLedger, with_status
@@ -173,27 +173,18 @@ class HistoryRecommendations:
 
 
 class ReplayExamples:
-    """The replay examples of each user's last five sessions, which are all that is remembered of them.
-
-    A session that has dropped out of the five can never get back in, so its late copies do no harm.
-    """
+    """The replay examples of each user's last five sessions. A batch has all five of every user that it changes."""
 
     def __init__(self, spark: SparkSession, folder: str, buckets: int = BUCKETS):
-        sessions = (
-            "user_id string, session_end timestamp_ntz, session_id string, vacancy_id array<string>, "
-            "action_type array<int>, rank int"
-        )
         examples = (
             "user_id string, session_id string, vacancy_id string, action_1 bigint, action_2 bigint, "
             "action_3 bigint, sessions_back_first int, sessions_back_last int, target int"
         )
-        self.sessions = KeyedTable(spark, f"{folder}/sessions", sessions, ["user_id"], bucket_of("user_id", buckets))
         self.table = KeyedTable(spark, f"{folder}/table", examples, ["user_id"], bucket_of("user_id", buckets))
 
-    def update(self, rows: DataFrame, version: int) -> None:
-        stored = self.sessions.read(before=version, only=rows.select("user_id").distinct()).drop("rank")
-        known = stored.unionByName(with_end(rows).select(stored.columns)).dropDuplicates(SESSION_KEY)
-        self.table.upsert(replay_examples(self.sessions.upsert(last_sessions(known), version)), version)
+    def update(self, changed: DataFrame, version: int) -> None:
+        # The batch is computed once and in full, even if its version is stored already, since that commits its state.
+        self.table.upsert(replay_examples(materialize(changed)), version)
 
     def read(self) -> DataFrame:
         return self.table.read()
