@@ -7,6 +7,7 @@ from shortlist.catalogue.attributes import LONG_TEXTS
 from shortlist.functions.ids import drawn, id_number
 from shortlist.sessions import interactions, profile, targets
 from shortlist.sessions.log import (
+    SOURCES_FILE,
     actions,
     check_sessions,
     dated_actions,
@@ -16,7 +17,7 @@ from shortlist.sessions.log import (
     whole_log,
 )
 from shortlist.sessions.sequences import SEQUENCE_LENGTH, history_sequences, retrieval_examples
-from shortlist.sources.storage import materialize, new_folder, temporary_tables, write_table
+from shortlist.sources.storage import materialize, new_folder, temporary_tables, write_bytes, write_table
 from shortlist.sources.tables import SESSION_TABLES, Tables
 
 
@@ -24,7 +25,11 @@ def session_log_table(spark: SparkSession, data_dir: str, *, out: str | None = N
     """Check both session tables and store them as one log, with a row per session and its end."""
     tables = Tables(spark, data_dir)
     check_sessions(tables.session_rows())
-    return write_table(labelled_log(tables.read("train_sessions"), tables.read("test_sessions")), out)
+    sources = tables.fingerprint(*SESSION_TABLES)
+    stored = write_table(labelled_log(tables.read("train_sessions"), tables.read("test_sessions")), out)
+    if out:
+        write_bytes(spark, f"{out}/{SOURCES_FILE}", sources.encode())
+    return stored
 
 
 def flat_action_table(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shortlist.functions.sql import exprs
 from shortlist.operators.numbering import number_rows, number_within
-from shortlist.sources.tables import Tables
+from shortlist.sources.storage import exists, read_bytes
+from shortlist.sources.tables import SESSION_TABLES, Tables
 
 SESSION_KEY = ["session_id", "user_id"]
 ACTION_LISTS = ["vacancy_id", "action_type", "action_dt"]
@@ -24,6 +25,9 @@ NEWEST_FIRST = "session_end DESC, session_id DESC"
 ALONG_STRETCH = "PARTITION BY user_id, stretch ORDER BY ordinal"
 _STRETCH_LENGTH = 128
 
+# The file in a stored log that has the fingerprint of the session tables. Readers of the table skip it.
+SOURCES_FILE = "_sources"
+
 _FAULT = """CASE
     WHEN NOT coalesce(size(vacancy_id) = size(action_type) AND size(vacancy_id) = size(action_dt), false)
         THEN 'its lists differ in length'
@@ -51,8 +55,18 @@ def session_log(rows: DataFrame) -> DataFrame:
 
 
 def whole_log(tables: Tables) -> DataFrame:
-    """The log of both session tables. Where it has been stored as the table session_log, no copy needs removing."""
-    return tables.read("session_log") if tables.has("session_log") else session_log(tables.session_rows())
+    """The log of both session tables. Where it has been stored as the table session_log, no copy needs removing.
+
+    A stored log is refused if the session tables are there too, and are not those that it was made from.
+    """
+    if not tables.has("session_log"):
+        return session_log(tables.session_rows())
+    if all(map(tables.has, SESSION_TABLES)):
+        noted = f"{tables.path('session_log')}/{SOURCES_FILE}"
+        sources = read_bytes(tables.spark, noted).decode() if exists(tables.spark, noted) else None
+        if sources != tables.fingerprint(*SESSION_TABLES):
+            raise ValueError(f"{tables.path('session_log')} is out of date; make it again with session_log_table")
+    return tables.read("session_log")
 
 
 def labelled_log(train: DataFrame, test: DataFrame) -> DataFrame:

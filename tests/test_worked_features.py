@@ -157,3 +157,12 @@ def test_a_stored_log_is_read_in_place_of_the_session_tables(spark, board, tmp_p
     from_log = vacancy_stats_as_of(spark, str(tmp_path))
     assert rows_of(from_log) == rows_of(vacancy_stats_as_of(spark, board))
     assert "SortAggregate" not in from_log._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_stored_log_is_refused_once_the_session_tables_have_changed(spark, tmp_path):
+    data_dir = write_tables({"train_sessions": [session("a", "u_7", 10, (1, VIEW))]}, tmp_path)
+    session_log_table(spark, data_dir, out=f"{data_dir}/session_log.parquet")
+    assert vacancy_stats_as_of(spark, data_dir).count() == 1
+    write_tables({"train_sessions": [session("b", "u_8", 11, (1, VIEW), (2, VIEW))]}, tmp_path)
+    with pytest.raises(ValueError, match="out of date"):
+        vacancy_stats_as_of(spark, data_dir)
