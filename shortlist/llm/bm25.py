@@ -52,6 +52,9 @@ _DENSE_SHARE = 1 / 100
 
 _DENSE_CELLS, _SCORES_AT_ONCE = 2**23, 2**19
 
+# Either side of a tile is at most this many times as large, packed, as the text of one block.
+_TILE_SIDE = 5
+
 _BLOCK_ROW = "block bigint, is_query boolean, part int, packet binary"
 
 
@@ -169,23 +172,26 @@ def _weighted_block(block: pa.Table, n_documents: int, mean_size: float) -> pa.T
 
 
 class Queries:
-    """The `rows` of a block of queries. From its `offsets` on, `entries` lists the places of a query's `terms`."""
+    """The `wanted` queries of a block. From its `offsets` on, `entries` lists the places of a query's `terms`."""
 
-    def __init__(self, rows: pa.RecordBatch, packet: bytes):
+    def __init__(self, packet: pa.Buffer, wanted: np.ndarray):
         terms, sizes, entries = unpack_arrays(packet, np.uint64, np.int64, np.uint32)
-        self.rows, self.terms, self.offsets, self.entries = rows, _sums(terms), offsets_of(sizes), _sums(entries)
+        entries, present = _sums(entries)[np.repeat(wanted, sizes)], np.zeros(len(terms), bool)
+        present[entries] = True
+        self.terms, self.offsets = _sums(terms)[present], offsets_of(sizes[wanted])
+        self.entries = (np.cumsum(present, dtype=np.int32) - 1)[entries]
 
 
 class Shard:
-    """The `wanted` ones of the `rows` of a shard, with the `postings` of each of its `terms`: documents and weights."""
+    """The `wanted` documents of a shard, with the `postings` of each of their `terms`: documents and weights."""
 
-    def __init__(self, rows: pa.RecordBatch, packet: bytes, wanted: np.ndarray):
+    def __init__(self, packet: pa.Buffer, wanted: np.ndarray):
         terms, sizes, documents, weights = unpack_arrays(packet, np.uint64, np.uint32, np.uint16, np.uint16)
         documents = _sums(documents)
         kept, places = wanted[documents], (np.cumsum(wanted) - 1).astype(np.uint16)
         offsets = offsets_of(kept)[offsets_of(sizes)]
         present = np.diff(offsets) > 0
-        self.rows, self.terms, self.sizes = rows.filter(wanted), _sums(terms)[present], np.diff(offsets)[present]
+        self.width, self.terms, self.sizes = int(wanted.sum()), _sums(terms)[present], np.diff(offsets)[present]
         pairs = np.stack([places[documents[kept]], weights[kept]], axis=1)
         self.postings = binary_array(pairs.ravel(), 2 * offsets_of(self.sizes))
 
@@ -198,7 +204,7 @@ class Shard:
         asked, own = find(self.terms, queries.terms)
         places = np.full(len(queries.terms), -1, np.int32)
         places[asked] = own
-        n_terms, width = np.diff(queries.offsets)[askers], len(self.rows)
+        n_terms, width = np.diff(queries.offsets)[askers], self.width
         terms = places[queries.entries[ranges(queries.offsets[askers], n_terms)]]
         offsets, terms = offsets_of(terms >= 0)[offsets_of(n_terms)], terms[terms >= 0]
 
@@ -228,11 +234,11 @@ def near_the_top(scores: np.ndarray, floors: np.ndarray, depth: int) -> tuple[np
     return np.divmod(np.flatnonzero(scores >= least[:, None]), scores.shape[1])
 
 
-def stored_blocks(tile: pa.Table, is_query: bool) -> Iterator[tuple[pa.RecordBatch, bytes]]:
+def stored_blocks(tile: pa.Table, is_query: bool) -> Iterator[tuple[pa.RecordBatch, pa.Buffer]]:
     """The rows and the packet of each query block of a tile, or of each shard, from the last to the first."""
     for place in pc.sort_indices(tile["block"]).to_pylist()[::-1]:
         if tile["is_query"][place].as_py() == is_query:
-            yield pa.RecordBatch.from_struct_array(tile["rows"][place].values), tile["packet"][place].as_py()
+            yield pa.RecordBatch.from_struct_array(tile["rows"][place].values), tile["packet"][place].as_buffer()
 
 
 @dataclass(frozen=True)
@@ -267,11 +273,13 @@ class ShardedIndex:
         schema = f"block bigint, is_query boolean, {rows}, packet binary"
         blocks = generations.store(both.applyInArrow(lambda own: _weighted_block(own, n_documents, mean_size), schema))
 
-        # A tile holds its shards unpacked and passes its queries through, and every core is to have a tile.
         sizes = dict(blocks.groupBy("is_query").agg(F.sum(F.octet_length("packet") + 64 * F.size("rows"))).collect())
-        shard_groups = math.ceil(sizes.get(False, 1) / block_bytes)
-        for_all_cores = blocks.sparkSession.sparkContext.defaultParallelism / shard_groups
-        return cls(blocks, math.ceil(max(for_all_cores, sizes.get(True, 1) / (2 * block_bytes))), shard_groups)
+        sides = np.array([sizes.get(True, 1), sizes.get(False, 1)])
+        groups = -(-sides // (_TILE_SIDE * block_bytes))
+        # Every core is to have a tile, and square ones need the fewest copies of the blocks.
+        while groups.prod() < blocks.sparkSession.sparkContext.defaultParallelism:
+            groups[(sides / groups).argmax()] += 1
+        return cls(blocks, *groups.tolist())
 
     def _tiles(self, key: str, is_query: bool) -> str:
         """SQL for the tiles that hold a key."""

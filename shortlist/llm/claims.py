@@ -12,10 +12,12 @@ The lists are exact, so the work grows with the number of seeds times the number
 rounds does not grow, and all that passes from one to the next is a stored table of what was taken.
 """
 
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,10 +29,8 @@ from shortlist.operators.topk import top_rows
 from shortlist.sources.storage import materialize
 
 # The keys of a seed and a document in the index, and what the later steps need to know of each.
-_MATCHES = (
-    "query bigint, seed bigint, draw bigint, room bigint, "
-    "document bigint, row bigint, rest bigint, left bigint, score float, luck bigint"
-)
+_MATCHES = dict.fromkeys(["query", "seed", "room", "document", "row", "rest", "left"], "bigint")
+_MATCHES |= {"score": "float", "luck": "bigint"}
 _TAKEN = (
     "query bigint, seed bigint, round int, "
     "rank int, document bigint, row bigint, rest bigint, score float, length bigint"
@@ -63,22 +63,22 @@ def _updated(rows: pa.RecordBatch, **columns: np.ndarray) -> pa.RecordBatch:
 
 
 class _Lists:
-    """The `depth` best `documents` so far for each of the `seeds` of a block, with their `scores`.
+    """The `depth` best documents of a `pool` so far for each of the `seeds` of a block.
 
     Ties go by a hash of the pair, so that seeds which meet the same copies don't all ask for the same one.
     """
 
-    def __init__(self, seeds: pa.RecordBatch, pool: pa.Table, taken: pa.Table, depth: int):
-        self._depth, self._draws = depth, [side["draw"].to_numpy().view(np.uint64) for side in (seeds, pool)]
-        self.askers, self.documents, self.luck = np.empty((3, 0), np.int64)
-        self.scores, self.floors = np.empty(0, np.float32), np.ones(len(seeds), np.float32)
+    def __init__(self, seeds: pa.RecordBatch, queries: Queries, pool: pa.RecordBatch, taken: pa.Table, depth: int):
+        self._seeds, self._queries, self._pool, self._depth = seeds, queries, pool, depth
+        self._draws = [side["draw"].to_numpy().view(np.uint64) for side in (seeds, pool)]
+        self._floors = np.ones(len(seeds), np.float32)
         # A seed that has taken a repeated document is not offered it again.
         found, askers = find(seeds["key"].to_numpy(), taken["query"].to_numpy())
-        by_key = pool["key"].to_numpy().argsort()
-        again, documents = find(pool["key"].to_numpy()[by_key], taken["document"].to_numpy()[found])
-        self._barred = np.sort(askers[again] << 32 | by_key[documents])
+        again = pc.index_in(taken["document"].take(found), pool["key"]).fill_null(-1).to_numpy()
+        self._barred = np.sort((askers << 32 | again)[again >= 0])
+        self._entries = self._best(*np.empty((2, 0), np.int64), np.empty(0, np.float32))
 
-    def best(self, askers: np.ndarray, documents: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _best(self, askers: np.ndarray, documents: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, ...]:
         luck = chain(self._draws[0][askers], self._draws[1][documents]).view(np.int64)
         order = np.lexsort((luck, -scores, askers))
         order = np.delete(order, find(self._barred, askers[order] << 32 | documents[order])[0])
@@ -86,54 +86,67 @@ class _Lists:
         kept = order[ranges(offsets[:-1], np.diff(offsets).clip(max=self._depth))]
         return askers[kept], documents[kept], scores[kept], luck[kept]
 
-    def add(self, found: list[tuple[np.ndarray, ...]]) -> None:
-        so_far = self.askers, self.documents, self.scores
-        self.askers, self.documents, self.scores, self.luck = self.best(*map(np.concatenate, zip(so_far, *found)))
-        offsets = run_offsets(self.askers)
-        lasts = offsets[1:][np.diff(offsets) == self._depth] - 1
-        self.floors[self.askers[lasts]] = self.scores[lasts]
-
-
-def _block_matches(queries: Queries, shards: list[Shard], taken: pa.Table, depth: int, stretch: int) -> pa.Table:
-    pool = pa.Table.from_batches([shard.rows for shard in shards]).combine_chunks()
-    rooms, lists, first = stretch * queries.rows["room"].to_numpy(), _Lists(queries.rows, pool, taken, depth), 0
-    for shard in shards:
-        rests, found = shard.rows["rest"].to_numpy(), []
-        for askers, scores in shard.scores(queries, np.flatnonzero(rooms >= rests.min())):
+    def ask(self, shard: Shard, first: int, stretch: int) -> None:
+        """Offer the seeds the documents of a shard, which are those of the pool from `first` on."""
+        rooms, rests = stretch * self._seeds["room"].to_numpy(), self._pool["rest"].to_numpy()[first:][: shard.width]
+        found, floors = [self._entries[:3]], self._floors
+        if rooms.max() < rests.min():
+            return
+        for askers, scores in shard.scores(self._queries, np.flatnonzero(rooms >= rests.min())):
             tight = np.flatnonzero(rooms[askers] < rests.max())
             scores[tight] *= rests <= rooms[askers[tight], None]
-            hopeful = np.flatnonzero(scores.max(axis=1) >= lists.floors[askers])
+            hopeful = np.flatnonzero(scores.max(axis=1) >= floors[askers])
             if len(hopeful):
-                rows, columns = near_the_top(scores[hopeful], lists.floors[askers[hopeful]], depth)
-                found.append(lists.best(askers[hopeful[rows]], first + columns, scores[hopeful[rows], columns]))
-        lists.add(found)
-        first += len(rests)
-    seeds = queries.rows.select(["key", "row", "draw", "room"]).take(lists.askers)
-    documents = pool.select(["key", "row", "rest", "copies"]).take(lists.documents)
-    names = [column.split()[0] for column in _MATCHES.split(",")]
-    return pa.table([*seeds.columns, *documents.columns, lists.scores * np.float32(UNIT), lists.luck], names)
+                rows, columns = near_the_top(scores[hopeful], floors[askers[hopeful]], self._depth)
+                found.append(self._best(askers[hopeful[rows]], first + columns, scores[hopeful[rows], columns])[:3])
+        askers, _, scores, _ = self._entries = self._best(*map(np.concatenate, zip(*found)))
+        offsets = run_offsets(askers)
+        lasts = offsets[1:][np.diff(offsets) == self._depth] - 1
+        floors[askers[lasts]] = scores[lasts]
+
+    def matches(self) -> pa.RecordBatch:
+        askers, documents, scores, luck = self._entries
+        seeds = self._seeds.select(["key", "row", "room"]).take(askers)
+        others = self._pool.select(["key", "row", "rest", "copies"]).take(documents)
+        return pa.record_batch([*seeds.columns, *others.columns, scores * np.float32(UNIT), luck], list(_MATCHES))
+
+
+def _on_offer(rows: pa.RecordBatch, taken: pa.Table) -> pa.RecordBatch:
+    """The documents with the `copies` that are left. Once a copy has been cut, its `rest` comes before the others."""
+    rests = rows["rest"].to_numpy()
+    left = rows["copies"].to_numpy() * rests - _tokens_taken(rows, taken, "document")
+    return _updated(rows, rest=(left - 1) % rests + 1, copies=np.where(left % rests, 1, left // rests))
+
+
+def _with_room(rows: pa.RecordBatch, taken: pa.Table) -> pa.RecordBatch:
+    """The queries with the `room` that is left. One that still waits has none."""
+    filled, waits = _tokens_taken(rows, taken, "query"), rows["waits"].to_numpy(zero_copy_only=False)
+    return _updated(rows, room=np.where(waits & (filled == 0), 0, rows["room"].to_numpy() - filled))
 
 
 def _tile_matches(tile: pa.Table, taken: pa.Table, depth: int, stretch: int) -> pa.Table:
-    shards, found = [], []
-    for rows, packet in stored_blocks(tile, is_query=False):
-        rests = rows["rest"].to_numpy()
-        left = rows["copies"].to_numpy() * rests - _tokens_taken(rows, taken, "document")
-        # Once a copy of a repeated document has been cut, its rest is offered before the other copies.
-        copies = np.where(left % rests, 1, left // rests)
-        if left.any():
-            shards.append(Shard(_updated(rows, rest=(left - 1) % rests + 1, copies=copies), packet, left > 0))
-    for rows, packet in stored_blocks(tile, is_query=True) if shards else ():
-        filled, waits = _tokens_taken(rows, taken, "query"), rows["waits"].to_numpy(zero_copy_only=False)
-        if (rooms := np.where(waits & (filled == 0), 0, rows["room"].to_numpy() - filled)).any():
-            found.append(_block_matches(Queries(_updated(rows, room=rooms), packet), shards, taken, depth, stretch))
-    return pa.concat_tables(found) if found else pa.table({})
+    def live_blocks(is_query: bool, update: Callable, amount: str) -> Iterator[tuple[pa.RecordBatch, tuple]]:
+        for rows, packet in stored_blocks(tile, is_query):
+            if (wanted := (rows := update(rows, taken))[amount].to_numpy() > 0).any():
+                yield rows.filter(wanted), (packet, wanted)
+
+    shards, blocks = list(live_blocks(False, _on_offer, "copies")), list(live_blocks(True, _with_room, "room"))
+    if not (shards and blocks):
+        return pa.table({})
+    pool, first = pa.concat_batches([rows for rows, _ in shards]), 0
+    lists = [_Lists(seeds, Queries(*stored), pool, taken, depth) for seeds, stored in blocks]
+    for shard in (Shard(*stored) for _, stored in shards):
+        for own in lists:
+            own.ask(shard, first, stretch)
+        first += shard.width
+    return pa.Table.from_batches(own.matches() for own in lists)
 
 
 def neighbour_lists(index: ShardedIndex, taken: DataFrame, depth: int, stretch: int) -> DataFrame:
     """For each seed, by `rank`, the `depth` best of the documents not `taken` that fit `stretch` times its room."""
     search = partial(_tile_matches, depth=depth, stretch=stretch)
-    found = index.each_tile(taken.select("query", "document", "length"), search, _MATCHES)
+    schema = ", ".join(map(" ".join, _MATCHES.items()))
+    found = index.each_tile(taken.select("query", "document", "length"), search, schema)
     return top_rows(found, "query", "score DESC, luck", depth)
 
 

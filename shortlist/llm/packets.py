@@ -17,7 +17,7 @@ def pack_arrays(*arrays: np.ndarray) -> bytes:
     return np.array(list(map(len, arrays)), _COUNT).tobytes() + pa.compress(b"".join(planes), _CODEC, asbytes=True)
 
 
-def unpack_arrays(packet: bytes, *kinds: type) -> list[np.ndarray]:
+def unpack_arrays(packet: bytes | pa.Buffer, *kinds: type) -> list[np.ndarray]:
     """The arrays of a packet, given the type of each."""
     lengths, widths = np.frombuffer(packet, _COUNT, len(kinds)).tolist(), [np.dtype(kind).itemsize for kind in kinds]
     ends = np.cumsum(np.multiply(lengths, widths))
