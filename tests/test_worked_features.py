@@ -1,15 +1,18 @@
 """Features of a tiny job board, with every expected value worked out by hand."""
 
-from datetime import datetime
+import math
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from shortlist.candidates.jobs import history_plus_retrieval, training_candidates
-from shortlist.catalogue.jobs import vacancy_stats_as_of
-from shortlist.features.jobs import lagged_history_features, session_attribute_profile
+from shortlist.candidates.jobs import history_plus_retrieval, hybrid_rule_ranker, training_candidates
+from shortlist.catalogue.jobs import stale_vacancies, vacancy_features, vacancy_stats_as_of
+from shortlist.evaluation.jobs import retrieval_ndcg
+from shortlist.features.jobs import lagged_history_features, session_attribute_profile, session_replay_dataset
 from shortlist.ranking.jobs import ranking_application_dataset, ranking_train_dataset
 from shortlist.sessions.jobs import session_log_table
 from shortlist.sources.tables import APPLY, LIKE, VIEW
+from shortlist.streaming.jobs import sessionize_feed
 from tests.awkward import write_tables
 from tests.compare import rows_of
 
@@ -152,6 +155,66 @@ def test_a_profile_has_the_commonest_values_and_the_pay_range_of_earlier_actions
     ]
 
 
+def test_the_rule_puts_views_before_retrieved_vacancies_and_those_before_applies(spark, tmp_path):
+    tables = {
+        "train_sessions": [session("a", "u_7", 10, (1, LIKE), (2, LIKE), (2, VIEW), (3, APPLY))],
+        "test_sessions": [session("b", "u_7", 11, (4, VIEW), (3, LIKE))],
+        "retrieved_lists": [retrieved("factor", "application", {"v_3": 0.25, "v_9": 0.5, "v_10": 0.5, "v_0": 0.75})],
+    }
+    wanted = ["v_1", "v_4", "v_2", "v_10", "v_9", "v_0", "v_3"]
+    assert rows_of(hybrid_rule_ranker(spark, write_tables(tables, tmp_path))) == [("u_7", wanted)]
+
+
+def test_replay_examples_count_earlier_sessions_and_are_labelled_by_their_own(spark, board):
+    assert rows_of(session_replay_dataset(spark, board).drop("user_id", "in_sample")) == [
+        ("b", "v_1", 0, 2, 0, 1, 1, 0),
+        ("b", "v_2", 0, 0, 1, 1, 1, 0),
+        ("c", "v_1", 0, 2, 0, 2, 2, 1),
+        ("c", "v_2", 0, 1, 1, 2, 1, 0),
+        ("c", "v_3", 0, 1, 0, 1, 1, 0),
+        ("c", "v_9", 0, 1, 0, 1, 1, 0),
+        ("y", "v_1", 0, 1, 0, 1, 1, 0),
+    ]
+
+
+def test_codes_follow_the_ids_the_code_lists_and_titles_that_come_over_ten_times(spark, tmp_path):
+    plain = [vacancy(number, "cook" if number < 11 else "Cook", "c_0", "a_5") for number in range(21)]
+    listed = vacancy(30, "12", "c_8", "a_0", "part", "FullDay", "noExperience")
+    tables = {"vacancies": [*plain, listed | {"region_id": "ar_0", "currency_code": "USD"}]}
+    codes = {row[0]: row[1:] for row in vacancy_features(spark, write_tables(tables, tmp_path)).collect()}
+    assert codes["v_10"] == (11, 1, 6, 1, 4, 1, 1, 10, True, 2)
+    assert codes["v_11"] == (12, 1, 6, 1, 4, 1, 1, 10, False, 1)
+    assert codes["v_30"] == (31, 9, 1, 2, None, 5, 4, 3, False, 1)
+
+
+def test_a_vacancy_is_stale_with_over_95_actions_and_none_on_the_last_day(spark, tmp_path):
+    busy = session("a", "u_7", 10, (1, VIEW), (2, VIEW), (3, VIEW))
+    busy |= {name: busy[name] * 95 for name in ("vacancy_id", "action_type", "action_dt")}
+    later = [session("b", "u_8", 11, (2, APPLY)), session("c", "u_8", 12, (3, VIEW))]
+    data_dir = write_tables({"train_sessions": [busy, busy], "test_sessions": later}, tmp_path)
+    assert rows_of(stale_vacancies(spark, data_dir)) == [("v_2", 96, date(2023, 11, 11))]
+
+
+def test_ndcg_compares_the_ranks_found_with_the_best_possible(spark, tmp_path):
+    sessions = [session("a", "u_7", 10, (1, VIEW)), session("b", "u_7", 11, (2, APPLY), (2, APPLY), (3, APPLY))]
+    lists = [retrieved("tower", "training", {"v_1": 0.25, "v_5": 0.5, "v_3": 0.75})]
+    found = retrieval_ndcg(spark, write_tables({"train_sessions": sessions, "retrieved_lists": lists}, tmp_path))
+    ndcg = pytest.approx(0.5 / (1 + 1 / math.log2(3)))
+    assert rows_of(found) == [("u_7", "factor", 2, 0, 0), ("u_7", "tower", 2, 1, ndcg)]
+
+
+def test_a_session_goes_on_over_midnight_and_a_pause_of_exactly_30_minutes(spark, tmp_path):
+    times = [datetime(2023, 11, 22, 23, 45) + timedelta(minutes=minutes) for minutes in (0, 30, 45, 60.001)]
+    names = "event_id", "user_id", "vacancy_id", "action_type", "action_dt", "received_at"
+    rows = [(1, "u_7", "v_1", VIEW, times[0], received) for received in times[:2]]
+    rows += [(id, "u_7", f"v_{id}", kind, at, at) for id, kind, at in zip((2, 3, 4), (APPLY, 0, LIKE), times[1:])]
+    found = sessionize_feed(spark, write_tables({"action_feed": [dict(zip(names, row)) for row in rows]}, tmp_path))
+    assert rows_of(found.drop("session_id", "user_id")) == [
+        (times[0], times[1], ["v_1", "v_2"], [VIEW, APPLY], times[:2]),
+        (times[3], times[3], ["v_4"], [LIKE], times[3:]),
+    ]
+
+
 def test_a_stored_log_is_read_in_place_of_the_session_tables(spark, board, tmp_path):
     session_log_table(spark, board, out=str(tmp_path / "session_log.parquet"))
     from_log = vacancy_stats_as_of(spark, str(tmp_path))
