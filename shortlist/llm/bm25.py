@@ -1,15 +1,16 @@
 """A BM25 inverted index in shards, which blocks of queries ask with all their terms.
 
 Documents and queries are inverted block by block. The blocks' terms meet in hash partitions, which count the documents
-of every term exactly and number the terms that both sides have; no other can add to a score. A search is made in
-tiles of a few query blocks and a few shards, so a frequent term is split over all shards and no pair is ever a row.
+of every term exactly and number those that link a query to another document; no other adds to a score. A search
+is made in tiles of some query blocks and some shards, so a frequent term is split over all shards and no pair is ever a
+row.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,6 @@ from pyspark.sql import functions as F
 
 from shortlist.llm.batches import (
     SLICE_BYTES,
-    binary_array,
     binary_content,
     find,
     offsets_of,
@@ -50,7 +50,10 @@ UNIT = 2.0**-8
 # A term is cheaper in a matrix product than by its postings if it links this share of all queries and documents.
 _DENSE_SHARE = 1 / 100
 
-_DENSE_CELLS, _SCORES_AT_ONCE = 2**23, 2**19
+_DENSE_CELLS, _SCORES_AT_ONCE = 2**23, 2**20
+
+# The postings in a line of an unpacked shard.
+_LINE, _POSTING = 8, np.dtype([("document", np.uint16), ("weight", np.uint16)])
 
 # Either side of a tile is at most this many times as large, packed, as the text of one block.
 _TILE_SIDE = 5
@@ -138,12 +141,14 @@ def _inverted_blocks(
 
 
 def _term_statistics(requests: pa.Table) -> pa.Table:
-    """For each block: how many documents have each of its terms, or 0 if one side lacks it, and the others' numbers."""
+    """For each block: how many documents have each of its terms, or 0 if it links none, and the others' numbers."""
     steps, counts = zip(*(unpack_arrays(packet.as_py(), np.uint64, np.uint32) for packet in requests["packet"]))
     (terms, codes), sizes = dictionary(np.concatenate(list(map(_sums, steps)))), list(map(len, steps))
     is_query = np.repeat(requests["is_query"].to_numpy(), sizes)
     shared = np.logical_and(*(np.bincount(codes[side], minlength=len(terms)) for side in (is_query, ~is_query)))
-    frequencies = np.bincount(codes, np.concatenate(counts)).astype(np.uint64) * shared
+    frequencies = np.bincount(codes, np.concatenate(counts)).astype(np.uint64)
+    shared &= frequencies > 1
+    frequencies *= shared
     numbers = (np.cumsum(shared) + (requests["part"][0].as_py() << 32)).view(np.uint64)
     asked = np.split(codes, np.cumsum(sizes)[:-1])
     packets = [pack_arrays(frequencies[own], _steps(numbers[own[shared[own]]])) for own in asked]
@@ -171,61 +176,76 @@ def _weighted_block(block: pa.Table, n_documents: int, mean_size: float) -> pa.T
     return block.slice(len(answers)).select(["block", "is_query", "rows"]).append_column("packet", pa.array([packet]))
 
 
+def _wanted_queries(packet: pa.Buffer, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    terms, sizes, entries = unpack_arrays(packet, np.uint64, np.int64, np.uint32)
+    entries, present = _sums(entries)[np.repeat(wanted, sizes)], np.zeros(len(terms), bool)
+    present[entries] = True
+    return _sums(terms)[present], sizes[wanted], (np.cumsum(present, dtype=np.int32) - 1)[entries]
+
+
 class Queries:
-    """The `wanted` queries of a block. From its `offsets` on, `entries` lists the places of a query's `terms`."""
+    """The wanted queries of some blocks. From its `offsets` on, `entries` lists the places of a query's `terms`."""
 
-    def __init__(self, packet: pa.Buffer, wanted: np.ndarray):
-        terms, sizes, entries = unpack_arrays(packet, np.uint64, np.int64, np.uint32)
-        entries, present = _sums(entries)[np.repeat(wanted, sizes)], np.zeros(len(terms), bool)
-        present[entries] = True
-        self.terms, self.offsets = _sums(terms)[present], offsets_of(sizes[wanted])
-        self.entries = (np.cumsum(present, dtype=np.int32) - 1)[entries]
+    def __init__(self, blocks: Iterable[tuple[pa.Buffer, np.ndarray]]):
+        terms, sizes, entries = zip(*starmap(_wanted_queries, blocks))
+        self.terms, places = np.unique(np.concatenate(terms), return_inverse=True)
+        firsts, places = offsets_of(list(map(len, terms))), places.astype(np.int32)
+        self.entries = np.concatenate([places[first:].take(own) for first, own in zip(firsts, entries)])
+        self.offsets = offsets_of(np.concatenate(sizes))
 
 
 class Shard:
-    """The `wanted` documents of a shard, with the `postings` of each of their `terms`: documents and weights."""
+    """The `wanted` documents of a shard, with the postings of their `terms` and the `greatest` score that any can get.
+
+    A term's postings fill whole lines of one length, the last with weights of 0, so that they are copied line by line.
+    """
 
     def __init__(self, packet: pa.Buffer, wanted: np.ndarray):
         terms, sizes, documents, weights = unpack_arrays(packet, np.uint64, np.uint32, np.uint16, np.uint16)
         documents = _sums(documents)
-        kept, places = wanted[documents], (np.cumsum(wanted) - 1).astype(np.uint16)
-        offsets = offsets_of(kept)[offsets_of(sizes)]
-        present = np.diff(offsets) > 0
-        self.width, self.terms, self.sizes = int(wanted.sum()), _sums(terms)[present], np.diff(offsets)[present]
-        pairs = np.stack([places[documents[kept]], weights[kept]], axis=1)
-        self.postings = binary_array(pairs.ravel(), 2 * offsets_of(self.sizes))
-
-    def _postings_of(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        pairs = np.frombuffer(self.postings.take(terms).buffers()[2] or b"", np.uint16, 2 * self.sizes[terms].sum())
-        return pairs[::2], pairs[1::2]
-
-    def scores(self, queries: Queries, askers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """A few of the `askers` at a time, with a row for each that has the score of every document in `UNIT`s."""
+        kept = wanted[documents]
+        documents, weights = (np.cumsum(wanted) - 1)[documents[kept]], weights[kept]
+        sizes = np.diff(offsets_of(kept)[offsets_of(sizes)])
+        self.width, self.terms, self._sizes = int(wanted.sum()), _sums(terms)[sizes > 0], sizes[sizes > 0]
+        self.greatest, self._n_lines = np.bincount(documents, weights, 1).max(), -(-self._sizes // _LINE)
+        self._firsts = offsets_of(self._n_lines)
+        self._lines = np.zeros((self._firsts[-1], _LINE), _POSTING)
+        postings, cells = self._lines.ravel(), ranges(_LINE * self._firsts[:-1], self._sizes)
+        postings["document"][cells], postings["weight"][cells] = documents, weights
+
+    def _add_postings(self, matrix: np.ndarray, rows: np.ndarray, terms: np.ndarray) -> None:
+        """Add the weights of each of the `terms` to its own one of the ascending `rows` of a matrix."""
+        n_lines, bounds = self._n_lines[terms], run_offsets(rows)
+        lines, ends = ranges(self._firsts[terms], n_lines), offsets_of(n_lines)[bounds].tolist()
+        for row, (start, stop) in zip(rows[bounds[:-1]].tolist(), pairwise(ends)):
+            postings = self._lines.take(lines[start:stop], axis=0).ravel()
+            np.add.at(matrix[row], postings["document"].astype(np.intp), postings["weight"].astype(np.float32))
+
+    def scores(self, queries: Queries, askers: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+        """A slice of the `askers` at a time, with a row for each that has the score of every document in `UNIT`s."""
         asked, own = find(self.terms, queries.terms)
         places = np.full(len(queries.terms), -1, np.int32)
         places[asked] = own
         n_terms, width = np.diff(queries.offsets)[askers], self.width
         terms = places[queries.entries[ranges(queries.offsets[askers], n_terms)]]
-        offsets, terms = offsets_of(terms >= 0)[offsets_of(n_terms)], terms[terms >= 0]
+        known = np.flatnonzero(terms >= 0)
+        offsets, terms = np.searchsorted(known, offsets_of(n_terms)), terms[known]
 
-        pairs = np.bincount(terms, minlength=len(self.terms)) * self.sizes
-        dense = np.flatnonzero(pairs > _DENSE_SHARE * len(askers) * width + width / 4)
+        pairs = np.bincount(terms, minlength=len(self.terms)) * self._sizes
+        dense = np.flatnonzero(pairs > _DENSE_SHARE * len(askers) * width + width)
         dense = dense[np.argsort(-pairs[dense])[: _DENSE_CELLS // width]]
         columns, matrix = np.full(len(self.terms), -1, np.int32), np.zeros((len(dense), width), np.float32)
-        documents, weights = self._postings_of(dense)
-        columns[dense], matrix[owners_of(self.sizes[dense]), documents] = np.arange(len(dense)), weights
+        columns[dense] = np.arange(len(dense))
+        self._add_postings(matrix, columns[dense], dense)
 
         for some in stretches(np.full(len(askers), width + len(dense)), _SCORES_AT_ONCE):
             rows = owners_of(np.diff(offsets[some.start : some.stop + 1]))
             theirs = terms[offsets[some.start] : offsets[some.stop]]
             asking, is_dense = np.zeros((len(askers[some]), len(dense)), np.float32), columns[theirs] >= 0
             asking[rows[is_dense], columns[theirs[is_dense]]] = 1
-            scores, rows, theirs = asking @ matrix, rows[~is_dense], theirs[~is_dense]
-            for few in stretches(self.sizes[theirs], _SCORES_AT_ONCE // 8):
-                documents, weights = self._postings_of(theirs[few])
-                cells = np.repeat(rows[few] * width, self.sizes[theirs[few]])
-                np.add.at(scores.ravel(), np.add(cells, documents, out=cells), weights.astype(np.float32))
-            yield askers[some], scores
+            scores = asking @ matrix
+            self._add_postings(scores, rows[~is_dense], theirs[~is_dense])
+            yield some, scores
 
 
 def near_the_top(scores: np.ndarray, floors: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.llm.batches import find, ranges, run_offsets
+from shortlist.llm.batches import find, owners_of, ranges, run_offsets, stretches
 from shortlist.llm.bm25 import UNIT, Queries, Shard, ShardedIndex, near_the_top, stored_blocks
 from shortlist.llm.words import chain
 from shortlist.operators.numbering import number_rows
@@ -39,6 +39,9 @@ _TAKEN = (
 # A document of the index stands for at most this many equal rows, so that any number can be dealt to many tasks.
 MOST_COPIES = 2**9
 
+# Blocks in which few seeds have room ask a shard together, about this many seeds at a time.
+_SEEDS_AT_ONCE = 2**11
+
 # With each round of a wave, the documents that a seed asks for may be this many times as long, up to any length.
 _STRETCH, _ANY_LENGTH = 4, 2**30
 
@@ -63,7 +66,7 @@ def _updated(rows: pa.RecordBatch, **columns: np.ndarray) -> pa.RecordBatch:
 
 
 class _Lists:
-    """The `depth` best documents of a `pool` so far for each of the `seeds` of a block.
+    """The `depth` best documents of a `pool` so far for each of the `seeds`, whose keys ascend.
 
     Ties go by a hash of the pair, so that seeds which meet the same copies don't all ask for the same one.
     """
@@ -86,19 +89,24 @@ class _Lists:
         kept = order[ranges(offsets[:-1], np.diff(offsets).clip(max=self._depth))]
         return askers[kept], documents[kept], scores[kept], luck[kept]
 
+    def _hopeful(self, shard: Shard, askers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Those `askers` for which a document could enter the list, with their scores. Copies are scored once."""
+        texts = run_offsets((self._seeds["row"].to_numpy() - self._seeds["copy"].to_numpy())[askers])
+        for some, scores in shard.scores(self._queries, askers[texts[:-1]]) if len(askers) else ():
+            copies, rows = askers[texts[some.start] : texts[some.stop]], owners_of(np.diff(texts)[some])
+            hopeful = np.flatnonzero(scores.max(axis=1)[rows] >= self._floors[copies])
+            for start in range(0, len(hopeful), len(scores)):
+                yield copies[few := hopeful[start : start + len(scores)]], scores[rows[few]]
+
     def ask(self, shard: Shard, first: int, stretch: int) -> None:
         """Offer the seeds the documents of a shard, which are those of the pool from `first` on."""
         rooms, rests = stretch * self._seeds["room"].to_numpy(), self._pool["rest"].to_numpy()[first:][: shard.width]
         found, floors = [self._entries[:3]], self._floors
-        if rooms.max() < rests.min():
-            return
-        for askers, scores in shard.scores(self._queries, np.flatnonzero(rooms >= rests.min())):
+        for askers, scores in self._hopeful(shard, np.flatnonzero((rooms >= rests.min()) & (floors <= shard.greatest))):
             tight = np.flatnonzero(rooms[askers] < rests.max())
             scores[tight] *= rests <= rooms[askers[tight], None]
-            hopeful = np.flatnonzero(scores.max(axis=1) >= floors[askers])
-            if len(hopeful):
-                rows, columns = near_the_top(scores[hopeful], floors[askers[hopeful]], self._depth)
-                found.append(self._best(askers[hopeful[rows]], first + columns, scores[hopeful[rows], columns])[:3])
+            rows, columns = near_the_top(scores, floors[askers], self._depth)
+            found.append(self._best(askers[rows], first + columns, scores[rows, columns])[:3])
         askers, _, scores, _ = self._entries = self._best(*map(np.concatenate, zip(*found)))
         offsets = run_offsets(askers)
         lasts = offsets[1:][np.diff(offsets) == self._depth] - 1
@@ -133,8 +141,10 @@ def _tile_matches(tile: pa.Table, taken: pa.Table, depth: int, stretch: int) ->
     shards, blocks = list(live_blocks(False, _on_offer, "copies")), list(live_blocks(True, _with_room, "room"))
     if not (shards and blocks):
         return pa.table({})
-    pool, first = pa.concat_batches([rows for rows, _ in shards]), 0
-    lists = [_Lists(seeds, Queries(*stored), pool, taken, depth) for seeds, stored in blocks]
+    pool, lists, first = pa.concat_batches([rows for rows, _ in shards]), [], 0
+    for some in stretches([len(seeds) for seeds, _ in blocks], _SEEDS_AT_ONCE):
+        seeds, stored = zip(*reversed(blocks[some]))
+        lists.append(_Lists(pa.concat_batches(seeds), Queries(stored), pool, taken, depth))
     for shard in (Shard(*stored) for _, stored in shards):
         for own in lists:
             own.ask(shard, first, stretch)
