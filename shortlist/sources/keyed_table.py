@@ -3,15 +3,26 @@
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
-from functools import cached_property
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shortlist.operators.joins import restrict
 from shortlist.sources.storage import list_names, read_bytes, remove_own, write_bytes, write_table
 
 _CHANGES, _WHOLE = "changes", "whole"
 
+# Up to this many values of a key are named to the Parquet reader, which then skips the pages that have none of them.
+_NAMED_KEYS = 256
+
+
+def _is_one_of(column: str, values: Sequence) -> Column:
+    """A balanced tree of comparisons. Given a long list instead, the reader would only use its two ends."""
+    if len(values) == 1:
+        return F.col(column) == values[0]
+    return _is_one_of(column, values[::2]) | _is_one_of(column, values[1::2])
+
 
 def bucket_of(column: str, buckets: int) -> str:
     """SQL that partitions a table by a hash of `column`."""
@@ -26,8 +37,9 @@ class KeyedTable:
     that is repeated after a failure therefore has no second effect, and readers never see half of one.
 
     Rows lie in a subfolder per `partition`, which is SQL over the key and is fixed by the first version. Only the
-    partitions of the keys sought are read. One that has more than `compact_after` versions is written out whole, and
-    the instance then removes the folders that it wrote itself and that this replaces.
+    partitions of the keys sought are read, and for a few keys only the pages that hold them. A partition that has more
+    than `compact_after` versions is written out whole, and the instance then removes the folders that it wrote itself
+    and that this replaces.
     A table has one writer at a time; an instance sees the versions from before its first use, and its own.
     """
 
@@ -62,8 +74,13 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint")
         return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
 
-    def _current(self, chains: list[list[str]], only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(folder for chain in chains for folder in chain)
+    def _current(self, chains: list[list[str]], only: DataFrame | None = None, named: Sequence[list] = ()) -> DataFrame:
+        """The latest rows of some partitions. `named` may list for each the values sought in the key's first column."""
+        if named:
+            scans = (self._scan(chain).where(_is_one_of(self.key[0], own)) for chain, own in zip(chains, named))
+            rows = reduce(DataFrame.union, scans)
+        else:
+            rows = self._scan(folder for chain in chains for folder in chain)
         if only is not None:
             rows = restrict(rows, only, only.columns)
         if any(len(chain) > 1 for chain in chains):
@@ -74,7 +91,7 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = _name(version, kind)
         placed = rows.selectExpr("*", f"{version}L AS _version", f"{self._partition} AS part")
-        write_table(placed, f"{self.path}/{name}", ["part"])
+        write_table(placed, f"{self.path}/{name}", ["part"], lookup_by=self.key)
         parts = [part for part in list_names(self.spark, f"{self.path}/{name}") if part.startswith("part=")]
         marker = {"partition": self._partition, "parts": parts}
         write_bytes(self.spark, f"{self.path}/_committed/{name}", json.dumps(marker).encode())
@@ -87,13 +104,18 @@ class KeyedTable:
     def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The current rows, or those `before` the last version or a later one.
 
-        `only` holds distinct values of some of the key's columns, among them those that decide the partition.
+        `only` holds distinct values of the key's first column and of any others that decide the partition.
         """
         chains = self._chains(before)
-        if only is not None and chains:
-            sought = only.selectExpr(f"concat('part=', {self._partition})").distinct().collect()
-            chains = {part: chains[part] for (part,) in sought if part in chains}
-        return self._current(list(chains.values()), only)
+        if only is None or not chains:
+            return self._current(list(chains.values()), only)
+        sought = only.selectExpr(f"concat('part=', {self._partition}) AS part", self.key[0]).distinct()
+        few = sought.limit(_NAMED_KEYS + 1).collect()
+        if len(few) > _NAMED_KEYS:
+            parts = sought.select("part").distinct().collect()
+            return self._current([chains[part] for (part,) in parts if part in chains], only)
+        named = {part: [key for own, key in few if own == part] for part, _ in sorted(few) if part in chains}
+        return self._current([chains[part] for part in named], only, list(named.values()))
 
     def upsert(self, rows: DataFrame, version: int) -> DataFrame:
         """Store `rows` as `version`, unless that has been done before, and return that version's rows."""

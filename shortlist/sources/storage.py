@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 logger = logging.getLogger(__name__)
 
+_SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+
 # The tables that `materialize` has made within the innermost `temporary_tables`.
 _temporary: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("temporary tables")
 
@@ -68,20 +70,28 @@ def _check_replaceable(spark: SparkSession, path: str, partition_by: Sequence[st
         raise FileExistsError(f"{path} is not replaced, since {foreign[0]} is not part of an earlier result")
 
 
-def _store(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+def _store(rows: DataFrame, path: str, partition_by: Sequence[str], lookup_by: Sequence[str] = ()) -> DataFrame:
     if partition_by:
         # Few files per folder, while a folder with many rows is still written by many tasks.
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = rows.write
+    if lookup_by:
+        writer = rows.sortWithinPartitions(*partition_by, *lookup_by).write.options(**_SMALL_PAGES)
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 
 
-def write_table(rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the Parquet table at `path` (by default a new folder) with `rows`, and return it as read back."""
+def write_table(
+    rows: DataFrame, path: str | None = None, partition_by: Sequence[str] = (), lookup_by: Sequence[str] = ()
+) -> DataFrame:
+    """Replace the Parquet table at `path` (by default a new folder) with `rows`, and return it as read back.
+
+    With `lookup_by`, each file is sorted by those columns, so that a filter on the first skips most of its pages.
+    """
     if path:
         _check_replaceable(rows.sparkSession, path, partition_by)
-    return _store(rows, path or new_folder(rows.sparkSession, "result"), partition_by)
+    return _store(rows, path or new_folder(rows.sparkSession, "result"), partition_by, lookup_by)
 
 
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -131,6 +131,18 @@ def test_a_small_batch_reads_only_its_own_partitions_of_the_state(spark, awkward
     assert len(scanned) > 4
 
 
+def test_a_hundred_keys_read_few_pages_of_a_large_table(spark, tmp_path, configure):
+    table = KeyedTable(spark, str(tmp_path), "key string, n bigint", ["key"], bucket_of("key", 2))
+    table.upsert(spark.range(10**6).selectExpr("concat('u_', id) AS key", "id AS n"), 1)
+    table.upsert(spark.sql("SELECT 'u_0' AS key, -1L AS n"), 2)
+    configure({"spark.sql.adaptive.enabled": "false"})
+    found = table.read(only=spark.range(0, 10**6, 10**4).selectExpr("concat('u_', id) AS key"))
+    assert sorted(row.n for row in found.collect()) == [-1, *range(10**4, 10**6, 10**4)]
+    leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    assert 100 <= sum(scan.metrics().apply("numOutputRows").value() for scan in scans) < 120_000
+
+
 def values(spark, *rows: tuple[str, int]):
     return spark.sql(f"SELECT * FROM VALUES {', '.join(map(repr, rows))} AS t(key, n)")
 
