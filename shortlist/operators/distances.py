@@ -143,13 +143,14 @@ def merged(first: pa.RecordBatch, second: pa.RecordBatch, k: int) -> pa.RecordBa
 def rerank_tile(queries: pa.Table, items: pa.Table, k: int, metric: Metric) -> pa.Table:
     """Each query's `k` nearest among its `candidates`, the only items that it is compared with.
 
-    The items have consecutive values of `number`, by which the candidates name them.
+    The candidates name the items by their `number`, whose values lie close together.
     """
     if not len(queries):
         return pa.table({})
     items, found = items.sort_by("id"), []
     ids, matrix, numbers = items["id"].combine_chunks(), metric.matrix(items["vector"]), items["number"].to_numpy()
-    by_number = numbers.argsort()
+    by_number = np.zeros(np.ptp(numbers) + 1, np.intp)
+    by_number[numbers - numbers.min()] = np.arange(len(numbers))
     for batch in queries.to_batches(max_chunksize=max(1, _DISTANCES_AT_ONCE // (8 * k))):
         owners = pc.list_parent_indices(batch["candidates"]).to_numpy()
         places = by_number[batch["candidates"].flatten().to_numpy() - numbers.min()]

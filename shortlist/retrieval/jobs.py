@@ -1,5 +1,6 @@
 """Jobs that train retrieval models and retrieve vacancies with them."""
 
+import datetime
 import logging
 from collections.abc import Callable
 
@@ -11,17 +12,27 @@ from shortlist.candidates.rules import LIST_LENGTH, by_score
 from shortlist.candidates.sources import candidate_pairs
 from shortlist.catalogue.attributes import vacancy_codes
 from shortlist.catalogue.jobs import vacancy_texts
+from shortlist.catalogue.popularity import BUSY_LIMIT, gone_quiet
 from shortlist.catalogue.texts import TEXT_LENGTH, Encoder, text_vectors
 from shortlist.functions.ids import id_code
 from shortlist.operators.clustered import ClusterIndex, Indexing, approximate_neighbours
 from shortlist.operators.distances import COSINE, DOT
-from shortlist.operators.joins import restrict
+from shortlist.operators.joins import exclude, restrict
 from shortlist.operators.neighbours import exact_neighbours
 from shortlist.operators.quantized import QuantizedIndex
 from shortlist.retrieval import als, browsing, spectral, stored, two_tower, validation
-from shortlist.retrieval.lists import RETRIEVED, as_entries, as_points, nearest_by_saved_index, nearest_vacancies
+from shortlist.retrieval.fold_in import fold_in
+from shortlist.retrieval.lists import (
+    RETRIEVED,
+    as_entries,
+    as_points,
+    both_sides,
+    nearest_by_revised_index,
+    nearest_by_saved_index,
+    nearest_vacancies,
+)
 from shortlist.retrieval.towers import Towers
-from shortlist.sessions.interactions import pair_counts, pair_weights, with_block_sample
+from shortlist.sessions.interactions import PAIR, pair_counts, pair_weights, with_block_sample
 from shortlist.sessions.jobs import retrieval_train_dataset, user_history_sequences
 from shortlist.sessions.log import session_log, whole_log
 from shortlist.sessions.sequences import HISTORY_LENGTH, kept_actions
@@ -29,6 +40,7 @@ from shortlist.sessions.targets import target_sessions, without_targets
 from shortlist.sources.manifest import has_manifest, read_manifest
 from shortlist.sources.storage import materialize, new_folder, read_or_write, temporary_tables, write_table
 from shortlist.sources.tables import SESSION_TABLES, STORED_FACTORS, Tables
+from shortlist.streaming.feed import accepted_events
 
 logger = logging.getLogger(__name__)
 
@@ -211,6 +223,57 @@ def saved_index_retrieval(
     return served.selectExpr("'user' AS kind", "*").union(listed)
 
 
+def _arrived_pairs(tables: Tables, through: datetime.date) -> DataFrame:
+    events = accepted_events(tables.read("action_feed").where(F.to_date("received_at") <= through))
+    return events.groupBy(PAIR).agg(F.count("*").alias("n_actions"))
+
+
+@temporary_tables()
+def factor_fold_in(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    through: datetime.date = datetime.date.max,
+) -> DataFrame:
+    """Store current factors for the users of the feed and for its new vacancies, without training again.
+
+    The whole log's factorization is loaded from `model_dir`, trained first if there is none, and never changed. The
+    feed counts as far as it was received `through` that date.
+    """
+    tables, model_dir = Tables(spark, data_dir), model_dir or new_folder(spark, "factors")
+    if not has_manifest(spark, model_dir):
+        factor_model_train(spark, data_dir, model_dir=model_dir)
+    pairs = pair_counts(whole_log(tables)), _arrived_pairs(tables, through)
+    return write_table(fold_in(*spectral.load(spark, model_dir), *pairs), out)
+
+
+@temporary_tables()
+def fresh_factor_retrieval(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out: str | None = None,
+    model_dir: str | None = None,
+    through: datetime.date = datetime.date.max,
+    busy_limit: int = BUSY_LIMIT,
+    k: int = RETRIEVED,
+    indexing: Indexing = Indexing(),
+) -> DataFrame:
+    """Store the nearest open vacancies of every user of the feed, new users and new vacancies included.
+
+    Factors are those of `factor_fold_in`, and the model's saved index is revised, not built again. A vacancy counts as
+    closed if it went quiet in the log after more than `busy_limit` actions, and has had none in the feed.
+    """
+    tables, model_dir = Tables(spark, data_dir), model_dir or new_folder(spark, "factors")
+    changed = both_sides(factor_fold_in(spark, data_dir, model_dir=model_dir, through=through))
+    active = _arrived_pairs(tables, through).select("vacancy_id").distinct()
+    closed = exclude(gone_quiet(whole_log(tables), busy_limit).select("vacancy_id"), active, "vacancy_id")
+    model = spectral.load(spark, model_dir)
+    return write_table(nearest_by_revised_index(model_dir, model, changed, closed, k, indexing), out)
+
+
 @temporary_tables()
 def sequence_model_train(
     spark: SparkSession,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shortlist.operators.clustered import ClusterIndex, Indexing, approximate_neighbours
 from shortlist.operators.distances import FAST_COSINE
-from shortlist.operators.quantized import QuantizedIndex
+from shortlist.operators.quantized import QuantizedIndex, Reach
 from shortlist.sources.manifest import has_manifest, read_manifest, withdraw_manifest, write_manifest
 
 # The length of a retriever's list.
@@ -13,6 +13,9 @@ RETRIEVED = 300
 # Vectors that cluster well need only the first. The second pays where a query must see a large share of the items.
 IndexKind = type[ClusterIndex] | type[QuantizedIndex]
 
+# The version of an index's files. One that was saved in another is built again.
+_INDEX_LAYOUT = 2
+
 
 def as_points(table: DataFrame) -> DataFrame:
     """A table of a key and a vector under the column names that the search expects."""
@@ -37,6 +40,25 @@ def nearest_vacancies(
     return _as_lists(approximate_neighbours(as_points(users), as_points(vacancies), k, FAST_COSINE, indexing))
 
 
+def _saved_index(
+    model_dir: str, kind: IndexKind, users: DataFrame, vacancies: DataFrame, k: int, indexing: Indexing
+) -> tuple[ClusterIndex | QuantizedIndex | None, int | Reach | None]:
+    """The model's index, built and saved if there is none, and its reach if that was measured for this search."""
+    spark, folder = users.sparkSession, f"{model_dir}/index"
+    of, aim = {"model": read_manifest(spark, model_dir), "kind": kind.__name__}, [k, indexing.recall]
+    saved = read_manifest(spark, folder) if has_manifest(spark, folder) else {}
+    if saved.get("of") == of and saved.get("layout") == _INDEX_LAYOUT:
+        return kind.load(spark, folder, FAST_COSINE, indexing), saved["reach"] if saved["aim"] == aim else None
+    index = kind.build(vacancies, FAST_COSINE, indexing)
+    if index is None:
+        return None, None
+    reach = index.calibrate(users, k)
+    withdraw_manifest(spark, folder)
+    index.save(folder)
+    write_manifest(spark, folder, of=of, layout=_INDEX_LAYOUT, aim=aim, reach=reach)
+    return index, reach
+
+
 def nearest_by_saved_index(
     model_dir: str,
     kind: IndexKind,
@@ -50,20 +72,31 @@ def nearest_by_saved_index(
     It is built only if there is none of this `kind` for this very model. How far a search must reach is saved with it,
     and is measured again, without writing anything, for another `k` or recall.
     """
-    spark, folder, users = users.sparkSession, f"{model_dir}/index", as_points(users)
-    of, aim = {"model": read_manifest(spark, model_dir), "kind": kind.__name__}, [k, indexing.recall]
-    saved = read_manifest(spark, folder) if has_manifest(spark, folder) else {}
-    if saved.get("of") == of:
-        index = kind.load(spark, folder, FAST_COSINE, indexing)
-        return _as_lists(index.search(users, k, saved["reach"] if saved["aim"] == aim else index.calibrate(users, k)))
-    index = kind.build(as_points(vacancies), FAST_COSINE, indexing)
+    users, vacancies = as_points(users), as_points(vacancies)
+    index, reach = _saved_index(model_dir, kind, users, vacancies, k, indexing)
     if index is None:
-        return _as_lists(kind.nothing_found(users, as_points(vacancies)))
-    reach = index.calibrate(users, k)
-    withdraw_manifest(spark, folder)
-    index.save(folder)
-    write_manifest(spark, folder, of=of, aim=aim, reach=reach)
-    return _as_lists(index.search(users, k, reach))
+        return _as_lists(kind.nothing_found(users, vacancies))
+    return _as_lists(index.search(users, k, reach or index.calibrate(users, k)))
+
+
+def nearest_by_revised_index(
+    model_dir: str,
+    model: tuple[DataFrame, DataFrame],
+    changed: tuple[DataFrame, DataFrame],
+    closed: DataFrame,
+    k: int = RETRIEVED,
+    indexing: Indexing = Indexing(),
+) -> DataFrame:
+    """The lists of the `changed` users among the vacancies of the `model` and the changed ones, but for `closed` ids.
+
+    Both are pairs of users and vacancies, as points. The model's compressed index stays as it was saved, and how far a
+    search must reach is measured for these users and vacancies.
+    """
+    (users, added), (saved, _) = changed, _saved_index(model_dir, QuantizedIndex, *model, k, indexing)
+    index = saved and saved.revised(added, closed.toDF("id"))
+    if index is None:
+        return _as_lists(QuantizedIndex.nothing_found(users, added))
+    return _as_lists(index.search(users, k, index.calibrate(users, k)))
 
 
 def as_entries(found: DataFrame) -> DataFrame:
