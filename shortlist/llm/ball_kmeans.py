@@ -136,7 +136,7 @@ def _usual_length(vectors: DataFrame, n_parts: int) -> int:
 
 
 def compress_vectors(
-    vectors: DataFrame, settings: QuantizerSettings = QuantizerSettings()
+    vectors: DataFrame, settings: QuantizerSettings = QuantizerSettings(), start: np.ndarray | None = None
 ) -> tuple[DataFrame, np.ndarray]:
     """Train codebooks on all `vectors`, as `integer_vectors` gives them, and return their codes and the codebooks.
 
@@ -145,6 +145,9 @@ def compress_vectors(
     `codes` of a last assignment replace `vector`, with its squared `error` and the entries `compared` for it. Other
     columns are kept, unless they have one of these names. The codebooks are indexed by part, entry and dimension.
 
+    With the codebooks of an earlier run as the `start`, the rounds go on from those, on the vectors of their length.
+    No rounds then give new vectors codes that belong with the earlier ones.
+
     Repeated rows each count, also as starting entries, and rows without an id are the last to become one. With fewer
     vectors than entries there is an entry per vector, and no rows give no rows and no entries. Null vectors are left
     out, and so is any that lacks the most frequent length that can be cut evenly (of two such, the shorter).
@@ -153,12 +156,15 @@ def compress_vectors(
     others = vectors.drop("codes", "error", "compared").selectExpr("struct(* EXCEPT (vector)) AS row", "vector")
     generations = Generations()
     state = generations.store(others.withColumns({name: F.lit(None).cast(kind) for name, kind in made.items()}))
-    length = _usual_length(state, settings.parts)
+    n_parts = settings.parts if start is None else len(start)
+    length = _usual_length(state, n_parts) if start is None else n_parts * start.shape[2]
     state = state.where(F.size("vector") == length)
-    value_range(state)
-    first = first_vectors(state, "row.vec_id", settings.entries)
-    codebooks = first.reshape(len(first), settings.parts, length // settings.parts).swapaxes(0, 1)
-    if len(first):
+    first = first_vectors(state, "row.vec_id", settings.entries) if start is None else np.hstack(start)
+    codebooks = first.reshape(len(first), n_parts, length // n_parts).swapaxes(0, 1)
+    if not len(first):
+        state = state.limit(0)
+    else:
+        value_range(state, first)
         state = generations.store(_encoded(state, codebooks, None))
         for _ in range(settings.rounds):
             codebooks, radii = _moved(state, codebooks)

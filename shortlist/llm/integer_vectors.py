@@ -18,13 +18,17 @@ def integer_vectors(embeddings: DataFrame, scale: int, *carried: str) -> DataFra
     return usable.select(F.col("vec_id").cast("bigint").alias("vec_id"), *carried, vector)
 
 
-def value_range(vectors: DataFrame) -> tuple[int, int]:
-    """The least and the greatest component of any `vector`.
+def value_range(vectors: DataFrame, centres: np.ndarray) -> tuple[int, int]:
+    """The least and the greatest component of any `vector` and of the `centres`, of which there must be some.
 
-    Raises if the vectors differ in length, or lie so far apart that a squared distance may not fit 64 bits.
+    Raises if they differ in length, or lie so far apart that a squared distance may not fit 64 bits.
     """
-    ends = "min(array_min(vector))", "max(array_max(vector))", "min(size(vector))", "max(size(vector))"
-    least, greatest, shortest, longest = (value or 0 for value in vectors.selectExpr(*ends).first())
+    least, greatest, shortest, longest = vectors.selectExpr(
+        f"least(min(array_min(vector)), {centres.min()}L)",
+        f"greatest(max(array_max(vector)), {centres.max()}L)",
+        f"least(min(size(vector)), {centres.shape[1]})",
+        f"greatest(max(size(vector)), {centres.shape[1]})",
+    ).first()
     if shortest != longest:
         raise ValueError(f"the vectors have from {shortest} to {longest} components")
     if longest * (greatest - least) ** 2 >= 2**63:

@@ -144,7 +144,7 @@ def _moved(assigned: DataFrame, centroids: np.ndarray) -> np.ndarray:
 
 
 def cluster_vectors(
-    vectors: DataFrame, settings: ClusteringSettings = ClusteringSettings()
+    vectors: DataFrame, settings: ClusteringSettings = ClusteringSettings(), start: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Cluster equally long `vectors`, as `integer_vectors` gives them, and return the members and the centroids.
 
@@ -152,15 +152,21 @@ def cluster_vectors(
     centroid that has vectors to the floor of their mean. The members are assigned once more: for each row its
     `vec_id`, `cluster`, squared `distance` and whether it was `fetched`. A `centroid` is listed for every `cluster`.
 
+    With the centroids of an earlier run as the `start`, the rounds go on from those. No rounds then assign new vectors
+    to the clusters as they are.
+
     Repeated rows each count, also as starting centroids. Rows without an id are clustered too, and are the last to
     become one. With fewer vectors than clusters there is a centroid per vector, and no rows give no rows. Null and
     empty vectors are left out, and other columns are ignored.
     """
     spark, stored = vectors.sparkSession, materialize(vectors.select("vec_id", "vector").where("size(vector) > 0"))
-    least, greatest = value_range(stored)
-    centroids = first_vectors(stored, f"sha2(concat('{settings.seed}:', vec_id), 256)", settings.n_clusters)
+    if start is None:
+        centroids = first_vectors(stored, f"sha2(concat('{settings.seed}:', vec_id), 256)", settings.n_clusters)
+    else:
+        centroids = np.array(start.toArrow().sort_by("cluster")["centroid"].to_pylist(), np.int64)
     if not len(centroids):
         return spark.createDataFrame([], f"{_MEMBERS}, fetched boolean"), spark.createDataFrame([], _CENTROIDS)
+    least, greatest = value_range(stored, centroids)
     some = stored.where(F.pmod(F.xxhash64("vec_id"), 1 + stored.count() // settings.sample_rows) == 0)
     sample = np.array([*centroids, *first_vectors(some, "vec_id", settings.sample_rows)])
     grid = Grid.fit(sample, least, greatest, settings.bits)

@@ -63,3 +63,16 @@ def test_few_vectors_are_their_own_centroids_and_none_give_no_rows(spark, tmp_pa
 def test_vectors_without_exact_distances_are_refused(spark, other):
     with pytest.raises(ValueError):
         cluster_vectors(frame(spark, [(1, [3, 4]), (2, other)], VECTORS))
+
+
+@pytest.mark.parametrize("rounds", [0, 1])
+def test_new_vectors_start_from_the_centroids_of_an_earlier_run(spark, rounds):
+    earlier, later = 3 * blobs(6, 5, 6), blobs(300, 5, 9)
+    start = spark.createDataFrame(list(enumerate(earlier.tolist()))[::-1], "cluster int, centroid array<bigint>")
+    rows = frame(spark, list(enumerate(later.tolist())), VECTORS)
+    members, centroids = cluster_vectors(rows, ClusteringSettings(rounds=rounds), start)
+    nearest, distances, moved = lloyd(later, earlier, rounds)
+    assert [row[1:3] for row in sorted(members.collect())] == list(zip(nearest, distances))
+    assert [row.centroid for row in sorted(centroids.collect())] == moved.tolist()
+    none, kept = cluster_vectors(rows.limit(0), ClusteringSettings(rounds=rounds), start)
+    assert none.count() == 0 and rows_of(kept) == rows_of(start)
