@@ -21,10 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.functions.sql import exprs
 from shortlist.functions.vectors import from_matrix
 from shortlist.llm.batches import at_least, run_offsets, stretches
-from shortlist.llm.integer_vectors import as_integers, first_vectors, squared_distances, squared_lengths, value_range
+from shortlist.llm.integer_vectors import (
+    as_integers,
+    first_vectors,
+    floor_means,
+    squared_distances,
+    squared_lengths,
+    value_range,
+)
 from shortlist.sources.storage import Generations
 
 # A task takes this many vectors at a time, so that a ring has enough parts for a matrix product.
@@ -117,14 +123,12 @@ def _encoded(state: DataFrame, codebooks: np.ndarray, radii: np.ndarray | None)
 
 def _moved(state: DataFrame, codebooks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The entries at the floor of their parts' mean, and their radii: the furthest part's distance plus the move."""
-    width = codebooks.shape[2]
-    parts = state.selectExpr("vector", "errors", "posexplode(codes) AS (part, entry)")
-    values = f"posexplode(slice(vector, 1 + part * {width}, {width})) AS (dimension, value)"
-    grouped = parts.selectExpr("part", "entry", "errors[part] AS error", values).groupBy("part", "entry", "dimension")
-    sums = grouped.agg(*exprs("sum(value)", "count(*)", "max(error)")).toArrow()
-    part, entry, dimension, totals, counts, errors = (column.to_numpy() for column in sums.columns)
-    moved, furthest = codebooks.copy(), np.zeros(codebooks.shape[:2], np.int64)
-    moved[part, entry, dimension], furthest[part, entry] = totals // counts, errors
+    _, n_entries, width = codebooks.shape
+    parts = state.selectExpr("vector", "errors", "posexplode(codes) AS (part, entry)").selectExpr(
+        f"part * {n_entries} + entry AS centre", "vector", f"part * {width} AS start", "errors[part] AS error"
+    )
+    moved, furthest = floor_means(parts, codebooks.reshape(-1, width))
+    moved, furthest = moved.reshape(codebooks.shape), furthest.reshape(-1, n_entries)
     root_above = np.vectorize(lambda square: square and math.isqrt(square - 1) + 1, [np.int64])
     return moved, root_above(furthest) + root_above(squared_lengths(moved - codebooks))
 

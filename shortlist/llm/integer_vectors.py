@@ -5,8 +5,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shortlist.functions.sql import exprs
 from shortlist.functions.vectors import to_matrix
 
+# One row of an aggregation sums this many components at most, which keeps its generated code small.
+_SUMS_PER_ROW = 16
+
 
 def integer_vectors(embeddings: DataFrame, scale: int, *carried: str) -> DataFrame:
     """`vec_id`, the columns `carried`, and as `vector` the floor of `scale` times each component of `embedding`.
@@ -42,6 +46,23 @@ def first_vectors(vectors: DataFrame, order: str, count: int) -> np.ndarray:
     return np.array(first.limit(count).toArrow()["vector"].to_pylist(), np.int64)
 
 
+def floor_means(members: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each of the `centres` at the floor of its members' mean, if it has any, and their greatest `error`.
+
+    A member has the number of its `centre`, and its components lie in `vector` from `start` on.
+    """
+    width = centres.shape[1]
+    step = max(size for size in range(1, _SUMS_PER_ROW + 1) if width % size == 0)
+    runs = members.selectExpr("*", f"explode(sequence(0, {width - step}, {step})) AS dimension")
+    sums = ", ".join(f"sum(vector[start + dimension + {place}])" for place in range(step))
+    totals = runs.groupBy("centre", "dimension").agg(*exprs("count(*)", "max(error)", f"array({sums})")).toArrow()
+    moved, furthest = centres.copy(), np.zeros(len(centres), np.int64)
+    if len(totals):
+        centre, dimension, counts, errors = (column.to_numpy()[:, None] for column in totals.columns[:-1])
+        moved[centre, dimension + np.arange(step)], furthest[centre] = as_integers(totals.columns[-1]) // counts, errors
+    return moved, furthest
+
+
 def as_integers(vectors: pa.Array) -> np.ndarray:
     return to_matrix(vectors, np.int64)
 

@@ -17,10 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shortlist.functions.sql import exprs
 from shortlist.functions.vectors import from_matrix
 from shortlist.llm.batches import binary_array, binary_content, offsets_of, stretches
-from shortlist.llm.integer_vectors import as_integers, first_vectors, squared_lengths, value_range
+from shortlist.llm.integer_vectors import as_integers, first_vectors, floor_means, squared_lengths, value_range
 from shortlist.sources.storage import materialize
 
 # Intervals and differences are computed about this many at a time, which fit the processor's cache.
@@ -134,15 +133,6 @@ def _assigned(approximated: DataFrame, grid: Grid, centroids: np.ndarray) -> Dat
     return flagged.withColumn("cluster", F.arrow_udf(refine, "int")("candidates", F.expr("if(fetched, vector, NULL)")))
 
 
-def _moved(assigned: DataFrame, centroids: np.ndarray) -> np.ndarray:
-    values = assigned.selectExpr("cluster", "posexplode(vector) AS (dimension, value)")
-    sums = values.groupBy("cluster", "dimension").agg(*exprs("sum(value)", "count(*)")).toArrow()
-    clusters, dimensions, totals, counts = (column.to_numpy() for column in sums.columns)
-    moved = centroids.copy()
-    moved[clusters, dimensions] = totals // counts
-    return moved
-
-
 def cluster_vectors(
     vectors: DataFrame, settings: ClusteringSettings = ClusteringSettings(), start: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
@@ -176,7 +166,8 @@ def cluster_vectors(
 
     approximated = materialize(stored.withColumn("cells", F.arrow_udf(approximate, "binary")("vector")))
     for _ in range(settings.rounds):
-        centroids = _moved(_assigned(approximated, grid, centroids), centroids)
+        members = _assigned(approximated, grid, centroids).selectExpr("cluster AS centre", "vector", "0 AS start")
+        centroids, _ = floor_means(members.withColumn("error", F.lit(0)), centroids)
 
     listed = pa.table({"cluster": np.arange(len(centroids)), "centroid": from_matrix(centroids, np.int64)})
     final = spark.createDataFrame(listed, _CENTROIDS)
