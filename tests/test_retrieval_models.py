@@ -46,6 +46,29 @@ def test_spectral_factors_give_the_best_approximation_of_their_rank(spark, size,
     assert np.linalg.norm(rebuilt - matrix) == pytest.approx(least_error, rel=0.05, abs=1e-3)
 
 
+def sparse_pairs(spark, n_users: int):
+    """Four random vacancies for each user, and a crawler with a third of all pairs."""
+    user, vacancy = f"if(id < {4 * n_users}, id DIV 4, -1)", f"pmod(xxhash64(id), {8 * n_users})"
+    ids = spark.range(6 * n_users).selectExpr(f"'u_' || {user} AS user_id", f"'v_' || {vacancy} AS vacancy_id")
+    return ids.groupBy(ids.columns).count().withColumnRenamed("count", "n_actions")
+
+
+def test_the_vectors_moved_per_pair_level_off_as_a_sparse_log_grows(spark):
+    moved = []
+    for n_users in (2000, 8000):
+        placed = spectral.tiled(sparse_pairs(spark, n_users), pairs_per_tile=600)[0].toPandas()
+        copies = sum(len(placed.drop_duplicates([side, "tile"])) for side in ("user_id", "vacancy_id"))
+        moved.append(copies / len(placed))
+        assert placed.value_counts("tile").max() < 1.5 * 600
+    assert moved[1] < 1.02 * moved[0] < 1.2
+
+
+def test_tiles_by_user_give_the_factors_of_a_single_tile(spark):
+    pairs, settings = sparse_pairs(spark, 200), (spectral.Settings(4, pairs_per_tile=size) for size in (10_000, 70))
+    whole, cut = (vectors_of(spectral.factorize(pairs, own).toArrow(), "id", "factors") for own in settings)
+    assert whole.keys() == cut.keys() and all(np.allclose(whole[id], cut[id], atol=1e-4) for id in whole)
+
+
 def test_the_saved_factorization_ranks_a_users_vacancies_first(spark, board_dir, tmp_path):
     factors = jobs.factor_model_train(spark, board_dir, model_dir=str(tmp_path)).toArrow()
     vectors, pairs = vectors_of(factors, "id", "factors"), pairs_of(expected("user_vacancy_rollup", board_dir))
