@@ -4,11 +4,15 @@ from pyspark.sql import DataFrame
 
 from shortlist.functions.sql import exprs
 from shortlist.operators.joins import lookup
+from shortlist.operators.partitions import spread
 from shortlist.sessions.log import ALONG_STRETCH, actions, session_stretches
 from shortlist.sources.tables import APPLY, LIKE, VIEW
 
 WINDOW = 5
 
+# A task holds the counts of all its sessions' windows, so it gets about this many sessions at most.
+_SESSIONS_PER_TASK = 50_000
+
 # Aggregates that count actions by type.
 TYPE_COUNTS = [f"count_if(action_type = {action}) AS action_{action}" for action in (APPLY, VIEW, LIKE)]
 
@@ -36,7 +40,8 @@ def window_features(log: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     session = ["user_id", "stretch", "ordinal", "session_id"]
     gathered = f"collect_list(struct(ordinal AS earlier, vacancy_id, action_type)) {_over(window)} AS gathered"
-    windows = session_stretches(log, window, "vacancy_id", "action_type").selectExpr("*", gathered)
+    stretches = session_stretches(log, window, "vacancy_id", "action_type")
+    windows = spread(stretches, ["user_id", "stretch"], 1000, _SESSIONS_PER_TASK).selectExpr("*", gathered)
     earlier = windows.where("NOT is_copy").selectExpr(*session, "inline(gathered)")
     lags = [
         f"int(min(earlier) - greatest(ordinal - {window}, 0) + 1) AS lag_hist",
