@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import PCA, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -9,30 +11,47 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.sql import array_of, exprs
-from shortlist.functions.vectors import dot
+from shortlist.functions.vectors import dot, from_matrix
 from shortlist.operators.distances import DOT
 from shortlist.operators.joins import lookup
 from shortlist.operators.neighbours import search_cells
 from shortlist.operators.summaries import total, with_every_key
-from shortlist.retrieval.stored import with_factors
+from shortlist.retrieval.stored import map_scored_pairs
 from shortlist.sessions.interactions import PAIR
 from shortlist.sessions.log import actions
 from shortlist.sessions.targets import target_counts
 from shortlist.sources.storage import materialize
 
 
+def _sums_by_type(pairs: pa.RecordBatch, users: np.ndarray, vacancies: np.ndarray) -> pa.RecordBatch:
+    types = pairs["action_type"].dictionary_encode(null_encoding="encode")
+    members = types.indices.to_numpy() == np.arange(len(types.dictionary))[:, None]
+    return pa.record_batch(
+        {
+            "action_type": types.dictionary.cast(pa.int32()),
+            "n_pairs": members.sum(axis=1),
+            "score": [pairs["score"].to_numpy()[own].sum() for own in members],
+            "user_vector": from_matrix(np.array([users[own].mean(axis=0) for own in members]), np.float64),
+            "vacancy_vector": from_matrix(np.array([vacancies[own].mean(axis=0) for own in members]), np.float64),
+        }
+    )
+
+
 def score_control(rows: DataFrame, user_factors: DataFrame, vacancy_factors: DataFrame) -> DataFrame:
     """Per action type, the mean score of real pairs and the mean score if their vacancies were shuffled.
 
     The dot product is linear, so the mean over every combination of a pair's user with any pair's vacancy is the
     product of the two mean vectors. No combination has to be formed.
     """
-    pairs = with_factors(actions(rows).select("action_type", *PAIR).distinct(), user_factors, vacancy_factors)
+    pairs = actions(rows).select("action_type", *PAIR)
+    schema = "action_type int, n_pairs bigint, score double, user_vector array<double>, vacancy_vector array<double>"
+    parts = map_scored_pairs(pairs, user_factors, vacancy_factors, _sums_by_type, schema)
     means = [
-        vector_to_array(Summarizer.mean(array_to_vector(F.col(side)))).alias(side)
+        vector_to_array(Summarizer.mean(array_to_vector(F.col(side)), F.col("n_pairs").cast("double"))).alias(side)
         for side in ("user_vector", "vacancy_vector")
     ]
-    types = pairs.groupBy("action_type").agg(*exprs("count(*) AS n_pairs", "avg(score) AS mean_score"), *means)
+    sums = exprs("sum(n_pairs) AS n_pairs", "sum(score) / sum(n_pairs) AS mean_score")
+    types = parts.groupBy("action_type").agg(*sums, *means)
     return types.select(
         "action_type", "n_pairs", "mean_score", dot("user_vector", "vacancy_vector").alias("shuffled_score")
     )

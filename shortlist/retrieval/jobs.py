@@ -90,7 +90,7 @@ def rescored_top_candidates(spark: SparkSession, data_dir: str, *, k: int = LIST
     """Order each test user's candidates by the stored factorization, without training a ranker."""
     tables = Tables(spark, data_dir)
     pairs = restrict(candidate_pairs(*sources_of_test_users(tables)), tables.read("vacancies"), "vacancy_id")
-    scored = stored.with_factors(pairs, tables.read("user_factors"), tables.read("vacancy_factors"))
+    scored = materialize(stored.pair_scores(pairs, tables.read("user_factors"), tables.read("vacancy_factors")))
     return by_score(scored, "score", "n_scored", k)
 
 

@@ -1,18 +1,76 @@
 """Scores and user vectors from a stored factorization."""
 
+import math
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shortlist.functions.sql import exprs
-from shortlist.functions.vectors import dot, weighted_sum
+from shortlist.functions.vectors import to_matrix, weighted_sum
 from shortlist.operators.joins import lookup
+from shortlist.operators.neighbours import TileSize, each_tile
+from shortlist.sources.storage import materialize
+
+# Vacancies fall into cells by chance, so a cell is filled to only this share of a tile.
+_CELL_FILL = 0.9
+
+_PAIRS_AT_ONCE = 2**14
+
+# Takes some scored pairs, and two matrices with each pair's user vector and vacancy vector.
+PairUse = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], pa.RecordBatch]
+
+
+def _tile_pairs(users: pa.Table, vacancies: pa.Table, use: PairUse) -> pa.Table:
+    if not len(vacancies):
+        return pa.table({})
+    lists, found = users["pairs"].combine_chunks(), []
+    pairs = pa.RecordBatch.from_struct_array(lists.flatten())
+    places = pc.index_in(pairs["vacancy_id"], vacancies["id"].combine_chunks())
+    owners = pc.list_parent_indices(lists).filter(places.is_valid()).to_numpy()
+    pairs, places, ids = pairs.filter(places.is_valid()), places.drop_null().to_numpy(), users["id"].combine_chunks()
+    of_users, of_vacancies = to_matrix(users["vector"], np.float64), to_matrix(vacancies["vector"], np.float64)
+    for some in (slice(start, start + _PAIRS_AT_ONCE) for start in range(0, len(pairs), _PAIRS_AT_ONCE)):
+        left, right = of_users[owners[some]], of_vacancies[places[some]]
+        # Adding the products strictly in order gives equal vectors equal scores, wherever they stand.
+        scores = 0.0 + np.cumsum(left * right, axis=1)[:, -1]
+        named = pairs[some].append_column("user_id", ids.take(owners[some]))
+        found.append(use(named.append_column("score", pa.array(scores)), left, right))
+    return pa.Table.from_batches(found) if found else pa.table({})
+
+
+def map_scored_pairs(
+    pairs: DataFrame,
+    user_factors: DataFrame,
+    vacancy_factors: DataFrame,
+    use: PairUse,
+    schema: str,
+    size: TileSize = TileSize(),
+) -> DataFrame:
+    """What `use` makes of the distinct `pairs` that have both vectors, with their dot product as `score`.
+
+    The vacancies lie in cells that a task can hold. A user's vector goes to a cell once, with all their pairs there, so
+    no vector is shuffled for each pair.
+    """
+    vacancies = vacancy_factors.toDF("vacancy_id", "vector")
+    n_values = vacancies.selectExpr("coalesce(sum(size(vector)), 0)").first()[0]
+    cell = F.expr(f"int(pmod(xxhash64(vacancy_id), {math.floor(n_values / (_CELL_FILL * size.item_values)) + 1}))")
+    own = F.collect_set(F.struct(*pairs.drop("user_id").columns)).alias("pairs")
+    by_cell = materialize(pairs.groupBy("user_id", cell.alias("cell")).agg(own))
+    users = lookup(by_cell, user_factors.toDF("user_id", "vector"), "user_id").withColumnRenamed("user_id", "id")
+    items = vacancies.withColumn("cell", cell).withColumnRenamed("vacancy_id", "id")
+    return each_tile(users, items, lambda some, block: _tile_pairs(some, block, use), schema, size)[0]
 
 
-def with_factors(pairs: DataFrame, user_factors: DataFrame, vacancy_factors: DataFrame) -> DataFrame:
-    """The pairs that have a `user_vector` and a `vacancy_vector`, with both and their dot product `score`."""
-    pairs = lookup(pairs, vacancy_factors.toDF("vacancy_id", "vacancy_vector"), "vacancy_id")
-    pairs = lookup(pairs, user_factors.toDF("user_id", "user_vector"), "user_id")
-    return pairs.withColumn("score", dot("user_vector", "vacancy_vector"))
+def pair_scores(
+    pairs: DataFrame, user_factors: DataFrame, vacancy_factors: DataFrame, size: TileSize = TileSize()
+) -> DataFrame:
+    """The distinct pairs that have both vectors, with their dot product `score`."""
+    schema = f"{pairs.drop('user_id').schema.toDDL()}, user_id string, score double"
+    return map_scored_pairs(pairs, user_factors, vacancy_factors, lambda scored, *_: scored, schema, size)
 
 
 def summed_history(histories: DataFrame, vacancy_factors: DataFrame, size: int) -> DataFrame:
