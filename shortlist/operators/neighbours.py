@@ -1,8 +1,8 @@
 """Exact nearest neighbours of many query vectors among many item vectors.
 
 Both sides have the columns `id` and `vector`. They are hashed into blocks of bounded size, and a tile, one
-block of each, is one task's work: it holds the items while its queries stream past. A tile emits only its best k items per query, and these short lists
-are merged. So no pair is ever a row, and neither side has to fit on one machine.
+block of each, is one task's work: it holds the items while its queries stream past. A tile emits only its best k items
+per query, and these short lists are merged. So no pair is ever a row, and neither side has to fit on one machine.
 
 A result has one row per query: `id`, `neighbours` and `distances`, nearest first, ties by smaller item id.
 """
